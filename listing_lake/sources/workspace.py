@@ -1,0 +1,57 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named in ``spark.checkpoint.dir``.
+
+    A cluster must name one. A local session without one gets a temporary folder that lasts as
+    long as the process.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _temporary_root(spark))
+    return configured or context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, cutting their lineage."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes. What a lost executor held is simply recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _temporary_root(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="listing-lake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
