@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from listing_lake import settings
 from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans.refresh import run_refresh
+from listing_lake.session import session_builder
 from listing_lake.sources.listing_table import ListingTable
 
 
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("listing_lake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("listing-lake").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         args.command(spark, args)
     except (AnalysisException, FileNotFoundError) as error:

@@ -24,7 +24,7 @@ _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _E
 
 _EMPTY_OBJECT = r"\A\{[ \t\r\n]*\}\z"
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER_TEXT = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|inf|infinity)\z"
+_NUMBER_TEXT = r"(?i)\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|infinity)\z"
 
 
 def stripped_line(line: Column) -> Column:
@@ -35,7 +35,7 @@ def stripped_line(line: Column) -> Column:
 
 def parse_object(line: Column, keys: Sequence[str]) -> Column:
     """Parse a stripped line, for ``is_one_object`` and ``member`` to inspect."""
-    unclosed = _tag_strings(F.left(line, F.length(line) - 1))
+    unclosed = _tag_strings(_byte_range(line, 1, F.octet_length(line) - 1))
     marked = F.when(line.endswith("}"), F.concat(unclosed, F.lit(f',"{_END_KEY}":true}}')))
     fields = [f"`{_TAG}{key}` string" for key in keys]
     schema = ", ".join([*fields, f"{_END_KEY} boolean", f"{_ERROR_KEY} string"])
@@ -78,7 +78,7 @@ def json_type(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The decoded text of a tagged value that is a JSON string; else null."""
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+    return F.when(value.startswith(_TAG), _byte_range(value, 2, F.octet_length(value)))
 
 
 def as_number(value: Column) -> Column:
@@ -105,6 +105,11 @@ def _tag_strings(line: Column) -> Column:
     return F.replace(every_quote_tagged, F.lit('\\"' + _TAG), F.lit('\\"'))
 
 
+def _byte_range(text: Column, start: int, length: Column) -> Column:
+    """Cut ASCII characters off the ends of a text without counting the characters between."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
 def _has_foreign_infinity(line: Column) -> Column:
     """Whether ``+INF``, ``-INF`` or ``+Infinity``, which Spark accepts, stands outside strings."""
     suspect = line.contains("INF") | line.contains("+Inf")

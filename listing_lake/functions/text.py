@@ -1,9 +1,13 @@
 """White space and spelling differences in scraped text."""
 
+from hashlib import blake2b
+from itertools import accumulate
+from operator import add
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 
 def strip_white_space(text: Column) -> Column:
@@ -30,6 +34,25 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(unaccented, r"(?U)\s+", " "))
 
 
+@F.pandas_udf(ArrayType(BinaryType()))
+def edit_patterns(names: pd.Series) -> pd.Series:
+    """A digest of each way to write a name as a head, at most one free character, and a tail.
+
+    Two names are at most one edit apart exactly if they share a pattern. Digests are chained from
+    character to character, so the cost is linear even if a whole page was scraped as the name.
+    """
+
+    def chain(digest: bytes, character: str) -> bytes:
+        return blake2b(digest + character.encode(), digest_size=len(digest)).digest()
+
+    def patterns(name: str) -> list[bytes]:
+        heads = list(accumulate(name, chain, initial=bytes(12)))
+        tails = list(accumulate(reversed(name), chain, initial=bytes(12)))[::-1]
+        return [*map(add, heads, tails), *map(add, heads, tails[1:])]
+
+    return names.map(patterns)
+
+
 @F.pandas_udf(StringType())
 def _lower_and_decompose(names: pd.Series) -> pd.Series:
     return names.str.lower().str.normalize("NFD")

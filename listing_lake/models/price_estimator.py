@@ -90,11 +90,12 @@ class PriceModel:
         finite = clamp(estimate, sys.float_info.min, sys.float_info.max)
         return rows.select(*listings.columns, finite.alias("estimated_price"))
 
-    def median_errors(self, listings: DataFrame) -> MedianErrors:
-        """How far the model, and area times the median unit price, are from the listings' prices."""
-        estimates = (F.col("estimated_price"), F.col("living_area") * self._ranges.median_unit_price)
+    def median_errors(self, estimated: DataFrame) -> MedianErrors:
+        """How far the estimates, and area times the median unit price, are from the real prices."""
+        baseline = F.col("living_area") * self._ranges.median_unit_price
+        estimates = (F.col("estimated_price"), baseline)
         errors = [F.percentile_approx(F.abs(each / F.col("price") - 1), 0.5) for each in estimates]
-        return MedianErrors(*self.with_estimate(listings).agg(*errors).first())
+        return MedianErrors(*estimated.agg(*errors).first())
 
 
 def train_price_model(listings: DataFrame, location: str) -> PriceModel:

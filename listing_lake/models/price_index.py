@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_INDEX_SCHEMA = pa.schema({"quarter": pa.string(), "price_index": pa.float64(), "pairs": pa.int64()})
+_INDEX_SCHEMA = pa.schema({"quarter": "string", "price_index": "double", "pairs": "int64"})
 
 
 def repeat_listing_index(scrapes: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def repeat_listing_index(scrapes: DataFrame) -> DataFrame:
 
 
 def _quarter_links(scrapes: DataFrame) -> DataFrame:
-    """Per earlier and later quarter: the pairs of consecutive scrapes, and their summed log ratios."""
+    """Per earlier and later quarter: the pairs of consecutive scrapes, and their log-ratio sum."""
     by_day = Window.partitionBy("id").orderBy("day")
     quarter = F.year("day") * 4 + F.quarter("day") - 1
     return (

@@ -29,7 +29,7 @@ class GroupedFit(NamedTuple):
 def fit_with_group_levels(
     data: DataFrame, keys: Sequence[str], features: Sequence[str], target: str
 ) -> GroupedFit:
-    """Fit ``target = level[keys] + slopes . features``; of equal fits, the one with least slopes."""
+    """Fit ``target = level[keys] + slopes . features``; among equal fits, take the least slopes."""
     names = [*features, target]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     groups = checkpoint(

@@ -4,7 +4,7 @@ import sys
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from listing_lake.schema import UNIT_PRICE
@@ -15,6 +15,8 @@ _FEATURES = ("price_level", "home_size", "house_share")
 # A feature that deviates less than this only differs by the rounding of its means.
 _LEAST_DEVIATION = 1e-12
 
+Point = list[float]
+
 
 def segment_markets(
     listings: DataFrame, segments: int = 5, min_listings: int = 5, seed: int = 0
@@ -23,32 +25,61 @@ def segment_markets(
 
     Each municipality weighs the same. There are fewer segments only if fewer municipalities differ.
     """
-    markets = checkpoint(
-        listings.groupBy("municipality")
-        .agg(
-            F.count("*").alias("listings"),
-            F.avg(F.ln(UNIT_PRICE)).alias("price_level"),
-            F.avg(F.ln(F.least("living_area", F.lit(sys.float_info.max)))).alias("home_size"),
-            F.avg((F.col("property_type") == "house").cast("double")).alias("house_share"),
-        )
-        .where(F.col("listings") >= min_listings)
-        .sortWithinPartitions("municipality")
-    )
+    markets = checkpoint(_market_features(listings).where(F.col("listings") >= min_listings))
     if markets.isEmpty():
         return markets.select("municipality", "listings", F.lit(1).alias("segment"))
 
     points = _standardized(markets)
-    assigned = KMeans(k=segments, seed=seed, tol=0.01).fit(points).transform(points)
-    price_levels = assigned.groupBy("prediction").agg(F.avg("price_level")).collect()
-    cheapest_first = [cluster for cluster, _ in sorted(price_levels, key=lambda row: row[::-1])]
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return assigned.select("municipality", "listings", segment.alias("segment"))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=segments, seed=seed, tol=0.05).fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    clusters = _clusters(points, centres)
+    # K-means may leave a cluster empty. A mixed one is then split between its extreme points.
+    while len(clusters) < segments and (mixed := [c for c in clusters if c.least != c.greatest]):
+        others = [centres[c.cluster] for c in clusters if c != mixed[0]]
+        centres = [*others, mixed[0].least, mixed[0].greatest]
+        clusters = _clusters(points, centres)
+
+    cheapest_first = F.lit([c.cluster for c in clusters])
+    segment = F.array_position(cheapest_first, _nearest(centres)).cast("int")
+    return points.select("municipality", "listings", segment.alias("segment"))
+
+
+def _market_features(listings: DataFrame) -> DataFrame:
+    finite_area = F.least("living_area", F.lit(sys.float_info.max))
+    return listings.groupBy("municipality").agg(
+        F.count("*").alias("listings"),
+        F.avg(F.ln(UNIT_PRICE)).alias("price_level"),
+        F.avg(F.ln(finite_area)).alias("home_size"),
+        F.avg((F.col("property_type") == "house").cast("double")).alias("house_share"),
+    )
 
 
 def _standardized(markets: DataFrame) -> DataFrame:
-    moments = markets.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]
     scores = [
         (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments, strict=True)
+        for name, (mean, deviation) in zip(_FEATURES, markets.agg(*moments).first(), strict=True)
     ]
-    return markets.withColumn("features", array_to_vector(F.array(*scores)))
+    return markets.withColumn("point", F.array(*scores))
+
+
+def _clusters(points: DataFrame, centres: list[Point]) -> list[Row]:
+    """One row per centre that is the nearest to any point, by rising price level."""
+    summary = points.groupBy(_nearest(centres).alias("cluster")).agg(
+        F.avg("price_level").alias("price_level"),
+        F.min("point").alias("least"),
+        F.max("point").alias("greatest"),
+    )
+    return sorted(summary.collect(), key=lambda row: (row.price_level, row.cluster))
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The index of the centre that is nearest to ``point``."""
+    point = F.col("point")
+
+    def with_distance(centre: Column, index: Column) -> Column:
+        distance = sum((point[axis] - centre[axis]) ** 2 for axis in range(len(_FEATURES)))
+        return F.struct(distance.alias("distance"), index.alias("index"))
+
+    return F.array_min(F.transform(F.lit(centres), with_distance))["index"]

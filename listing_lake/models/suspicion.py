@@ -37,7 +37,7 @@ class Norms:
     area_by_type: Lookup
 
     def score(self, listings: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-        """Add ``estimated_price``, ``score``, its ``main_cause`` and whether it is ``suspicious``."""
+        """Add ``estimated_price``, ``score``, if that is ``suspicious``, and its ``main_cause``."""
         rows = self.area_by_type.join_to(_with_type(self.model.with_estimate(listings)), "left")
         centre, spread = (
             F.coalesce(own, F.lit(overall))

@@ -74,9 +74,9 @@ def train_type_classifier(listings: DataFrame) -> TypeClassifier:
     return TypeClassifier(places, share, model.intercept, model.coefficients.toArray().tolist())
 
 
-def error_rate(predictions: DataFrame) -> float | None:
+def error_rate(predictions: DataFrame, given_type: str = "property_type") -> float | None:
     """The share of wrong predictions among the records given as an apartment or a house."""
-    given = F.col("property_type")
+    given = F.col(given_type)
     wrong = (given != F.col("predicted_type")).cast("double")
     return predictions.where(given.isin(*_CLASSES)).agg(F.avg(wrong)).first()[0]
 

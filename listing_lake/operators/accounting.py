@@ -7,7 +7,6 @@ a first record that fails the filter hides later ones that would pass.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.operators.conversion import accepted
 from listing_lake.operators.filters import after_cutoff, in_band, passes, type_allowed
 from listing_lake.schema import LISTING_VALUES
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
@@ -34,50 +33,37 @@ def run_counts(
 
 
 def daily_counts(labelled: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
-    """Per delivery day: rows received, valid, newly loaded and kept, and the table's size."""
-    received = labelled.groupBy("feed_date").agg(
-        F.count("*").alias("rows_received"),
-        F.count_if(F.isnull("reject_reason")).alias("total_records"),
-    )
-    loaded = (
-        accepted(labelled)
-        .groupBy("id")
-        .agg(F.min(F.struct("feed_date", "seq", passes(settings).alias("kept"))).alias("first"))
-        .groupBy("first.feed_date")
-        .agg(F.count("*").alias("loaded_count"), F.count_if("first.kept").alias("filtered_count"))
+    """The same counts per delivery day if the table is never emptied, and the table's size."""
+    loaded = F.col("loaded")
+    per_day = (
+        _sightings(labelled, "feed_date", "seq", settings)
+        .groupBy("feed_date")
+        .agg(
+            F.sum("rows").alias("rows_received"),
+            _total(F.when(F.isnotnull("id"), F.col("rows"))).alias("total_records"),
+            F.count_if(loaded).alias("loaded_count"),
+            F.count_if(loaded & F.col("kept")).alias("filtered_count"),
+        )
     )
     # The window sees one row per calendar day.
-    table_rows = F.sum("filtered_count").over(Window.orderBy("feed_date"))
-    return (
-        received.join(loaded, "feed_date", "left")
-        .fillna(0, ["loaded_count", "filtered_count"])
-        .withColumn("table_rows", table_rows)
-    )
+    so_far = Window.orderBy("feed_date")
+    return per_day.withColumn("table_rows", F.sum("filtered_count").over(so_far))
 
 
 def line_outcomes(
     labelled: DataFrame, line_order: Column | str, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
-    """Lines per file and outcome: a reject reason, ``duplicate_id``, ``filtered_out`` or ``kept``."""
-    # Every valid line is first booked as a duplicate; then each id's first line is moved from
-    # there to its real outcome. That way no line has to be joined with its id's first.
-    duplicate = F.lit("duplicate_id")
-    per_file = labelled.groupBy(
-        "file_name", F.coalesce("reject_reason", duplicate).alias("outcome")
-    ).agg(F.count("*").alias("line_count"))
-    first = F.min(F.struct("file_name", line_order, passes(settings).alias("kept")))
-    outcome = F.when(F.col("first.kept"), "kept").otherwise("filtered_out")
-    transfers = (
-        accepted(labelled)
-        .groupBy("id")
-        .agg(first.alias("first"))
-        .select("first.file_name", F.stack(F.lit(2), outcome, F.lit(1), duplicate, F.lit(-1)))
-    )
+    """Lines per file and outcome: ``kept``, ``filtered_out``, ``duplicate_id`` or why rejected."""
+    first_lines = F.col("loaded").cast("bigint")
+    of_first = F.when(F.col("kept"), "kept").otherwise("filtered_out")
+    of_others = F.coalesce("reject_reason", F.lit("duplicate_id"))
+    outcomes = F.stack(F.lit(2), of_first, first_lines, of_others, F.col("rows") - first_lines)
     return (
-        per_file.union(transfers)
+        _sightings(labelled, "file_name", line_order, settings)
+        .select("file_name", outcomes.alias("outcome", "lines"))
+        .where(F.col("lines") > 0)
         .groupBy("file_name", "outcome")
-        .agg(F.sum("line_count").alias("line_count"))
-        .where(F.col("line_count") > 0)
+        .agg(F.sum("lines").alias("line_count"))
     )
 
 
@@ -118,6 +104,22 @@ def shadowed(listings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) ->
     return per_id.where(F.col("passing_seq") > F.col("first_seq"))
 
 
+def _sightings(
+    labelled: DataFrame, period: str, order: Column | str, settings: FilterSettings
+) -> DataFrame:
+    """The ``rows`` of each valid id, and of each reject reason, in each period.
+
+    ``kept`` says if the first of them passes the filter, and ``loaded`` if the period is the id's
+    first. The window that decides this holds one row per period, however frequent the id.
+    """
+    is_first = F.row_number().over(Window.partitionBy("id").orderBy(period)) == 1
+    return (
+        labelled.groupBy(period, _valid_id(), "reject_reason")
+        .agg(F.count("*").alias("rows"), F.min_by(passes(settings), order).alias("kept"))
+        .withColumn("loaded", F.isnotnull("id") & is_first)
+    )
+
+
 def _valid_id() -> Column:
     return F.when(F.isnull("reject_reason"), F.col("id")).alias("id")
 

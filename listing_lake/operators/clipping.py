@@ -62,7 +62,9 @@ def _clip_in_tasks(prices: DataFrame, sigmas: float) -> DataFrame:
 
     return (
         prices.groupBy("municipality")
-        .agg(F.sum("copies").alias("listings"), F.collect_list(F.struct("x", "copies")).alias("all"))
+        .agg(
+            F.sum("copies").alias("listings"), F.collect_list(F.struct("x", "copies")).alias("all")
+        )
         .select("municipality", "listings", clip("all.x", "all.copies").alias("clipped"))
         .select("municipality", "listings", "clipped.*")
     )

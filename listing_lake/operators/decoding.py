@@ -43,8 +43,8 @@ def label_lines(lines: DataFrame) -> DataFrame:
 def field_errors(lines: DataFrame) -> DataFrame:
     """One row per well-formed line and failing ``field``, with what was ``found`` there."""
     failures = [
-        F.when(F.isnull(checked), F.struct(F.lit(field).alias("field"), F.col(field).alias("value")))
-        for field, checked in _checked_fields().items()
+        F.when(F.isnull(checked), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
+        for name, checked in _checked_fields().items()
     ]
     present = F.array_contains(F.json_object_keys("json"), F.col("failure.field"))
     found = F.when(present, json_values.json_type(F.col("failure.value"))).otherwise("absent")

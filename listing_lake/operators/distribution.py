@@ -8,11 +8,9 @@ from listing_lake.operators.filters import in_band
 from listing_lake.operators.keys import top_per_group
 from listing_lake.operators.quantiles import interpolated_quantiles, values_at_ranks
 from listing_lake.operators.skew import Lookup
-from listing_lake.schema import MEASURES, UNIT_PRICE
+from listing_lake.schema import MARKET, MEASURES, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
 
-_SEGMENT = ("municipality", "property_type")
-
 # Keeps a price that lies on a fence from being flagged because of floating-point noise.
 _FENCE_MARGIN = 0.001
 
@@ -23,7 +21,8 @@ def histogram(listings: DataFrame, width: int = 500, last_bucket: int = 30_000)
     of_type = Window.partitionBy("property_type")
     share = F.sum("listings").over(of_type.orderBy("bucket_from")) / F.sum("listings").over(of_type)
     return (
-        listings.groupBy("property_type", (capped - capped % width).cast("int").alias("bucket_from"))
+        listings.withColumn("bucket_from", (capped - capped % width).cast("int"))
+        .groupBy("property_type", "bucket_from")
         .agg(F.count("*").alias("listings"))
         .withColumn("cumulative_share", share)
     )
@@ -32,7 +31,7 @@ def histogram(listings: DataFrame, width: int = 500, last_bucket: int = 30_000)
 def quartiles(listings: DataFrame) -> DataFrame:
     """The exact median and quartiles of the unit price per municipality and type."""
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    found = interpolated_quantiles(listings, _SEGMENT, UNIT_PRICE, shares)
+    found = interpolated_quantiles(listings, MARKET, UNIT_PRICE, shares)
     return found.withColumnRenamed("n", "listings")
 
 
@@ -50,15 +49,15 @@ def local_outliers(
     unit_price, n, q1, q3 = map(F.col, (UNIT_PRICE, "n", "q1", "q3"))
     finite = listings.where(is_positive_finite(unit_price))
     ranks = {"q1": F.ceil(n / 4), "q3": F.ceil(n * 3 / 4)}
-    groups = values_at_ranks(finite, _SEGMENT, UNIT_PRICE, ranks).where(n >= min_listings)
+    groups = values_at_ranks(finite, MARKET, UNIT_PRICE, ranks).where(n >= min_listings)
     reach = (q3 - q1) * fence
     side = F.when(unit_price < q1 - reach - _FENCE_MARGIN, "low").when(
         unit_price > q3 + reach + _FENCE_MARGIN, "high"
     )
     return (
-        Lookup(groups, _SEGMENT)
+        Lookup(groups, MARKET)
         .join_to(finite)
-        .select("id", *_SEGMENT, UNIT_PRICE, q1, q3, side.alias("side"))
+        .select("id", *MARKET, UNIT_PRICE, q1, q3, side.alias("side"))
         .where(F.isnotnull("side"))
         .withColumn("in_band", in_band(settings))
     )
@@ -66,5 +65,5 @@ def local_outliers(
 
 def cheapest(listings: DataFrame, limit: int = 5) -> DataFrame:
     """The cheapest listings per square metre of each municipality and type, ties by id."""
-    top = top_per_group(listings, _SEGMENT, [UNIT_PRICE, "id"], limit)
-    return top.select(*_SEGMENT, "position", "id", *MEASURES)
+    top = top_per_group(listings, MARKET, [UNIT_PRICE, "id"], limit)
+    return top.select(*MARKET, "position", "id", *MEASURES)

@@ -25,6 +25,15 @@ def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("id"), "id", "left_anti")
 
 
+def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose id occurs in a batch.
+
+    Use it ahead of joins that could not broadcast the batch: while the batch is small, Spark then
+    only scans the table and does not shuffle it.
+    """
+    return stored.join(batch.select("id").distinct(), "id", "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

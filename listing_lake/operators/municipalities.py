@@ -1,9 +1,9 @@
 """One name per municipality, whatever case, padding, accents and typos did to its spelling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.functions.text import fold_name
+from listing_lake.functions.text import edit_patterns, fold_name
 from listing_lake.operators.graphs import follow_pointers
 from listing_lake.sources.workspace import checkpoint
 
@@ -21,49 +21,47 @@ def canonical_names(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("form", fold_name(F.col("municipality")))
     )
-    forms = spellings.groupBy("form").agg(F.sum("row_count").alias("weight"))
-    roots = follow_pointers(_likeliest_originals(forms)).withColumnRenamed("node", "form")
-    rooted = spellings.join(roots, "form", "left").withColumn("root", F.coalesce("target", "form"))
-    commonest = F.when(F.isnull("target"), F.struct(F.negative("row_count"), "municipality"))
+    forms = checkpoint(_ranked_forms(spellings))
+    rooted = forms.join(follow_pointers(_likeliest_originals(forms)), "node", "left").withColumn(
+        "root", F.coalesce("target", "node")
+    )
     names = rooted.groupBy("root").agg(
-        F.min(commonest)["municipality"].alias("canonical"),
-        F.sum("row_count").alias("canonical_rows"),
+        F.min_by("commonest", "node").alias("canonical"), F.sum("weight").alias("canonical_rows")
     )
-    return rooted.join(names, "root").select(
-        "municipality", "row_count", "canonical", "canonical_rows"
+    return (
+        spellings.join(rooted, "form")
+        .join(names, "root")
+        .select("municipality", "row_count", "canonical", "canonical_rows")
     )
 
 
-def _likeliest_originals(forms: DataFrame) -> DataFrame:
-    """For each form (``node``) that has one, the heaviest heavier form one edit away (``target``).
-
-    All forms that fit the same pattern are within one edit of each other, so a form only has to be
-    compared with the heaviest of each of its patterns.
-    """
-    patterns = _with_patterns(forms)
-    heaviest = (
-        patterns.groupBy("pattern")
-        .agg(
-            F.min(F.struct(F.negative("weight").alias("rank"), "form")).alias("best"),
-            F.count("*").alias("forms"),
-        )
-        .where(F.col("forms") > 1)
-    )
+def _ranked_forms(spellings: DataFrame) -> DataFrame:
+    """One row per form, with a ``node`` number that rises as the weight falls, ties by text."""
+    commonest = F.min(F.struct(F.negative("row_count"), "municipality"))["municipality"]
     return (
-        patterns.join(heaviest, "pattern")
-        .where(F.negative("best.rank") > F.col("weight"))
-        .groupBy(F.col("form").alias("node"))
-        .agg(F.min("best")["form"].alias("target"))
+        spellings.groupBy("form")
+        .agg(F.sum("row_count").alias("weight"), commonest.alias("commonest"))
+        .orderBy(F.desc("weight"), "form")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _with_patterns(forms: DataFrame) -> DataFrame:
-    """Each way to write a form as a head, at most one free character, and a tail."""
-    form, cut = F.col("form"), F.col("cut")
-    head = F.left(form, (cut / 2).cast("int"))
-    tail = F.substr(form, ((cut + 3) / 2).cast("int"))
+def _likeliest_originals(forms: DataFrame) -> DataFrame:
+    """For each ``node`` that has one, the heaviest heavier form one edit away, as ``target``.
+
+    All forms that fit a pattern are within one edit of each other, so no pairs are needed: a form
+    is compared with the heaviest of each of its patterns. A pattern has one form per character.
+    """
+    same_pattern = Window.partitionBy("pattern")
     return (
-        forms.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form) * 2)))
-        .withColumn("pattern", F.unhex(F.md5(F.concat_ws("\t", head, tail))))
-        .drop("cut")
+        forms.select("node", "weight", F.explode(edit_patterns("form")).alias("pattern"))
+        .withColumns(
+            {
+                "best": F.min("node").over(same_pattern),
+                "best_weight": F.max("weight").over(same_pattern),
+            }
+        )
+        .where(F.col("best_weight") > F.col("weight"))
+        .groupBy("node")
+        .agg(F.min("best").alias("target"))
     )

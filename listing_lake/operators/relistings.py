@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.graphs import connected_components
 from listing_lake.operators.skew import Lookup
+from listing_lake.schema import MARKET
 from listing_lake.sources.workspace import checkpoint
 
 MAX_GAP_DAYS = 30
 PRICE_DIVISOR = 50
 
-_HOME = ("municipality", "property_type", "living_area")
+_HOME = (*MARKET, "living_area")
 _CELL = (*_HOME, "strip", "day_no")
 
-# A little under the largest linked price ratio, so linked prices are at most two strips apart.
-_STRIP_WIDTH = 0.999 * math.log1p(1 / PRICE_DIVISOR)
-_STRIP_REACH = 2
+# The widest linked gap in log price, with a margin for rounding on either side.
+_STRIP_WIDTH = 0.9999 * math.log1p(1 / PRICE_DIVISOR)
+_LINK_REACH = 1.0001 * math.log1p(1 / PRICE_DIVISOR)
 # More than the days in the calendar, so that a strip and a day combine into one run number.
 _DAYS_PER_STRIP = 10_000_000
 
@@ -41,7 +42,8 @@ def relisting_clusters(listings: DataFrame) -> DataFrame:
     cells = checkpoint(_cells_with_runs(located))
     components = connected_components(_links_between_runs(cells), _HOME)
     whole_cluster = Window.partitionBy(*_HOME, F.coalesce("component", "run"))
-    clusters = cells.join(components.withColumnRenamed("node", "run"), [*_HOME, "run"], "left").select(
+    linked = cells.join(components.withColumnRenamed("node", "run"), [*_HOME, "run"], "left")
+    clusters = linked.select(
         *_CELL,
         F.min("least_id").over(whole_cluster).alias("cluster_id"),
         F.sum("listings").over(whole_cluster).alias("cluster_size"),
@@ -77,27 +79,27 @@ def _links_between_runs(cells: DataFrame) -> DataFrame:
     The cells of one strip in the 30 days before a given day are all in the same run, and so are
     those in the 30 days after it. So each cell only has to test the cheapest of either lot.
     """
-    distances = [distance for distance in range(-_STRIP_REACH, _STRIP_REACH + 1) if distance]
-    distance, strip = F.col("distance"), F.col("strip")
-    paired = cells.withColumn("distance", F.explode(F.lit(distances))).select(
+    own_strip, price = F.col("strip") == F.col("upper_strip"), F.col("price")
+    last_strip = F.floor((F.ln("highest") + _LINK_REACH) / _STRIP_WIDTH)
+    visiting = cells.withColumn("upper_strip", F.explode(F.sequence("strip", last_strip))).select(
         *_HOME,
+        "upper_strip",
         "day_no",
         "run",
-        F.least(strip, strip + distance).alias("lower_strip"),
-        F.greatest(strip, strip + distance).alias("upper_strip"),
-        F.when(distance > 0, F.col("highest")).alias("bid"),
-        F.when(distance < 0, F.struct("lowest", "run")).alias("offer"),
+        F.when(own_strip, F.struct("lowest", "run")).alias("resident"),
+        F.when(~own_strip, F.col("highest")).alias("price"),
     )
-    by_day = Window.partitionBy(*_HOME, "lower_strip", "upper_strip").orderBy("day_no")
+    by_day = Window.partitionBy(*_HOME, "upper_strip").orderBy("day_no")
     cheapest = F.array(
-        F.min("offer").over(by_day.rangeBetween(-MAX_GAP_DAYS, 0)),
-        F.min("offer").over(by_day.rangeBetween(0, MAX_GAP_DAYS)),
+        F.min("resident").over(by_day.rangeBetween(-MAX_GAP_DAYS, 0)),
+        F.min("resident").over(by_day.rangeBetween(0, MAX_GAP_DAYS)),
     )
-    bid = F.col("bid")
     return (
-        paired.withColumn("offers", cheapest)
-        .withColumn("offer", F.explode("offers"))
-        .where((F.col("offer.lowest") - bid) * PRICE_DIVISOR <= bid)
-        .select(*_HOME, F.col("run").alias("low"), F.col("offer.run").alias("high"))
+        visiting.withColumn("cheapest", cheapest)
+        .withColumn("cheapest", F.explode("cheapest"))
+        .where((F.col("cheapest.lowest") - price) * PRICE_DIVISOR <= price)
+        .withColumns({"low": F.col("run"), "high": F.col("cheapest.run")})
+        .select(*_HOME, "upper_strip", "low", "high")
         .distinct()
+        .drop("upper_strip")
     )

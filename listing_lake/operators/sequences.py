@@ -26,7 +26,7 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = even_cuts(rows, "seq", partitions)
-    stretches = rows.withColumn("stretch", _cuts_below(F.col("seq"), cuts))
+    stretches = rows.withColumn("stretch", cuts_below(F.col("seq"), cuts))
     within = Window.partitionBy("id", "stretch").orderBy("seq")
     across = Window.partitionBy("id").orderBy("stretch")
     carried = (
@@ -45,11 +45,11 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
     )
 
 
-def _cuts_below(value: Column, cuts: Sequence[int], skipped: int = 0) -> Column:
+def cuts_below(value: Column, cuts: Sequence[int], skipped: int = 0) -> Column:
     """The number of cuts below the value, by binary search."""
     if not cuts:
         return F.lit(skipped)
     middle = len(cuts) // 2
-    return F.when(value <= cuts[middle], _cuts_below(value, cuts[:middle], skipped)).otherwise(
-        _cuts_below(value, cuts[middle + 1 :], skipped + middle + 1)
+    return F.when(value <= cuts[middle], cuts_below(value, cuts[:middle], skipped)).otherwise(
+        cuts_below(value, cuts[middle + 1 :], skipped + middle + 1)
     )

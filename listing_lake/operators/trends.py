@@ -7,23 +7,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import month_label, month_number
-from listing_lake.schema import UNIT_PRICE
+from listing_lake.schema import MARKET, UNIT_PRICE
 
 
 def monthly_trend(listings: DataFrame) -> DataFrame:
     """Mean unit price per place, type and month, against the month and the year before."""
-    segment = ("municipality", "property_type")
-    by_month = Window.partitionBy(*segment).orderBy("month_no")
+    by_month = Window.partitionBy(*MARKET).orderBy("month_no")
 
     def ratio_to(months_before: int) -> Column:
         that_month = by_month.rangeBetween(-months_before, -months_before)
         return F.col("avg_price_per_sqm") / F.max("avg_price_per_sqm").over(that_month)
 
     return (
-        listings.groupBy(*segment, month_number(F.col("day")).alias("month_no"))
+        listings.groupBy(*MARKET, month_number(F.col("day")).alias("month_no"))
         .agg(F.count("*").alias("listings"), F.avg(UNIT_PRICE).alias("avg_price_per_sqm"))
         .select(
-            *segment,
+            *MARKET,
             month_label(F.col("month_no")).alias("month"),
             "listings",
             "avg_price_per_sqm",
@@ -49,7 +48,7 @@ def trailing_unit_price(listings: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def trailing_sum(column: str, ordered: WindowSpec, oldest: int, newest: int) -> Column:
+def trailing_sum(value: Column | str, ordered: WindowSpec, oldest: int, newest: int) -> Column:
     """The sum over rows whose ordering value is ``oldest`` to ``newest`` below the current one.
 
     Spark adds up a sliding frame anew for every row; two running sums need one addition each.
@@ -57,6 +56,6 @@ def trailing_sum(column: str, ordered: WindowSpec, oldest: int, newest: int) ->
 
     def up_to(offset: int) -> Column:
         frame = ordered.rangeBetween(Window.unboundedPreceding, -offset)
-        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+        return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
     return up_to(newest) - up_to(oldest + 1)

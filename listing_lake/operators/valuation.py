@@ -1,27 +1,30 @@
 """Valuing listings from comparable earlier ones, without forming pairs of listings."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.operators.skew import Lookup
 from listing_lake.operators.trends import trailing_sum
-from listing_lake.schema import UNIT_PRICE
+from listing_lake.schema import MARKET, UNIT_PRICE
+
+_CELL = (*MARKET, "whole_area", "day_no")
 
-_SEGMENT = ("municipality", "property_type")
-_CELL = (*_SEGMENT, "whole_area", "day_no")
+# Wider blocks mean fewer copies of each cell, but more running sums per copy.
+_AREAS_PER_BLOCK = 10
 
 
 def value_from_comparables(
     listings: DataFrame, max_age_days: int = 365, area_tolerance: int = 10
 ) -> DataFrame:
-    """Per listing with a real ``day``: its comparables, the price they suggest, and its ratio to it.
+    """Per listing with a real ``day``: its comparables, the price they suggest, and the ratio.
 
     Comparables have the same municipality and type, are 1 to ``max_age_days`` days older, and
     differ by at most ``area_tolerance`` whole square metres.
 
-    Listings are summed into cells of one day and whole area. Each cell is copied to the areas that
-    it is comparable with, where a window over days adds the copies up. So the work grows with the
-    number of cells, and a window holds a few rows per calendar day at most.
+    Listings are summed into cells of one day and whole area, which all have the same comparables.
+    So the work grows with the number of cells, and a window holds a few rows per calendar day.
     """
     area = F.col("living_area")
     located = listings.withColumns({"whole_area": area - area % 1, "day_no": F.unix_date("day")})
@@ -32,7 +35,7 @@ def value_from_comparables(
     estimate = F.col("total") / F.col("comparables") * area
     return (
         Lookup(sums, _CELL)
-        .join_to(located, "left")
+        .join_to(located.select(*_CELL, "id", "price", area), "left")
         .select(
             "id",
             F.coalesce("comparables", F.lit(0)).alias("comparables"),
@@ -43,22 +46,43 @@ def value_from_comparables(
 
 
 def _comparable_sums(cells: DataFrame, max_age_days: int, area_tolerance: int) -> DataFrame:
-    """The number and the unit-price total of the comparables of each cell that has any."""
-    own_area, offset = F.col("whole_area"), F.col("offset")
-    copies = (
-        cells.withColumn("offset", F.explode(F.sequence(F.lit(-area_tolerance), F.lit(area_tolerance))))
-        # In an absurdly large area, a double cannot hold every offset.
-        .where((own_area + offset) - own_area == offset)
-        .withColumn("whole_area", own_area + offset)
-    )
-    by_day = Window.partitionBy(*_SEGMENT, "whole_area").orderBy("day_no")
+    """The number and the unit-price total of the comparables of each cell that has any.
+
+    One pass over a block's days keeps a trailing sum for each of the block's areas, and each of
+    its own cells reads off the sum for its area.
+    """
+    place = F.col("place")
+    by_day = Window.partitionBy(*MARKET, "block").orderBy("day_no")
+    comparable_with = [
+        place.between(area - area_tolerance, area + area_tolerance)
+        for area in range(_AREAS_PER_BLOCK)
+    ]
+
+    def own_sum(value: Column) -> Column:
+        terms = (F.when(comparable, value) for comparable in comparable_with)
+        sums = (trailing_sum(term, by_day, max_age_days, 1) for term in terms)
+        return F.get(F.array(*sums), place)
+
     return (
-        copies.select(
+        _copy_to_blocks(cells, area_tolerance)
+        .select(
             *_CELL,
-            "offset",
-            trailing_sum("listings", by_day, max_age_days, 1).alias("comparables"),
-            trailing_sum("total", by_day, max_age_days, 1).alias("total"),
+            own_sum(F.col("listings")).alias("comparables"),
+            own_sum(F.col("total")).alias("total"),
         )
-        .where((offset == 0) & (F.col("comparables") > 0))
-        .drop("offset")
+        .where(F.col("comparables") > 0)
+    )
+
+
+def _copy_to_blocks(cells: DataFrame, area_tolerance: int) -> DataFrame:
+    """Each cell in every ``block`` of areas within reach, at a ``place`` from the block's start."""
+    reach = math.ceil(area_tolerance / _AREAS_PER_BLOCK) * _AREAS_PER_BLOCK
+    own_place, shift = F.col("whole_area") % _AREAS_PER_BLOCK, F.col("shift")
+    own_block = F.col("whole_area") - own_place
+    shifts = list(range(-reach, reach + 1, _AREAS_PER_BLOCK))
+    return (
+        cells.withColumn("shift", F.explode(F.lit(shifts)))
+        # An absurdly large area has no neighbouring blocks that a double could tell from its own.
+        .where((own_block + shift) - own_block == shift)
+        .withColumns({"block": own_block + shift, "place": (own_place - shift).cast("int")})
     )

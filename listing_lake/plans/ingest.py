@@ -1,7 +1,6 @@
 """Reading feed files so that a bad line is set aside with its reason and never stops a load."""
 
 import logging
-from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from listing_lake.sources.feed_files import (
     with_line_numbers,
 )
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import cached, checkpoint
+from listing_lake.sources.workspace import checkpoint
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reject_reason string, line_text string"
 
@@ -43,9 +42,9 @@ def scan_feed(spark: SparkSession, feed_path: str) -> Scan:
 
 def split_feed(feed_path: str, valid: Table, quarantine: Table) -> None:
     """Replace one table with a feed's valid lines, as listings, and another with the rest."""
-    with triaged(read_feed(valid.spark, feed_path)) as lines:
-        quarantine.replace(quarantined(lines))
-        valid.replace(accepted(lines))
+    lines = triage(read_feed(valid.spark, feed_path))
+    quarantine.replace(quarantined(lines))
+    valid.replace(accepted(lines))
 
 
 def quarantine_of(table: Table) -> Table:
@@ -53,10 +52,10 @@ def quarantine_of(table: Table) -> Table:
     return Table(table.spark, f"{table.location}/quarantine", QUARANTINE_SCHEMA)
 
 
-def triaged(lines: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Feed lines, labelled once for all the writes in a ``with`` block. Only rejects keep text."""
+def triage(lines: DataFrame) -> DataFrame:
+    """Label feed lines now, once for all the writes that follow. Only rejects keep their text."""
     text = F.when(F.isnotnull("reject_reason"), F.col("line_text")).alias("line_text")
-    return cached(
+    return checkpoint(
         label_lines(lines).select(*POSITION_COLUMNS, *LISTING_COLUMNS, "reject_reason", text)
     )
 

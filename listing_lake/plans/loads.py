@@ -22,7 +22,7 @@ from listing_lake.operators.keys import absent_from, first_per_id, last_per_id
 from listing_lake.sources.dataset import RAW_SCHEMA
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
-from listing_lake.sources.workspace import cached, checkpoint
+from listing_lake.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -94,10 +94,10 @@ def replay_repaired(table: ListingTable, records: DataFrame) -> DataFrame:
         .select(*records.columns)
         .withColumn("raw_price", plain_spaces(F.col("raw_price")))
     )
-    with cached(label_records(repaired)) as relabelled:
-        recovered = checkpoint(absent_from(first_per_id(accepted(relabelled), "seq"), table.read()))
-        table.append(recovered)
-        unrepaired_of(table).replace(rejected(relabelled))
+    relabelled = checkpoint(label_records(repaired))
+    recovered = checkpoint(absent_from(first_per_id(accepted(relabelled), "seq"), table.read()))
+    table.append(recovered)
+    unrepaired_of(table).replace(rejected(relabelled))
     return recovered
 
 

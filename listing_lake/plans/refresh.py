@@ -12,7 +12,7 @@ from listing_lake.operators.accounting import run_counts
 from listing_lake.operators.conversion import accepted
 from listing_lake.operators.filters import keep_passing
 from listing_lake.operators.report import build_report, report_as_dict
-from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triaged
+from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triage
 from listing_lake.settings import (
     DEFAULT_FEED_PATH,
     DEFAULT_FILTER,
@@ -100,16 +100,16 @@ def stage_refresh(
     feed_path: str, table: ListingTable, settings: FilterSettings | None = DEFAULT_FILTER
 ) -> StagedRefresh:
     """Write each id's first valid line, if it passes the filter, and all rejected lines."""
-    with triaged(read_feed(table.spark, feed_path)) as lines:
-        listings = first_valid_lines(lines)
-        if settings is not None:
-            listings = keep_passing(listings, settings)
-        return StagedRefresh(
-            table=table,
-            total_records=accepted(lines).count(),
-            listings=table.stage(listings),
-            rejects=quarantine_of(table).stage(quarantined(lines)),
-        )
+    lines = triage(read_feed(table.spark, feed_path))
+    listings = first_valid_lines(lines)
+    if settings is not None:
+        listings = keep_passing(listings, settings)
+    return StagedRefresh(
+        table=table,
+        total_records=accepted(lines).count(),
+        listings=table.stage(listings),
+        rejects=quarantine_of(table).stage(quarantined(lines)),
+    )
 
 
 def run_log_of(table: Table) -> Table:
@@ -125,12 +125,12 @@ def refresh_per_file(
     Each run would replace the one before, so all of them are counted in a single pass and only the
     last file's listings are stored.
     """
-    with triaged(read_feed(table.spark, feed_path)) as lines:
-        counts = run_counts(lines, feed_order(), "file_name", settings=settings)
-        log = run_log_of(table)
-        runs = log.stage(counts.withColumnRenamed("rows_received", "lines_read"))
-        (last_file,) = runs.rows.agg(F.max("file_name")).first()
-        last_lines = lines.where(F.col("file_name") == last_file)
-        table.replace(keep_passing(first_valid_lines(last_lines), settings))
-        quarantine_of(table).replace(quarantined(last_lines))
-        log.publish_replace(runs.path)
+    lines = triage(read_feed(table.spark, feed_path))
+    counts = run_counts(lines, feed_order(), "file_name", settings=settings)
+    log = run_log_of(table)
+    runs = log.stage(counts.withColumnRenamed("rows_received", "lines_read"))
+    (last_file,) = runs.rows.agg(F.max("file_name")).first()
+    last_lines = lines.where(F.col("file_name") == last_file)
+    table.replace(keep_passing(first_valid_lines(last_lines), settings))
+    quarantine_of(table).replace(quarantined(last_lines))
+    log.publish_replace(runs.path)

@@ -63,7 +63,8 @@ def positive_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cannot become a listing, as it was delivered, with the reason."""
-    records = dataset.raw_listings(spark, data_dir).withColumn("delivered", F.struct(*SCRAPED_FIELDS))
+    delivered = F.struct(*SCRAPED_FIELDS)
+    records = dataset.raw_listings(spark, data_dir).withColumn("delivered", delivered)
     rejects = conversion.rejected(conversion.label_records(records))
     return rejects.select("seq", "delivered.*", "reject_reason")
 

@@ -10,7 +10,7 @@ from listing_lake.sources.workspace import scratch_folder
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each month's ids; from those, count distinct ids per month, year and all."""
+    """Store a sketch of each month's ids, and count distinct ids of any period from those."""
     monthly = sketches.monthly_id_sketches(dataset.raw_listings(spark, data_dir))
     table = Table(spark, scratch_folder(spark, "id-sketches"), monthly.schema.toDDL())
     table.replace(monthly)

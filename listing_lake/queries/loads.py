@@ -1,7 +1,6 @@
 """Adding to and correcting the stored listings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_lake.operators.conversion import convert_records, first_valid_scrapes
 from listing_lake.operators.keys import absent_from
@@ -75,7 +74,10 @@ def incremental_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_date_range(
-    spark: SparkSession, data_dir: str, first_date: str = "2023-01-01", last_date: str = "2023-03-31"
+    spark: SparkSession,
+    data_dir: str,
+    first_date: str = "2023-01-01",
+    last_date: str = "2023-03-31",
 ) -> DataFrame:
     """Reload one range of scraping dates from the raw scrapes, and return the table."""
     table = dataset.copy_of_stored(spark, data_dir)

@@ -24,7 +24,7 @@ def unit_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfiltered unit prices of each type in buckets, to judge where the band should lie."""
+    """The unfiltered unit prices of each type in buckets, which shows where the band should lie."""
     return distribution.histogram(dataset.stored_listings(spark, data_dir))
 
 

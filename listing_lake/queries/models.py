@@ -5,15 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.models import hedonic, price_index, segments, suspicion, type_classifier
 from listing_lake.functions.numbers import is_positive_finite
+from listing_lake.models import hedonic, price_index, segments, suspicion, type_classifier
 from listing_lake.models.price_estimator import train_price_model
 from listing_lake.operators import conversion
 from listing_lake.operators.filters import keep_passing
 from listing_lake.queries.filtering import filter_listings
 from listing_lake.schema import LISTING_COLUMNS
 from listing_lake.sources import dataset
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.sources.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +34,25 @@ def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = dataset.stored_listings(spark, data_dir)
     model = train_price_model(stored, scratch_folder(spark, "price-model"))
     offered = conversion.keep_loadable(dataset.staged_listings(spark, data_dir))
-    logger.info("Median error of the model: %s; of the baseline: %s", *model.median_errors(offered))
-    return model.with_estimate(offered).select("row_id", "price", "estimated_price")
+    estimates = checkpoint(
+        model.with_estimate(offered).select("row_id", "price", "estimated_price", "living_area")
+    )
+    errors = model.median_errors(estimates)
+    logger.info("Median error of the model: %s; of the baseline: %s", errors.model, errors.baseline)
+    return estimates.drop("living_area")
 
 
 def classify_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict house or apartment for every scrape with a usable area, whatever type it claims."""
     classifier = type_classifier.train_type_classifier(dataset.stored_listings(spark, data_dir))
     records = dataset.raw_listings(spark, data_dir).where(is_positive_finite(F.col("living_area")))
-    predictions = classifier.predict(records)
-    logger.info("Error rate on known types: %s", type_classifier.error_rate(predictions))
-    return predictions.select(
-        "seq", F.col("property_type").alias("given_type"), "predicted_type", "house_probability"
+    given = F.col("property_type").alias("given_type")
+    predictions = checkpoint(
+        classifier.predict(records).select("seq", given, "predicted_type", "house_probability")
     )
+    error_rate = type_classifier.error_rate(predictions, "given_type")
+    logger.info("Error rate on records with a known type: %s", error_rate)
+    return predictions
 
 
 def segment_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,8 @@ def segment_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspicious_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid scrape, ranked by how unlike the stored listings its price and area are."""
     stored = dataset.stored_listings(spark, data_dir)
-    norms = suspicion.learn_norms(stored, train_price_model(stored, scratch_folder(spark, "price-model")))
+    model = train_price_model(stored, scratch_folder(spark, "price-model"))
+    norms = suspicion.learn_norms(stored, model)
     scrapes = conversion.convert_records(dataset.raw_listings(spark, data_dir))
-    return norms.score(scrapes.select("seq", *LISTING_COLUMNS)).orderBy(F.desc("score"), "seq")
+    scored = checkpoint(norms.score(scrapes.select("seq", *LISTING_COLUMNS)))
+    return scored.orderBy(F.desc("score"), "seq")

@@ -21,7 +21,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(["total_records", "filtered_count"]),
         F.lit([result.total_records, result.filtered_count]),
     )
-    run = result.report.select(F.lit("run").alias("section"), F.explode(counts).alias("name", "count"))
+    run = result.report.select(F.lit("run"), F.explode(counts)).toDF("section", "name", "count")
     for label, section in (("type", "property_type_stats"), ("municipality", "top_municipalities")):
         rows = section_rows(result.report, section).withColumn("section", F.lit(label))
         run = run.unionByName(rows, allowMissingColumns=True)

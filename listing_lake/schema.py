@@ -21,3 +21,6 @@ LISTING_VALUES = tuple(column for column in LISTING_COLUMNS if column != "id")
 LISTING_SCHEMA = ", ".join(
     f"{column} {'double' if column in MEASURES else 'string'}" for column in LISTING_COLUMNS
 )
+
+# Prices are only comparable within a market: one type of property in one place.
+MARKET = ("municipality", "property_type")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.schema import LISTING_SCHEMA
 from listing_lake.sources.feed_files import restore_feed
+from listing_lake.sources.files import Folder
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.workspace import scratch_folder
 
@@ -17,15 +18,19 @@ FILTER_SETTINGS_SCHEMA = (
     "valid_property_types array<string>, min_date string"
 )
 
+# Spark makes no smaller splits than this, although far less compressed text is worth a task.
+_SPLIT_BYTES = 4 * 2**20
+_LEAST_BYTES_PER_TASK = 256 * 2**10
+
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded but unchecked scrapes, with their unique feed position and their delivery day."""
-    return spark.read.schema(RAW_SCHEMA).parquet(_path(data_dir, "raw_listings"))
+    return _read_on_all_cores(spark, _path(data_dir, "raw_listings"), RAW_SCHEMA, "seq")
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of delivered JSON Lines files, one row per line; ``line_id`` orders a file."""
-    return spark.read.schema(FEED_LINES_SCHEMA).parquet(_path(data_dir, "feed_lines"))
+    return _read_on_all_cores(spark, _path(data_dir, "feed_lines"), FEED_LINES_SCHEMA, "line_id")
 
 
 def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +66,13 @@ def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
     return table
 
 
+def _read_on_all_cores(spark: SparkSession, path: str, schema: str, unique_key: str) -> DataFrame:
+    """Read text that is costly to parse. Only a table too small for Spark to split is shuffled."""
+    rows = spark.read.schema(schema).parquet(path)
+    size, cores = Folder(spark, path).total_bytes(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, unique_key) if tasks > 2 * (size // _SPLIT_BYTES + 1) else rows
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -4,6 +4,8 @@ A feed file is either a plain file or, if it is too large for one writer, a fold
 ``file=_<name>`` of numbered pieces. The feed's order is by file name, then by line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def feed_order() -> Column:
 def with_line_numbers(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Add ``line_no``, each line's position in its file from 1.
 
-    Both arguments must come from the same cached or stored read. Only the sizes of the splits are
+    Both arguments must come from the same checkpointed read. Only the sizes of the splits are
     summed in order, so no file has to pass through a single task.
     """
     earlier = Window.partitionBy("file_name").orderBy("piece", "split_start")
@@ -58,17 +60,17 @@ def with_line_numbers(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("row_no") + F.col("shift")).drop("shift")
 
 
-def restore_feed(archived_lines: DataFrame, folder: str) -> None:
-    """Add archived lines (``file_name``, ``line_id``, ``line_text``) to a folder as feed files."""
+def restore_feed(archived_lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+    """Write archived lines (``file_name``, ``line_id``, ``line_text``) to a new folder as files."""
     portable_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    layout = [*subfolders, _PIECES_COLUMN]
     (
         archived_lines.repartitionByRange("file_name", "line_id")
         .withColumn(_PIECES_COLUMN, F.concat(F.lit(_NAME_PREFIX), portable_name))
-        .sortWithinPartitions(_PIECES_COLUMN, "line_id")
-        .select(_PIECES_COLUMN, "line_text")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(_PIECES_COLUMN)
+        .sortWithinPartitions(*layout, "line_id")
+        .select(*layout, "line_text")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*layout)
         .text(folder)
     )
 
@@ -78,11 +80,9 @@ def _lines(text: DataFrame) -> DataFrame:
     is_piece = folder.startswith(_PIECES_FOLDER)
     # A folder's name was escaped three times: by restore_feed, by Spark's writer and as a URI.
     restored_name = _unescape(F.substr(folder, F.lit(len(_PIECES_FOLDER) + 1)), times=3)
-    piece_number = F.split_part(name, F.lit("-"), F.lit(2)).try_cast("bigint")
-    located = text.select(
-        "value", "_metadata", F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("folder")
-    )
-    return located.select(
+    piece_number = F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("bigint")
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return text.select("value", "_metadata", parent.alias("folder")).select(
         F.when(is_piece, restored_name).otherwise(_unescape(name, times=1)).alias("file_name"),
         # The hash keeps apart plain files that have the same name in different folders.
         F.when(is_piece, piece_number).otherwise(F.xxhash64(path)).alias("piece"),

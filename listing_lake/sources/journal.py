@@ -1,4 +1,4 @@
-"""Small numbered JSON records on any file system that Spark can reach."""
+"""Small numbered JSON records, such as a table's versions or a ledger's entries."""
 
 import json
 import uuid
@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_lake.sources.files import Folder
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job has written since this one opened the journal."""
@@ -17,48 +19,32 @@ class Journal:
     The object knows the records that existed when it was opened and those it has added itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._hadoop_path(folder)
-        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._folder = self._files.makeQualified(path)
-        self._length = len(self._files.globStatus(self._hadoop_path(self._folder, "*.json")) or ())
+        self._folder = Folder(spark, path)
+        self._length = self._folder.count("*.json")
 
     def __len__(self) -> int:
         return self._length
 
     def record(self, number: int) -> dict[str, Any]:
         """The record with this number, counted from 1."""
-        stream = self._files.open(self._record_path(number))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._folder.read(_file_name(number)))
 
     def read(self, schema: str) -> DataFrame:
         """All records, one per row."""
-        return self._spark.read.schema(schema).json([self._folder.toString()] if self else [])
+        return self._spark.read.schema(schema).json([self._folder.url] if self._length else [])
 
     def add(self, record: dict[str, Any]) -> None:
         """Write the next record under a hidden name, then claim its number by renaming it."""
-        draft = self._hadoop_path(self._folder, f"_{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}.draft"
+        self._folder.create(draft, json.dumps(record).encode())
         try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        target = self._record_path(self._length + 1)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWriteError(f"{target.toString()} was written by another job")
+            self._folder.rename(draft, _file_name(self._length + 1))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{taken} was written by another job") from taken
         self._length += 1
 
-    def _record_path(self, number: int):
-        return self._hadoop_path(self._folder, f"{number:010d}.json")
-
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path with its file system and root, so that it means the same to every later job."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.makeQualified(parsed).toString()
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

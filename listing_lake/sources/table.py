@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake.operators.constraints import require_columns
-from listing_lake.sources.journal import Journal, absolute_path
+from listing_lake.sources.files import Folder
+from listing_lake.sources.journal import Journal
 
 
 class Batch(NamedTuple):
@@ -53,7 +54,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
-        self.location = absolute_path(spark, location)
+        self.location = Folder(spark, location).url
         self.schema = StructType.fromDDL(schema)
         self._versions = Journal(spark, f"{self.location}/versions")
         latest = self._versions.record(self.version) if self.version else {}
@@ -84,15 +85,15 @@ class Table:
 
     def start_from(self, parquet_path: str) -> None:
         """Make the table a copy of existing Parquet data, which is shared and never changed."""
-        self._commit([absolute_path(self.spark, parquet_path)])
+        self._commit([Folder(self.spark, parquet_path).url])
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Write rows, matched to the table's columns by name, without publishing them."""
         names = self.schema.fieldNames()
-        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         folders = [column for column in partition_by if column not in names]
         path = f"{self.location}/data/{uuid.uuid4().hex}"
-        selected = require_columns(rows, names).selectExpr(*typed, *folders)
+        selected = require_columns(rows, names).select(*typed, *folders)
         selected.write.partitionBy(*partition_by).parquet(path)
         return Written(path, self.spark.read.schema(selected.schema).parquet(path))
 
@@ -121,5 +122,5 @@ class Table:
 
     def _commit(self, paths: list[str], batch: Batch | None = None) -> None:
         batches = {**self._batches, batch.writer: batch} if batch else self._batches
-        self._versions.add({"paths": paths, "batches": [each._asdict() for each in batches.values()]})
+        self._versions.add({"paths": paths, "batches": list(map(Batch._asdict, batches.values()))})
         self._paths, self._batches = paths, batches

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import keep_passing
 from listing_lake.operators.history import MAX_ABSENCE_DAYS
-from listing_lake.operators.keys import absent_from, first_per_id
+from listing_lake.operators.keys import absent_from, first_per_id, with_ids_of
 from listing_lake.operators.sequences import with_previous
 from listing_lake.operators.skew import Lookup
-from listing_lake.schema import UNIT_PRICE
+from listing_lake.schema import MARKET, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
 from listing_lake.sources.table import Batch, Table
-from listing_lake.sources.workspace import cached
+from listing_lake.sources.workspace import checkpoint
 from listing_lake.streaming.sink import write_stream
 from listing_lake.streaming.state import day_as_event_time
 
@@ -41,16 +41,14 @@ def start_price_events(
     )
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as arrived:
-            arrived.count()
-            current = (
-                table.read()
-                .join(arrived.select("id").distinct(), "id", "left_semi")
-                .groupBy("id")
-                .agg(F.max_by("new_price", "seq").alias("new_price"))
-            )
-            compared = with_previous(arrived, "new_price", "old_price", initial=current)
-            table.append(compared.where(~F.equal_null("old_price", "new_price")), batch)
+        arrived = checkpoint(rows)
+        current = (
+            with_ids_of(table.read(), arrived)
+            .groupBy("id")
+            .agg(F.max_by("new_price", "seq").alias("new_price"))
+        )
+        compared = with_previous(arrived, "new_price", "old_price", initial=current)
+        table.append(compared.where(~F.equal_null("old_price", "new_price")), batch)
 
     return write_stream(prices, table, publish, interval=interval)
 
@@ -95,13 +93,12 @@ def price_benchmarks(
     stored: DataFrame, min_listings: int = 5, settings: FilterSettings = DEFAULT_FILTER
 ) -> Lookup:
     """The mean unit price of each municipality and type with enough passing listings."""
-    segment = ("municipality", "property_type")
     means = (
         keep_passing(stored, settings)
-        .groupBy(*segment)
+        .groupBy(*MARKET)
         .agg(F.avg(UNIT_PRICE).alias("benchmark_price_per_sqm"), F.count("*").alias("listings"))
     )
-    return Lookup(means.where(F.col("listings") >= min_listings).drop("listings"), segment)
+    return Lookup(means.where(F.col("listings") >= min_listings).drop("listings"), MARKET)
 
 
 def start_bargain_alerts(

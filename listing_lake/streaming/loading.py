@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.changes import not_older_than_stored
 from listing_lake.operators.conversion import keep_dated, keep_loadable
-from listing_lake.operators.keys import absent_from, last_per_id
-from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triaged
+from listing_lake.operators.keys import absent_from, last_per_id, with_ids_of
+from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triage
 from listing_lake.sources.feed_files import with_row_numbers
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Batch
-from listing_lake.sources.workspace import cached
+from listing_lake.sources.workspace import checkpoint
 from listing_lake.streaming.sink import write_stream
 
 
@@ -25,10 +25,11 @@ def start_feed_load(
     quarantine = quarantine_of(table)
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with triaged(with_row_numbers(rows)) as arrived:
-            if not quarantine.holds(batch):
-                quarantine.append(quarantined(arrived), batch)
-            table.append(absent_from(first_valid_lines(arrived), table.read()), batch)
+        arrived = triage(with_row_numbers(rows))
+        if not quarantine.holds(batch):
+            quarantine.append(quarantined(arrived), batch)
+        known = with_ids_of(table.read(), arrived)
+        table.append(absent_from(first_valid_lines(arrived), known), batch)
 
     return write_stream(lines, table, publish, interval=interval)
 
@@ -44,8 +45,8 @@ def start_newest_upsert(
     best_offers = last_per_id(keep_dated(keep_loadable(offered)), F.struct("day", "row_id"))
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(not_older_than_stored(rows, table.read())) as winners:
-            winners.count()
-            table.upsert(winners, batch)
+        offers = checkpoint(rows)
+        winners = not_older_than_stored(offers, with_ids_of(table.read(), offers))
+        table.upsert(checkpoint(winners), batch)
 
     return write_stream(best_offers, table, publish, "update", interval)

@@ -22,16 +22,20 @@ LIVE_TOTALS_SCHEMA = (
     "section string, name string, count bigint, unit_price_sum double, "
     "earliest_date string, latest_date string"
 )
-WEEKLY_TOTALS_SCHEMA = "week_start date, property_type string, scrapes bigint, unit_price_sum double"
+WEEKLY_TOTALS_SCHEMA = (
+    "week_start date, property_type string, scrapes bigint, unit_price_sum double"
+)
 SET_ASIDE_SCHEMA = f"seq bigint, feed_date date, timing string, {LISTING_SCHEMA}"
 
 
 def start_outcome_counts(
     records: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Count records per delivery day and outcome. With six outcomes a day, none is ever too late."""
+    """Count records per delivery day and outcome. That state is tiny, so no record is too late."""
     outcome = F.coalesce("reject_reason", F.lit("valid")).alias("outcome")
-    counts = label_records(records).groupBy("feed_date", outcome).agg(F.count("*").alias("row_count"))
+    counts = label_records(records).groupBy("feed_date", outcome).agg(
+        F.count("*").alias("row_count")
+    )
     return write_stream(counts, table, table.replace, "complete", interval)
 
 
@@ -50,7 +54,7 @@ def start_live_totals(
     """Total each id's first valid record, if it passes the filter, by type and by municipality."""
     values = ["scraping_date", "property_type", "municipality", UNIT_PRICE]
     firsts = first_arrivals(convert_records(records), ["id"], ["seq"], values)
-    groups = F.stack(F.lit(2), F.lit("type"), "property_type", F.lit("municipality"), "municipality")
+    groups = F.expr("stack(2, 'type', property_type, 'municipality', municipality)")
     additions = keep_passing(firsts, settings).select(
         groups.alias("section", "name"),
         F.lit(1).alias("count"),
@@ -110,7 +114,9 @@ def start_weekly_totals(
     return write_stream(additions, table, publish, "update", interval)
 
 
-def start_set_aside(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def start_set_aside(
+    records: DataFrame, table: Table, interval: str | None = None
+) -> StreamingQuery:
     """Keep the valid scrapes that the weekly totals leave out as late, future or undated."""
     others = _with_timing(records).where(F.col("timing") != "on_time")
     return write_stream(others, table, table.append, interval=interval)

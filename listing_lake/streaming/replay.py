@@ -1,18 +1,18 @@
 """Running a streaming job over archived data, for instance to rebuild its output.
 
-The archive is handed over in a few deliveries. After each one the job is started, works through
-what has arrived and stops, so each later start resumes from saved progress.
+The archive is packed into a few deliveries, which reach an inbox one by one. After each, the job is
+started, works through what has arrived and stops, so every later start resumes from saved progress.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listing_lake.operators.sequences import even_cuts
+from listing_lake.operators.sequences import cuts_below, even_cuts
 from listing_lake.sources.feed_files import restore_feed, stream_feed
+from listing_lake.sources.files import Folder
 from listing_lake.sources.workspace import scratch_folder
 
 DELIVERIES = 3
@@ -23,19 +23,20 @@ Job = Callable[[DataFrame], StreamingQuery]
 def replay_rows(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DELIVERIES) -> None:
     """Stream rows to each job in ascending ranges of ``order``, a number or date without nulls."""
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in _ranges(rows, order, even_cuts(rows, order, deliveries)):
-        delivery.write.mode("append").parquet(inbox)
-        _run_to_end(jobs, spark.readStream.schema(rows.schema).parquet(inbox))
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    delivery = cuts_below(F.col(order), even_cuts(rows, order, deliveries))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.url)
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    _deliver(folder, deliveries, reader.parquet, jobs)
 
 
 def replay_feed(archived_lines: DataFrame, *jobs: Job, deliveries: int = DELIVERIES) -> None:
     """Stream archived feed lines to each job as JSON Lines files, in the order of their names."""
     spark = archived_lines.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in _ranges(archived_lines, "file_name", _file_cuts(archived_lines, deliveries)):
-        restore_feed(delivery, inbox)
-        _run_to_end(jobs, stream_feed(spark, inbox))
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    delivery = cuts_below(F.col("file_name"), _file_cuts(archived_lines, deliveries))
+    restore_feed(archived_lines.withColumn("delivery", delivery), folder.url, ["delivery"])
+    _deliver(folder, deliveries, lambda inbox: stream_feed(spark, inbox), jobs)
 
 
 def _file_cuts(archived_lines: DataFrame, parts: int) -> list[str]:
@@ -45,15 +46,21 @@ def _file_cuts(archived_lines: DataFrame, parts: int) -> list[str]:
     return [name for _, name in sorted(last_names)[:-1]]
 
 
-def _ranges(rows: DataFrame, order: str, cuts: Sequence) -> Iterator[DataFrame]:
-    for low, high in pairwise([None, *cuts, None]):
-        delivery = rows if low is None else rows.where(F.col(order) > low)
-        yield delivery if high is None else delivery.where(F.col(order) <= high)
+def _deliver(
+    folder: Folder, deliveries: int, watch: Callable[[str], DataFrame], jobs: Sequence[Job]
+) -> None:
+    folder.make("inbox")
+    stream = watch(f"{folder.url}/inbox")
+    for number in range(deliveries):
+        if folder.has(f"delivery={number}"):
+            folder.rename(f"delivery={number}", f"inbox/{number}")
+            _run_to_end(jobs, stream)
 
 
 def _run_to_end(jobs: Sequence[Job], stream: DataFrame) -> None:
-    queries = [start(stream) for start in jobs]
+    queries = []
     try:
+        queries.extend(start(stream) for start in jobs)
         for query in queries:
             query.awaitTermination()
     finally:
