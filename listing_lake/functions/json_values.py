@@ -64,6 +64,11 @@ def all_members(line: Column) -> Column:
     return F.from_json(_tag_strings(line), "map<string, string>", _PARSER_OPTIONS)
 
 
+def has_member(line: Column, key: Column) -> Column:
+    """Whether a line known to be one object has a top-level key, even with a null value."""
+    return F.array_contains(F.map_keys(all_members(line)), F.concat(F.lit(_TAG), key))
+
+
 def json_type(value: Column) -> Column:
     """The type of a tagged value: null, string, object, array, boolean or number."""
     return (

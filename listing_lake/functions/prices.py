@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # With (?U), \d is a decimal digit of any script and \s is any Unicode white space.
 _DIGIT = r"(?U)\d"
 _FIRST_DIGIT_RUN = r"(?U)\d(?:[\d\s]*\d)?"
+# Digits in separated groups of three, or four or more digits in a row.
+_AMOUNT = r"(?U)(?<!\d)(?:\d{1,3}(?:[,.'’\s]\d{3}(?!\d))++|\d{4,})"
 
 
 def price_digits(text: Column) -> Column:
@@ -20,6 +22,14 @@ def price_digits(text: Column) -> Column:
     return F.replace(F.regexp_extract(text, _FIRST_DIGIT_RUN, 0), F.lit(" "))
 
 
+def amount_digits(text: Column) -> Column:
+    """The digits of the first amount in the thousands, read as a person would read it.
+
+    Unlike ``price_digits``, this skips a room count and understands ``1,250,000`` and ``645'000``.
+    """
+    return F.regexp_replace(F.regexp_extract(text, _AMOUNT, 0), r"(?U)\D", "")
+
+
 def digits_value(digits: Column) -> Column:
     """The number written by digits of any script; null if the text is anything but digits."""
     return F.when(digits.rlike(r"\A[0-9]+\z"), digits.cast("double")).when(

@@ -21,7 +21,7 @@ from listing_lake.models.regression import fit_with_group_levels
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 _MODEL_SCHEMA = "kind string, name string, value double"
 

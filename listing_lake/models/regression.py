@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 # Features that vary less than this within groups are taken as constant and get no slope.
 _LEAST_VARIANCE = 1e-13

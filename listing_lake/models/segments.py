@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from listing_lake.schema import UNIT_PRICE
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 _FEATURES = ("price_level", "home_size", "house_share")
 

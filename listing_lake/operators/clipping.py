@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.numbers import is_positive_finite
 from listing_lake.operators.skew import Lookup, split_by_group_size
 from listing_lake.schema import UNIT_PRICE
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 MAX_PRICES_PER_TASK = 250_000
 

@@ -46,7 +46,7 @@ def field_errors(lines: DataFrame) -> DataFrame:
         F.when(F.isnull(checked), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
         for name, checked in _checked_fields().items()
     ]
-    present = F.array_contains(F.json_object_keys("json"), F.col("failure.field"))
+    present = json_values.has_member(F.col("json"), F.col("failure.field"))
     found = F.when(present, json_values.json_type(F.col("failure.value"))).otherwise("absent")
     return (
         _parse(lines)
@@ -59,23 +59,24 @@ def field_errors(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that occurs, with the lines and files that hold it."""
-    # Reversed, so that the first match of a repeated key is the value that counts.
-    objects = (
+    # Lines are first reduced to their layouts, of which there are few.
+    members = F.col("members")
+    layouts = (
         _parse(lines, fields=())
         .where("well_formed")
-        .select("file_name", json_values.all_members(F.col("json")).alias("members"))
-        .select(
+        .withColumn("members", json_values.all_members(F.col("json")))
+        .groupBy(
             "file_name",
-            F.reverse(F.map_keys("members")).alias("keys"),
-            F.reverse(F.map_values("members")).alias("values"),
+            F.map_keys(members).alias("keys"),
+            F.transform(F.map_values(members), json_values.json_type).alias("types"),
         )
+        .count()
     )
-    value = F.element_at("values", F.array_position("keys", F.col("key")).cast("int"))
+    last_from_end = F.array_position(F.reverse("keys"), F.col("key")).cast("int")
     per_file = (
-        objects.withColumn("key", F.explode(F.array_distinct("keys")))
-        .withColumn("value", value)
-        .groupBy("key", json_values.json_type(F.col("value")).alias("json_type"), "file_name")
-        .count()
+        layouts.withColumn("key", F.explode(F.array_distinct("keys")))
+        .groupBy("key", F.element_at("types", -last_from_end).alias("json_type"), "file_name")
+        .agg(F.sum("count").alias("count"))
     )
     return (
         per_file.groupBy(json_values.as_text(F.col("key")).alias("json_key"), "json_type")

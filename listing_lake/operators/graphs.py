@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.skew import split_by_group_size
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 MAX_EDGES_PER_TASK = 100_000
 

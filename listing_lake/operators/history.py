@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listing_lake.schema import LISTING_VALUES
-
-MAX_ABSENCE_DAYS = 60
+from listing_lake.settings import MAX_ABSENCE_DAYS
 
 
 def latest_state(scrapes: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.text import edit_patterns, fold_name
 from listing_lake.operators.graphs import follow_pointers
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.operators.skew import Lookup
+from listing_lake.workspace import checkpoint
 
 
 def canonical_names(records: DataFrame) -> DataFrame:
@@ -35,6 +36,16 @@ def canonical_names(records: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_names(listings: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each municipality by its entry in ``canonical_names``; one without an entry stays."""
+    lookup = Lookup(names.select("municipality", "canonical"), ["municipality"])
+    return (
+        lookup.join_to(listings, "left")
+        .withColumn("municipality", F.coalesce("canonical", "municipality"))
+        .select(*listings.columns)
+    )
+
+
 def _ranked_forms(spellings: DataFrame) -> DataFrame:
     """One row per form, with a ``node`` number that rises as the weight falls, ties by text."""
     commonest = F.min(F.struct(F.negative("row_count"), "municipality"))["municipality"]

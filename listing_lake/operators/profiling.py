@@ -1,19 +1,17 @@
 """Data-quality reports on records as they were delivered, before any cleaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import evaluated_once
 from listing_lake.functions.dates import calendar_date, normalize_date
 from listing_lake.functions.numbers import is_positive_finite, round_cents
-from listing_lake.functions.prices import price_shape
-from listing_lake.operators.conversion import label_records, rejected, with_price
-from listing_lake.operators.filters import in_band
+from listing_lake.functions.prices import amount_digits, digits_value, price_shape
+from listing_lake.operators.conversion import convert_records, label_records, rejected, with_price
+from listing_lake.operators.filters import in_band, passes
 from listing_lake.operators.keys import top_per_group
 from listing_lake.schema import SCRAPED_FIELDS, SCRAPED_TEXT_FIELDS, UNIT_PRICE
-from listing_lake.settings import DEFAULT_FILTER, FilterSettings
-
-PROMPT_DAYS = 1
-ON_TIME_DAYS = 14
+from listing_lake.settings import DEFAULT_FILTER, ON_TIME_DAYS, PROMPT_DAYS, FilterSettings
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -63,6 +61,46 @@ def price_formats(records: DataFrame) -> DataFrame:
     )
 
 
+def misread_prices(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
+    """Valid records whose text names a higher amount than the price that is read from it.
+
+    ``would_pass`` says whether the record would pass the business filter at that ``likely_price``.
+    """
+    likely = F.col("likely_price")
+    return (
+        convert_records(records.withColumn("price_text", F.col("raw_price")))
+        .withColumn("likely_price", amount_digits(F.col("price_text")))
+        .withColumn("likely_price", evaluated_once(digits_value(likely)))
+        .where(likely > F.col("price"))
+        .withColumn(UNIT_PRICE, round_cents(likely / F.col("living_area")))
+        .select("seq", "id", "price_text", "price", likely, passes(settings).alias("would_pass"))
+    )
+
+
+def delivery_volumes(records: DataFrame, baseline_days: int = 28, sigmas: float = 4) -> DataFrame:
+    """Records per calendar day, silent days included, against the mean of the days before.
+
+    A day is ``unusual`` if it is more than ``sigmas`` Poisson deviations from that ``baseline``,
+    as when the scraper was down or delivered twice. Every window sees one row per day.
+    """
+    rows, baseline = F.col("row_count"), F.col("baseline")
+    next_delivery = F.lead("feed_date").over(Window.orderBy("feed_date"))
+    days_before = Window.orderBy("day").rowsBetween(-baseline_days, -1)
+    far_off = F.abs(rows - baseline) > F.sqrt(baseline) * sigmas
+    return (
+        records.groupBy("feed_date")
+        .count()
+        .withColumn("silent_days", F.zeroifnull(F.datediff(next_delivery, "feed_date") - 1))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .select(
+            F.date_add("feed_date", "later").alias("day"),
+            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("row_count"),
+        )
+        .withColumn("baseline", F.avg(rows).over(days_before))
+        .withColumn("unusual", far_off.eqNullSafe(True))
+    )
+
+
 def delivery_lags(records: DataFrame) -> DataFrame:
     """Records per delivery month and class of lag between scrape and delivery."""
     lag = F.col("lag")
@@ -105,7 +143,7 @@ def sample_rejects(records: DataFrame, size: int = 20, seed: int = 0) -> DataFra
 def wrong_unit_prices(offered: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
     """Offered rows whose unit price is not their price over their area, and if that matters."""
 
-    def inside(column: str):
+    def inside(column: str) -> Column:
         return F.coalesce(in_band(settings, column), F.lit(False))
 
     return (

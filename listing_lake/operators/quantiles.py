@@ -4,12 +4,13 @@ Spark's ``percentile`` holds a whole group in one task's memory. Here a narrow h
 shows which bucket holds each wanted rank, and only the distinct values of those buckets are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import any_of
+from listing_lake.operators.skew import Lookup
 
 # Buckets are even on a log scale, and each spans 0.4% of its values.
 _BUCKETS_PER_LOG_UNIT = 256
@@ -23,30 +24,18 @@ def values_at_ranks(
     Ranks count from 1 in ascending order and are expressions of the column ``n``.
     """
     bucket_keys = [*keys, "bucket"]
-    distinct = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", F.floor(F.ln(value) * _BUCKETS_PER_LOG_UNIT))
-    )
-    group = Window.partitionBy(*keys)
-    before, through = F.col("before"), F.col("through")
-    wanted_buckets = (
-        distinct.groupBy(*bucket_keys)
-        .agg(F.sum("copies").alias("size"))
-        .withColumns(
-            {"n": F.sum("size").over(group), "through": F.sum("size").over(group.orderBy("bucket"))}
-        )
-        .withColumn("before", through - F.col("size"))
-        .where(any_of((rank > before) & (rank <= through) for rank in ranks.values()))
-    )
-    last_rank = before + F.sum("copies").over(Window.partitionBy(*bucket_keys).orderBy(value))
+    bucketed = rows.withColumn("bucket", F.floor(F.ln(value) * _BUCKETS_PER_LOG_UNIT))
+    wanted = Lookup(_buckets_with_ranks(bucketed, keys, ranks.values()), bucket_keys)
+    copies_so_far = F.sum("copies").over(Window.partitionBy(*bucket_keys).orderBy(value))
     picks = [
         F.min(F.when(F.col("last_rank") >= rank, F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
     return (
-        distinct.join(wanted_buckets, bucket_keys)
-        .withColumn("last_rank", last_rank)
+        wanted.join_to(bucketed)
+        .groupBy(*bucket_keys, "n", "before", value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("last_rank", F.col("before") + copies_so_far)
         .groupBy(*keys, "n")
         .agg(*picks)
     )
@@ -63,3 +52,18 @@ def interpolated_quantiles(
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         quantiles.append((below + (above - below) * (position % 1)).alias(name))
     return values_at_ranks(rows, keys, value, ranks).select(*keys, "n", *quantiles)
+
+
+def _buckets_with_ranks(rows: DataFrame, keys: Sequence[str], ranks: Iterable[Column]) -> DataFrame:
+    """The buckets that hold any of the ranks, with their group's ``n`` and its rows ``before``."""
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, size = F.col("before"), F.col("size")
+    return (
+        rows.groupBy(*keys, "bucket")
+        .agg(F.count("*").alias("size"))
+        .withColumn("before", F.sum(size).over(in_order) - size)
+        .withColumn("n", F.sum(size).over(whole_group))
+        .where(any_of((rank - before).between(1, size) for rank in ranks))
+        .drop("size")
+    )

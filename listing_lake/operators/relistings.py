@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from listing_lake.operators.graphs import connected_components
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import MARKET
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 MAX_GAP_DAYS = 30
 PRICE_DIVISOR = 50

@@ -1,20 +1,36 @@
-"""Looking back along each id's rows when one id has too many rows for a single window."""
+"""Cutting ordered rows into even ranges, so that no range is too large for one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Beyond this, the error of the estimated cuts would approach the size of a stretch.
+_MOST_STRETCHES = 2000
+
 
 def even_cuts(rows: DataFrame, order: Column | str, parts: int) -> list:
     """Ascending values of ``order`` that cut the rows into about ``parts`` equal parts."""
     if parts < 2:
         return []
     shares = [part / parts for part in range(1, parts)]
-    (cuts,) = rows.agg(F.percentile_approx(order, shares, 100 * parts)).first()
+    (cuts,) = rows.agg(F.percentile_approx(order, shares)).first()
     return sorted(set(cuts or ()))
 
 
+def cuts_below(value: Column, cuts: Sequence) -> Column:
+    """The number of ascending cuts that lie below a value, found by binary search."""
+    if not cuts:
+        return F.lit(0)
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_below = F.try_element_at(F.lit(list(cuts)), passed + stride) < value
+        return F.when(is_below, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) -> DataFrame:
     """Add, as ``name``, the ``value`` of the same id's row with the next lower ``seq``.
 
@@ -25,7 +41,7 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
     row in a stretch needs the last value of the stretch before, from one summary row each.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = even_cuts(rows, "seq", partitions)
+    cuts = even_cuts(rows, "seq", min(partitions, _MOST_STRETCHES))
     stretches = rows.withColumn("stretch", cuts_below(F.col("seq"), cuts))
     within = Window.partitionBy("id", "stretch").orderBy("seq")
     across = Window.partitionBy("id").orderBy("stretch")
@@ -43,13 +59,3 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
         .where(F.isnotnull("seq"))
         .drop("stretch")
     )
-
-
-def cuts_below(value: Column, cuts: Sequence[int], skipped: int = 0) -> Column:
-    """The number of cuts below the value, by binary search."""
-    if not cuts:
-        return F.lit(skipped)
-    middle = len(cuts) // 2
-    return F.when(value <= cuts[middle], cuts_below(value, cuts[:middle], skipped)).otherwise(
-        cuts_below(value, cuts[middle + 1 :], skipped + middle + 1)
-    )

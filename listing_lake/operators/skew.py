@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_SALT = 2_000_000

@@ -24,13 +24,9 @@ def by_type(listings: DataFrame) -> DataFrame:
 
 def by_municipality(listings: DataFrame) -> DataFrame:
     """Count, rounded mean unit price, and least and greatest date text per municipality."""
-    # The minimum of a text makes Spark sort its input, so that is shrunk by hashing first.
-    daily = listings.groupBy("municipality", "scraping_date").agg(
-        F.count("*").alias("count"), F.sum(UNIT_PRICE).alias("unit_price_sum")
-    )
-    return daily.groupBy("municipality").agg(
-        F.sum("count").alias("count"),
-        round_cents(F.sum("unit_price_sum") / F.sum("count")).alias("avg_price_per_sqm"),
+    return listings.groupBy("municipality").agg(
+        F.count("*").alias("count"),
+        round_cents(F.avg(UNIT_PRICE)).alias("avg_price_per_sqm"),
         F.min("scraping_date").alias("earliest_date"),
         F.max("scraping_date").alias("latest_date"),
     )

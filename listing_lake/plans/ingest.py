@@ -17,7 +17,7 @@ from listing_lake.sources.feed_files import (
     with_line_numbers,
 )
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reject_reason string, line_text string"
 

@@ -19,10 +19,10 @@ from listing_lake.operators.conversion import (
     rejected,
 )
 from listing_lake.operators.keys import absent_from, first_per_id, last_per_id
-from listing_lake.sources.dataset import RAW_SCHEMA
+from listing_lake.schema import RAW_SCHEMA
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 

@@ -22,7 +22,7 @@ from listing_lake.settings import (
 from listing_lake.sources.feed_files import feed_order, read_feed
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 
 RUN_LOG_SCHEMA = (
     "file_name string, lines_read bigint, total_records bigint, loaded_count bigint, "
@@ -123,14 +123,14 @@ def refresh_per_file(
     """Do the work of one full refresh per feed file, in the order of their names.
 
     Each run would replace the one before, so all of them are counted in a single pass and only the
-    last file's listings are stored.
+    last file's listings are stored. The log keeps its rows for files of earlier feeds.
     """
     lines = triage(read_feed(table.spark, feed_path))
     counts = run_counts(lines, feed_order(), "file_name", settings=settings)
-    log = run_log_of(table)
-    runs = log.stage(counts.withColumnRenamed("rows_received", "lines_read"))
-    (last_file,) = runs.rows.agg(F.max("file_name")).first()
+    runs = checkpoint(counts.withColumnRenamed("rows_received", "lines_read"))
+    (last_file,) = runs.agg(F.max("file_name")).first()
     last_lines = lines.where(F.col("file_name") == last_file)
     table.replace(keep_passing(first_valid_lines(last_lines), settings))
     quarantine_of(table).replace(quarantined(last_lines))
-    log.publish_replace(runs.path)
+    log = run_log_of(table)
+    log.replace(log.read().join(runs, "file_name", "left_anti").unionByName(runs))

@@ -6,7 +6,7 @@ from listing_lake.operators import sketches
 from listing_lake.operators.conversion import convert_records
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:

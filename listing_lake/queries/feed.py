@@ -8,7 +8,7 @@ from listing_lake.plans import ingest
 from listing_lake.schema import LISTING_SCHEMA, SCRAPED_FIELDS
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the feed queries, stated in DuckDB SQL."""
 
-from listing_lake.queries.common_sql import FEED, FIELD_NAMES, FIELDS, PASSES
+from listing_lake.queries.common_sql import FEED, FIELDS, FIELD_NAMES, PASSES
 
 SCAN_FEED_FILES = f"""
 WITH {FEED}

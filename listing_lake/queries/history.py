@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.operators import history
+from listing_lake.operators import history, supply
 from listing_lake.operators.conversion import dated_scrapes
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 
 def latest_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +25,13 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's spells on offer, with their length and the price at both ends."""
     return history.spells_on_offer(dated_scrapes(dataset.raw_listings(spark, data_dir)))
+
+
+def listings_on_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's supply over time: listings arriving, leaving and on offer, day by day."""
+    return supply.stock_per_day(time_on_market(spark, data_dir))
+
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's listings still on offer after so many days, open spells included."""
+    return supply.survival_curves(time_on_market(spark, data_dir))

@@ -33,3 +33,25 @@ SELECT dated.id, first_seen, max(day) AS last_seen, (last_seen - first_seen)::IN
 FROM dated ASOF JOIN starts ON dated.id = starts.id AND day >= first_seen
 GROUP BY dated.id, first_seen
 """
+
+LISTINGS_ON_OFFER = f"""
+WITH spells AS MATERIALIZED ({TIME_ON_MARKET})
+SELECT day, count(*) FILTER (first_seen = day) AS arrivals,
+    count(*) FILTER (last_seen = day) AS departures, count(*) AS on_offer
+FROM (SELECT first_seen AS day FROM spells UNION SELECT last_seen FROM spells)
+JOIN spells ON day BETWEEN first_seen AND last_seen GROUP BY day
+"""
+
+LISTING_SURVIVAL = f"""
+WITH spells AS MATERIALIZED (
+    SELECT year(first_seen)::INT AS start_year, days_on_market AS length,
+        max(last_seen) OVER () - last_seen > 60 AS is_over
+    FROM ({TIME_ON_MARKET})
+)
+SELECT start_year, days_on_market, count(*) FILTER (length = days_on_market) AS spells,
+    count(*) FILTER (length = days_on_market AND is_over) AS ended, count(*) AS at_risk,
+    product(1 - ended / at_risk) OVER (PARTITION BY start_year ORDER BY days_on_market) AS surviving
+FROM (SELECT DISTINCT start_year, length AS days_on_market FROM spells)
+JOIN spells USING (start_year) WHERE length >= days_on_market
+GROUP BY start_year, days_on_market
+"""

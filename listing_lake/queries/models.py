@@ -13,7 +13,7 @@ from listing_lake.operators.filters import keep_passing
 from listing_lake.queries.filtering import filter_listings
 from listing_lake.schema import LISTING_COLUMNS
 from listing_lake.sources import dataset
-from listing_lake.sources.workspace import checkpoint, scratch_folder
+from listing_lake.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 

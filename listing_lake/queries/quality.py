@@ -16,6 +16,16 @@ def price_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.price_formats(dataset.raw_listings(spark, data_dir))
 
 
+def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrapes that load with too low a price because the price rule knows no separators."""
+    return profiling.misread_prices(dataset.raw_listings(spark, data_dir))
+
+
+def delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered on each calendar day, with outages and floods marked as unusual."""
+    return profiling.delivery_volumes(dataset.raw_listings(spark, data_dir))
+
+
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late scrapes arrive each month, and so how far back a load has to look."""
     return profiling.delivery_lags(dataset.raw_listings(spark, data_dir))

@@ -1,6 +1,15 @@
 """The results of the data-quality queries, stated in DuckDB SQL."""
 
-from listing_lake.queries.common_sql import FIELD_NAMES, ROUNDED_UNIT_PRICE, SCRAPES, WHITE_SPACE
+from listing_lake.queries.common_sql import (
+    CONVERSION,
+    FIELD_NAMES,
+    PASSES,
+    ROUNDED_UNIT_PRICE,
+    SCRAPES,
+    WHITE_SPACE,
+)
+
+_AMOUNT = rf"\p{{Nd}}{{1,3}}(?:[,.''’{WHITE_SPACE}]\p{{Nd}}{{3}})+|\p{{Nd}}{{4,}}"
 
 PROFILE_RAW_FIELDS = f"""
 WITH texts AS (
@@ -30,6 +39,30 @@ SELECT regexp_replace(regexp_replace(raw_price, '\pL+', 'a', 'g'), '\p{{Nd}}+',
 FROM priced WHERE raw_price IS NOT NULL GROUP BY shape
 """
 
+MISREAD_PRICES = rf"""
+WITH records AS (
+    SELECT * REPLACE (regexp_replace(amount, '\P{{Nd}}', '', 'g') AS raw_price)
+    FROM (
+        SELECT *, regexp_extract(raw_price, '(?:^|\P{{Nd}})({_AMOUNT})(?:\P{{Nd}}|$)', 1) AS amount
+        FROM raw_listings
+    )
+), {CONVERSION},
+as_loaded AS (WITH {SCRAPES} SELECT seq, raw_price AS price_text, price AS loaded FROM valid)
+SELECT seq, id, price_text, loaded AS price, valid.price AS likely_price, {PASSES} AS would_pass
+FROM valid JOIN as_loaded USING (seq) WHERE valid.price > loaded
+"""
+
+DELIVERY_VOLUME = """
+WITH days AS (
+    SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS day
+    FROM raw_listings
+)
+SELECT day, count(seq) AS row_count,
+    avg(row_count) OVER (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline,
+    coalesce(abs(row_count - baseline) > 4 * sqrt(baseline), false) AS unusual
+FROM days LEFT JOIN raw_listings ON feed_date = day GROUP BY day
+"""
+
 DELIVERY_LAG = f"""
 WITH {SCRAPES}
 SELECT strftime(feed_date, '%Y-%m') AS feed_month,

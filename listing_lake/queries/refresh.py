@@ -10,7 +10,7 @@ from listing_lake.operators.statistics import control_totals
 from listing_lake.plans import refresh
 from listing_lake.sources import dataset
 from listing_lake.sources.listing_table import ListingTable
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.operators import accounting, report, statistics
+from listing_lake.operators import accounting, municipalities, report, statistics
 from listing_lake.operators.conversion import first_valid_scrapes, label_records
 from listing_lake.operators.filters import keep_passing
 from listing_lake.sources import dataset
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 
 def apartment_and_house_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,13 @@ def stats_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.by_municipality(keep_passing(dataset.stored_listings(spark, data_dir)))
 
 
+def stats_by_canonical_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures with all spellings of a municipality, as the feed shows them, merged."""
+    names = municipalities.canonical_names(dataset.raw_listings(spark, data_dir))
+    passing = keep_passing(dataset.stored_listings(spark, data_dir))
+    return statistics.by_municipality(municipalities.with_canonical_names(passing, names))
+
+
 def municipality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of scraping dates that the stored table covers in each municipality."""
     places = statistics.by_municipality(dataset.stored_listings(spark, data_dir))

@@ -8,6 +8,7 @@ from listing_lake.queries.common_sql import (
     ROUNDED_MEASURES,
     SCRAPES,
 )
+from listing_lake.queries.quality_sql import CANONICAL_MUNICIPALITIES
 
 APARTMENT_AND_HOUSE_PRICES = f"""
 WITH {SCRAPES}
@@ -32,6 +33,13 @@ SELECT municipality, count(*) AS count, {ROUNDED_MEAN},
 FROM stored_listings WHERE {PASSES} GROUP BY municipality
 """
 
+STATS_BY_CANONICAL_MUNICIPALITY = f"""
+SELECT coalesce(canonical, municipality) AS municipality, count(*) AS count, {ROUNDED_MEAN},
+    min(scraping_date) AS earliest_date, max(scraping_date) AS latest_date
+FROM stored_listings LEFT JOIN ({CANONICAL_MUNICIPALITIES}) USING (municipality)
+WHERE {PASSES} GROUP BY 1
+"""
+
 MUNICIPALITY_COVERAGE = f"SELECT municipality, {DATE_RANGE} FROM stored_listings GROUP BY ALL"
 
 STATS_WITH_SUBTOTALS = f"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
-from listing_lake.sources.workspace import scratch_folder
 from listing_lake.streaming import events, loading, monitoring
 from listing_lake.streaming.replay import replay_feed, replay_rows
+from listing_lake.workspace import scratch_folder
 
 
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:

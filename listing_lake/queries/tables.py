@@ -9,7 +9,7 @@ from listing_lake.plans import maintenance
 from listing_lake.schema import LISTING_COLUMNS
 from listing_lake.settings import DEFAULT_TABLE_NAME
 from listing_lake.sources import dataset
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 PREVIEW = f"SELECT * FROM {DEFAULT_TABLE_NAME} ORDER BY id LIMIT 10"
 

@@ -13,10 +13,15 @@ SCRAPED_FIELDS = (
 )
 SCRAPED_TEXT_FIELDS = tuple(field for field in SCRAPED_FIELDS if field != "living_area")
 
+# A decoded record: its unique position in the feed, the scraped fields and its delivery day.
+RAW_SCHEMA = (
+    "seq bigint, id string, raw_price string, living_area double, property_type string, "
+    "municipality string, scraping_date string, feed_date date"
+)
+
 # The seven stored columns: four of text, then three measures.
-LISTING_TEXT_COLUMNS = ("id", "scraping_date", "property_type", "municipality")
 MEASURES = ("price", "living_area", UNIT_PRICE)
-LISTING_COLUMNS = (*LISTING_TEXT_COLUMNS, *MEASURES)
+LISTING_COLUMNS = ("id", "scraping_date", "property_type", "municipality", *MEASURES)
 LISTING_VALUES = tuple(column for column in LISTING_COLUMNS if column != "id")
 LISTING_SCHEMA = ", ".join(
     f"{column} {'double' if column in MEASURES else 'string'}" for column in LISTING_COLUMNS

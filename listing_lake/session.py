@@ -1,7 +1,12 @@
-"""A Spark session that suits these jobs. They give the same results in any other session."""
+"""Spark settings that suit these jobs. Results are the same without them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from listing_lake.workspace import is_local
+
 _SETTINGS = {
     # Spark then deletes the checkpoints that nothing refers to any more, which a stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -13,7 +18,35 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A stream's state has an entry per listing. On a cluster it is kept off the heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Spark never merges state partitions or listing tasks, and its defaults for both suit a cluster.
+_ONE_PER_LOCAL_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings above; master and resources are left to the caller."""
     return SparkSession.builder.appName("listing-lake").config(map=_SETTINGS)
+
+
+@contextmanager
+def fitting_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open, while files are listed or a stream is started."""
+    local_defaults = dict.fromkeys(_ONE_PER_LOCAL_CORE, spark.sparkContext.defaultParallelism)
+    defaults = local_defaults if is_local(spark) else _CLUSTER_DEFAULTS
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

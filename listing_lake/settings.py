@@ -6,7 +6,14 @@ from dataclasses import dataclass
 DEFAULT_FEED_PATH = "data/feed"
 DEFAULT_TABLE_LOCATION = "data/listings"
 DEFAULT_TABLE_NAME = "property_data"
+
+# The number of municipalities in the report.
 TOP_MUNICIPALITIES = 10
+# A scrape is prompt, or at least on time, if it is delivered within so many days.
+PROMPT_DAYS = 1
+ON_TIME_DAYS = 14
+# A listing that is not seen for longer than this has left the market.
+MAX_ABSENCE_DAYS = 60
 
 
 @dataclass(frozen=True)

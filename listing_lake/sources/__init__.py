@@ -1 +1 @@
-"""Reading and writing: feed files, input datasets, versioned tables and scratch space."""
+"""Reading and writing: feed files, data folders and versioned tables."""

@@ -2,16 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.schema import LISTING_SCHEMA
+from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.feed_files import restore_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.listing_table import ListingTable
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
-RAW_SCHEMA = (
-    "seq bigint, id string, raw_price string, living_area double, property_type string, "
-    "municipality string, scraping_date string, feed_date date"
-)
 FEED_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 FILTER_SETTINGS_SCHEMA = (
     "setting_name string, min_price_per_sqm double, max_price_per_sqm double, "
@@ -69,9 +65,10 @@ def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
 def _read_on_all_cores(spark: SparkSession, path: str, schema: str, unique_key: str) -> DataFrame:
     """Read text that is costly to parse. Only a table too small for Spark to split is shuffled."""
     rows = spark.read.schema(schema).parquet(path)
-    size, cores = Folder(spark, path).total_bytes(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, unique_key) if tasks > 2 * (size // _SPLIT_BYTES + 1) else rows
+    size = Folder(spark, path).total_bytes()
+    splits = size // _SPLIT_BYTES + 1
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(useful_tasks, unique_key) if useful_tasks > 2 * splits else rows
 
 
 def _path(data_dir: str, name: str) -> str:

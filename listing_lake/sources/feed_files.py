@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_lake.operators.skew import Lookup
+from listing_lake.session import fitting_defaults
 
 # The underscore keeps the folder's value from ever being empty.
 _PIECES_COLUMN, _NAME_PREFIX = "file", "_"
@@ -25,7 +26,9 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
     Fails if the path does not exist.
     """
-    return with_row_numbers(_lines(spark.read.text(path, recursiveFileLookup=True)))
+    with fitting_defaults(spark):
+        text = spark.read.text(path, recursiveFileLookup=True)
+    return with_row_numbers(_lines(text))
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:

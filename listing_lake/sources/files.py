@@ -21,6 +21,11 @@ class Folder:
         """The number of entries whose name matches a glob pattern."""
         return len(self._files.globStatus(self._entry(pattern)) or ())
 
+    def names(self) -> list[str]:
+        """The names of all entries."""
+        found = self._files.globStatus(self._entry("*")) or ()
+        return [status.getPath().getName() for status in found]
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))

@@ -83,6 +83,15 @@ class Table:
         last = self.last_batch(batch.writer)
         return last is not None and batch.number <= last.number
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not need: replaced ones and abandoned writes.
+
+        They may be deleted once no job is still reading an older version or about to publish.
+        """
+        data = Folder(self.spark, f"{self.location}/data")
+        used = {name for path in self._paths for name in path.split("/")}
+        return [f"{data.url}/{name}" for name in data.names() if name not in used]
+
     def start_from(self, parquet_path: str) -> None:
         """Make the table a copy of existing Parquet data, which is shared and never changed."""
         self._commit([Folder(self.spark, parquet_path).url])

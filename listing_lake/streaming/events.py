@@ -6,16 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import keep_passing
-from listing_lake.operators.history import MAX_ABSENCE_DAYS
 from listing_lake.operators.keys import absent_from, first_per_id, with_ids_of
 from listing_lake.operators.sequences import with_previous
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import MARKET, UNIT_PRICE
-from listing_lake.settings import DEFAULT_FILTER, FilterSettings
+from listing_lake.settings import DEFAULT_FILTER, MAX_ABSENCE_DAYS, FilterSettings
 from listing_lake.sources.table import Batch, Table
-from listing_lake.sources.workspace import checkpoint
 from listing_lake.streaming.sink import write_stream
 from listing_lake.streaming.state import day_as_event_time
+from listing_lake.workspace import checkpoint
 
 PRICE_EVENTS_SCHEMA = "seq bigint, id string, feed_date date, old_price double, new_price double"
 DELISTINGS_SCHEMA = "id string, last_seen date, first_seen date, scrapes bigint"

@@ -11,8 +11,8 @@ from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quaranti
 from listing_lake.sources.feed_files import with_row_numbers
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Batch
-from listing_lake.sources.workspace import checkpoint
 from listing_lake.streaming.sink import write_stream
+from listing_lake.workspace import checkpoint
 
 
 def start_feed_load(

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.conversion import convert_records, label_records, with_day
 from listing_lake.operators.filters import keep_passing
-from listing_lake.operators.profiling import ON_TIME_DAYS
 from listing_lake.schema import LISTING_SCHEMA, UNIT_PRICE
-from listing_lake.settings import DEFAULT_FILTER, FilterSettings
+from listing_lake.settings import DEFAULT_FILTER, ON_TIME_DAYS, FilterSettings
 from listing_lake.sources.table import Batch, Table
 from listing_lake.streaming.sink import write_stream
 from listing_lake.streaming.state import day_as_event_time, first_arrivals

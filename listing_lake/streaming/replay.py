@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.sequences import cuts_below, even_cuts
+from listing_lake.session import fitting_defaults
 from listing_lake.sources.feed_files import restore_feed, stream_feed
 from listing_lake.sources.files import Folder
-from listing_lake.sources.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder
 
 DELIVERIES = 3
 
@@ -51,10 +52,11 @@ def _deliver(
 ) -> None:
     folder.make("inbox")
     stream = watch(f"{folder.url}/inbox")
-    for number in range(deliveries):
-        if folder.has(f"delivery={number}"):
-            folder.rename(f"delivery={number}", f"inbox/{number}")
-            _run_to_end(jobs, stream)
+    with fitting_defaults(stream.sparkSession):
+        for number in range(deliveries):
+            if folder.has(f"delivery={number}"):
+                folder.rename(f"delivery={number}", f"inbox/{number}")
+                _run_to_end(jobs, stream)
 
 
 def _run_to_end(jobs: Sequence[Job], stream: DataFrame) -> None:

@@ -1,21 +1,12 @@
 """Writing a stream into a table so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listing_lake.session import fitting_defaults
 from listing_lake.sources.table import Batch, Table
-from listing_lake.sources.workspace import is_local
-
-# State has an entry per listing. On a cluster it is kept off the heap and saved as changes.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def write_stream(
@@ -44,7 +35,7 @@ def write_stream(
             publish(rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(stream.sparkSession):
+    with fitting_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
@@ -52,19 +43,3 @@ def write_stream(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a query copies them when it starts."""
-    # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
-    local_defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    defaults = local_defaults if is_local(spark) else _CLUSTER_DEFAULTS
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

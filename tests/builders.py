@@ -6,8 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.schema import LISTING_SCHEMA
-from listing_lake.sources.dataset import RAW_SCHEMA
+from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA
 from tests.odd_data import STAGED_SCHEMA, arrow_table
 
 _SHARED = {

@@ -15,8 +15,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from listing_lake.schema import LISTING_SCHEMA, SCRAPED_FIELDS
-from listing_lake.sources.dataset import FEED_LINES_SCHEMA, FILTER_SETTINGS_SCHEMA, RAW_SCHEMA
+from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA, SCRAPED_FIELDS
+from listing_lake.sources.dataset import FEED_LINES_SCHEMA, FILTER_SETTINGS_SCHEMA
 
 STAGED_SCHEMA = f"row_id bigint, {LISTING_SCHEMA}, load_date date"
 _SCHEMAS = {

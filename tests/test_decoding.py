@@ -80,11 +80,12 @@ def test_the_first_fault_is_the_reject_reason(spark, text, reason):
 
 
 def test_field_errors_name_every_failing_field(spark):
-    text = '{"id":1,"raw_price":null,"living_area":"big","property_type":[],"municipality":"x"}'
+    text = '{"id":1,"raw_price":null,"living_area":"big","property_type":[],"municipality":NaN}'
     errors = decoding.field_errors(lines_of(spark, [text, line(), "{"]))
     assert values(errors, "field", "found") == [
         ("id", "number"),
         ("living_area", "string"),
+        ("municipality", "number"),
         ("property_type", "array"),
         ("raw_price", "null"),
         ("scraping_date", "absent"),

@@ -8,7 +8,7 @@ import pytest
 from listing_lake.plans.ingest import scan_feed
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import feed_order, read_feed, restore_feed, with_line_numbers
-from listing_lake.sources.workspace import checkpoint
+from listing_lake.workspace import checkpoint
 from tests.builders import line, values, write_feed
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left
 from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean, pstdev
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.operators import clipping, graphs, skew
-from listing_lake.operators.sequences import with_previous
+from listing_lake.operators.sequences import cuts_below, with_previous
 from listing_lake.queries.market import clipped_price_bands
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources import dataset
@@ -55,6 +56,12 @@ def test_queries_do_not_need_broadcasts(spark, data_dirs, nothing_fits, name):
     assert_matches_sql(result, sql_statements()[name], data_dirs["odd"])
 
 
+@pytest.mark.parametrize("cuts", [[], [3], [2, 5], [0, 1, 4, 5], [1, 2, 3, 4, 5, 6, 7]])
+def test_cuts_below_is_a_binary_search(spark, cuts):
+    found = spark.range(9).withColumn("part", cuts_below(F.col("id"), cuts))
+    assert values(found, "id", "part") == [(value, bisect_left(cuts, value)) for value in range(9)]
+
+
 def test_looking_back_spreads_a_hot_id(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32})
     rows = spark.range(1, 3001).selectExpr("'hot' AS id", "id * id * id AS seq", "id AS value")

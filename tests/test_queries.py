@@ -11,6 +11,7 @@ STATEMENTS = sql_statements()
 WITH_ROUNDED_MEANS = {
     "apartment_and_house_prices",
     "full_refresh_run",
+    "stats_by_canonical_municipality",
     "stats_by_municipality",
     "stats_by_type",
     "stats_report",

@@ -78,6 +78,14 @@ def test_scheduled_runs_leave_only_the_last_file(feed, table):
     assert values(table.read(), "id") == ["b"]
 
 
+def test_the_log_keeps_earlier_runs_once(feed, table, tmp_path):
+    refresh.refresh_per_file(feed, table)
+    next_feed = write_feed(tmp_path / "next", {"2.jsonl": [""], "3.jsonl": [""]})
+    refresh.refresh_per_file(next_feed, table)
+    runs = values(refresh.run_log_of(table).read(), "file_name", "lines_read")
+    assert runs == [("1.jsonl", 4), ("2.jsonl", 1), ("3.jsonl", 1)]
+
+
 def test_the_report_lists_the_largest_groups_first_and_breaks_ties_by_name(spark):
     singles = [{"municipality": name} for name in "lkjihgfedcba"]
     lofts = [{"municipality": "z", "property_type": "loft"}] * 13

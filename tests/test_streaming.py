@@ -1,16 +1,20 @@
 """Streaming jobs give the batch answer whatever the batches, crashes and state store."""
 
+from datetime import date, timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from listing_lake import session
 from listing_lake.plans.ingest import quarantine_of
 from listing_lake.queries import feed_sql, streams_sql
 from listing_lake.queries.common_sql import SCRAPES
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.table import Table
-from listing_lake.streaming import loading, monitoring, replay, sink
+from listing_lake.streaming import events, loading, monitoring, replay
 from tests.builders import line, scrapes, values, write_feed
 from tests.comparison import all_queries, assert_matches_sql, sql_statements
 
@@ -47,7 +51,7 @@ def crashes(monkeypatch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_repeated_batch_changes_nothing(spark, data_dirs, crashes, monkeypatch, name):
     # This also runs the jobs with the state store that they get on a cluster.
-    monkeypatch.setattr(sink, "is_local", lambda _: False)
+    monkeypatch.setattr(session, "is_local", lambda _: False)
     result = STREAMS[name](spark, data_dirs["odd"])
     assert crashes
     assert_matches_sql(result, sql_statements()[name], data_dirs["odd"])
@@ -101,6 +105,19 @@ def test_weekly_totals_forget_the_ids_of_days_that_are_over(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_a_delivery_day_may_be_split_over_batches(spark, tmp_path):
+    days = [("a", 0), ("a", 60), ("b", 60), ("a", 60), ("c", 61), (None, 121), ("b", 121)]
+    start = date(2021, 1, 1)
+    records = scrapes(spark, *({"id": key, "feed_date": start + timedelta(n)} for key, n in days))
+    table = Table(spark, str(tmp_path), events.DELISTINGS_SCHEMA)
+    replay.replay_rows(records, "seq", partial(events.start_delistings, table=table), deliveries=7)
+    last_seen = start + timedelta(60)
+    assert values(table.read(), "id", "first_seen", "last_seen", "scrapes") == [
+        ("a", start, last_seen, 3),
+        ("b", last_seen, last_seen, 1),
+    ]
+
+
 def test_a_job_with_an_interval_keeps_running(spark, table, tmp_path):
     inbox = write_feed(tmp_path / "inbox", {"1": [line(id="a")]})
     query = loading.start_feed_load(stream_feed(spark, inbox), table, interval="100 milliseconds")

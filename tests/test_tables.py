@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from listing_lake import workspace
 from listing_lake.operators.constraints import ConstraintError
 from listing_lake.plans import maintenance
 from listing_lake.settings import FilterSettings
-from listing_lake.sources import workspace
 from listing_lake.sources.journal import ConcurrentWriteError
 from listing_lake.sources.table import Batch
 from tests.builders import LISTING, listings, values
@@ -77,6 +77,17 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, table):
     assert set(untouched) < set(table.read().inputFiles())
 
 
+def test_a_folder_is_in_use_until_its_last_file_has_been_rewritten(spark, table):
+    first = table.append(listings(spark, {"id": "a"}, {"id": "b"}).repartitionByRange(2, "id"))
+    abandoned = table.stage(listings(spark, {"id": "c"}))
+    table.upsert(listings(spark, {"id": "a"}))
+    assert table.unused_folders() == [abandoned.path]
+
+    maintenance.compact(table)
+    assert (values(table.read(), "id"), len(table.read().inputFiles())) == (["a", "b"], 1)
+    assert first.path in table.unused_folders()
+
+
 def test_filtering_in_place_takes_settings_and_is_idempotent(spark, table):
     table.append(listings(spark, {}, {"property_type": "loft"}))
     lofts = FilterSettings(valid_property_types=["loft"])
