@@ -25,6 +25,7 @@ PRICE_DIVISOR = 50
 
 _HOME = (*MARKET, "living_area")
 _CELL = (*_HOME, "strip", "day_no")
+_RUN = [*_HOME, "run"]
 
 # The widest linked gap in log price, with a margin for rounding on either side.
 _STRIP_WIDTH = 0.9999 * math.log1p(1 / PRICE_DIVISOR)
@@ -40,16 +41,8 @@ def relisting_clusters(listings: DataFrame) -> DataFrame:
         {"strip": F.floor(F.ln("price") / _STRIP_WIDTH), "day_no": F.unix_date("day")}
     )
     cells = checkpoint(_cells_with_runs(located))
-    components = connected_components(_links_between_runs(cells), _HOME)
-    whole_cluster = Window.partitionBy(*_HOME, F.coalesce("component", "run"))
-    linked = cells.join(components.withColumnRenamed("node", "run"), [*_HOME, "run"], "left")
-    clusters = linked.select(
-        *_CELL,
-        F.min("least_id").over(whole_cluster).alias("cluster_id"),
-        F.sum("listings").over(whole_cluster).alias("cluster_size"),
-        F.date_from_unix_date(F.min("day_no").over(whole_cluster)).alias("first_seen"),
-    )
-    clustered = Lookup(clusters, _CELL).join_to(located)
+    clusters = cells.select(*_CELL, "run").join(_cluster_of_each_run(cells), _RUN).drop("run")
+    clustered = Lookup(clusters, _CELL).join_to(located.select(*_CELL, "id"))
     # An infinite price is no definite distance from any other.
     unlinked = listings.where(~finite).select("id", "id", F.lit(1), "day")
     return clustered.select("id", "cluster_id", "cluster_size", "first_seen").union(unlinked)
@@ -73,6 +66,22 @@ def _cells_with_runs(located: DataFrame) -> DataFrame:
     )
 
 
+def _cluster_of_each_run(cells: DataFrame) -> DataFrame:
+    runs = cells.groupBy(_RUN).agg(
+        F.min("least_id").alias("least_id"),
+        F.sum("listings").alias("listings"),
+        F.min("day_no").alias("day_no"),
+    )
+    components = connected_components(_links_between_runs(cells), _HOME)
+    cluster = Window.partitionBy(*_HOME, F.coalesce("component", "run"))
+    return runs.join(components.withColumnRenamed("node", "run"), _RUN, "left").select(
+        *_RUN,
+        F.min("least_id").over(cluster).alias("cluster_id"),
+        F.sum("listings").over(cluster).alias("cluster_size"),
+        F.date_from_unix_date(F.min("day_no").over(cluster)).alias("first_seen"),
+    )
+
+
 def _links_between_runs(cells: DataFrame) -> DataFrame:
     """Edges from runs to the runs of higher strips that they are linked with.
 

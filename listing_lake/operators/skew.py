@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType
 
 from listing_lake.workspace import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-ROWS_PER_SALT = 2_000_000
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+ROWS_PER_SALT = 100_000
 
 # Only the largest keys are salted. Any other key holds less than one such share of the rows.
 _MOST_SALTED_KEYS = 100_000

@@ -77,7 +77,7 @@ def run_refresh(
 ) -> RefreshResult:
     """Replace a table with the feed's listings that pass the filter, and report on it.
 
-    A run that fails at any point leaves the earlier table, and can simply be started again.
+    A run that fails leaves the earlier table or the whole new one, and can be started again.
     """
     started = time.monotonic()
     table = ListingTable(spark, table_location)
