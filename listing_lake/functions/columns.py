@@ -1,7 +1,7 @@
 """Small helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +23,12 @@ def any_null(names: Iterable[str]) -> Column:
     return any_of(F.isnull(name) for name in names)
 
 
+def named_numbers(numbers: Mapping[str, float]) -> Column:
+    """A generator with one row, of ``name`` and ``value``, for each of a few computed numbers."""
+    by_name = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return F.explode(by_name).alias("name", "value")
+
+
 def evaluated_once(expression: Column) -> Column:
     """The same value, computed once per row however many later filters refer to it.
 

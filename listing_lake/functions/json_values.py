@@ -33,13 +33,17 @@ def stripped_line(line: Column) -> Column:
     return F.when(unpadded, line).otherwise(strip_white_space(line))
 
 
-def parse_object(line: Column, keys: Sequence[str]) -> Column:
-    """Parse a stripped line, for ``is_one_object`` and ``member`` to inspect."""
+def parse_object(line: Column, keys: Sequence[str] | None = None) -> Column:
+    """Parse a stripped line for the given top-level keys or, at a higher cost, for all it has."""
+    if keys is None:
+        members = "map<string, string>"
+    else:
+        fields = (f"`{name}` string" for name in (_END_KEY, *(_TAG + key for key in keys)))
+        members = f"struct<{', '.join(fields)}>"
     unclosed = _tag_strings(_byte_range(line, 1, F.octet_length(line) - 1))
-    marked = F.when(line.endswith("}"), F.concat(unclosed, F.lit(f',"{_END_KEY}":true}}')))
-    fields = [f"`{_TAG}{key}` string" for key in keys]
-    schema = ", ".join([*fields, f"{_END_KEY} boolean", f"{_ERROR_KEY} string"])
-    return F.from_json(marked, schema, _PARSER_OPTIONS)
+    marked = F.concat(F.lit('{"members":'), unclosed, F.lit(f',"{_END_KEY}":""}}}}'))
+    schema = f"members {members}, {_ERROR_KEY} string"
+    return F.from_json(F.when(line.endswith("}"), marked), schema, _PARSER_OPTIONS)
 
 
 def is_one_object(line: Column, parsed: Column) -> Column:
@@ -47,26 +51,26 @@ def is_one_object(line: Column, parsed: Column) -> Column:
 
     ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers.
     """
-    complete = F.isnotnull(parsed[_END_KEY]) & F.isnull(parsed[_ERROR_KEY])
+    complete = F.isnotnull(parsed["members"][_END_KEY]) & F.isnull(parsed[_ERROR_KEY])
     return F.when(complete, ~_has_foreign_infinity(line)).otherwise(line.rlike(_EMPTY_OBJECT))
 
 
 def member(parsed: Column, key: str) -> Column:
-    """The tagged value of a top-level key, its last if repeated; null if absent or JSON null."""
-    return parsed[_TAG + key]
+    """The last tagged value of a key that was parsed for; null if it is absent or JSON null."""
+    return parsed["members"][_TAG + key]
 
 
-def all_members(line: Column) -> Column:
-    """A map of tagged keys to tagged values, for a line known to be one object.
+def all_members(parsed: Column) -> tuple[Column, Column]:
+    """The keys and the tagged values of an object that was parsed for all its keys.
 
-    Repeated keys are all there, in the order of the line.
+    Both arrays run backwards, so the first match of a repeated key is the one that counts. For an
+    empty object they are null.
     """
-    return F.from_json(_tag_strings(line), "map<string, string>", _PARSER_OPTIONS)
-
-
-def has_member(line: Column, key: Column) -> Column:
-    """Whether a line known to be one object has a top-level key, even with a null value."""
-    return F.array_contains(F.map_keys(all_members(line)), F.concat(F.lit(_TAG), key))
+    keys, values = (
+        F.slice(F.reverse(entries), 2, F.size(entries))
+        for entries in (F.map_keys(parsed["members"]), F.map_values(parsed["members"]))
+    )
+    return F.transform(keys, as_text), values
 
 
 def json_type(value: Column) -> Column:

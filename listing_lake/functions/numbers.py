@@ -1,6 +1,7 @@
 """Rounding and range checks for doubles that may be NaN or infinite."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +42,13 @@ def is_positive_finite(value: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Null counts as ``low`` and NaN as ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def rounded_quantiles(value: Column, shares: Sequence[float]) -> Column:
+    """An aggregate: the quantiles, to three decimals, of values in a narrow range, such as logs.
+
+    Its state is one count per rounded value. Unlike with ``percentile_approx``, the result does
+    not depend on how rows are ordered or split, so a model built on it can be reproduced.
+    """
+    thousandths = F.percentile(F.rint(value * 1000), list(shares))
+    return F.transform(thousandths, lambda quantile: quantile / 1000)

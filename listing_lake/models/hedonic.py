@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import named_numbers
 from listing_lake.functions.numbers import is_positive_finite
 from listing_lake.models.regression import fit_with_group_levels
 from listing_lake.settings import DEFAULT_FILTER
@@ -30,9 +31,8 @@ def price_factors(listings: DataFrame) -> DataFrame:
         years_since(F.col("day")).alias("years"),
     )
     fit = fit_with_group_levels(data, ["municipality"], ["ln_area", "house", "years"], "ln_price")
-    by_name = F.map_from_arrays(F.lit(list(fit.slopes)), F.lit(list(fit.slopes.values())))
     slopes = listings.sparkSession.range(1, numPartitions=1).select(
-        F.lit("slope"), F.explode(by_name), F.lit(fit.rows)
+        F.lit("slope"), named_numbers(fit.slopes), F.lit(fit.rows)
     )
     levels = fit.levels.select(F.lit("municipality"), "municipality", "level", "rows")
     return (

@@ -13,15 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import named_numbers
 from listing_lake.functions.dates import calendar_date
-from listing_lake.functions.numbers import clamp, is_positive_finite
+from listing_lake.functions.numbers import clamp, is_positive_finite, rounded_quantiles
 from listing_lake.functions.text import loose_name
 from listing_lake.models.hedonic import years_since
 from listing_lake.models.regression import fit_with_group_levels
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources.table import Table
-from listing_lake.workspace import checkpoint
 
 _MODEL_SCHEMA = "kind string, name string, value double"
 
@@ -63,15 +63,13 @@ class PriceModel:
     """The model stored at a location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        stored = Table(spark, location, _MODEL_SCHEMA).read()
-        kind = F.col("kind")
-        numbers: dict[str, dict[str, float]] = {}
-        for row in stored.where(~kind.isin(*_names())).collect():
-            numbers.setdefault(row.kind, {})[row.name] = row.value
-        if not numbers:
+        table, kind = Table(spark, location, _MODEL_SCHEMA), F.col("kind")
+        if not table.version:
             raise FileNotFoundError(f"no price model is stored at {location}")
-        self._ranges = _Ranges(**numbers["range"])
-        self._coefficients = numbers["coefficient"]
+        stored = table.read()
+        few_numbers = stored.where(kind.isin("range", "coefficient")).collect()
+        self._ranges = _Ranges(**{n.name: n.value for n in few_numbers if n.kind == "range"})
+        self._coefficients = {n.name: n.value for n in few_numbers if n.kind == "coefficient"}
         self._effects = {
             key: Lookup(stored.where(kind == key).drop(kind).toDF(key, f"{key}_effect"), [key])
             for key in _names()
@@ -112,10 +110,11 @@ def train_price_model(listings: DataFrame, location: str) -> PriceModel:
     (base,) = fit.levels.agg(F.coalesce(_weighted_mean(F.col("level")), F.lit(ln_median))).first()
 
     spark = listings.sparkSession
+    one_row = spark.range(1, numPartitions=1)
     model = (
         _place_and_type_effects(fit.levels.withColumn("level", F.col("level") - base))
-        .union(_number_rows(spark, "range", asdict(ranges)))
-        .union(_number_rows(spark, "coefficient", {"base": base, **fit.slopes}))
+        .union(one_row.select(F.lit("range"), named_numbers(asdict(ranges))))
+        .union(one_row.select(F.lit("coefficient"), named_numbers({"base": base, **fit.slopes})))
     )
     Table(spark, location, _MODEL_SCHEMA).replace(model)
     return PriceModel(spark, location)
@@ -130,26 +129,22 @@ def _years() -> Column:
 
 
 def _typical_ranges(listings: DataFrame) -> _Ranges:
-    unit_price, ln_areas, years = listings.agg(
-        F.percentile_approx(UNIT_PRICE, 0.5),
-        F.percentile_approx(F.ln("living_area"), [0.005, 0.995], 1000),
-        F.percentile_approx(_years(), [0.01, 0.5, 0.99], 1000),
+    ln_median, ln_areas, years = listings.agg(
+        rounded_quantiles(F.ln(UNIT_PRICE), [0.5])[0],
+        rounded_quantiles(F.ln("living_area"), [0.005, 0.995]),
+        rounded_quantiles(_years(), [0.01, 0.5, 0.99]),
     ).first()
-    return _Ranges(unit_price or 1.0, *(ln_areas or [0.0] * 2), *(years or [0.0] * 3))
+    return _Ranges(math.exp(ln_median or 0), *(ln_areas or [0.0] * 2), *(years or [0.0] * 3))
 
 
 def _place_and_type_effects(cells: DataFrame) -> DataFrame:
     """Split the level of each place and type into an effect of the type and one of the place."""
-    types = checkpoint(
-        cells.groupBy("type").agg(_weighted_mean(F.col("level"), _PRIOR_LISTINGS).alias("value"))
-    )
-    places = (
-        cells.join(types, "type")
-        .groupBy("place")
-        .agg(_weighted_mean(F.col("level") - F.col("value"), _PRIOR_LISTINGS))
-    )
+    of_type = _weighted_mean(F.col("level"), _PRIOR_LISTINGS).alias("value")
+    types = Lookup(cells.groupBy("type").agg(of_type), ["type"])
+    of_place = _weighted_mean(F.col("level") - F.col("value"), _PRIOR_LISTINGS)
+    places = types.join_to(cells).groupBy("place").agg(of_place)
     return (
-        types.select(F.lit("type"), "*")
+        types.values.select(F.lit("type"), "*")
         .union(places.select(F.lit("place"), "*"))
         .toDF("kind", "name", "value")
     )
@@ -157,8 +152,3 @@ def _place_and_type_effects(cells: DataFrame) -> DataFrame:
 
 def _weighted_mean(value: Column, prior: float = 0) -> Column:
     return F.sum(value * F.col("rows")) / (F.sum("rows") + prior)
-
-
-def _number_rows(spark: SparkSession, kind: str, numbers: dict[str, float]) -> DataFrame:
-    by_name = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
-    return spark.range(1, numPartitions=1).select(F.lit(kind), F.explode(by_name))

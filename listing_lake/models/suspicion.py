@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.numbers import clamp, is_positive_finite
+from listing_lake.functions.numbers import clamp, is_positive_finite, rounded_quantiles
 from listing_lake.functions.text import loose_name
 from listing_lake.models.price_estimator import PriceModel
 from listing_lake.operators.skew import Lookup
@@ -21,7 +21,7 @@ SUSPICIOUS_SCORE = 5.0
 _NORMAL_IQR = 1.349
 # Log prices and areas are taken to spread at least this much, even if all known ones are equal.
 _LEAST_SPREAD = 0.05
-# A type with fewer listings is judged by the areas of all types.
+# A type with fewer listings is measured against the areas of all types.
 _LEAST_LISTINGS = 30
 # Keeps the score of an infinite price finite.
 _LARGEST_DEVIATION = 1e6
@@ -93,7 +93,7 @@ def _price_error() -> Column:
 
 
 def _centre_and_spread(value: Column) -> Column:
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+    quartiles = rounded_quantiles(value, [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD))
     return F.struct(F.coalesce(quartiles[1], F.lit(0.0)).alias("centre"), spread.alias("spread"))
 

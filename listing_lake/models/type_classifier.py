@@ -12,6 +12,7 @@ from listing_lake.functions.numbers import clamp
 from listing_lake.functions.text import loose_name
 from listing_lake.operators.conversion import with_price
 from listing_lake.operators.skew import Lookup
+from listing_lake.workspace import checkpoint
 
 _CLASSES = ("apartment", "house")
 
@@ -49,10 +50,16 @@ class TypeClassifier:
 
 
 def train_type_classifier(listings: DataFrame) -> TypeClassifier:
-    """Learn from the listings that are exactly an ``apartment`` or a ``house``."""
+    """Learn from the listings that are exactly an ``apartment`` or a ``house``.
+
+    A home that is advertised under many ids counts once.
+    """
     label = F.col("label")
-    known = _with_place(listings.where(F.col("property_type").isin(*_CLASSES))).withColumn(
-        "label", (F.col("property_type") == "house").cast("double")
+    known = checkpoint(
+        _with_place(listings.where(F.col("property_type").isin(*_CLASSES)))
+        .withColumn("label", (F.col("property_type") == "house").cast("double"))
+        .select("place", "price", "living_area", label)
+        .distinct()
     )
     per_place = known.groupBy("place").agg(
         F.sum(label).alias("houses"),

@@ -3,6 +3,8 @@
 Every function takes a DataFrame with a ``line_text`` column.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,75 +16,60 @@ from listing_lake.schema import SCRAPED_FIELDS, SCRAPED_TEXT_FIELDS
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the six fields as they stand: a value of another type is null."""
-    fields = {field: json_values.as_text(F.col(field)) for field in SCRAPED_TEXT_FIELDS}
-    area = json_values.as_number(F.col("living_area"))
-    return _parse(lines).withColumns({**fields, "living_area": area}).drop("json")
+    return _with_tagged_fields(lines).withColumns(_typed_fields(json_values.as_number))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are one JSON object with all six fields of the right type."""
-    records = _parse(lines).where("well_formed").withColumns(_checked_fields())
-    return drop_incomplete(records).drop("json", "well_formed")
+    objects = _with_tagged_fields(lines).where("well_formed").drop("well_formed")
+    return drop_incomplete(objects.withColumns(_typed_fields(json_values.coerce_number)))
 
 
 def label_lines(lines: DataFrame) -> DataFrame:
     """Decode, validate and convert every line; ``reject_reason`` is null for the valid ones."""
-    shape_fault = F.when(~F.col("well_formed"), "malformed_json").when(
-        any_null(SCRAPED_FIELDS), "missing_field"
-    )
-    records = _parse(lines).withColumns({"shape_fault": shape_fault, **_checked_fields()})
-    # A field that was there, but is null once checked, had the wrong type.
-    type_fault = F.when(any_null(SCRAPED_FIELDS), "wrong_type")
+    has_gap = any_null(SCRAPED_FIELDS)
+    fault = F.when(~F.col("well_formed"), "malformed_json").when(has_gap, "missing_field")
     return (
-        label_records(records)
-        .withColumn("reject_reason", F.coalesce("shape_fault", type_fault, "reject_reason"))
-        .drop("json", "well_formed", "shape_fault", "raw_price")
+        _with_tagged_fields(lines)
+        .withColumn("fault", fault)
+        .withColumns(_typed_fields(json_values.coerce_number))
+        # A field that was there, but is null once typed, had the wrong type.
+        .withColumn("fault", F.coalesce("fault", F.when(has_gap, "wrong_type")))
+        .transform(label_records)
+        .withColumn("reject_reason", F.coalesce("fault", "reject_reason"))
+        .drop("well_formed", "fault", "raw_price")
     )
 
 
 def field_errors(lines: DataFrame) -> DataFrame:
     """One row per well-formed line and failing ``field``, with what was ``found`` there."""
-    failures = [
-        F.when(F.isnull(checked), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
-        for name, checked in _checked_fields().items()
-    ]
-    present = json_values.has_member(F.col("json"), F.col("failure.field"))
-    found = F.when(present, json_values.json_type(F.col("failure.value"))).otherwise("absent")
+    value, position = F.col("value"), F.col("position")
+    fails = F.when(
+        F.col("field").isin(*SCRAPED_TEXT_FIELDS), F.isnull(json_values.as_text(value))
+    ).otherwise(F.isnull(json_values.coerce_number(value)))
+    found = F.when(position > 0, json_values.json_type(value)).otherwise("absent")
     return (
-        _parse(lines)
-        .where("well_formed")
-        .withColumn("failure", F.explode(F.array(*failures)))
-        .where(F.isnotnull("failure"))
-        .select(*lines.columns, "failure.field", found.alias("found"))
+        _objects_with_members(lines)
+        .withColumn("field", F.explode(F.lit(list(SCRAPED_FIELDS))))
+        .withColumn("position", evaluated_once(F.array_position("keys", F.col("field"))))
+        .withColumn("value", F.get("values", position.cast("int") - 1))
+        .where(fails)
+        .select(*lines.columns, "field", found.alias("found"))
     )
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that occurs, with the lines and files that hold it."""
     # Lines are first reduced to their layouts, of which there are few.
-    members = F.col("members")
-    layouts = (
-        _parse(lines, fields=())
-        .where("well_formed")
-        .withColumn("members", json_values.all_members(F.col("json")))
-        .groupBy(
-            "file_name",
-            F.map_keys(members).alias("keys"),
-            F.transform(F.map_values(members), json_values.json_type).alias("types"),
-        )
-        .count()
-    )
-    last_from_end = F.array_position(F.reverse("keys"), F.col("key")).cast("int")
-    per_file = (
-        layouts.withColumn("key", F.explode(F.array_distinct("keys")))
-        .groupBy("key", F.element_at("types", -last_from_end).alias("json_type"), "file_name")
-        .agg(F.sum("count").alias("count"))
-    )
+    types = F.transform("values", json_values.json_type).alias("types")
+    layouts = _objects_with_members(lines).groupBy("file_name", "keys", types).count()
+    json_type = F.element_at("types", F.array_position("keys", F.col("json_key")).cast("int"))
     return (
-        per_file.groupBy(json_values.as_text(F.col("key")).alias("json_key"), "json_type")
+        layouts.withColumn("json_key", F.explode(F.array_distinct("keys")))
+        .groupBy("json_key", json_type.alias("json_type"))
         .agg(
             F.sum("count").alias("line_count"),
-            F.count("*").alias("file_count"),
+            F.count_distinct("file_name").alias("file_count"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )
@@ -90,19 +77,27 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, fields: tuple[str, ...] = SCRAPED_FIELDS) -> DataFrame:
-    """Add the stripped line as ``json``, ``well_formed``, and each field's tagged value."""
-    json, parsed = F.col("json"), F.col("parsed")
-    members = {field: json_values.member(parsed, field) for field in fields}
+def _parse(lines: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+    json = F.col("json")
     return (
         lines.withColumn("json", json_values.stripped_line(F.col("line_text")))
-        .withColumn("parsed", evaluated_once(json_values.parse_object(json, fields)))
-        .withColumns({"well_formed": json_values.is_one_object(json, parsed), **members})
-        .drop("parsed")
+        .withColumn("parsed", evaluated_once(json_values.parse_object(json, keys)))
+        .withColumn("well_formed", json_values.is_one_object(json, F.col("parsed")))
+        .drop("json")
     )
 
 
-def _checked_fields() -> dict[str, Column]:
-    """Each tagged field in the type that a record needs; null where it cannot be taken as such."""
+def _with_tagged_fields(lines: DataFrame) -> DataFrame:
+    tagged = {field: json_values.member(F.col("parsed"), field) for field in SCRAPED_FIELDS}
+    return _parse(lines, SCRAPED_FIELDS).withColumns(tagged).drop("parsed")
+
+
+def _typed_fields(read_area: Callable[[Column], Column]) -> dict[str, Column]:
     texts = {field: json_values.as_text(F.col(field)) for field in SCRAPED_TEXT_FIELDS}
-    return {**texts, "living_area": json_values.coerce_number(F.col("living_area"))}
+    return {**texts, "living_area": read_area(F.col("living_area"))}
+
+
+def _objects_with_members(lines: DataFrame) -> DataFrame:
+    keys, values = json_values.all_members(F.col("parsed"))
+    objects = _parse(lines, keys=None).where("well_formed")
+    return objects.select(*lines.columns, keys.alias("keys"), values.alias("values"))

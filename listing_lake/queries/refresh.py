@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import named_numbers
 from listing_lake.operators.changes import differences
 from listing_lake.operators.conversion import first_valid_scrapes
 from listing_lake.operators.report import section_rows
@@ -17,11 +18,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the feed files; return its counts and statistics as one flat table."""
     feed = dataset.restored_feed(spark, data_dir)
     result = refresh.run_refresh(spark, feed, scratch_folder(spark, "listings"))
-    counts = F.map_from_arrays(
-        F.lit(["total_records", "filtered_count"]),
-        F.lit([result.total_records, result.filtered_count]),
-    )
-    run = result.report.select(F.lit("run"), F.explode(counts)).toDF("section", "name", "count")
+    counts = {"total_records": result.total_records, "filtered_count": result.filtered_count}
+    run = result.report.select(F.lit("run"), named_numbers(counts)).toDF("section", "name", "count")
     for label, section in (("type", "property_type_stats"), ("municipality", "top_municipalities")):
         rows = section_rows(result.report, section).withColumn("section", F.lit(label))
         run = run.unionByName(rows, allowMissingColumns=True)

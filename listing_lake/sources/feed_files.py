@@ -32,7 +32,10 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they arrive in a folder. Apply ``with_row_numbers`` to each batch."""
+    """The lines of files as they arrive in a folder. Apply ``with_row_numbers`` to each batch.
+
+    A file, or a folder of pieces, must be moved in when it is complete.
+    """
     return _lines(spark.readStream.text(folder, recursiveFileLookup=True))
 
 

@@ -4,6 +4,8 @@ Each job stores counts and sums, which can be added up batch by batch, and has a
 turns the stored table into the figures that people read.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from listing_lake.operators.filters import keep_passing
 from listing_lake.schema import LISTING_SCHEMA, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, ON_TIME_DAYS, FilterSettings
 from listing_lake.sources.table import Batch, Table
-from listing_lake.streaming.sink import write_stream
+from listing_lake.streaming.sink import Publish, write_stream
 from listing_lake.streaming.state import day_as_event_time, first_arrivals
 
 OUTCOME_COUNTS_SCHEMA = "feed_date date, outcome string, row_count bigint"
@@ -50,7 +52,10 @@ def start_live_totals(
     settings: FilterSettings = DEFAULT_FILTER,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Total each id's first valid record, if it passes the filter, by type and by municipality."""
+    """Total each id's first valid record, if it passes the filter, by type and by municipality.
+
+    Records must arrive in ``seq`` order. The state keeps every id, so none ever counts twice.
+    """
     values = ["scraping_date", "property_type", "municipality", UNIT_PRICE]
     firsts = first_arrivals(convert_records(records), ["id"], ["seq"], values)
     groups = F.expr("stack(2, 'type', property_type, 'municipality', municipality)")
@@ -61,16 +66,9 @@ def start_live_totals(
         F.col("scraping_date").alias("earliest_date"),
         F.col("scraping_date").alias("latest_date"),
     )
-
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        totals = table.read().unionByName(rows).groupBy("section", "name").agg(
-            F.sum("count").alias("count"),
-            F.sum("unit_price_sum").alias("unit_price_sum"),
-            F.min("earliest_date").alias("earliest_date"),
-            F.max("latest_date").alias("latest_date"),
-        )
-        table.replace(totals, batch)
-
+    publish = _adding_to(
+        table, count=F.sum, unit_price_sum=F.sum, earliest_date=F.min, latest_date=F.max
+    )
     return write_stream(additions, table, publish, "update", interval)
 
 
@@ -85,8 +83,9 @@ def start_weekly_totals(
 ) -> StreamingQuery:
     """Total the on-time scrapes, one per id and day, by week and type.
 
-    Records must arrive in the order of the feed. A day's ids are forgotten once no scrape of that
-    day can be on time any more. Weeks are updated as they fill, so the last ones are there too.
+    Records must arrive by ``feed_date``, and by ``seq`` if one day's are split over batches. A
+    day's ids are forgotten once no scrape of that day can be on time any more. Weeks are updated
+    as they fill, so the last ones are there too.
     """
     on_time = (
         _with_timing(records)
@@ -103,13 +102,7 @@ def start_weekly_totals(
         F.lit(1).alias("scrapes"),
         F.col(UNIT_PRICE).alias("unit_price_sum"),
     )
-
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        totals = table.read().unionByName(rows).groupBy("week_start", "property_type").agg(
-            F.sum("scrapes").alias("scrapes"), F.sum("unit_price_sum").alias("unit_price_sum")
-        )
-        table.replace(totals, batch)
-
+    publish = _adding_to(table, scrapes=F.sum, unit_price_sum=F.sum)
     return write_stream(additions, table, publish, "update", interval)
 
 
@@ -127,15 +120,23 @@ def weekly_prices(totals: DataFrame) -> DataFrame:
     return totals.select("week_start", "property_type", "scrapes", mean)
 
 
-def _with_timing(records: DataFrame) -> DataFrame:
-    return with_day(convert_records(records)).withColumn("timing", _timing())
+def _adding_to(table: Table, **combine: Callable[[str], Column]) -> Publish:
+    """Merge a batch into stored totals: the named columns are combined, the others are the key."""
+    keys = [name for name in table.schema.fieldNames() if name not in combine]
+    totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
 
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        table.replace(table.read().unionByName(rows).groupBy(keys).agg(*totals), batch)
 
-def _timing() -> Column:
+    return publish
+
+
+def _with_timing(records: DataFrame) -> DataFrame:
     lag = F.datediff("feed_date", "day")
-    return (
+    timing = (
         F.when(F.isnull(lag), "undated")
         .when(lag < 0, "future")
         .when(lag > ON_TIME_DAYS, "late")
         .otherwise("on_time")
     )
+    return with_day(convert_records(records)).withColumn("timing", timing)

@@ -18,6 +18,9 @@ from listing_lake.workspace import scratch_folder
 
 DELIVERIES = 3
 
+# Few tasks write each delivery, so its files must be easy to split among many readers.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 Job = Callable[[DataFrame], StreamingQuery]
 
 
@@ -26,7 +29,8 @@ def replay_rows(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DELIV
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
     delivery = cuts_below(F.col(order), even_cuts(rows, order, deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.url)
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.url)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     _deliver(folder, deliveries, reader.parquet, jobs)
 
@@ -41,6 +45,7 @@ def replay_feed(archived_lines: DataFrame, *jobs: Job, deliveries: int = DELIVER
 
 
 def _file_cuts(archived_lines: DataFrame, parts: int) -> list[str]:
+    """Names that cut the files into equal parts. The window sees one row per file."""
     part = F.ntile(parts).over(Window.orderBy("file_name"))
     files = archived_lines.select("file_name").distinct().withColumn("part", part)
     last_names = files.groupBy("part").agg(F.max("file_name")).collect()

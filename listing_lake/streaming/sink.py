@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from listing_lake.session import fitting_defaults
 from listing_lake.sources.table import Batch, Table
 
+Publish = Callable[[DataFrame, Batch], object]
+
 
 def write_stream(
     stream: DataFrame,
     table: Table,
-    publish: Callable[[DataFrame, Batch], object],
+    publish: Publish,
     mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:

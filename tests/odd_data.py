@@ -73,7 +73,7 @@ _OTHER_MEMBERS = [
 LINES = [
     *("", "  ", "null", "12", '"text"', "<html>}", "{", "}", "{}", "{ \t}", "{,}", "{}{}", "{} }"),
     *(f"[{{{_GOOD}}}]", f"[{{{_GOOD}}}", f"{{{_GOOD}", f"{{{_GOOD}}}".replace('"', "'")),
-    *(f"{{{_GOOD}}}{tail}" for tail in (",", " retry", "}", "]", ",0]", "{}", ',"a":{}', " \t")),
+    *(f"{{{_GOOD}}}{tail}" for tail in (",", " retry", "}", "]", ",0]", "{}", ',"members":{}')),
     *(f"\xa0 {{{_GOOD}}} ", f'{{{_GOOD},"reached_end":true}} }}', f'{{{_GOOD},"a":{{"b":1}}'),
     *(f'{{{_GOOD},"living_area":{value}}}' for value in _AREA_VALUES),
     *(f"{{{_GOOD},{member}}}" for member in _OTHER_MEMBERS),

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -57,6 +58,18 @@ def test_lines_are_decoded_as_python_decodes_them(spark):
     assert_same_rows(decoded.select("line_text", *SCRAPED_FIELDS).collect(), expected)
 
 
+def test_all_keys_and_types_are_found_as_python_finds_them(spark):
+    texts = [*odd_data.LINES, *damaged_lines(20_000)]
+    names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    expected = Counter(
+        (key, names.get(type(value), "number"))
+        for text in texts
+        for key, value in (parsed_by_python(text) or {}).items()
+    )
+    found = decoding.schema_drift(lines_of(spark, texts)).collect()
+    assert {(row.json_key, row.json_type): row.line_count for row in found} == expected
+
+
 @pytest.mark.parametrize(
     ("text", "reason"),
     [

@@ -124,6 +124,11 @@ def test_any_listing_gets_a_finite_estimate_that_ignores_its_own_price(spark, pr
     assert len(set(values(twins, "estimated_price"))) == 1
 
 
+def test_training_does_not_depend_on_how_rows_are_split(stored, price_model, tmp_path):
+    retrained = train_price_model(stored.repartition(7, "id"), str(tmp_path))
+    assert_same_rows(*(model.with_estimate(stored).collect() for model in (price_model, retrained)))
+
+
 def test_a_model_that_was_never_stored_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         PriceModel(spark, str(tmp_path))

@@ -18,7 +18,9 @@ def plan_of(spark, data_dirs, configure, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["validate_records", "field_errors", "feed_reconciliation"])
+@pytest.mark.parametrize(
+    "name", ["validate_records", "field_errors", "feed_reconciliation", "feed_schema_drift"]
+)
 def test_a_line_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
