@@ -29,6 +29,14 @@ def round_cents(value: Column) -> Column:
     )
 
 
+def round_mean(mean: Column) -> Column:
+    """Round a mean to two decimals, the same way in whatever order its values were summed.
+
+    That order changes a mean's last bits, which would decide a mean that lies on a half cent.
+    """
+    return round_cents(F.round(mean, 9))
+
+
 def is_positive(value: Column) -> Column:
     """Above zero and not NaN, which Spark would otherwise rank above every number."""
     return (value > 0) & ~F.isnan(value)

@@ -31,7 +31,8 @@ def segment_markets(
 
     points = _standardized(markets)
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=0.05).fit(vectors)
+    # The block solver fails when there are fewer points than clusters.
+    model = KMeans(k=segments, seed=seed, tol=0.05, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     clusters = _clusters(points, centres)
     # K-means may leave a cluster empty. A mixed one is then split between its extreme points.

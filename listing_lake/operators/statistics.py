@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.functions.numbers import round_cents
+from listing_lake.functions.numbers import round_mean
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.settings import TOP_MUNICIPALITIES
 
@@ -19,14 +19,14 @@ PRICE_MEASURES = (
 def by_type(listings: DataFrame) -> DataFrame:
     """Count, mean price, mean area and unit-price range per property type, to two decimals."""
     exact = listings.groupBy("property_type").agg(*_price_aggregates())
-    return exact.withColumns({name: round_cents(F.col(name)) for name in PRICE_MEASURES})
+    return exact.withColumns({name: round_mean(F.col(name)) for name in PRICE_MEASURES})
 
 
 def by_municipality(listings: DataFrame) -> DataFrame:
     """Count, rounded mean unit price, and least and greatest date text per municipality."""
     return listings.groupBy("municipality").agg(
         F.count("*").alias("count"),
-        round_cents(F.avg(UNIT_PRICE)).alias("avg_price_per_sqm"),
+        round_mean(F.avg(UNIT_PRICE)).alias("avg_price_per_sqm"),
         F.min("scraping_date").alias("earliest_date"),
         F.max("scraping_date").alias("latest_date"),
     )

@@ -26,11 +26,12 @@ CASE WHEN regexp_full_match(scraping_date, '\d{4}-\d\d-\d\d') AND scraping_date
     THEN try_cast(scraping_date AS DATE) END"""
 
 ROUNDED_UNIT_PRICE = "printf('%.2f', price / living_area)::DOUBLE"
-ROUNDED_MEAN = "printf('%.2f', avg(price_per_square_meter))::DOUBLE AS avg_price_per_sqm"
+_MEAN_IN_CENTS = "printf('%.2f', printf('%.9f', avg({}))::DOUBLE)::DOUBLE"
+ROUNDED_MEAN = f"{_MEAN_IN_CENTS.format('price_per_square_meter')} AS avg_price_per_sqm"
 ROUNDED_MEASURES = f"""
     count(*) AS count,
-    printf('%.2f', avg(price))::DOUBLE AS avg_price,
-    printf('%.2f', avg(living_area))::DOUBLE AS avg_area,
+    {_MEAN_IN_CENTS.format("price")} AS avg_price,
+    {_MEAN_IN_CENTS.format("living_area")} AS avg_area,
     {ROUNDED_MEAN},
     printf('%.2f', min(price_per_square_meter))::DOUBLE AS min_price_per_sqm,
     printf('%.2f', max(price_per_square_meter))::DOUBLE AS max_price_per_sqm"""

@@ -40,23 +40,19 @@ def run_sql(statement: str, data_dir: Path | str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def assert_matches_sql(
-    result: DataFrame, statement: str, data_dir: Path | str, tolerance: float = 0.0
-) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
     """Check that a result has the columns, types and rows of a statement."""
     expected = run_sql(statement, data_dir)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(result.collect(), expected.fetchall(), tolerance)
+    assert_same_rows(result.collect(), expected.fetchall())
 
 
-def assert_same_rows(
-    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 0.0
-) -> None:
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Check that rows are equal in any order, but for the last digits of computed doubles."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for left, right in zip(actual, expected, strict=False):
-        same = all(_equal(a, b, tolerance) for a, b in zip(left, right, strict=True))
+        same = all(_equal(a, b) for a, b in zip(left, right, strict=True))
         assert same, f"{left} is not {right}"
     assert len(actual) == len(expected)
 
@@ -71,8 +67,8 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value:.9e}" for value in row if isinstance(value, float)]
 
 
-def _equal(a: object, b: object, tolerance: float) -> bool:
+def _equal(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         both_nan = math.isnan(a) and math.isnan(b)
-        return both_nan or math.isclose(a, b, rel_tol=1e-10, abs_tol=tolerance)
+        return both_nan or math.isclose(a, b, rel_tol=1e-10)
     return a == b

@@ -188,6 +188,14 @@ def test_there_are_no_more_segments_than_different_municipalities(spark):
     assert dict(values(found, "municipality", "segment")) == {"a": 3, "b": 1, "c": 3, "d": 2}
 
 
+@pytest.mark.parametrize("places", [1, 2, 5, 6])
+def test_a_few_municipalities_fill_as_many_segments_as_they_can(spark, places):
+    rows = [{"municipality": str(n), UNIT_PRICE: 1000.0 * (n + 1)} for n in range(places)]
+    homes = [{**row, "living_area": row[UNIT_PRICE] / 10} for row in rows]
+    found = segments.segment_markets(listings(spark, *homes * 5))
+    assert set(values(found, "segment")) == set(range(1, min(places, 5) + 1))
+
+
 def test_clusters_that_k_means_leaves_empty_are_made_up_for(spark, monkeypatch):
     monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(3), np.full(3, 99.0)])
     rows = [{"municipality": str(number), UNIT_PRICE: 1000.0 + number**4} for number in range(7)]

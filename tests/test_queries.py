@@ -7,24 +7,12 @@ from tests.comparison import all_queries, assert_matches_sql, assert_same_rows,
 QUERIES = all_queries()
 STATEMENTS = sql_statements()
 
-# A mean that lies on a half cent may round either way, depending on the order of summation.
-WITH_ROUNDED_MEANS = {
-    "apartment_and_house_prices",
-    "full_refresh_run",
-    "stats_by_canonical_municipality",
-    "stats_by_municipality",
-    "stats_by_type",
-    "stats_report",
-    "top_municipalities",
-}
-
 
 @pytest.mark.parametrize("data", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dirs, name, data):
-    tolerance = 0.0101 if name in WITH_ROUNDED_MEANS else 0.0
     result = QUERIES[name](spark, data_dirs[data])
-    assert_matches_sql(result, STATEMENTS[name], data_dirs[data], tolerance)
+    assert_matches_sql(result, STATEMENTS[name], data_dirs[data])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
