@@ -4,3 +4,23 @@ The folder's tables are described in ``listing_lake.sources.dataset``. Queries n
 a job that writes works in a new scratch folder. Each ``*_sql`` module states the results of the
 module beside it a second time, in DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of this package's modules, by name."""
+    modules = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(value) and value.__module__ == module.name and name[0] != "_"
+    }

@@ -33,7 +33,7 @@ def stats_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_by_canonical_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures with all spellings of a municipality, as the feed shows them, merged."""
+    """Like ``stats_by_municipality``, but with all spellings of a name in the feed merged."""
     names = municipalities.canonical_names(dataset.raw_listings(spark, data_dir))
     passing = keep_passing(dataset.stored_listings(spark, data_dir))
     return statistics.by_municipality(municipalities.with_canonical_names(passing, names))
@@ -64,5 +64,5 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts for each delivery day, with the published table's size at its end."""
+    """Records received, valid, newly loaded and kept on each delivery day, and the table's size."""
     return accounting.daily_counts(label_records(dataset.raw_listings(spark, data_dir)))

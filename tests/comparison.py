@@ -1,35 +1,27 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from listing_lake import queries
+from listing_lake.queries import all_queries
 
 TABLES = ("raw_listings", "feed_lines", "staged_listings", "stored_listings", "filter_settings")
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every public function of the query modules, by name."""
-    return {
-        name: function
-        for module in _query_modules()
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def sql_statements() -> dict[str, str]:
-    """The SQL of every query that has some: a constant with the query's name in capitals."""
-    constants = {name: value for module in _query_modules() for name, value in vars(module).items()}
-    return {name: constants[name.upper()] for name in all_queries() if name.upper() in constants}
+    """The SQL of every query that has some: its name in capitals, in the module beside its own."""
+    statements = {}
+    for name, query in all_queries().items():
+        if find_spec(module := f"{query.__module__}_sql"):
+            statements[name] = getattr(import_module(module), name.upper(), None)
+    return {name: statement for name, statement in statements.items() if statement}
 
 
 def run_sql(statement: str, data_dir: Path | str) -> duckdb.DuckDBPyRelation:
@@ -57,11 +49,6 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def _query_modules() -> list:
-    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    return [importlib.import_module(module.name) for module in found]
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.9e}" for value in row if isinstance(value, float)]

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators import clipping, graphs, skew
 from listing_lake.operators.sequences import cuts_below, with_previous
+from listing_lake.queries import all_queries
 from listing_lake.queries.market import clipped_price_bands
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources import dataset
 from tests.builders import frame, listings, values
-from tests.comparison import all_queries, assert_matches_sql, assert_same_rows, sql_statements
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_statements
 
 
 @pytest.fixture

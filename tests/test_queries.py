@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.comparison import all_queries, assert_matches_sql, assert_same_rows, sql_statements
+from listing_lake.queries import all_queries
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_statements
 
 QUERIES = all_queries()
 STATEMENTS = sql_statements()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import all_queries
+from listing_lake.queries import all_queries
 
 QUERIES = all_queries()
 

@@ -107,3 +107,13 @@ def test_the_command_line_refreshes_reports_and_answers_sql(feed, table, capsys)
     assert status == 0 and list(result["stats"]["property_type_stats"]) == ["house", "loft"]
     assert json.loads(run("report")[1].out) == result["stats"]
     assert "Aarau" in run("sql", "SELECT min(municipality) FROM property_data")[1].out
+
+
+def test_the_command_line_lists_and_runs_queries(spark, data_dirs, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    assert "filter_breakdown: How many" in capsys.readouterr().out
+
+    run = ["run", "filter_breakdown", data_dirs["small"], "--output", str(tmp_path / "result")]
+    assert main(run) == 0
+    assert sum(values(spark.read.parquet(run[-1]), "share")) == pytest.approx(1)
+    assert main(run) == 1 and "already exists" in capsys.readouterr().err

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from listing_lake import session
 from listing_lake.plans.ingest import quarantine_of
-from listing_lake.queries import feed_sql, streams_sql
+from listing_lake.queries import all_queries, feed_sql, streams_sql
 from listing_lake.queries.common_sql import SCRAPES
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.table import Table
 from listing_lake.streaming import events, loading, monitoring, replay
 from tests.builders import line, scrapes, values, write_feed
-from tests.comparison import all_queries, assert_matches_sql, sql_statements
+from tests.comparison import assert_matches_sql, sql_statements
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
