@@ -1,7 +1,14 @@
 """Clean, store and analyse scraped real-estate listings with Apache Spark."""
 
-from listing_lake.plans.refresh import RefreshResult, run_refresh
-from listing_lake.settings import FilterSettings
+from listing_lake.plans.refresh import RefreshRefusedError, RefreshResult, run_refresh
+from listing_lake.settings import FilterSettings, RefreshLimits
 from listing_lake.sources.listing_table import ListingTable
 
-__all__ = ["FilterSettings", "ListingTable", "RefreshResult", "run_refresh"]
+__all__ = [
+    "FilterSettings",
+    "ListingTable",
+    "RefreshLimits",
+    "RefreshRefusedError",
+    "RefreshResult",
+    "run_refresh",
+]

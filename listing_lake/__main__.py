@@ -1,117 +1,8 @@
-"""The command line: run it as ``python -m listing_lake``, or pass this file to spark-submit."""
+"""Run the command line as ``python -m listing_lake``, or pass this file to spark-submit."""
 
-import argparse
-import json
-import logging
 import sys
-from collections.abc import Callable, Sequence
-
-from pyspark.errors import AnalysisException
-
-from listing_lake import settings
-from listing_lake.operators.report import build_report, report_as_dict
-from listing_lake.plans.refresh import run_refresh
-from listing_lake.queries import all_queries
-from listing_lake.session import session_builder
-from listing_lake.sources.listing_table import ListingTable
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("listing_lake").setLevel(logging.INFO)
-    try:
-        args.command(args)
-    except (AnalysisException, FileNotFoundError) as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    return 0
-
-
-def _refresh(args: argparse.Namespace) -> None:
-    """Rebuild the table from feed files, and print the run's counts and statistics."""
-    chosen = settings.FilterSettings(args.min_price, args.max_price, args.types, args.min_date)
-    result = run_refresh(session_builder().getOrCreate(), args.feed, args.table, chosen)
-    print(json.dumps(result.as_dict(), indent=2))
-
-
-def _report(args: argparse.Namespace) -> None:
-    """Print the statistics of the table."""
-    report = build_report(_existing_table(args.table).read())
-    print(json.dumps(report_as_dict(report), indent=2))
-
-
-def _sql(args: argparse.Namespace) -> None:
-    """Run a SQL statement on the table."""
-    table = _existing_table(args.table)
-    table.register(args.name)
-    table.spark.sql(args.statement).show(args.rows, truncate=False)
-
-
-def _queries(_: argparse.Namespace) -> None:
-    """List the ready-made queries and what they are for."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
-
-
-def _run(args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = all_queries()[args.query](session_builder().getOrCreate(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
-
-
-def _existing_table(location: str) -> ListingTable:
-    table = ListingTable(session_builder().getOrCreate(), location)
-    if not table.version:
-        raise FileNotFoundError(f"no table has been published at {table.location}")
-    return table
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="listing_lake")
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run: Callable[[argparse.Namespace], None]) -> Callable:
-        subparser = commands.add_parser(
-            name, help=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
-        subparser.set_defaults(command=run)
-        return subparser.add_argument
-
-    table = {"default": settings.DEFAULT_TABLE_LOCATION, "help": "location of the table"}
-    rows = {"type": int, "default": 20, "help": "number of result rows to print"}
-    default = settings.DEFAULT_FILTER
-
-    option = command("refresh", _refresh)
-    option("--feed", default=settings.DEFAULT_FEED_PATH, help="JSON Lines file, folder or glob")
-    option("--table", **table)
-    option("--min-price", type=float, default=default.min_price_per_sqm, help="per square metre")
-    option("--max-price", type=float, default=default.max_price_per_sqm, help="per square metre")
-    option("--types", nargs="+", default=default.valid_property_types, help="types to keep")
-    option("--min-date", default=default.min_date, help="keep listings scraped after this date")
-
-    option = command("report", _report)
-    option("--table", **table)
-
-    option = command("sql", _sql)
-    option("statement")
-    option("--table", **table)
-    option("--name", default=settings.DEFAULT_TABLE_NAME, help="the table's name in the statement")
-    option("--rows", **rows)
-
-    command("queries", _queries)
-
-    option = command("run", _run)
-    option("query", choices=all_queries(), metavar="query")
-    option("data_dir")
-    option("--output", help="write all rows as Parquet to this new folder instead of printing")
-    option("--rows", **rows)
-    return parser
 
+from listing_lake.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -3,7 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from listing_lake.functions.text import strip_white_space
+
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Other ways in which scrapers write a day of this century.
+_YEAR_FIRST = r"\A20(\d\d)-(\d\d?)-(\d\d?)(?:[T ]\d\d:\d\d(?::\d\d)?)?\z"
+_DAY_FIRST = r"\A(\d\d?)[./](\d\d?)[./](?:20)?(\d\d)\z"
 
 
 def normalize_date(text: Column) -> Column:
@@ -19,6 +24,16 @@ def calendar_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def likely_date(text: Column) -> Column:
+    """The day named by a text such as ``2021-2-7``, ``2021-02-07T10:16`` or ``07.02.21``."""
+    text = strip_white_space(text)
+    return (
+        F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "20$1-$2-$3"))
+        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "20$3-$2-$1"))
+        .try_cast("date")
+    )
+
+
 def month_number(day: Column) -> Column:
     """Months since the year 0, so that consecutive calendar months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

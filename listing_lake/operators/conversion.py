@@ -14,7 +14,13 @@ from listing_lake.functions.numbers import is_positive, round_cents
 from listing_lake.functions.prices import digits_value, price_digits, price_fault
 from listing_lake.operators.constraints import require_columns
 from listing_lake.operators.keys import first_per_id
-from listing_lake.schema import LISTING_COLUMNS, MEASURES, SCRAPED_FIELDS, UNIT_PRICE
+from listing_lake.schema import (
+    LISTING_COLUMNS,
+    LISTING_VALUES,
+    MEASURES,
+    SCRAPED_FIELDS,
+    UNIT_PRICE,
+)
 
 
 def with_price(records: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def convert_records(records: DataFrame) -> DataFrame:
 
 def first_valid_scrapes(records: DataFrame) -> DataFrame:
     """Each id's valid record with the lowest ``seq``, in the seven stored columns."""
-    return first_per_id(convert_records(records).select("seq", *LISTING_COLUMNS), "seq").drop("seq")
+    return first_per_id(convert_records(records), "seq", LISTING_VALUES)
 
 
 def label_records(records: DataFrame) -> DataFrame:

@@ -19,10 +19,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return _with_tagged_fields(lines).withColumns(_typed_fields(json_values.as_number))
 
 
+def lines_as_records(lines: DataFrame) -> DataFrame:
+    """Keep the lines that are one JSON object, with each of the six fields that is usable."""
+    objects = _with_tagged_fields(lines).where("well_formed").drop("well_formed")
+    records = objects.withColumns(_typed_fields(json_values.coerce_number))
+    return records.withColumn("living_area", evaluated_once(F.col("living_area")))
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are one JSON object with all six fields of the right type."""
-    objects = _with_tagged_fields(lines).where("well_formed").drop("well_formed")
-    return drop_incomplete(objects.withColumns(_typed_fields(json_values.coerce_number)))
+    return drop_incomplete(lines_as_records(lines))
 
 
 def label_lines(lines: DataFrame) -> DataFrame:

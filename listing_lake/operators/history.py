@@ -1,27 +1,25 @@
 """What repeated scrapes of the same listing say about it over time.
 
-Every function takes ``conversion.dated_scrapes`` and first reduces them to one row per id and day.
-So the windows that follow hold at most one row per calendar day, however often an id is delivered.
+The scrapes come from ``conversion.dated_scrapes`` and are first reduced to one entry per id and
+day. So no set or window holds more entries than the calendar, however often an id is delivered.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from listing_lake.functions.dates import month_label, month_number
 from listing_lake.schema import LISTING_VALUES
 from listing_lake.settings import MAX_ABSENCE_DAYS
 
 
 def latest_state(scrapes: DataFrame) -> DataFrame:
     """Each id's scrape of the latest day, ties to the last delivered, and when it was seen."""
-    daily = scrapes.groupBy("id", "day").agg(
-        F.max_by(F.struct(*LISTING_VALUES), "seq").alias("listing")
-    )
     return (
-        daily.groupBy("id")
+        scrapes.groupBy("id")
         .agg(
-            F.max_by("listing", "day").alias("listing"),
+            F.max_by(F.struct(*LISTING_VALUES), F.struct("day", "seq")).alias("listing"),
             F.min("day").alias("first_seen"),
-            F.count("*").alias("days_seen"),
+            F.size(F.collect_set("day")).cast("bigint").alias("days_seen"),
         )
         .select("id", "listing.*", "first_seen", "days_seen")
     )
@@ -46,6 +44,28 @@ def price_versions(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revisions(versions: DataFrame, max_factor: float = 2) -> DataFrame:
+    """Per month: the cuts and the raises among ``price_versions``, and the mean size of each.
+
+    A price that moves by more than ``max_factor`` was probably misread, and counts as a jump.
+    """
+    ratio = F.col("price") / F.col("previous_price")
+    plausible = ratio.between(1 / max_factor, max_factor)
+    is_cut, is_raise = plausible & (ratio < 1), plausible & (ratio > 1)
+    return (
+        versions.where(F.isnotnull("previous_price"))
+        .groupBy(month_number(F.col("valid_from")).alias("month"))
+        .agg(
+            F.count_if(is_cut).alias("cuts"),
+            F.count_if(is_raise).alias("raises"),
+            F.count_if(~plausible).alias("jumps"),
+            F.avg(F.when(is_cut, 1 - ratio)).alias("mean_cut"),
+            F.avg(F.when(is_raise, ratio - 1)).alias("mean_raise"),
+        )
+        .withColumn("month", month_label(F.col("month")))
+    )
+
+
 def spells_on_offer(scrapes: DataFrame, max_absence_days: int = MAX_ABSENCE_DAYS) -> DataFrame:
     """One row per id and spell; a longer absence than ``max_absence_days`` starts a new spell."""
     by_day = _each_id_by_day()

@@ -5,19 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Shuffling a table of so few files costs less than narrowing it down first.
+FEW_FILES = 256
+# Ids are broadcast as 8-byte hashes, so their number bounds the size.
+MAX_BROADCAST_IDS = 4_000_000
 
-def first_per_id(rows: DataFrame, order: Column | str) -> DataFrame:
-    """Each id's row with the least ``order``.
+
+def first_per_id(rows: DataFrame, order: Column | str, values: Sequence[str] = ()) -> DataFrame:
+    """Each id's row with the least ``order``: the id, and the given or else all other columns.
 
     This is an aggregation and not a window, so every task reduces its share of a hot id to one
     row before the shuffle.
     """
-    return _row_per_id(rows, F.min_by(_without_id(rows), order))
+    return _row_per_id(rows, F.min_by(_packed(rows, values), order))
 
 
-def last_per_id(rows: DataFrame, order: Column | str) -> DataFrame:
-    """Each id's row with the greatest ``order``."""
-    return _row_per_id(rows, F.max_by(_without_id(rows), order))
+def last_per_id(rows: DataFrame, order: Column | str, values: Sequence[str] = ()) -> DataFrame:
+    """Like ``first_per_id``, for the greatest ``order``."""
+    return _row_per_id(rows, F.max_by(_packed(rows, values), order))
 
 
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,13 +30,16 @@ def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("id"), "id", "left_anti")
 
 
-def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose id occurs in a batch.
+def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows with an id of the batch, and possibly others. Use it ahead of a join on id.
 
-    Use it ahead of joins that could not broadcast the batch: while the batch is small, Spark then
-    only scans the table and does not shuffle it.
+    A large table is filtered by a small batch while it is scanned, and so is never shuffled. In
+    that case the batch is read twice more.
     """
-    return stored.join(batch.select("id").distinct(), "id", "left_semi")
+    if len(stored.inputFiles()) <= FEW_FILES or batch.count() > MAX_BROADCAST_IDS:
+        return stored
+    hashes = batch.select(F.xxhash64("id").alias("id_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64("id") == F.col("id_hash"), "left_semi")
 
 
 def top_per_group(
@@ -48,8 +56,8 @@ def top_per_group(
     return ranked.where(F.col("position") <= limit)
 
 
-def _without_id(rows: DataFrame) -> Column:
-    return F.struct(*(column for column in rows.columns if column != "id"))
+def _packed(rows: DataFrame, values: Sequence[str]) -> Column:
+    return F.struct(*(values or rows.drop("id").columns))
 
 
 def _row_per_id(rows: DataFrame, chosen: Column) -> DataFrame:

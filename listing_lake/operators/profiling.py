@@ -1,17 +1,17 @@
 """Data-quality reports on records as they were delivered, before any cleaning."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import evaluated_once
-from listing_lake.functions.dates import calendar_date, normalize_date
+from listing_lake.functions.dates import calendar_date, likely_date, normalize_date
 from listing_lake.functions.numbers import is_positive_finite, round_cents
 from listing_lake.functions.prices import amount_digits, digits_value, price_shape
 from listing_lake.operators.conversion import convert_records, label_records, rejected, with_price
-from listing_lake.operators.filters import in_band, passes
+from listing_lake.operators.filters import after_cutoff, in_band, passes
 from listing_lake.operators.keys import top_per_group
 from listing_lake.schema import SCRAPED_FIELDS, SCRAPED_TEXT_FIELDS, UNIT_PRICE
-from listing_lake.settings import DEFAULT_FILTER, ON_TIME_DAYS, PROMPT_DAYS, FilterSettings
+from listing_lake.settings import DEFAULT_FILTER, FilterSettings
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -77,50 +77,20 @@ def misread_prices(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER
     )
 
 
-def delivery_volumes(records: DataFrame, baseline_days: int = 28, sigmas: float = 4) -> DataFrame:
-    """Records per calendar day, silent days included, against the mean of the days before.
+def misread_dates(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
+    """Valid records that are stored without a real date although their text names a day.
 
-    A day is ``unusual`` if it is more than ``sigmas`` Poisson deviations from that ``baseline``,
-    as when the scraper was down or delivered twice. Every window sees one row per day.
+    The cutoff is compared as text, which ``31.12.2019`` passes and ``01.02.2023`` fails.
+    ``crosses_cutoff`` says whether the ``likely_date`` would be decided the other way.
     """
-    rows, baseline = F.col("row_count"), F.col("baseline")
-    next_delivery = F.lead("feed_date").over(Window.orderBy("feed_date"))
-    days_before = Window.orderBy("day").rowsBetween(-baseline_days, -1)
-    far_off = F.abs(rows - baseline) > F.sqrt(baseline) * sigmas
+    likely = F.col("likely_date")
+    undated = records.where(F.isnull(calendar_date(normalize_date(F.col("scraping_date")))))
+    crosses = after_cutoff(settings) != (likely.cast("string") > settings.min_date)
     return (
-        records.groupBy("feed_date")
-        .count()
-        .withColumn("silent_days", F.zeroifnull(F.datediff(next_delivery, "feed_date") - 1))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), "silent_days")))
-        .select(
-            F.date_add("feed_date", "later").alias("day"),
-            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("row_count"),
-        )
-        .withColumn("baseline", F.avg(rows).over(days_before))
-        .withColumn("unusual", far_off.eqNullSafe(True))
-    )
-
-
-def delivery_lags(records: DataFrame) -> DataFrame:
-    """Records per delivery month and class of lag between scrape and delivery."""
-    lag = F.col("lag")
-    lag_class = (
-        F.when(F.isnull(lag), "undated")
-        .when(lag < 0, "future")
-        .when(lag <= PROMPT_DAYS, "prompt")
-        .when(lag <= ON_TIME_DAYS, "delayed")
-        .otherwise("late")
-    )
-    # Counting first means that dates are parsed once per distinct pair and not once per record.
-    return (
-        records.groupBy("feed_date", "scraping_date")
-        .count()
-        .withColumn("scraping_date", normalize_date(F.col("scraping_date")))
-        .withColumn("lag", F.datediff("feed_date", calendar_date(F.col("scraping_date"))))
-        .groupBy(
-            F.date_format("feed_date", "yyyy-MM").alias("feed_month"), lag_class.alias("lag_class")
-        )
-        .agg(F.sum("count").alias("row_count"), F.max(lag).alias("max_lag_days"))
+        convert_records(undated.withColumn("date_text", F.col("scraping_date")))
+        .withColumn("likely_date", evaluated_once(likely_date(F.col("date_text"))))
+        .where(F.isnotnull(likely))
+        .select("seq", "id", "date_text", "scraping_date", likely, crosses.alias("crosses_cutoff"))
     )
 
 

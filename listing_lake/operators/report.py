@@ -1,4 +1,4 @@
-"""The statistics report: one nested document, and flat views of it."""
+"""The statistics report: as a flat table of entries, and as one nested document."""
 
 from typing import Any
 
@@ -17,52 +17,49 @@ _VALUE_COLUMNS = {"count_value": "bigint", "number_value": "double", "text_value
 
 
 def build_report(listings: DataFrame, top: int = TOP_MUNICIPALITIES) -> DataFrame:
-    """One row: ``total_records``, and each section as a map from name to measures, largest first.
+    """One entry per property type and for the ``top`` municipalities, by ``section`` and ``name``.
 
-    The row is assembled from one entry per property type and ``top`` municipalities.
+    Measures that a section does not have are null.
     """
-    types = statistics.by_type(listings).select(_entry("property_type_stats", "property_type"))
-    places = statistics.largest_municipalities(listings, top).select(
-        _entry("top_municipalities", "municipality")
-    )
-    total = F.coalesce(F.sum("property_type_stats.measures.count"), F.lit(0))
-    return types.unionByName(places, allowMissingColumns=True).agg(
-        total.alias("total_records"), *map(_ordered_map, SECTIONS)
-    )
+    types = _entries(statistics.by_type(listings), "property_type_stats", "property_type")
+    largest = statistics.largest_municipalities(listings, top)
+    places = _entries(largest, "top_municipalities", "municipality")
+    return types.unionByName(places, allowMissingColumns=True)
+
+
+def as_document(report: DataFrame) -> DataFrame:
+    """One row: ``total_records``, and each section as a map of name to measures, largest first."""
+    of_types = F.when(F.col("section") == "property_type_stats", F.col("count"))
+    total = F.zeroifnull(F.sum(of_types)).alias("total_records")
+    return report.agg(total, *map(_ordered_map, SECTIONS))
 
 
 def report_as_dict(report: DataFrame) -> dict[str, Any]:
-    """The report as nested dictionaries that keep its order."""
+    """The report's document as nested dictionaries that keep its order."""
     sections = [F.map_entries(section).alias(section) for section in SECTIONS]
-    row = report.select("total_records", *sections).first()
+    row = as_document(report).select("total_records", *sections).first()
     keyed = {name: {key: value.asDict() for key, value in row[name]} for name in SECTIONS}
     return {"total_records": row.total_records, **keyed}
 
 
-def section_rows(report: DataFrame, section: str) -> DataFrame:
-    """One row per entry of a section: its ``name`` and its measures."""
-    return report.select(F.explode(section).alias("name", "measures")).select("name", "measures.*")
-
-
-def report_leaves(report: DataFrame) -> DataFrame:
+def document_leaves(document: DataFrame) -> DataFrame:
     """One row per figure, by ``section``, ``name`` and ``measure``, in a column of its type."""
-    total = report.select(F.lit("").alias("name"), F.col("total_records").alias("count"))
+    total = document.select(F.lit("").alias("name"), F.col("total_records").alias("count"))
     leaves = _leaves(total, "total_records")
     for section in SECTIONS:
-        leaves = leaves.union(_leaves(section_rows(report, section), section))
+        entries = document.select(F.explode(section).alias("name", "measures"))
+        leaves = leaves.union(_leaves(entries.select("name", "measures.*"), section))
     return leaves
 
 
-def _entry(section: str, name: str) -> Column:
-    return F.struct(
-        F.negative("count").alias("rank"),
-        F.col(name).alias("name"),
-        F.struct(*SECTIONS[section]).alias("measures"),
-    ).alias(section)
+def _entries(groups: DataFrame, section: str, key: str) -> DataFrame:
+    labels = (F.lit(section).alias("section"), F.col(key).alias("name"))
+    return groups.select(*labels, *SECTIONS[section])
 
 
 def _ordered_map(section: str) -> Column:
-    entries = F.sort_array(F.collect_list(section))
+    entry = F.struct(F.negative("count"), "name", F.struct(*SECTIONS[section]).alias("measures"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("section") == section, entry)))
     return F.map_from_arrays(entries["name"], entries["measures"]).alias(section)
 
 

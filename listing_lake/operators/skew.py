@@ -54,7 +54,8 @@ def split_by_group_size(
 def _measure(values: DataFrame) -> tuple[int, int]:
     """The number of rows, and their approximate size in memory in bytes."""
     texts = [field.name for field in values.schema if isinstance(field.dataType, StringType)]
-    row_size = sum(map(F.octet_length, texts), F.lit(_BYTES_PER_FIELD * len(values.columns)))
+    text_sizes = (F.zeroifnull(F.octet_length(text)) for text in texts)
+    row_size = sum(text_sizes, F.lit(_BYTES_PER_FIELD * len(values.columns)))
     count, size = values.agg(F.count("*"), F.sum(row_size)).first()
     return count, size or 0
 

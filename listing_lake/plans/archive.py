@@ -1,0 +1,32 @@
+"""Turning feed files into a data folder, which is what the ready-made queries work on."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listing_lake.operators.conversion import first_valid_scrapes
+from listing_lake.operators.decoding import lines_as_records
+from listing_lake.schema import SCRAPED_FIELDS
+from listing_lake.session import fitting_defaults, side_by_side
+from listing_lake.sources import dataset
+from listing_lake.sources.feed_files import read_feed, with_line_numbers
+from listing_lake.workspace import cached
+
+
+def archive_feed(spark: SparkSession, feed_path: str, data_dir: str) -> None:
+    """Write ``feed_lines``, ``raw_listings`` and ``stored_listings`` to a folder that has none.
+
+    A line's number in the whole feed is its ``line_id``, and the ``seq`` of its record. A record
+    counts as delivered on the day on which its file was last changed.
+    """
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(dataset.table_path(data_dir, name))
+
+    with fitting_defaults(spark), cached(read_feed(spark, feed_path)) as feed:
+        lines, number = with_line_numbers(feed, feed, across_files=True), F.col("line_no")
+        texts = lines.select(number.alias("line_id"), "file_name", "line_text")
+        records = lines_as_records(lines).select(number.alias("seq"), *SCRAPED_FIELDS, "feed_date")
+        side_by_side(
+            spark, lambda: write("feed_lines", texts), lambda: write("raw_listings", records)
+        )
+    write("stored_listings", first_valid_scrapes(dataset.raw_listings(spark, data_dir)))

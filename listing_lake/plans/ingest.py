@@ -1,6 +1,9 @@
 """Reading feed files so that a bad line is set aside with its reason and never stops a load."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from listing_lake.operators.conversion import accepted, rejected
 from listing_lake.operators.decoding import decode_lines, label_lines
 from listing_lake.operators.keys import first_per_id
-from listing_lake.schema import LISTING_COLUMNS, SCRAPED_FIELDS
+from listing_lake.schema import LISTING_COLUMNS, LISTING_VALUES, SCRAPED_FIELDS
+from listing_lake.session import fitting_defaults, side_by_side
 from listing_lake.sources.feed_files import (
     POSITION_COLUMNS,
     feed_order,
@@ -17,7 +21,7 @@ from listing_lake.sources.feed_files import (
     with_line_numbers,
 )
 from listing_lake.sources.table import Table
-from listing_lake.workspace import checkpoint
+from listing_lake.workspace import cached, checkpoint
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reject_reason string, line_text string"
 
@@ -31,9 +35,20 @@ class Scan(NamedTuple):
     skipped_lines: int
 
 
+@dataclass(frozen=True)
+class Triage:
+    """Feed lines with their ``reject_reason``, and how many are valid and how many are not."""
+
+    lines: DataFrame
+    valid_lines: int
+    rejected_lines: int
+
+
 def scan_feed(spark: SparkSession, feed_path: str) -> Scan:
     """Read feed files into the six fields as they stand, with file name and line number."""
-    decoded = checkpoint(decode_lines(read_feed(spark, feed_path)).drop("line_text"))
+    decoded = decode_lines(read_feed(spark, feed_path))
+    with fitting_defaults(spark):
+        decoded = checkpoint(decoded.select(*POSITION_COLUMNS, *SCRAPED_FIELDS, "well_formed"))
     skipped = decoded.where("not well_formed").count()
     logger.info("Skipped %d malformed lines of %s", skipped, feed_path)
     records = with_line_numbers(decoded.where("well_formed"), decoded)
@@ -42,9 +57,12 @@ def scan_feed(spark: SparkSession, feed_path: str) -> Scan:
 
 def split_feed(feed_path: str, valid: Table, quarantine: Table) -> None:
     """Replace one table with a feed's valid lines, as listings, and another with the rest."""
-    lines = triage(read_feed(valid.spark, feed_path))
-    quarantine.replace(quarantined(lines))
-    valid.replace(accepted(lines))
+    with triage(read_feed(valid.spark, feed_path)) as feed:
+        side_by_side(
+            valid.spark,
+            lambda: valid.replace(accepted(feed.lines)),
+            lambda: quarantine.replace(quarantined(feed.lines)),
+        )
 
 
 def quarantine_of(table: Table) -> Table:
@@ -52,12 +70,15 @@ def quarantine_of(table: Table) -> Table:
     return Table(table.spark, f"{table.location}/quarantine", QUARANTINE_SCHEMA)
 
 
-def triage(lines: DataFrame) -> DataFrame:
-    """Label feed lines now, once for all the writes that follow. Only rejects keep their text."""
+@contextmanager
+def triage(lines: DataFrame) -> Iterator[Triage]:
+    """Label feed lines once for all writes of a ``with`` block. Only rejects keep their text."""
     text = F.when(F.isnotnull("reject_reason"), F.col("line_text")).alias("line_text")
-    return checkpoint(
-        label_lines(lines).select(*POSITION_COLUMNS, *LISTING_COLUMNS, "reject_reason", text)
-    )
+    labelled = label_lines(lines).select(*POSITION_COLUMNS, *LISTING_COLUMNS, "reject_reason", text)
+    with fitting_defaults(lines.sparkSession), cached(labelled):
+        total, rejects = labelled.agg(F.count("*"), F.count("reject_reason")).first()
+        logger.info("Read %d lines and rejected %d of them", total, rejects)
+        yield Triage(labelled, total - rejects, rejects)
 
 
 def quarantined(triaged_lines: DataFrame) -> DataFrame:
@@ -67,4 +88,4 @@ def quarantined(triaged_lines: DataFrame) -> DataFrame:
 
 def first_valid_lines(triaged_lines: DataFrame) -> DataFrame:
     """Each id's first valid line in the order of the feed, as a listing."""
-    return first_per_id(accepted(triaged_lines), feed_order()).select(*LISTING_COLUMNS)
+    return first_per_id(accepted(triaged_lines), feed_order(), LISTING_VALUES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.constraints import require_columns
 from listing_lake.operators.conversion import is_loadable
-from listing_lake.operators.keys import absent_from, first_per_id
+from listing_lake.operators.keys import first_per_id
 from listing_lake.sources.journal import Journal
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Batch
@@ -57,6 +57,17 @@ class LoadLedger:
         """The finished loads with a number above ``after``, in the order they were applied."""
         return [Load(**self._entries.record(number + 1)) for number in range(after, len(self))]
 
+    def inserted_rows(self, after: int = 0) -> DataFrame:
+        """The listings that those loads inserted, each with its load's ``number``."""
+        paths = [load.path for load in self.finished(after) if load.path]
+        folder_date = F.regexp_extract("_metadata.file_path", "load_date=([^/]+)/[^/]+$", 1)
+        return (
+            self.table.spark.read.schema(self.table.schema)
+            .parquet(*paths)
+            .withColumn("load_date", folder_date.cast("date"))
+            .join(self.read().select("load_date", "number"), "load_date")
+        )
+
     def apply(self, offered: DataFrame) -> None:
         """Apply every load that is not finished yet, in date order."""
         for load in self.prepare(offered):
@@ -67,11 +78,10 @@ class LoadLedger:
         """Stage the rows of all unfinished loads, with one scan of the table for all of them."""
         done = F.col("load_date").isin([load.load_date for load in self.finished()])
         pending = require_columns(offered).where(~done)
-        stored = self.table.read()
         firsts = first_per_id(pending.where(is_loadable()), F.struct("load_date", "row_id"))
-        staged = self.table.stage(absent_from(firsts, stored), partition_by=["load_date"])
+        staged = self.table.stage_absent(firsts, partition_by=["load_date"])
 
-        loads, table_rows = [], stored.count()
+        loads, table_rows = [], self.table.read().count()
         for day, received, loadable, inserted in _counts_per_load(pending, staged.rows):
             table_rows += inserted
             path = f"{staged.path}/load_date={day}" if inserted else None

@@ -18,8 +18,8 @@ from listing_lake.operators.conversion import (
     label_records,
     rejected,
 )
-from listing_lake.operators.keys import absent_from, first_per_id, last_per_id
-from listing_lake.schema import RAW_SCHEMA
+from listing_lake.operators.keys import first_per_id, last_per_id, narrow_to_batch
+from listing_lake.schema import LISTING_VALUES, RAW_SCHEMA
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
 from listing_lake.workspace import checkpoint
@@ -47,7 +47,7 @@ def insert_new(
 ) -> Insertion:
     """Append each new id's first loadable row. Stored listings never change."""
     loadable = keep_loadable(offered)
-    inserted = table.append(absent_from(first_per_id(loadable, order), table.read()))
+    inserted = table.insert_absent(first_per_id(loadable, order, LISTING_VALUES))
     loadable_rows = loadable.count()
     logger.info("Inserted %d of %d loadable rows", inserted.count, loadable_rows)
     return Insertion(loadable_rows, inserted)
@@ -55,20 +55,20 @@ def insert_new(
 
 def upsert(table: ListingTable, offered: DataFrame, order: Column | str = "row_id") -> DataFrame:
     """Store each id's last loadable row; return those that changed something, with ``action``."""
-    latest = last_per_id(keep_loadable(offered), order)
-    changes = checkpoint(effective_updates(latest, table.read()))
+    latest = last_per_id(keep_loadable(offered), order, LISTING_VALUES)
+    changes = checkpoint(effective_updates(latest, narrow_to_batch(table.read(), latest)))
     table.upsert(changes)
     return changes
 
 
 def load_after_mark(table: ListingTable, records: DataFrame) -> Increment:
     """Insert the new ids among the records scraped after the table's newest real date."""
-    stored, scrapes = table.read(), dated_scrapes(records)
-    old_mark = _newest_day(stored)
+    scrapes = dated_scrapes(records)
+    old_mark = _newest_day(table.read())
     if old_mark is not None:
         # The second condition follows from the first, but it is the one that can skip files.
         scrapes = scrapes.where((F.col("day") > old_mark) & (F.col("feed_date") > old_mark))
-    inserted = table.append(absent_from(first_per_id(scrapes, "seq"), stored))
+    inserted = table.insert_absent(first_per_id(scrapes, "seq", LISTING_VALUES))
     new_mark = _newest_day(inserted.rows) or old_mark
     logger.info("Inserted %d rows; the mark went from %s to %s", inserted.count, old_mark, new_mark)
     return Increment(old_mark, new_mark, inserted)
@@ -77,8 +77,8 @@ def load_after_mark(table: ListingTable, records: DataFrame) -> Increment:
 def backfill(table: ListingTable, records: DataFrame, first_date: str, last_date: str) -> None:
     """Reload one range of scraping dates, compared as text. Listings outside it never change."""
     in_range = F.col("scraping_date").between(first_date, last_date)
-    reloaded = first_per_id(convert_records(records).where(in_range), "seq")
-    table.replace_where(in_range, absent_from(reloaded, table.read().where(~in_range)))
+    scrapes = convert_records(records).where(in_range)
+    table.replace_where(in_range, first_per_id(scrapes, "seq", LISTING_VALUES))
 
 
 def unrepaired_of(table: Table) -> Table:
@@ -87,7 +87,10 @@ def unrepaired_of(table: Table) -> Table:
 
 
 def replay_repaired(table: ListingTable, records: DataFrame) -> DataFrame:
-    """Give records with odd white space in their price a second chance; return those inserted."""
+    """Give records with odd white space in their price a second chance.
+
+    Returns the inserted listings, each with the ``seq`` of its record.
+    """
     repaired = (
         label_records(records)
         .where(F.col("reject_reason") == "unparsable_price")
@@ -95,10 +98,10 @@ def replay_repaired(table: ListingTable, records: DataFrame) -> DataFrame:
         .withColumn("raw_price", plain_spaces(F.col("raw_price")))
     )
     relabelled = checkpoint(label_records(repaired))
-    recovered = checkpoint(absent_from(first_per_id(accepted(relabelled), "seq"), table.read()))
-    table.append(recovered)
+    recovered = first_per_id(accepted(relabelled), "seq")
+    inserted = table.insert_absent(recovered)
     unrepaired_of(table).replace(rejected(relabelled))
-    return recovered
+    return inserted.rows.join(recovered.select("id", "seq"), "id")
 
 
 def _newest_day(listings: DataFrame) -> date | None:

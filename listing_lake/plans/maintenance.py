@@ -22,11 +22,6 @@ def filter_in_place(table: ListingTable, settings: FilterSettings = DEFAULT_FILT
     return kept
 
 
-def compact(table: Table) -> None:
-    """Merge the many small files that appends leave behind. Stop the table's stream first."""
-    table.replace(table.read().hint("rebalance"))
-
-
 def monthly_table(spark: SparkSession, location: str) -> Table:
     """A table of listings in one folder per ``month``; a filter on it reads only those folders."""
     return Table(spark, location, f"{LISTING_SCHEMA}, month string")

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators.accounting import run_counts
-from listing_lake.operators.conversion import accepted
 from listing_lake.operators.filters import keep_passing
 from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triage
+from listing_lake.session import side_by_side
 from listing_lake.settings import (
     DEFAULT_FEED_PATH,
     DEFAULT_FILTER,
     DEFAULT_TABLE_LOCATION,
+    NO_LIMITS,
     FilterSettings,
+    RefreshLimits,
 )
 from listing_lake.sources.feed_files import feed_order, read_feed
 from listing_lake.sources.listing_table import ListingTable
@@ -32,6 +34,10 @@ RUN_LOG_SCHEMA = (
 logger = logging.getLogger(__name__)
 
 
+class RefreshRefusedError(RuntimeError):
+    """The feed is worse than the limits allow, so the table was left as it is."""
+
+
 @dataclass(frozen=True)
 class RefreshResult:
     """What a run did: valid lines (repeated ids included), listings kept, and their report."""
@@ -59,6 +65,19 @@ class StagedRefresh:
     listings: Written
     rejects: Written
     total_records: int
+    rejected_lines: int
+
+    def check(self, limits: RefreshLimits) -> None:
+        """Raise ``RefreshRefusedError`` if too many lines are bad or the table shrinks too much."""
+        lines = self.total_records + self.rejected_lines
+        if self.rejected_lines > limits.max_rejected_share * lines:
+            raise RefreshRefusedError(
+                f"{self.rejected_lines} of {lines} lines were rejected; see {self.rejects.path}"
+            )
+        if limits.max_lost_share < 1:
+            before, after = self.table.read().count(), self.listings.count
+            if before - after > limits.max_lost_share * before:
+                raise RefreshRefusedError(f"the table would shrink from {before} to {after} rows")
 
     def publish(self) -> None:
         """Replace the table and its quarantine."""
@@ -74,6 +93,7 @@ def run_refresh(
     feed_path: str = DEFAULT_FEED_PATH,
     table_location: str = DEFAULT_TABLE_LOCATION,
     settings: FilterSettings = DEFAULT_FILTER,
+    limits: RefreshLimits = NO_LIMITS,
 ) -> RefreshResult:
     """Replace a table with the feed's listings that pass the filter, and report on it.
 
@@ -82,6 +102,7 @@ def run_refresh(
     started = time.monotonic()
     table = ListingTable(spark, table_location)
     staged = stage_refresh(feed_path, table, settings)
+    staged.check(limits)
     staged.publish()
     report = checkpoint(build_report(table.read()))
     elapsed = time.monotonic() - started
@@ -100,16 +121,16 @@ def stage_refresh(
     feed_path: str, table: ListingTable, settings: FilterSettings | None = DEFAULT_FILTER
 ) -> StagedRefresh:
     """Write each id's first valid line, if it passes the filter, and all rejected lines."""
-    lines = triage(read_feed(table.spark, feed_path))
-    listings = first_valid_lines(lines)
-    if settings is not None:
-        listings = keep_passing(listings, settings)
-    return StagedRefresh(
-        table=table,
-        total_records=accepted(lines).count(),
-        listings=table.stage(listings),
-        rejects=quarantine_of(table).stage(quarantined(lines)),
-    )
+    with triage(read_feed(table.spark, feed_path)) as feed:
+        listings = first_valid_lines(feed.lines)
+        if settings is not None:
+            listings = keep_passing(listings, settings)
+        kept, rejects = side_by_side(
+            table.spark,
+            lambda: table.stage(listings),
+            lambda: quarantine_of(table).stage(quarantined(feed.lines)),
+        )
+    return StagedRefresh(table, kept, rejects, feed.valid_lines, feed.rejected_lines)
 
 
 def run_log_of(table: Table) -> Table:
@@ -125,12 +146,15 @@ def refresh_per_file(
     Each run would replace the one before, so all of them are counted in a single pass and only the
     last file's listings are stored. The log keeps its rows for files of earlier feeds.
     """
-    lines = triage(read_feed(table.spark, feed_path))
-    counts = run_counts(lines, feed_order(), "file_name", settings=settings)
-    runs = checkpoint(counts.withColumnRenamed("rows_received", "lines_read"))
-    (last_file,) = runs.agg(F.max("file_name")).first()
-    last_lines = lines.where(F.col("file_name") == last_file)
-    table.replace(keep_passing(first_valid_lines(last_lines), settings))
-    quarantine_of(table).replace(quarantined(last_lines))
+    with triage(read_feed(table.spark, feed_path)) as feed:
+        counts = run_counts(feed.lines, feed_order(), "file_name", settings=settings)
+        runs = checkpoint(counts.withColumnRenamed("rows_received", "lines_read"))
+        (last_file,) = runs.agg(F.max("file_name")).first()
+        last_lines = feed.lines.where(F.col("file_name") == last_file)
+        side_by_side(
+            table.spark,
+            lambda: table.replace(keep_passing(first_valid_lines(last_lines), settings)),
+            lambda: quarantine_of(table).replace(quarantined(last_lines)),
+        )
     log = run_log_of(table)
     log.replace(log.read().join(runs, "file_name", "left_anti").unionByName(runs))

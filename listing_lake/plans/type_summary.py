@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.plans.ledger import LoadLedger
-from listing_lake.schema import LISTING_SCHEMA, UNIT_PRICE
+from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources.table import Batch, Table
 
 _WRITER = "type_summary"
@@ -39,7 +39,8 @@ class TypeSummary:
         if known == newest:
             return
         number = F.col("number")
-        steps = self._states.read().where(number == known).union(self._additions(known))
+        additions = _summarize(self._ledger.inserted_rows(after=known))
+        steps = self._states.read().where(number == known).union(additions)
         by_load = Window.partitionBy("property_type").orderBy(number)
         running = [combine(name).over(by_load).alias(name) for name, combine in _COMBINE.items()]
         # A type's state lasts until the next load that adds to it.
@@ -70,15 +71,6 @@ class TypeSummary:
             )
         )
 
-    def _additions(self, after: int) -> DataFrame:
-        reader = self._states.spark.read.schema(LISTING_SCHEMA)
-        inserted = reader.parquet().withColumn("number", F.lit(after))
-        for load in self._ledger.finished(after):
-            if load.path:
-                rows = reader.parquet(load.path)
-                inserted = inserted.union(rows.withColumn("number", F.lit(load.number)))
-        return _summarize(inserted)
-
 
 def _summarize(listings: DataFrame) -> DataFrame:
     return listings.groupBy("number", "property_type").agg(

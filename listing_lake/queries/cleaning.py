@@ -47,12 +47,13 @@ def priced_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_with_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with a living area above zero, whatever their other fields."""
-    return conversion.drop_bad_area(dataset.raw_listings(spark, data_dir))
+    return conversion.drop_bad_area(dataset.raw_listings(spark, data_dir, spread=False))
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per square metre, to the cent, of every record with a price and an area."""
-    measured = conversion.with_listing_columns(records_with_area(spark, data_dir))
+    records = conversion.drop_bad_area(dataset.raw_listings(spark, data_dir))
+    measured = conversion.with_listing_columns(records)
     return conversion.drop_unpriced(measured).select("seq", *MEASURES)
 
 

@@ -11,7 +11,7 @@ from listing_lake.workspace import scratch_folder
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each month's ids, and count distinct ids of any period from those."""
-    monthly = sketches.monthly_id_sketches(dataset.raw_listings(spark, data_dir))
+    monthly = sketches.monthly_id_sketches(dataset.raw_listings(spark, data_dir, spread=False))
     table = Table(spark, scratch_folder(spark, "id-sketches"), monthly.schema.toDDL())
     table.replace(monthly)
     return sketches.distinct_ids_per_period(table.read())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import accounting, decoding
-from listing_lake.plans import ingest
+from listing_lake.operators import accounting, decoding, deliveries
+from listing_lake.plans import archive, ingest
 from listing_lake.schema import LISTING_SCHEMA, SCRAPED_FIELDS
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
@@ -13,7 +13,8 @@ from listing_lake.workspace import scratch_folder
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed files into typed fields with file and line number, skipping malformed lines."""
-    return ingest.scan_feed(spark, dataset.restored_feed(spark, data_dir)).records
+    with dataset.restored_feed(spark, data_dir) as feed:
+        return ingest.scan_feed(spark, feed).records
 
 
 def malformed_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed files into valid rows and a quarantine, and return the quarantine."""
     valid = Table(spark, scratch_folder(spark, "valid-lines"), LISTING_SCHEMA)
     quarantine = ingest.quarantine_of(valid)
-    ingest.split_feed(dataset.restored_feed(spark, data_dir), valid, quarantine)
+    with dataset.restored_feed(spark, data_dir) as feed:
+        ingest.split_feed(feed, valid, quarantine)
     return quarantine.read()
 
 
@@ -53,3 +55,16 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the scraper really sends, and the files that they span."""
     return decoding.schema_drift(dataset.feed_lines(spark, data_dir))
+
+
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each file had been delivered before, which exposes files that were sent twice."""
+    return deliveries.redelivered_lines(dataset.feed_lines(spark, data_dir, spread=False))
+
+
+def archive_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new data folder from the feed files, and return its numbered raw scrapes."""
+    new_dir = scratch_folder(spark, "archive")
+    with dataset.restored_feed(spark, data_dir) as feed:
+        archive.archive_feed(spark, feed, new_dir)
+    return dataset.raw_listings(spark, new_dir, spread=False).drop("feed_date")

@@ -1,6 +1,6 @@
 """The results of the feed queries, stated in DuckDB SQL."""
 
-from listing_lake.queries.common_sql import FEED, FIELDS, FIELD_NAMES, PASSES
+from listing_lake.queries.common_sql import FEED, FIELD_NAMES, FIELDS, PASSES
 
 SCAN_FEED_FILES = f"""
 WITH {FEED}
@@ -40,3 +40,13 @@ SELECT key AS json_key, json_type, count(*) AS line_count, count(DISTINCT file_n
     list_contains({FIELD_NAMES}, key) AS known_key
 FROM members GROUP BY key, json_type
 """
+
+REDELIVERED_LINES = """
+SELECT file_name, count(*) AS lines_read,
+    count(*) FILTER (first_file < file_name) AS lines_redelivered,
+    lines_redelivered / lines_read AS redelivered_share
+FROM (SELECT *, min(file_name) OVER (PARTITION BY line_text) AS first_file FROM feed_lines)
+GROUP BY file_name
+"""
+
+ARCHIVE_FEED_FILES = f"WITH {FEED} SELECT seq, {FIELDS} FROM decoded JOIN lines USING (line_id)"

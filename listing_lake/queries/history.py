@@ -22,6 +22,12 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many asking prices are cut or raised each month, an early sign of a turning market."""
+    versions = history.price_versions(dated_scrapes(dataset.raw_listings(spark, data_dir)))
+    return history.monthly_revisions(versions)
+
+
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's spells on offer, with their length and the price at both ends."""
     return history.spells_on_offer(dated_scrapes(dataset.raw_listings(spark, data_dir)))

@@ -21,6 +21,16 @@ SELECT id, (row_number() OVER by_day)::INT AS version, price, previous_price,
 FROM starts WINDOW by_day AS (PARTITION BY id ORDER BY day)
 """
 
+PRICE_REVISIONS = f"""
+SELECT strftime(valid_from, '%Y-%m') AS month,
+    count(*) FILTER (ratio >= 0.5 AND ratio < 1) AS cuts,
+    count(*) FILTER (ratio > 1 AND ratio <= 2) AS raises, count(*) - cuts - raises AS jumps,
+    avg(1 - ratio) FILTER (ratio >= 0.5 AND ratio < 1) AS mean_cut,
+    avg(ratio - 1) FILTER (ratio > 1 AND ratio <= 2) AS mean_raise
+FROM (SELECT *, price / previous_price AS ratio FROM ({LISTING_PRICE_HISTORY}) WHERE version > 1)
+GROUP BY month
+"""
+
 TIME_ON_MARKET = f"""
 WITH {SCRAPES},
 starts AS (

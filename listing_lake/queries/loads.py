@@ -7,7 +7,6 @@ from listing_lake.operators.keys import absent_from
 from listing_lake.plans import loads
 from listing_lake.plans.ledger import LoadLedger
 from listing_lake.plans.type_summary import TypeSummary
-from listing_lake.schema import LISTING_COLUMNS
 from listing_lake.sources import dataset
 
 
@@ -88,5 +87,4 @@ def backfill_date_range(
 def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover scrapes with tabs or no-break spaces in their price, and return those inserted."""
     table = dataset.copy_of_stored(spark, data_dir)
-    recovered = loads.replay_repaired(table, dataset.raw_listings(spark, data_dir))
-    return recovered.select(*LISTING_COLUMNS, "seq")
+    return loads.replay_repaired(table, dataset.raw_listings(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.operators import municipalities, profiling
+from listing_lake.operators import deliveries, municipalities, profiling
+from listing_lake.operators.conversion import convert_records
 from listing_lake.sources import dataset
 
 
@@ -21,14 +22,24 @@ def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.misread_prices(dataset.raw_listings(spark, data_dir))
 
 
+def misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrapes with a date in another layout, which the cutoff then judges by its spelling."""
+    return profiling.misread_dates(dataset.raw_listings(spark, data_dir, spread=False))
+
+
+def unit_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the delivered unit prices change from month to month, to catch scraper faults."""
+    return deliveries.unit_price_drift(convert_records(dataset.raw_listings(spark, data_dir)))
+
+
 def delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered on each calendar day, with outages and floods marked as unusual."""
-    return profiling.delivery_volumes(dataset.raw_listings(spark, data_dir))
+    return deliveries.delivery_volumes(dataset.raw_listings(spark, data_dir, spread=False))
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late scrapes arrive each month, and so how far back a load has to look."""
-    return profiling.delivery_lags(dataset.raw_listings(spark, data_dir))
+    return deliveries.delivery_lags(dataset.raw_listings(spark, data_dir, spread=False))
 
 
 def sample_rejects_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +54,4 @@ def audit_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name for all spellings of a municipality, so that its statistics do not split."""
-    return municipalities.canonical_names(dataset.raw_listings(spark, data_dir))
+    return municipalities.canonical_names(dataset.raw_listings(spark, data_dir, spread=False))

@@ -1,6 +1,7 @@
 """The results of the data-quality queries, stated in DuckDB SQL."""
 
 from listing_lake.queries.common_sql import (
+    AFTER_CUTOFF,
     CONVERSION,
     FIELD_NAMES,
     PASSES,
@@ -52,6 +53,39 @@ SELECT seq, id, price_text, loaded AS price, valid.price AS likely_price, {PASSE
 FROM valid JOIN as_loaded USING (seq) WHERE valid.price > loaded
 """
 
+MISREAD_DATES = rf"""
+WITH {SCRAPES},
+undated AS (
+    SELECT valid.*, records.scraping_date AS date_text,
+        regexp_replace(date_text, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g') AS text,
+        regexp_extract_all(text, '\d+') AS numbers
+    FROM valid JOIN records USING (seq) WHERE day IS NULL
+)
+SELECT seq, id, date_text, scraping_date,
+    try_cast(CASE WHEN regexp_full_match(text, '20\d\d(-\d\d?){{2}}([T ]\d\d(:\d\d){{1,2}})?')
+            THEN array_to_string(numbers[:3], '-')
+        WHEN regexp_full_match(text, '(\d\d?[./]){{2}}(20)?\d\d')
+            THEN concat_ws('-', '20' || right(numbers[3], 2), numbers[2], numbers[1])
+    END AS DATE) AS likely_date,
+    ({AFTER_CUTOFF}) <> (likely_date > DATE '2020-03-05') AS crosses_cutoff
+FROM undated WHERE likely_date IS NOT NULL
+"""
+
+UNIT_PRICE_DRIFT = f"""
+WITH {SCRAPES},
+shares AS (
+    SELECT date_trunc('month', feed_date) AS month,
+        floor(least(price_per_square_meter, 30000) / 1000) AS bucket, count(*) AS n,
+        n / sum(n) OVER (PARTITION BY month) AS share
+    FROM valid GROUP BY month, bucket
+),
+before AS (SELECT month + INTERVAL 1 MONTH AS month, bucket, share AS share_before FROM shares)
+SELECT strftime(month, '%Y-%m') AS feed_month, sum(n)::BIGINT AS scrapes,
+    if(count(share_before) > 0, sum(abs(ifnull(share, 0) - ifnull(share_before, 0))) / 2, NULL)
+        AS shift
+FROM shares FULL JOIN before USING (month, bucket) GROUP BY month HAVING count(n) > 0
+"""
+
 DELIVERY_VOLUME = """
 WITH days AS (
     SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS day

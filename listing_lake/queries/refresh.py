@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import named_numbers
 from listing_lake.operators.changes import differences
 from listing_lake.operators.conversion import first_valid_scrapes
-from listing_lake.operators.report import section_rows
 from listing_lake.operators.statistics import control_totals
 from listing_lake.plans import refresh
 from listing_lake.sources import dataset
@@ -16,20 +15,20 @@ from listing_lake.workspace import scratch_folder
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the feed files; return its counts and statistics as one flat table."""
-    feed = dataset.restored_feed(spark, data_dir)
-    result = refresh.run_refresh(spark, feed, scratch_folder(spark, "listings"))
+    with dataset.restored_feed(spark, data_dir) as feed:
+        result = refresh.run_refresh(spark, feed, scratch_folder(spark, "listings"))
     counts = {"total_records": result.total_records, "filtered_count": result.filtered_count}
-    run = result.report.select(F.lit("run"), named_numbers(counts)).toDF("section", "name", "count")
-    for label, section in (("type", "property_type_stats"), ("municipality", "top_municipalities")):
-        rows = section_rows(result.report, section).withColumn("section", F.lit(label))
-        run = run.unionByName(rows, allowMissingColumns=True)
-    return run
+    run = spark.range(1, numPartitions=1).select(F.lit("run"), named_numbers(counts))
+    labels = {"property_type_stats": "type", "top_municipalities": "municipality"}
+    entries = result.report.replace(labels, subset="section")
+    return run.toDF("section", "name", "count").unionByName(entries, allowMissingColumns=True)
 
 
 def refresh_filtered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored listings with the feed's filtered listings, and return the table."""
     table = dataset.copy_of_stored(spark, data_dir)
-    refresh.stage_refresh(dataset.restored_feed(spark, data_dir), table).publish()
+    with dataset.restored_feed(spark, data_dir) as feed:
+        refresh.stage_refresh(feed, table).publish()
     return table.read()
 
 
@@ -38,30 +37,32 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the control totals that a reader, opening the table anew, finds after each attempt.
     """
-    feed = dataset.restored_feed(spark, data_dir)
     location = dataset.copy_of_stored(spark, data_dir).location
 
     def totals(phase: str) -> DataFrame:
         listings = ListingTable(spark, location).read().withColumn("phase", F.lit(phase))
         return control_totals(listings, "phase", "property_type")
 
-    refresh.stage_refresh(feed, ListingTable(spark, location))
-    stopped = totals("stopped")
-    refresh.stage_refresh(feed, ListingTable(spark, location)).publish()
+    with dataset.restored_feed(spark, data_dir) as feed:
+        refresh.stage_refresh(feed, ListingTable(spark, location))
+        stopped = totals("stopped")
+        refresh.stage_refresh(feed, ListingTable(spark, location)).publish()
     return stopped.union(totals("restarted"))
 
 
 def scheduled_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat each feed file as the input of one scheduled refresh, and return the log of runs."""
     table = ListingTable(spark, scratch_folder(spark, "listings"))
-    refresh.refresh_per_file(dataset.restored_feed(spark, data_dir), table)
+    with dataset.restored_feed(spark, data_dir) as feed:
+        refresh.refresh_per_file(feed, table)
     return refresh.run_log_of(table).read()
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed files into a new table without the business filter, and return the table."""
     table = ListingTable(spark, scratch_folder(spark, "listings"))
-    refresh.load_unfiltered(dataset.restored_feed(spark, data_dir), table)
+    with dataset.restored_feed(spark, data_dir) as feed:
+        refresh.load_unfiltered(feed, table)
     return table.read()
 
 

@@ -34,7 +34,7 @@ def stats_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_by_canonical_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``stats_by_municipality``, but with all spellings of a name in the feed merged."""
-    names = municipalities.canonical_names(dataset.raw_listings(spark, data_dir))
+    names = municipalities.canonical_names(dataset.raw_listings(spark, data_dir, spread=False))
     passing = keep_passing(dataset.stored_listings(spark, data_dir))
     return statistics.by_municipality(municipalities.with_canonical_names(passing, names))
 
@@ -52,10 +52,10 @@ def stats_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored table's report as one JSON document, and return its figures one per row."""
-    document = report.build_report(dataset.stored_listings(spark, data_dir))
+    document = report.as_document(report.build_report(dataset.stored_listings(spark, data_dir)))
     path = scratch_folder(spark, "report")
     document.write.json(path)
-    return report.report_leaves(spark.read.schema(document.schema).json(path))
+    return report.document_leaves(spark.read.schema(document.schema).json(path))
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from listing_lake.workspace import scratch_folder
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load feed files as they arrive, inserting only new ids, and return the final table."""
     table = dataset.copy_of_stored(spark, data_dir)
-    replay_feed(dataset.feed_lines(spark, data_dir), partial(loading.start_feed_load, table=table))
+    job = partial(loading.start_feed_load, table=table)
+    replay_feed(dataset.feed_lines(spark, data_dir, spread=False), job)
     return table.read()
 
 
@@ -67,7 +68,8 @@ def stream_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every listing that has been missing from the feed for more than 60 days."""
     delistings = _output(spark, "delistings", events.DELISTINGS_SCHEMA)
     job = partial(events.start_delistings, table=delistings)
-    replay_rows(dataset.raw_listings(spark, data_dir).select("id", "feed_date"), "feed_date", job)
+    sightings = dataset.raw_listings(spark, data_dir, spread=False).select("id", "feed_date")
+    replay_rows(sightings, "feed_date", job)
     return delistings.read()
 
 

@@ -1,12 +1,17 @@
-"""Spark settings that suit these jobs. Results are the same without them."""
+"""Getting the most out of a Spark session. Results are the same without any of this."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from listing_lake.workspace import is_local
 
+Result = TypeVar("Result")
+
 _SETTINGS = {
     # Spark then deletes the checkpoints that nothing refers to any more, which a stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,6 +30,16 @@ _CLUSTER_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A local file is cheap to open and has a checksum of its own, and Hadoop's default way to rename
+# one starts several processes.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 # Spark never merges state partitions or listing tasks, and its defaults for both suit a cluster.
 _ONE_PER_LOCAL_CORE = (
     "spark.sql.shuffle.partitions",
@@ -39,9 +54,9 @@ def session_builder() -> SparkSession.Builder:
 
 @contextmanager
 def fitting_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open, while files are listed or a stream is started."""
-    local_defaults = dict.fromkeys(_ONE_PER_LOCAL_CORE, spark.sparkContext.defaultParallelism)
-    defaults = local_defaults if is_local(spark) else _CLUSTER_DEFAULTS
+    """Fill in what the session leaves open, while feed files are read or a stream is started."""
+    per_core = dict.fromkeys(_ONE_PER_LOCAL_CORE, spark.sparkContext.defaultParallelism)
+    defaults = _LOCAL_DEFAULTS | per_core if is_local(spark) else _CLUSTER_DEFAULTS
     missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, defaults[name])
@@ -50,3 +65,13 @@ def fitting_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in missing:
             spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Their Spark jobs belong to the caller's job group. All steps end before any error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -30,4 +30,16 @@ class FilterSettings:
     min_date: str = "2020-03-05"
 
 
+@dataclass(frozen=True)
+class RefreshLimits:
+    """How bad a feed may be and still replace the table. By default, any feed may.
+
+    A scraper that breaks tends to deliver mostly unusable lines, or far fewer listings than before.
+    """
+
+    max_rejected_share: float = 1.0
+    max_lost_share: float = 1.0
+
+
 DEFAULT_FILTER = FilterSettings()
+NO_LIMITS = RefreshLimits()

@@ -1,12 +1,15 @@
 """The Parquet tables of a data folder, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.feed_files import restore_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.listing_table import ListingTable
-from listing_lake.workspace import scratch_folder
+from listing_lake.workspace import scratch_folder, temporary_folder
 
 FEED_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 FILTER_SETTINGS_SCHEMA = (
@@ -19,14 +22,21 @@ _SPLIT_BYTES = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 256 * 2**10
 
 
-def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded but unchecked scrapes, with their unique feed position and their delivery day."""
-    return _read_on_all_cores(spark, _path(data_dir, "raw_listings"), RAW_SCHEMA, "seq")
+def raw_listings(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Decoded but unchecked scrapes, with their unique feed position and their delivery day.
+
+    Parsing them is costly, so a table too small for Spark to split is ``spread`` over all cores.
+    """
+    path = table_path(data_dir, "raw_listings")
+    records = spark.read.schema(RAW_SCHEMA).parquet(path)
+    return _on_all_cores(records, path, "seq") if spread else records
 
 
-def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The archive of delivered JSON Lines files, one row per line; ``line_id`` orders a file."""
-    return _read_on_all_cores(spark, _path(data_dir, "feed_lines"), FEED_LINES_SCHEMA, "line_id")
+    path = table_path(data_dir, "feed_lines")
+    lines = spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
+    return _on_all_cores(lines, path, "line_id") if spread else lines
 
 
 def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,41 +45,43 @@ def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     They are read with the columns that they really have, so that a load lacking one is refused
     and not filled with nulls.
     """
-    return spark.read.parquet(_path(data_dir, "staged_listings"))
+    return spark.read.parquet(table_path(data_dir, "staged_listings"))
 
 
 def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table as earlier loads left it, before any business filter."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(_path(data_dir, "stored_listings"))
+    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, "stored_listings"))
 
 
 def filter_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named parameter sets for the business filter."""
-    return spark.read.schema(FILTER_SETTINGS_SCHEMA).parquet(_path(data_dir, "filter_settings"))
+    path = table_path(data_dir, "filter_settings")
+    return spark.read.schema(FILTER_SETTINGS_SCHEMA).parquet(path)
 
 
-def restored_feed(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new scratch folder with the archived lines as JSON Lines files."""
-    folder = scratch_folder(spark, "feed")
-    restore_feed(feed_lines(spark, data_dir), folder)
-    return folder
+@contextmanager
+def restored_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the archived lines as JSON Lines files, for the length of a ``with`` block."""
+    with temporary_folder(spark, "feed") as folder:
+        restore_feed(feed_lines(spark, data_dir, spread=False), f"{folder}/files")
+        yield f"{folder}/files"
 
 
 def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
     """A new table in scratch space that starts with the stored listings."""
     table = ListingTable(spark, scratch_folder(spark, "listings"))
-    table.start_from(_path(data_dir, "stored_listings"))
+    table.start_from(table_path(data_dir, "stored_listings"))
     return table
 
 
-def _read_on_all_cores(spark: SparkSession, path: str, schema: str, unique_key: str) -> DataFrame:
-    """Read text that is costly to parse. Only a table too small for Spark to split is shuffled."""
-    rows = spark.read.schema(schema).parquet(path)
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def _on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
+    spark = rows.sparkSession
     size = Folder(spark, path).total_bytes()
     splits = size // _SPLIT_BYTES + 1
     useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(useful_tasks, unique_key) if useful_tasks > 2 * splits else rows
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

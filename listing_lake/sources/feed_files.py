@@ -24,7 +24,7 @@ POSITION_COLUMNS = (*_SPLIT, "row_no")
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` and position of every line in a UTF-8 file, folder or glob.
 
-    Fails if the path does not exist.
+    ``feed_date`` is the day on which the file was last changed. Fails if the path does not exist.
     """
     with fitting_defaults(spark):
         text = spark.read.text(path, recursiveFileLookup=True)
@@ -49,13 +49,15 @@ def feed_order() -> Column:
     return F.struct(*POSITION_COLUMNS)
 
 
-def with_line_numbers(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, each line's position in its file from 1.
+def with_line_numbers(
+    some_lines: DataFrame, all_lines: DataFrame, across_files: bool = False
+) -> DataFrame:
+    """Add ``line_no``, each line's position from 1 in its file or ``across_files``.
 
-    Both arguments must come from the same checkpointed read. Only the sizes of the splits are
-    summed in order, so no file has to pass through a single task.
+    Both DataFrames must come from the same cached or checkpointed read. Only the sizes of the
+    splits are summed in order, so no file has to pass through a single task.
     """
-    earlier = Window.partitionBy("file_name").orderBy("piece", "split_start")
+    earlier = Window.partitionBy([] if across_files else ["file_name"]).orderBy(*_SPLIT)
     lines_before = F.sum("lines").over(earlier) - F.col("lines")
     shifts = (
         all_lines.groupBy(*_SPLIT)
@@ -93,6 +95,7 @@ def _lines(text: DataFrame) -> DataFrame:
         # The hash keeps apart plain files that have the same name in different folders.
         F.when(is_piece, piece_number).otherwise(F.xxhash64(path)).alias("piece"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.to_date("_metadata.file_modification_time").alias("feed_date"),
         F.col("value").alias("line_text"),
     )
 

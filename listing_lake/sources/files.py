@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +38,17 @@ class Folder:
         """Create a folder inside this one."""
         self._files.mkdirs(self._entry(name))
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The URL of a new folder inside this one, which is deleted when the block ends."""
+        own = self._entry(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            recursive = True
+            self._files.delete(own, recursive)
+
     def read(self, name: str) -> bytes:
         """The contents of a small file."""
         stream = self._files.open(self._entry(name))

@@ -8,7 +8,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators.constraints import enforce_constraints
+from listing_lake.operators.constraints import ConstraintError, enforce_constraints
+from listing_lake.operators.keys import absent_from, narrow_to_batch
 from listing_lake.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from listing_lake.sources.table import Batch, Table, Written
 
@@ -30,20 +31,40 @@ class ListingTable(Table):
         written = super().stage(rows, partition_by)
         return replace(written, count=enforce_constraints(written.rows))
 
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
+        """Add rows; raise ``ConstraintError`` if any of their ids is stored already."""
+        written = self.stage(rows)
+        stored = narrow_to_batch(self.read(), written.rows)
+        if taken := written.rows.join(stored, "id", "left_semi").count():
+            raise ConstraintError(f"{taken} ids are stored already")
+        self.publish_append(written.path, batch)
+        return written
+
+    def stage_absent(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+        """Stage those of the rows, one per id, whose id is not stored yet."""
+        return self.stage(absent_from(rows, narrow_to_batch(self.read(), rows)), partition_by)
+
+    def insert_absent(self, rows: DataFrame) -> Written:
+        """Add those of the rows, one per id, whose id is not stored yet."""
+        written = self.stage_absent(rows)
+        self.publish_append(written.path)
+        return written
+
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Delete the listings that meet a condition and add ``rows``, as one change."""
+        """In one change, delete the listings that meet a condition and ``insert_absent`` rows."""
+        stays = ~condition.eqNullSafe(True)
         self._rewrite(
             outdated=lambda stored: stored.where(condition),
-            spared=lambda stored: stored.where(~condition.eqNullSafe(True)),
-            rows=rows,
+            spared=lambda stored: stored.where(stays),
+            rows=absent_from(rows, narrow_to_batch(self.read().where(stays), rows)),
         )
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` in place of any listings with their ids. They are read more than once."""
         ids = rows.select("id")
         self._rewrite(
-            outdated=lambda stored: stored.join(ids, "id", "left_semi"),
-            spared=lambda stored: stored.join(ids, "id", "left_anti"),
+            outdated=lambda stored: narrow_to_batch(stored, ids).join(ids, "id", "left_semi"),
+            spared=lambda stored: absent_from(stored, ids),
             rows=rows,
             batch=batch,
         )

@@ -23,6 +23,8 @@ from listing_lake.operators.constraints import require_columns
 from listing_lake.sources.files import Folder
 from listing_lake.sources.journal import Journal
 
+SMALL_WRITE_BYTES = 128 * 2**20
+
 
 class Batch(NamedTuple):
     """One of a writer's numbered changes. A table remembers each writer's latest, with its note."""
@@ -126,6 +128,14 @@ class Table:
         self.publish_replace(written.path, batch)
         return written
 
+    def compact(self) -> None:
+        """Merge the files of small writes. Larger writes stay where they are, unread."""
+        sizes = {path: Folder(self.spark, path).total_bytes() for path in self._paths}
+        small = [path for path, size in sizes.items() if size < SMALL_WRITE_BYTES]
+        large = [path for path, size in sizes.items() if size >= SMALL_WRITE_BYTES]
+        if len(small) > 1:
+            self._commit([*large, self.stage(self._read(small).hint("rebalance")).path])
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import keep_passing
-from listing_lake.operators.keys import absent_from, first_per_id, with_ids_of
+from listing_lake.operators.keys import absent_from, first_per_id, narrow_to_batch
 from listing_lake.operators.sequences import with_previous
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import MARKET, UNIT_PRICE
@@ -14,7 +14,7 @@ from listing_lake.settings import DEFAULT_FILTER, MAX_ABSENCE_DAYS, FilterSettin
 from listing_lake.sources.table import Batch, Table
 from listing_lake.streaming.sink import write_stream
 from listing_lake.streaming.state import day_as_event_time
-from listing_lake.workspace import checkpoint
+from listing_lake.workspace import cached
 
 PRICE_EVENTS_SCHEMA = "seq bigint, id string, feed_date date, old_price double, new_price double"
 DELISTINGS_SCHEMA = "id string, last_seen date, first_seen date, scrapes bigint"
@@ -40,14 +40,11 @@ def start_price_events(
     )
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        arrived = checkpoint(rows)
-        current = (
-            with_ids_of(table.read(), arrived)
-            .groupBy("id")
-            .agg(F.max_by("new_price", "seq").alias("new_price"))
-        )
-        compared = with_previous(arrived, "new_price", "old_price", initial=current)
-        table.append(compared.where(~F.equal_null("old_price", "new_price")), batch)
+        with cached(rows):
+            logged = narrow_to_batch(table.read(), rows)
+            current = logged.groupBy("id").agg(F.max_by("new_price", "seq").alias("new_price"))
+            compared = with_previous(rows, "new_price", "old_price", initial=current)
+            table.append(compared.where(~F.equal_null("old_price", "new_price")), batch)
 
     return write_stream(prices, table, publish, interval=interval)
 
@@ -113,7 +110,8 @@ def start_bargain_alerts(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         bargains = benchmarks.join_to(rows).where(F.col(UNIT_PRICE) < threshold)
-        table.append(absent_from(first_per_id(bargains, "seq"), table.read()), batch)
+        alerted = narrow_to_batch(table.read(), bargains)
+        table.append(absent_from(first_per_id(bargains, "seq"), alerted), batch)
 
     scrapes = keep_passing(convert_records(records), settings)
     return write_stream(scrapes, table, publish, interval=interval)

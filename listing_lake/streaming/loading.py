@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.changes import not_older_than_stored
 from listing_lake.operators.conversion import keep_dated, keep_loadable
-from listing_lake.operators.keys import absent_from, last_per_id, with_ids_of
+from listing_lake.operators.keys import last_per_id, narrow_to_batch
 from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triage
+from listing_lake.session import side_by_side
 from listing_lake.sources.feed_files import with_row_numbers
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Batch
@@ -25,13 +26,17 @@ def start_feed_load(
     quarantine = quarantine_of(table)
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        arrived = triage(with_row_numbers(rows))
+        with triage(with_row_numbers(rows)) as arrived:
+            listings, rejects = side_by_side(
+                rows.sparkSession,
+                lambda: table.stage_absent(first_valid_lines(arrived.lines)),
+                lambda: quarantine.stage(quarantined(arrived.lines)),
+            )
         if not quarantine.holds(batch):
-            quarantine.append(quarantined(arrived), batch)
-        known = with_ids_of(table.read(), arrived)
-        table.append(absent_from(first_valid_lines(arrived), known), batch)
+            quarantine.publish_append(rejects.path, batch)
+        table.publish_append(listings.path, batch)
 
-    return write_stream(lines, table, publish, interval=interval)
+    return write_stream(lines, table, publish, interval=interval, side_tables=[quarantine])
 
 
 def start_newest_upsert(
@@ -46,7 +51,7 @@ def start_newest_upsert(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         offers = checkpoint(rows)
-        winners = not_older_than_stored(offers, with_ids_of(table.read(), offers))
+        winners = not_older_than_stored(offers, narrow_to_batch(table.read(), offers))
         table.upsert(checkpoint(winners), batch)
 
     return write_stream(best_offers, table, publish, "update", interval)

@@ -14,7 +14,7 @@ from listing_lake.operators.sequences import cuts_below, even_cuts
 from listing_lake.session import fitting_defaults
 from listing_lake.sources.feed_files import restore_feed, stream_feed
 from listing_lake.sources.files import Folder
-from listing_lake.workspace import scratch_folder
+from listing_lake.workspace import temporary_folder
 
 DELIVERIES = 3
 
@@ -27,21 +27,22 @@ Job = Callable[[DataFrame], StreamingQuery]
 def replay_rows(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DELIVERIES) -> None:
     """Stream rows to each job in ascending ranges of ``order``, a number or date without nulls."""
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
     delivery = cuts_below(F.col(order), even_cuts(rows, order, deliveries))
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.url)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(folder, deliveries, reader.parquet, jobs)
+    with temporary_folder(spark, "replay") as folder:
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/packed")
+        _deliver(Folder(spark, folder), deliveries, reader.parquet, jobs)
 
 
 def replay_feed(archived_lines: DataFrame, *jobs: Job, deliveries: int = DELIVERIES) -> None:
     """Stream archived feed lines to each job as JSON Lines files, in the order of their names."""
     spark = archived_lines.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
     delivery = cuts_below(F.col("file_name"), _file_cuts(archived_lines, deliveries))
-    restore_feed(archived_lines.withColumn("delivery", delivery), folder.url, ["delivery"])
-    _deliver(folder, deliveries, lambda inbox: stream_feed(spark, inbox), jobs)
+    lines = archived_lines.withColumn("delivery", delivery)
+    with temporary_folder(spark, "replay") as folder:
+        restore_feed(lines, f"{folder}/packed", ["delivery"])
+        _deliver(Folder(spark, folder), deliveries, lambda inbox: stream_feed(spark, inbox), jobs)
 
 
 def _file_cuts(archived_lines: DataFrame, parts: int) -> list[str]:
@@ -59,8 +60,8 @@ def _deliver(
     stream = watch(f"{folder.url}/inbox")
     with fitting_defaults(stream.sparkSession):
         for number in range(deliveries):
-            if folder.has(f"delivery={number}"):
-                folder.rename(f"delivery={number}", f"inbox/{number}")
+            if folder.has(packed := f"packed/delivery={number}"):
+                folder.rename(packed, f"inbox/{number}")
                 _run_to_end(jobs, stream)
 
 

@@ -1,6 +1,6 @@
 """Writing a stream into a table so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from listing_lake.session import fitting_defaults
 from listing_lake.sources.table import Batch, Table
 
+COMPACT_EVERY_BATCHES = 100
+
 Publish = Callable[[DataFrame, Batch], object]
 
 
@@ -17,11 +19,13 @@ def write_stream(
     publish: Publish,
     mode: str = "append",
     interval: str | None = None,
+    side_tables: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``publish``, or resume it where it stopped.
 
     ``publish`` must end by changing ``table`` under the batch that it is given. A batch that Spark
     repeats after a failure is then recognised and skipped. Progress is saved beside the table.
+    Now and then the small files of the table, and of any ``side_tables``, are merged.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it processes
     what has arrived and ends.
@@ -35,6 +39,9 @@ def write_stream(
             rows.write.format("noop").mode("append").save()
         else:
             publish(rows, batch)
+        if (number + 1) % COMPACT_EVERY_BATCHES == 0:
+            for target in (table, *side_tables):
+                target.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with fitting_defaults(stream.sparkSession):

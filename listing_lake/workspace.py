@@ -1,12 +1,20 @@
-"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+"""Where jobs keep intermediate results, so that the loss of an executor costs none of them.
+
+What a job only needs while it runs is ``cached`` or put in a ``temporary_folder``, and is gone when
+the job ends. What a returned DataFrame still reads is a ``checkpoint`` or in a ``scratch_folder``.
+"""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_lake.sources.files import Folder
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -31,6 +39,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for the length of a ``with`` block."""
+    return Folder(spark, shared_root(spark)).temporary(purpose)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a ``with`` block. Spark computes lost partitions again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     shared_root(rows.sparkSession)

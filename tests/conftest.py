@@ -8,6 +8,7 @@ import pytest
 from listing_lake.session import session_builder
 from listing_lake.sources.listing_table import ListingTable
 from tests import odd_data
+from tests.builders import line, write_feed
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,14 @@ def table(spark, tmp_path) -> ListingTable:
     return ListingTable(spark, str(tmp_path / "listings 100%"))
 
 
+@pytest.fixture
+def feed(tmp_path):
+    """Two made-up files with a cut-off line, an unpriced line and a repeated id."""
+    monday = [line(), '{"id": ', line(id="b", raw_price="ask"), line(id="c", property_type="loft")]
+    tuesday = [line(raw_price="1"), line(id="b", property_type="house", municipality="Aarau")]
+    return write_feed(tmp_path / "feed", {"1.jsonl": monday, "2.jsonl": tuesday})
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""

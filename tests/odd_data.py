@@ -50,6 +50,7 @@ DATES = [
     *("", "unknown", "20211345", "2021-2-7", "2021-02-30", "2020-03-05", "20200306", "2024-02-29"),
     *("0000-01-01", "0001-01-01", "1969-12-31", " 2021-05-05", "2021-05-05\n", "2023-02-3x"),
     *("2021-05-05T10:00:00", "٢٠٢١-٠٥-٠٥", "\U0001f3e1" * 8, "2023-01-01", "2023-03-31"),
+    *("31.12.2019", "01/02/23", "30.02.2021"),
 ]
 FILE_NAMES = ["a.jsonl", "B.jsonl", "a b+c%20.jsonl", "é/*=1.jsonl.gz", "_hidden", "007", ""]
 

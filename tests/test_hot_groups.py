@@ -10,7 +10,7 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.operators import clipping, graphs, skew
+from listing_lake.operators import clipping, graphs, keys, skew
 from listing_lake.operators.sequences import cuts_below, with_previous
 from listing_lake.queries import all_queries
 from listing_lake.queries.market import clipped_price_bands
@@ -57,6 +57,40 @@ def test_queries_do_not_need_broadcasts(spark, data_dirs, nothing_fits, name):
     assert_matches_sql(result, sql_statements()[name], data_dirs["odd"])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_date_range",
+        "resume_batch_loads",
+        "stream_bargain_alerts",
+        "stream_feed_load",
+        "stream_price_changes",
+        "stream_upsert_newest",
+        "upsert_listings",
+    ],
+)
+def test_loads_into_a_table_of_many_files(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(keys, "FEW_FILES", 0)
+    result = all_queries()[name](spark, data_dirs["odd"])
+    assert_matches_sql(result, sql_statements()[name], data_dirs["odd"])
+
+
+@pytest.mark.parametrize(("limit", "left"), [(3, 1), (2, 50)])
+def test_only_a_batch_of_checked_size_narrows_the_table(spark, table, monkeypatch, limit, left):
+    monkeypatch.setattr(keys, "FEW_FILES", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_IDS", limit)
+    table.replace(listings(spark, *[{}] * 50))
+    batch = listings(spark, {"id": "n0007"}, {"id": "n0007"}, {"id": "new"})
+    assert keys.narrow_to_batch(table.read(), batch).count() == left
+
+
+def test_rows_with_a_null_count_towards_the_size_of_a_lookup(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 1000)
+    wide = spark.range(2).selectExpr("id", "repeat('x', 600) AS text", "string(null) AS gap")
+    skew.Lookup(wide, ["id"]).join_to(spark.range(9)).explain()
+    assert "salt" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("cuts", [[], [3], [2, 5], [0, 1, 4, 5], [1, 2, 3, 4, 5, 6, 7]])
 def test_cuts_below_is_a_binary_search(spark, cuts):
     found = spark.range(9).withColumn("part", cuts_below(F.col("id"), cuts))

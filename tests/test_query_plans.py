@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter on large data and cannot be seen in results."""
 
+import re
+
 import pytest
 
 from listing_lake.queries import all_queries
@@ -11,8 +13,8 @@ QUERIES = all_queries()
 def plan_of(spark, data_dirs, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
 
-    def explain(name):
-        QUERIES[name](spark, data_dirs["small"]).explain()
+    def explain(name, mode="simple"):
+        QUERIES[name](spark, data_dirs["small"]).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -33,6 +35,15 @@ def test_a_price_text_is_searched_once_and_without_python(plan_of, name):
     assert plan.count("regexp_extract(") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["validate_records", "feed_reconciliation", "rejected_records", "misread_prices"]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_the_business_filter_and_the_choice_of_columns_reach_the_scan(plan_of):
     pushed, read = plan_of("stats_by_municipality").split("PushedFilters:")[1].split("ReadSchema:")
     for condition in (

@@ -1,25 +1,14 @@
-"""The full refresh, through the library and through the command line."""
-
-import json
+"""The full refresh and its report."""
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from listing_lake import FilterSettings, run_refresh
-from listing_lake.__main__ import main
+from listing_lake import FilterSettings, RefreshLimits, RefreshRefusedError, run_refresh
 from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans import ingest, refresh
 from listing_lake.schema import LISTING_SCHEMA
 from listing_lake.sources.table import Table
-from tests.builders import line, listings, values, write_feed
-
-
-@pytest.fixture
-def feed(tmp_path):
-    """Two made-up files with a cut-off line, an unpriced line and a repeated id."""
-    monday = [line(), '{"id": ', line(id="b", raw_price="ask"), line(id="c", property_type="loft")]
-    tuesday = [line(raw_price="1"), line(id="b", property_type="house", municipality="Aarau")]
-    return write_feed(tmp_path / "feed", {"1.jsonl": monday, "2.jsonl": tuesday})
+from tests.builders import listings, values, write_feed
 
 
 def test_a_refresh_replaces_the_table_and_reports_on_it(spark, feed, table):
@@ -71,6 +60,23 @@ def test_a_refresh_that_keeps_nothing_gives_an_empty_table_and_report(spark, fee
     }
 
 
+@pytest.mark.parametrize(
+    ("limits", "message"),
+    [
+        (RefreshLimits(max_rejected_share=0.33), "2 of 6 lines were rejected"),
+        (RefreshLimits(max_lost_share=0.49), "shrink from 4 to 2"),
+    ],
+)
+def test_a_feed_beyond_the_limits_leaves_the_table(spark, feed, table, limits, message):
+    table.append(listings(spark, *[{}] * 4))
+    with pytest.raises(RefreshRefusedError, match=message):
+        run_refresh(spark, feed, table.location, limits=limits)
+    assert table.reopened().read().count() == 4
+
+    just_enough = RefreshLimits(max_rejected_share=0.34, max_lost_share=0.5)
+    assert run_refresh(spark, feed, table.location, limits=just_enough).filtered_count == 2
+
+
 def test_scheduled_runs_leave_only_the_last_file(feed, table):
     refresh.refresh_per_file(feed, table)
     log = refresh.run_log_of(table).read()
@@ -92,28 +98,3 @@ def test_the_report_lists_the_largest_groups_first_and_breaks_ties_by_name(spark
     report = report_as_dict(build_report(listings(spark, *singles, *lofts)))
     assert list(report["property_type_stats"]) == ["loft", "apartment"]
     assert "".join(report["top_municipalities"]) == "zabcdefghi"
-
-
-def test_the_command_line_refreshes_reports_and_answers_sql(feed, table, capsys):
-    def run(*arguments):
-        status = main([*arguments, "--table", table.location])
-        return status, capsys.readouterr()
-
-    status, printed = run("report")
-    assert status == 1 and "no table" in printed.err
-
-    status, printed = run("refresh", "--feed", feed, "--types", "loft", "house")
-    result = json.loads(printed.out)
-    assert status == 0 and list(result["stats"]["property_type_stats"]) == ["house", "loft"]
-    assert json.loads(run("report")[1].out) == result["stats"]
-    assert "Aarau" in run("sql", "SELECT min(municipality) FROM property_data")[1].out
-
-
-def test_the_command_line_lists_and_runs_queries(spark, data_dirs, tmp_path, capsys):
-    assert main(["queries"]) == 0
-    assert "filter_breakdown: How many" in capsys.readouterr().out
-
-    run = ["run", "filter_breakdown", data_dirs["small"], "--output", str(tmp_path / "result")]
-    assert main(run) == 0
-    assert sum(values(spark.read.parquet(run[-1]), "share")) == pytest.approx(1)
-    assert main(run) == 1 and "already exists" in capsys.readouterr().err

@@ -14,7 +14,7 @@ from listing_lake.queries.common_sql import SCRAPES
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.table import Table
-from listing_lake.streaming import events, loading, monitoring, replay
+from listing_lake.streaming import events, loading, monitoring, replay, sink
 from tests.builders import line, scrapes, values, write_feed
 from tests.comparison import assert_matches_sql, sql_statements
 
@@ -68,6 +68,17 @@ def test_each_bad_line_is_quarantined_once(spark, data_dirs, crashes):
     assert_matches_sql(table.reopened().read(), streams_sql.STREAM_FEED_LOAD, data_dirs["odd"])
 
 
+def test_a_long_running_load_merges_its_small_files(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(sink, "COMPACT_EVERY_BATCHES", 2)
+    table = dataset.copy_of_stored(spark, data_dirs["odd"])
+    archive = dataset.feed_lines(spark, data_dirs["odd"])
+    replay.replay_feed(archive, partial(loading.start_feed_load, table=table), deliveries=4)
+    stored, rejects = table.read(), quarantine_of(table).read()
+    assert len(stored.inputFiles()) == len(rejects.inputFiles()) == 1
+    assert_matches_sql(stored, streams_sql.STREAM_FEED_LOAD, data_dirs["odd"])
+    assert_matches_sql(rejects, feed_sql.QUARANTINE_REJECTS, data_dirs["odd"])
+
+
 def test_upserts_may_arrive_in_any_order(spark, data_dirs):
     table = dataset.copy_of_stored(spark, data_dirs["odd"])
     offered = dataset.staged_listings(spark, data_dirs["odd"])

@@ -1,12 +1,9 @@
-"""Versioned tables and scratch space."""
-
-from types import SimpleNamespace
+"""Versioned tables."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from listing_lake import workspace
 from listing_lake.operators.constraints import ConstraintError
 from listing_lake.plans import maintenance
 from listing_lake.settings import FilterSettings
@@ -47,6 +44,17 @@ def test_rows_that_break_a_constraint_are_not_published(spark, table, rows, mess
     assert values(table.reopened().read(), "id") == ["old"]
 
 
+def test_no_write_can_store_an_id_twice(spark, table):
+    table.append(listings(spark, {"id": "a"}, {"id": "b"}))
+    cheap = listings(spark, *({"id": key, "price": 1.0} for key in "abc"))
+    with pytest.raises(ConstraintError, match="2 ids are stored already"):
+        table.append(cheap)
+
+    assert table.insert_absent(cheap).count == 1
+    table.replace_where(F.col("id") == "b", cheap)
+    assert values(table.reopened().read(), "id", "price") == [("a", 500_000), ("b", 1), ("c", 1)]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.append(listings(spark, {"id": "old"}))
     with pytest.raises(PySparkException):
@@ -83,11 +91,22 @@ def test_a_folder_is_in_use_until_its_last_file_has_been_rewritten(spark, table)
     table.upsert(listings(spark, {"id": "a"}))
     assert table.unused_folders() == [abandoned.path]
 
-    maintenance.compact(table)
+    table.compact()
     assert (values(table.read(), "id"), len(table.read().inputFiles())) == (["a", "b"], 1)
     assert first.path in table.unused_folders()
 
 
+def test_compaction_leaves_large_writes_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("listing_lake.sources.table.SMALL_WRITE_BYTES", 10_000)
+    large = table.append(listings(spark, *[{}] * 5000).coalesce(1)).rows.inputFiles()
+    for key in "abc":
+        table.append(listings(spark, {"id": key}).coalesce(1))
+    table.compact()
+    compacted = table.reopened().read()
+    assert set(large) < set(compacted.inputFiles())
+    assert (len(compacted.inputFiles()), compacted.count()) == (2, 5003)
+
+
 def test_filtering_in_place_takes_settings_and_is_idempotent(spark, table):
     table.append(listings(spark, {}, {"property_type": "loft"}))
     lofts = FilterSettings(valid_property_types=["loft"])
@@ -106,23 +125,3 @@ def test_one_month_is_read_without_the_others(spark, tmp_path):
     for other_month in tmp_path.rglob("month=2021-03/part-*"):
         other_month.write_bytes(b"made unreadable for the test")
     assert values(by_month.read().where("month = '2021-02'"), "scraping_date") == dates[:1]
-
-
-def session_stub(master, configured):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
-
-
-def test_scratch_space_lies_in_the_configured_shared_folder():
-    cluster = session_stub("yarn", "hdfs:///shared/")
-    assert workspace.scratch_folder(cluster, "feed").startswith("hdfs:///shared/feed-")
-    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///shared/"
-
-
-def test_only_a_local_session_may_do_without_a_shared_folder():
-    assert "listing-lake-" in workspace.shared_root(session_stub("local[2]", None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(session_stub("yarn", None))
