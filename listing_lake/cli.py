@@ -101,6 +101,8 @@ def _filter(args: Arguments) -> None:
 def _compact(args: Arguments) -> None:
     """Merge small files, and list the folders that the table and its quarantine no longer use."""
     table = _existing_table(args)
+    if args.by_date:
+        maintenance.cluster_by_date(table)
     for target in (table, quarantine_of(table)):
         target.compact()
         for folder in target.unused_folders():
@@ -176,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "upsert": (_upsert, _offer_options, _table_option),
         "backfill": (_backfill, _data_dir_option, _range_options, _table_option),
         "filter": (_filter, _table_option, _filter_options),
-        "compact": (_compact, _table_option),
+        "compact": (_compact, _table_option, _layout_option),
         "report": (_report, _table_option),
         "sql": (_sql, _statement_options, _table_option, _output_options),
         "archive": (_archive, _feed_option, _data_dir_option),
@@ -231,6 +233,10 @@ def _range_options(add: Callable) -> None:
     add("last_date", help="as YYYY-MM-DD; it is included")
 
 
+def _layout_option(add: Callable) -> None:
+    add("--by-date", action="store_true", help="rewrite the whole table in order of scraping date")
+
+
 def _statement_options(add: Callable) -> None:
     add("statement", help="in Spark SQL")
     add("--name", default=settings.DEFAULT_TABLE_NAME, help="the table's name in the statement")

@@ -34,7 +34,7 @@ def clipped_bands(listings: DataFrame, sigmas: float = 3) -> DataFrame:
     small, large = split_by_group_size(prices, ["municipality"], MAX_PRICES_PER_TASK)
     clipped = _clip_in_tasks(small, sigmas)
     if large is not None:
-        clipped = clipped.unionByName(_clip_by_aggregation(large, sigmas))
+        clipped = clipped.unionByName(_clip_by_aggregation(checkpoint(large), sigmas))
     mean, reach = F.col("mean"), F.col("deviation") * sigmas
     return clipped.select(
         "municipality",
@@ -72,10 +72,9 @@ def _clip_in_tasks(prices: DataFrame, sigmas: float) -> DataFrame:
 
 def _clip_by_aggregation(prices: DataFrame, sigmas: float) -> DataFrame:
     """What remains of a municipality is always an interval, so only its two ends are carried."""
-    x, copies, mean = F.col("x"), F.col("copies"), F.col("mean")
+    x, copies = F.col("x"), F.col("copies")
     start = prices.groupBy("municipality").agg(
         F.sum(copies).alias("listings"),
-        F.lit(None).cast("bigint").alias("kept"),
         (F.sum(copies * x) / F.sum(copies)).alias("mean"),
         F.min(x).alias("low"),
         F.max(x).alias("high"),
@@ -92,23 +91,26 @@ def _next_pass(prices: DataFrame, sigmas: float) -> DataFrame:
     copies, offset, shift = F.col("copies"), F.col("x") - F.col("mean"), F.col("shift")
     moments = (
         prices.where(F.col("x").between(F.col("low"), F.col("high")))
-        .groupBy("municipality", "listings", "kept", "mean", "low", "high")
+        .groupBy("municipality", "listings", "mean")
         .agg(
-            F.sum(copies).alias("remaining"),
+            F.sum(copies).alias("kept"),
             (F.sum(copies * offset) / F.sum(copies)).alias("shift"),
             (F.sum(copies * offset * offset) / F.sum(copies)).alias("square"),
+            F.min("x").alias("least"),
+            F.max("x").alias("greatest"),
         )
     )
     mean = F.col("mean") + shift
     deviation = F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0)))
     reach = deviation * sigmas + _SLACK
+    low, high = F.greatest("least", mean - reach), F.least("greatest", mean + reach)
     return moments.select(
         "municipality",
         "listings",
-        F.equal_null("remaining", "kept").alias("settled"),
-        F.col("remaining").alias("kept"),
+        "kept",
         mean.alias("mean"),
         deviation.alias("deviation"),
-        F.greatest("low", mean - reach).alias("low"),
-        F.least("high", mean + reach).alias("high"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low == F.col("least")) & (high == F.col("greatest"))).alias("settled"),
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Beyond this, the error of the estimated cuts would approach the size of a stretch.
 _MOST_STRETCHES = 2000
+# So many compiled comparisons are faster than a search, which Spark has to interpret.
+_FEW_CUTS = 16
 
 
 def even_cuts(rows: DataFrame, order: Column | str, parts: int) -> list:
@@ -19,9 +21,9 @@ def even_cuts(rows: DataFrame, order: Column | str, parts: int) -> list:
 
 
 def cuts_below(value: Column, cuts: Sequence) -> Column:
-    """The number of ascending cuts that lie below a value, found by binary search."""
-    if not cuts:
-        return F.lit(0)
+    """The number of ascending cuts that lie below a value; among many, by binary search."""
+    if len(cuts) <= _FEW_CUTS:
+        return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
@@ -36,25 +38,31 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
 
     An id's first row gets its value in ``initial``, which has at most one row per id.
 
-    The rows, which are read more than once, are cut by their unique ``seq`` into as many stretches
-    as there are shuffle partitions. A row looks back within its own stretch; only an id's first
-    row in a stretch needs the last value of the stretch before, from one summary row each.
+    The rows are read more than once. Those of a frequent id are cut by their unique ``seq`` into as
+    many stretches as there are shuffle partitions. A row looks back within its own stretch, and one
+    value per stretch is carried over from the stretch before.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = even_cuts(rows, "seq", min(partitions, _MOST_STRETCHES))
-    stretches = rows.withColumn("stretch", cuts_below(F.col("seq"), cuts))
-    within = Window.partitionBy("id", "stretch").orderBy("seq")
+    stretches = min(partitions, _MOST_STRETCHES)
+    (frequent_ids,) = rows.freqItems(["id"], support=0.5 / stretches).first()
+    is_frequent = F.col("id").isin(frequent_ids)
+    stretch = cuts_below(F.col("seq"), even_cuts(rows.where(is_frequent), "seq", stretches))
+    cut = rows.withColumn("stretch", F.when(is_frequent, stretch).otherwise(0))
+
     across = Window.partitionBy("id").orderBy("stretch")
     carried = (
-        stretches.groupBy("id", "stretch")
+        cut.where(is_frequent)
+        .groupBy("id", "stretch")
         .agg(F.max_by(value, "seq").alias(value))
-        .union(initial.select("id", F.lit(-1), value))
+        .union(initial.where(is_frequent).select("id", F.lit(-1), value))
         .select("id", F.lead("stretch").over(across).alias("stretch"), value)
         .where(F.isnotnull("stretch"))
+        .union(initial.where(~is_frequent).select("id", F.lit(0), value))
     )
     # A carried value has no seq, so it sorts ahead of the rows of the stretch that it joins.
+    within = Window.partitionBy("id", "stretch").orderBy("seq")
     return (
-        stretches.unionByName(carried, allowMissingColumns=True)
+        cut.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, F.lag(value).over(within))
         .where(F.isnotnull("seq"))
         .drop("stretch")

@@ -22,6 +22,16 @@ def filter_in_place(table: ListingTable, settings: FilterSettings = DEFAULT_FILT
     return kept
 
 
+def cluster_by_date(table: ListingTable) -> None:
+    """Rewrite a table so that each file holds a narrow range of scraping dates.
+
+    A refresh spreads every date over all files. After this, a filter on the date skips most of
+    them and a backfill rewrites few. The id lets a very large day span several files.
+    """
+    order = ("scraping_date", "id")
+    table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def monthly_table(spark: SparkSession, location: str) -> Table:
     """A table of listings in one folder per ``month``; a filter on it reads only those folders."""
     return Table(spark, location, f"{LISTING_SCHEMA}, month string")
@@ -33,6 +43,5 @@ def write_by_month(listings: DataFrame, table: Table) -> None:
     month = F.when(F.isnull(calendar_date(scraping_date)), "undated").otherwise(
         F.substring(scraping_date, 1, 7)
     )
-    # Rebalancing gathers a small month in one file and spreads a large one over many tasks.
-    by_month = listings.withColumn("month", month).hint("rebalance", "month")
-    table.publish_replace(table.stage(by_month, partition_by=["month"]).path)
+    written = table.stage(listings.withColumn("month", month), partition_by=["month"])
+    table.publish_replace(written.path)

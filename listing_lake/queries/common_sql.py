@@ -152,3 +152,19 @@ loadable AS (
 PASSING = f"""
 passing AS (SELECT *, {REAL_DATE} AS day FROM stored_listings WHERE {PASSES}),
 passing_dated AS (SELECT * FROM passing WHERE day IS NOT NULL)"""
+
+# What differs between the listings in "old" and those in "new".
+DIFFERENCES = """
+SELECT coalesce(o.id, n.id) AS id,
+    if(o.id IS NULL, 'added', if(n.id IS NULL, 'removed', 'changed')) AS change,
+    nullif(concat_ws(',',
+        if(o.scraping_date <> n.scraping_date, 'scraping_date', NULL),
+        if(o.property_type <> n.property_type, 'property_type', NULL),
+        if(o.municipality <> n.municipality, 'municipality', NULL),
+        if(o.price <> n.price, 'price', NULL),
+        if(o.living_area <> n.living_area, 'living_area', NULL),
+        if(o.price_per_square_meter <> n.price_per_square_meter, 'price_per_square_meter', NULL)
+    ), '') AS changed_columns,
+    o.price AS old_price, n.price AS new_price
+FROM old o FULL JOIN new n ON o.id = n.id
+WHERE change <> 'changed' OR changed_columns IS NOT NULL"""

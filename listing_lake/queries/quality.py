@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.operators import deliveries, municipalities, profiling
-from listing_lake.operators.conversion import convert_records
+from listing_lake.operators import deliveries, municipalities, profiling, repairs
+from listing_lake.operators.changes import differences
+from listing_lake.operators.conversion import convert_records, first_valid_scrapes
+from listing_lake.operators.filters import keep_passing
 from listing_lake.sources import dataset
 
 
@@ -19,12 +21,20 @@ def price_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrapes that load with too low a price because the price rule knows no separators."""
-    return profiling.misread_prices(dataset.raw_listings(spark, data_dir))
+    return repairs.misread_prices(dataset.raw_listings(spark, data_dir))
 
 
 def misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrapes with a date in another layout, which the cutoff then judges by its spelling."""
-    return profiling.misread_dates(dataset.raw_listings(spark, data_dir, spread=False))
+    return repairs.misread_dates(dataset.raw_listings(spark, data_dir, spread=False))
+
+
+def repair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repairing misread fields would add to, remove from and change in the published table."""
+    records = dataset.raw_listings(spark, data_dir)
+    as_delivered = keep_passing(first_valid_scrapes(records))
+    repaired = keep_passing(first_valid_scrapes(repairs.repair_records(records)))
+    return differences(as_delivered, repaired)
 
 
 def unit_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:

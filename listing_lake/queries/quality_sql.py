@@ -3,6 +3,7 @@
 from listing_lake.queries.common_sql import (
     AFTER_CUTOFF,
     CONVERSION,
+    DIFFERENCES,
     FIELD_NAMES,
     PASSES,
     ROUNDED_UNIT_PRICE,
@@ -11,6 +12,21 @@ from listing_lake.queries.common_sql import (
 )
 
 _AMOUNT = rf"\p{{Nd}}{{1,3}}(?:[,.''’{WHITE_SPACE}]\p{{Nd}}{{3}})+|\p{{Nd}}{{4,}}"
+_AMOUNT_DIGITS = rf"""regexp_replace(
+    regexp_extract(raw_price, '(?:^|\P{{Nd}})({_AMOUNT})(?:\P{{Nd}}|$)', 1), '\P{{Nd}}', '', 'g'
+)"""
+_LIKELY_DATES = rf"""
+likely_dates AS (
+    SELECT seq, scraping_date AS date_text,
+        regexp_replace(date_text, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g') AS text,
+        regexp_extract_all(text, '\d+') AS numbers,
+        try_cast(CASE WHEN regexp_full_match(text, '20\d\d(-\d\d?){{2}}([T ]\d\d(:\d\d){{1,2}})?')
+                THEN array_to_string(numbers[:3], '-')
+            WHEN regexp_full_match(text, '(\d\d?[./]){{2}}(20)?\d\d')
+                THEN concat_ws('-', '20' || right(numbers[3], 2), numbers[2], numbers[1])
+        END AS DATE) AS likely_date
+    FROM raw_listings
+)"""
 
 PROFILE_RAW_FIELDS = f"""
 WITH texts AS (
@@ -40,35 +56,33 @@ SELECT regexp_replace(regexp_replace(raw_price, '\pL+', 'a', 'g'), '\p{{Nd}}+',
 FROM priced WHERE raw_price IS NOT NULL GROUP BY shape
 """
 
-MISREAD_PRICES = rf"""
-WITH records AS (
-    SELECT * REPLACE (regexp_replace(amount, '\P{{Nd}}', '', 'g') AS raw_price)
-    FROM (
-        SELECT *, regexp_extract(raw_price, '(?:^|\P{{Nd}})({_AMOUNT})(?:\P{{Nd}}|$)', 1) AS amount
-        FROM raw_listings
-    )
-), {CONVERSION},
+MISREAD_PRICES = f"""
+WITH records AS (SELECT * REPLACE ({_AMOUNT_DIGITS} AS raw_price) FROM raw_listings), {CONVERSION},
 as_loaded AS (WITH {SCRAPES} SELECT seq, raw_price AS price_text, price AS loaded FROM valid)
 SELECT seq, id, price_text, loaded AS price, valid.price AS likely_price, {PASSES} AS would_pass
 FROM valid JOIN as_loaded USING (seq) WHERE valid.price > loaded
 """
 
-MISREAD_DATES = rf"""
-WITH {SCRAPES},
-undated AS (
-    SELECT valid.*, records.scraping_date AS date_text,
-        regexp_replace(date_text, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g') AS text,
-        regexp_extract_all(text, '\d+') AS numbers
-    FROM valid JOIN records USING (seq) WHERE day IS NULL
-)
-SELECT seq, id, date_text, scraping_date,
-    try_cast(CASE WHEN regexp_full_match(text, '20\d\d(-\d\d?){{2}}([T ]\d\d(:\d\d){{1,2}})?')
-            THEN array_to_string(numbers[:3], '-')
-        WHEN regexp_full_match(text, '(\d\d?[./]){{2}}(20)?\d\d')
-            THEN concat_ws('-', '20' || right(numbers[3], 2), numbers[2], numbers[1])
-    END AS DATE) AS likely_date,
+MISREAD_DATES = f"""
+WITH {SCRAPES}, {_LIKELY_DATES}
+SELECT seq, id, date_text, scraping_date, likely_date,
     ({AFTER_CUTOFF}) <> (likely_date > DATE '2020-03-05') AS crosses_cutoff
-FROM undated WHERE likely_date IS NOT NULL
+FROM valid JOIN likely_dates USING (seq) WHERE day IS NULL AND likely_date IS NOT NULL
+"""
+
+REPAIR_DIFF = f"""
+WITH {_LIKELY_DATES},
+records AS (
+    SELECT raw_listings.* REPLACE (
+        coalesce(nullif({_AMOUNT_DIGITS}, ''), raw_price) AS raw_price,
+        coalesce(likely_date::VARCHAR, scraping_date) AS scraping_date,
+        lower(trim(property_type, ' ')) AS property_type
+    )
+    FROM raw_listings JOIN likely_dates USING (seq)
+), {CONVERSION},
+new AS (FROM firsts WHERE {PASSES}),
+old AS (WITH {SCRAPES} FROM firsts WHERE {PASSES})
+{DIFFERENCES}
 """
 
 UNIT_PRICE_DRIFT = f"""

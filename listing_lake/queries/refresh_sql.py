@@ -4,6 +4,7 @@ from listing_lake.queries.common_sql import (
     COLUMNS,
     CONTROL_TOTALS,
     DATE_RANGE,
+    DIFFERENCES,
     FEED,
     PASSES,
     ROUNDED_MEAN,
@@ -49,19 +50,4 @@ LOAD_FEED = f"WITH {FEED} SELECT {COLUMNS} FROM firsts"
 
 RELOAD_FROM_SCRAPES = f"WITH {SCRAPES} SELECT {COLUMNS} FROM firsts"
 
-REFRESH_DIFF = f"""
-WITH {SCRAPES}
-SELECT coalesce(o.id, n.id) AS id,
-    if(o.id IS NULL, 'added', if(n.id IS NULL, 'removed', 'changed')) AS change,
-    nullif(concat_ws(',',
-        if(o.scraping_date <> n.scraping_date, 'scraping_date', NULL),
-        if(o.property_type <> n.property_type, 'property_type', NULL),
-        if(o.municipality <> n.municipality, 'municipality', NULL),
-        if(o.price <> n.price, 'price', NULL),
-        if(o.living_area <> n.living_area, 'living_area', NULL),
-        if(o.price_per_square_meter <> n.price_per_square_meter, 'price_per_square_meter', NULL)
-    ), '') AS changed_columns,
-    o.price AS old_price, n.price AS new_price
-FROM stored_listings o FULL JOIN firsts n ON o.id = n.id
-WHERE change <> 'changed' OR changed_columns IS NOT NULL
-"""
+REFRESH_DIFF = f"WITH {SCRAPES}, old AS (FROM stored_listings), new AS (FROM firsts) {DIFFERENCES}"

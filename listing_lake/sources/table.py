@@ -105,6 +105,9 @@ class Table:
         folders = [column for column in partition_by if column not in names]
         path = f"{self.location}/data/{uuid.uuid4().hex}"
         selected = require_columns(rows, names).select(*typed, *folders)
+        if partition_by:
+            # This gathers a small folder's rows in one file and spreads a large one's over tasks.
+            selected = selected.hint("rebalance", *partition_by)
         selected.write.partitionBy(*partition_by).parquet(path)
         return Written(path, self.spark.read.schema(selected.schema).parquet(path))
 

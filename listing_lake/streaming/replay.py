@@ -18,8 +18,8 @@ from listing_lake.workspace import temporary_folder
 
 DELIVERIES = 3
 
-# Few tasks write each delivery, so its files must be easy to split among many readers.
-_ROW_GROUP_BYTES = 4 * 2**20
+# A delivery is read once, by more tasks than wrote it: it must be cheap to write and to split.
+_DELIVERY_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": False}
 
 Job = Callable[[DataFrame], StreamingQuery]
 
@@ -31,7 +31,7 @@ def replay_rows(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DELIV
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     with temporary_folder(spark, "replay") as folder:
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/packed")
+        writer.options(**_DELIVERY_OPTIONS).parquet(f"{folder}/packed")
         _deliver(Folder(spark, folder), deliveries, reader.parquet, jobs)
 
 

@@ -58,6 +58,7 @@ def test_insert_upsert_filter_and_compact(spark, run, table, tmp_path):
     assert first.path in run("compact").splitlines()
     assert json.loads(run("upsert", offered)) == {"inserted": 0, "updated": 1}
     assert json.loads(run("filter")) == {"filtered_count": 1}
+    run("compact", "--by-date")
     assert values(table.reopened().read(), "id") == ["b"]
 
 

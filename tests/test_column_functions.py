@@ -118,3 +118,10 @@ def test_names_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):
         else:
             one_edit = any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
         assert bool(patterns[short] & patterns[long]) == one_edit, (short, long)
+
+
+def test_dates_in_other_layouts_are_recognised_day_first(spark):
+    texts = ["2021-2-7", " 2021-02-07\n", "2021-02-07T10:16:00", "07.02.2021", "7/2/21"]
+    others = ["", "yesterday", "30.02.2021", "02/13/21", "07.02.1921", "2021-02", "2021-02-07Tea"]
+    expected = dict.fromkeys(texts, date(2021, 2, 7)) | dict.fromkeys(others)
+    assert_maps(spark, dates.likely_date, expected)

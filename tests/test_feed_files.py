@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from listing_lake.plans.ingest import scan_feed
+from listing_lake.plans.ingest import quarantined, scan_feed, triage
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import feed_order, read_feed, restore_feed, with_line_numbers
 from listing_lake.workspace import checkpoint
@@ -45,6 +45,19 @@ def test_an_archive_survives_being_written_in_many_pieces(spark, data_dirs, tmp_
     assert numbered_lines(spark, str(tmp_path / "feed")) == expected
 
 
+def test_line_numbers_survive_the_loss_of_all_cached_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    path = write_feed(tmp_path, {name: [line(), line(), ""] * 40 for name in "ab"})
+    with triage(read_feed(spark, path)) as feed:
+        rejects = quarantined(feed.lines)
+        # What losing every executor does; with fewer of them, a new plan would also split anew.
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        configure({"spark.sql.files.maxPartitionBytes": 3000})
+        found = values(rejects, "file_name", "line_no")
+    assert found == [(name, number) for name in "ab" for number in range(3, 121, 3)]
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "a.jsonl.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     expected = [("a.jsonl.gz", 1, "one"), ("a.jsonl.gz", 2, "two")]

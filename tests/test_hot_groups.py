@@ -10,7 +10,7 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.operators import clipping, graphs, keys, skew
+from listing_lake.operators import clipping, graphs, keys, sequences, skew
 from listing_lake.operators.sequences import cuts_below, with_previous
 from listing_lake.queries import all_queries
 from listing_lake.queries.market import clipped_price_bands
@@ -91,8 +91,10 @@ def test_rows_with_a_null_count_towards_the_size_of_a_lookup(spark, monkeypatch,
     assert "salt" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("few_cuts", [0, 16])
 @pytest.mark.parametrize("cuts", [[], [3], [2, 5], [0, 1, 4, 5], [1, 2, 3, 4, 5, 6, 7]])
-def test_cuts_below_is_a_binary_search(spark, cuts):
+def test_cuts_below_is_a_binary_search(spark, monkeypatch, cuts, few_cuts):
+    monkeypatch.setattr(sequences, "_FEW_CUTS", few_cuts)
     found = spark.range(9).withColumn("part", cuts_below(F.col("id"), cuts))
     assert values(found, "id", "part") == [(value, bisect_left(cuts, value)) for value in range(9)]
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from listing_lake.operators.constraints import ConstraintError, enforce_constraints
-from listing_lake.plans import loads
+from listing_lake.plans import loads, maintenance
 from listing_lake.plans.ledger import LoadLedger
 from listing_lake.plans.type_summary import TypeSummary
 from listing_lake.queries import loads_sql
@@ -55,6 +55,17 @@ def test_an_insert_counts_stored_and_repeated_ids_as_loadable(spark, table):
     assert values(table.read(), "id", "price") == [("a", 500_000), ("b", 2)]
 
 
+def test_a_backfill_rewrites_few_files_of_a_table_in_date_order(spark, data_dirs, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = dataset.copy_of_stored(spark, data_dirs["small"])
+    maintenance.cluster_by_date(table)
+    before = set(table.read().inputFiles())
+    records = dataset.raw_listings(spark, data_dirs["small"])
+    loads.backfill(table, records, "2023-01-01", "2023-03-31")
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) <= 2
+    assert_matches_sql(table.read(), loads_sql.BACKFILL_DATE_RANGE, data_dirs["small"])
+
+
 def test_the_mark_is_the_newest_real_date(spark, table):
     table.append(listings(spark, {"scraping_date": "unknown"}, {"scraping_date": "2099-13-01"}))
     records = scrapes(spark, {}, {"id": "future", "scraping_date": "2099-01-01"})
