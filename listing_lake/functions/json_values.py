@@ -30,7 +30,8 @@ _NUMBER_TEXT = r"(?i)\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|inf
 def stripped_line(line: Column) -> Column:
     """The line without outer white space; the common, unpadded line skips the search for it."""
     unpadded = line.startswith("{") & line.endswith("}")
-    return F.when(unpadded, line).otherwise(strip_white_space(line))
+    # Stripping would replace bytes that are no UTF-8, and so hide them.
+    return F.when(unpadded | ~F.is_valid_utf8(line), line).otherwise(strip_white_space(line))
 
 
 def parse_object(line: Column, keys: Sequence[str] | None = None) -> Column:
@@ -47,12 +48,13 @@ def parse_object(line: Column, keys: Sequence[str] | None = None) -> Column:
 
 
 def is_one_object(line: Column, parsed: Column) -> Column:
-    """Whether the stripped line is exactly one strict JSON object. Never null.
+    """Whether the stripped line is exactly one strict JSON object in UTF-8. Never null.
 
     ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers.
     """
     complete = F.isnotnull(parsed["members"][_END_KEY]) & F.isnull(parsed[_ERROR_KEY])
-    return F.when(complete, ~_has_foreign_infinity(line)).otherwise(line.rlike(_EMPTY_OBJECT))
+    strict = F.is_valid_utf8(line) & ~_has_foreign_infinity(line)
+    return F.when(complete, strict).otherwise(line.rlike(_EMPTY_OBJECT))
 
 
 def member(parsed: Column, key: str) -> Column:

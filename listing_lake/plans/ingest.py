@@ -73,7 +73,7 @@ def quarantine_of(table: Table) -> Table:
 @contextmanager
 def triage(lines: DataFrame) -> Iterator[Triage]:
     """Label feed lines once for all writes of a ``with`` block. Only rejects keep their text."""
-    text = F.when(F.isnotnull("reject_reason"), F.col("line_text")).alias("line_text")
+    text = F.when(F.isnotnull("reject_reason"), F.make_valid_utf8("line_text")).alias("line_text")
     labelled = label_lines(lines).select(*POSITION_COLUMNS, *LISTING_COLUMNS, "reject_reason", text)
     with fitting_defaults(lines.sparkSession), cached(labelled):
         total, rejects = labelled.agg(F.count("*"), F.count("reject_reason")).first()

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.feed_files import restore_feed
@@ -17,7 +18,9 @@ FILTER_SETTINGS_SCHEMA = (
     "valid_property_types array<string>, min_date string"
 )
 
-# Spark makes no smaller splits than this, although far less compressed text is worth a task.
+# Spark splits Parquet no finer than by row groups, which can be this large, and makes no smaller
+# splits than this, although far less compressed text is worth a task.
+_ROW_GROUP_BYTES = 128 * 2**20
 _SPLIT_BYTES = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 256 * 2**10
 
@@ -80,8 +83,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
+    """Shuffle a small table if its scan would keep fewer than half of the useful tasks busy."""
     spark = rows.sparkSession
     size = Folder(spark, path).total_bytes()
-    splits = size // _SPLIT_BYTES + 1
-    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(useful_tasks, unique_key) if useful_tasks > 2 * splits else rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    enough = tasks / 2
+    if size // _ROW_GROUP_BYTES + 1 >= enough:
+        return rows
+    if size // _SPLIT_BYTES + 1 >= enough and _busy_splits(rows) >= enough:
+        return rows
+    return rows.repartition(tasks, unique_key)
+
+
+def _busy_splits(rows: DataFrame) -> int:
+    """The number of a scan's tasks that get any rows. No column is read to find it."""
+    return rows.select(F.spark_partition_id()).distinct().count()

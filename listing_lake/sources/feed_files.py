@@ -1,9 +1,11 @@
 """JSON Lines feed files, read in parallel without losing the order of their lines.
 
 A feed file is either a plain file or, if it is too large for one writer, a folder
-``file=_<name>`` of numbered pieces. The feed's order is by file name, then by line.
+``file=_<name>`` of numbered pieces. A plain file is named by its path within the feed's folder,
+such as ``2021/02/17/feed.jsonl``. The feed's order is by file name, then by line.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.skew import Lookup
 from listing_lake.session import fitting_defaults
+from listing_lake.sources.files import Folder
 
 # The underscore keeps the folder's value from ever being empty.
 _PIECES_COLUMN, _NAME_PREFIX = "file", "_"
 _PIECES_FOLDER = f"{_PIECES_COLUMN}={_NAME_PREFIX}"
 
+_FROM_FIRST_WILDCARD = re.compile(r"[^/]*[*?\[{].*")
+
 # A split is the stretch of a file that one task reads from start to end.
 _SPLIT = ("file_name", "piece", "split_start")
 POSITION_COLUMNS = (*_SPLIT, "row_no")
@@ -28,7 +33,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """
     with fitting_defaults(spark):
         text = spark.read.text(path, recursiveFileLookup=True)
-    return with_row_numbers(_lines(text))
+    return with_row_numbers(_lines(text, path))
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +41,7 @@ def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     A file, or a folder of pieces, must be moved in when it is complete.
     """
-    return _lines(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _lines(spark.readStream.text(folder, recursiveFileLookup=True), folder)
 
 
 def with_row_numbers(lines: DataFrame) -> DataFrame:
@@ -83,17 +88,20 @@ def restore_feed(archived_lines: DataFrame, folder: str, subfolders: Sequence[st
     )
 
 
-def _lines(text: DataFrame) -> DataFrame:
+def _lines(text: DataFrame, feed_path: str) -> DataFrame:
     path, name, folder = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("folder")
+    root = Folder(text.sparkSession, _FROM_FIRST_WILDCARD.sub("", feed_path) or ".").url_stem()
+    below_root = F.substr(path, F.instr(path, root) + len(root))
+    plain_name = _unescape(F.when(path.contains(root), below_root).otherwise(name), times=1)
+
     is_piece = folder.startswith(_PIECES_FOLDER)
     # A folder's name was escaped three times: by restore_feed, by Spark's writer and as a URI.
     restored_name = _unescape(F.substr(folder, F.lit(len(_PIECES_FOLDER) + 1)), times=3)
     piece_number = F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("bigint")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return text.select("value", "_metadata", parent.alias("folder")).select(
-        F.when(is_piece, restored_name).otherwise(_unescape(name, times=1)).alias("file_name"),
-        # The hash keeps apart plain files that have the same name in different folders.
-        F.when(is_piece, piece_number).otherwise(F.xxhash64(path)).alias("piece"),
+        F.when(is_piece, restored_name).otherwise(plain_name).alias("file_name"),
+        F.when(is_piece, piece_number).otherwise(0).alias("piece"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.to_date("_metadata.file_modification_time").alias("feed_date"),
         F.col("value").alias("line_text"),

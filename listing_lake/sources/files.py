@@ -17,6 +17,11 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.url: str = self._root.toString()
 
+    def url_stem(self) -> str:
+        """What the escaped URLs of all files in the folder start with, after their scheme."""
+        uri = self._root.toUri()
+        return f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+
     def total_bytes(self) -> int:
         """The size of everything at this path."""
         return self._files.getContentSummary(self._root).getLength()

@@ -57,7 +57,7 @@ def line(**overrides: object) -> str:
 
 def write_feed(folder: Path, files: dict[str, list[str]]) -> str:
     """Write plain JSON Lines files, and return the folder's path."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
         (folder / name).write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
     return str(folder)

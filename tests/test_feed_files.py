@@ -4,6 +4,7 @@ import gzip
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from listing_lake.plans.ingest import quarantined, scan_feed, triage
 from listing_lake.sources import dataset
@@ -58,6 +59,32 @@ def test_line_numbers_survive_the_loss_of_all_cached_lines(spark, tmp_path, conf
     assert found == [(name, number) for name in "ab" for number in range(3, 121, 3)]
 
 
+@pytest.mark.parametrize("ending", ["", "/", "/2021-*/feed.jsonl"])
+def test_files_of_the_same_name_are_told_apart_and_ordered_by_their_folders(
+    spark, tmp_path, ending
+):
+    root, days = tmp_path / "é 100%", [f"2021-02-0{day} a+b" for day in range(1, 7)]
+    for day in days:
+        write_feed(root / day, {"feed.jsonl": [day]})
+    expected = [(f"{day}/feed.jsonl", 1, day) for day in days]
+    assert numbered_lines(spark, f"{root}{ending}") == expected
+
+
+def test_a_single_file_goes_by_its_own_name(spark, tmp_path):
+    folder = write_feed(tmp_path, {"a b.jsonl": ["one"], "other": ["two"]})
+    assert numbered_lines(spark, f"{folder}/a b.jsonl") == [("a b.jsonl", 1, "one")]
+
+
+def test_a_line_in_another_encoding_is_quarantined_as_readable_text(spark, tmp_path):
+    # Made up for the test: a scraper that writes Latin-1.
+    text = line().replace("Bern", "Genève")
+    (tmp_path / "a").write_bytes(text.encode("latin-1") + b"\n" + text.encode())
+    with triage(read_feed(spark, str(tmp_path))) as feed:
+        rejects = quarantined(feed.lines).withColumn("readable", F.is_valid_utf8("line_text"))
+        found = values(rejects, "line_no", "reject_reason", "readable")
+    assert (feed.valid_lines, found) == (1, [(1, "malformed_json", True)])
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "a.jsonl.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     expected = [("a.jsonl.gz", 1, "one"), ("a.jsonl.gz", 2, "two")]

@@ -1,10 +1,14 @@
 """Properties of the physical plans that matter on large data and cannot be seen in results."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from listing_lake.queries import all_queries
+from listing_lake.sources import dataset
+from tests.odd_data import arrow_table
 
 QUERIES = all_queries()
 
@@ -73,3 +77,17 @@ def test_the_largest_municipalities_need_no_full_sort(plan_of):
 def test_settings_are_matched_by_an_equality_join(plan_of):
     plan = plan_of("filter_by_settings")
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (64, False)])
+def test_lines_are_only_spread_if_their_row_groups_leave_cores_idle(
+    spark, tmp_path, monkeypatch, configure, capsys, row_groups, shuffled
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    rng = random.Random(2)
+    rows = [{"line_id": n, "line_text": rng.randbytes(2**17).hex()} for n in range(128)]
+    lines = arrow_table(dataset.FEED_LINES_SCHEMA, rows)
+    pq.write_table(lines, tmp_path / "feed_lines.parquet", row_group_size=len(rows) // row_groups)
+    dataset.feed_lines(spark, str(tmp_path)).explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
