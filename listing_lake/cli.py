@@ -13,7 +13,6 @@ from listing_lake import settings
 from listing_lake.operators.constraints import ConstraintError
 from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans import loads, maintenance
-from listing_lake.plans.archive import archive_feed
 from listing_lake.plans.ingest import quarantine_of
 from listing_lake.plans.refresh import RefreshRefusedError, run_refresh
 from listing_lake.queries import all_queries
@@ -22,7 +21,11 @@ from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.journal import ConcurrentWriteError
 from listing_lake.sources.listing_table import ListingTable
+from listing_lake.sources.table import Table
+from listing_lake.streaming.archive import start_archive
+from listing_lake.streaming.events import price_benchmarks
 from listing_lake.streaming.loading import start_feed_load
+from listing_lake.streaming.watches import WATCHES
 
 Arguments = argparse.Namespace
 
@@ -31,6 +34,7 @@ _EXPECTED_ERRORS = (
     AnalysisException,
     ConcurrentWriteError,
     ConstraintError,
+    FileExistsError,
     FileNotFoundError,
     RefreshRefusedError,
 )
@@ -123,8 +127,21 @@ def _sql(args: Arguments) -> None:
 
 
 def _archive(args: Arguments) -> None:
-    """Turn feed files into a new data folder for the ready-made queries."""
-    archive_feed(_spark(), args.feed, args.data_dir)
+    """Add the files that have reached a folder since the last call to a data folder."""
+    start_archive(stream_feed(_spark(), args.feed), args.data_dir, args.interval).awaitTermination()
+
+
+def _watch(args: Arguments) -> None:
+    """Bring a table of figures or events up to date with a data folder's scrapes, and show it."""
+    spark, watch = _spark(), WATCHES[args.watch]
+    table = Table(spark, f"{args.data_dir}/watches/{args.watch}", watch.schema)
+    if not args.show_only:
+        options = {"interval": args.interval}
+        if args.watch == "bargains":
+            options["benchmarks"] = price_benchmarks(dataset.stored_listings(spark, args.data_dir))
+        records = dataset.stream_raw_listings(spark, args.data_dir)
+        watch.start(records, table, **options).awaitTermination()
+    _deliver(watch.view(table.read()), args)
 
 
 def _queries(_: Arguments) -> None:
@@ -181,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
         "compact": (_compact, _table_option, _layout_option),
         "report": (_report, _table_option),
         "sql": (_sql, _statement_options, _table_option, _output_options),
-        "archive": (_archive, _feed_option, _data_dir_option),
+        "archive": (_archive, _feed_option, _data_dir_option, _interval_option),
+        "watch": (_watch, _watch_option, _data_dir_option, _interval_option, _output_options),
         "queries": (_queries,),
         "run": (_run, _query_option, _data_dir_option, _output_options),
     }
@@ -242,6 +260,11 @@ def _statement_options(add: Callable) -> None:
     add("--name", default=settings.DEFAULT_TABLE_NAME, help="the table's name in the statement")
 
 
+def _watch_option(add: Callable) -> None:
+    add("watch", choices=WATCHES, help="its table is kept in the data folder, under watches/")
+    add("--show-only", action="store_true", help="for use while the watch is running elsewhere")
+
+
 def _query_option(add: Callable) -> None:
     add("query", choices=all_queries(), metavar="query", help="a name that `queries` lists")
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators import accounting, decoding, deliveries
-from listing_lake.plans import archive, ingest
+from listing_lake.plans import ingest
 from listing_lake.schema import LISTING_SCHEMA, SCRAPED_FIELDS
 from listing_lake.sources import dataset
+from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.table import Table
+from listing_lake.streaming.archive import start_archive
 from listing_lake.workspace import scratch_folder
 
 
@@ -66,5 +68,5 @@ def archive_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new data folder from the feed files, and return its numbered raw scrapes."""
     new_dir = scratch_folder(spark, "archive")
     with dataset.restored_feed(spark, data_dir) as feed:
-        archive.archive_feed(spark, feed, new_dir)
+        start_archive(stream_feed(spark, feed), new_dir).awaitTermination()
     return dataset.raw_listings(spark, new_dir, spread=False).drop("feed_date")

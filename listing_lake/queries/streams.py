@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.sources import dataset
 from listing_lake.sources.table import Table
-from listing_lake.streaming import events, loading, monitoring
+from listing_lake.streaming import events, loading
 from listing_lake.streaming.replay import replay_feed, replay_rows
+from listing_lake.streaming.watches import WATCHES
 from listing_lake.workspace import scratch_folder
 
 
@@ -29,58 +30,43 @@ def stream_upsert_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and rejected records by reason for each delivery day, counted as they arrive."""
-    counts = _output(spark, "outcome-counts", monitoring.OUTCOME_COUNTS_SCHEMA)
-    job = partial(monitoring.start_outcome_counts, table=counts)
-    replay_rows(dataset.raw_listings(spark, data_dir), "seq", job)
-    return monitoring.outcome_rates(counts.read())
+    return _replayed(dataset.raw_listings(spark, data_dir), "seq", "reject-rates")
 
 
 def stream_live_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the published listings by type and municipality, kept as scrapes arrive."""
-    totals = _output(spark, "live-totals", monitoring.LIVE_TOTALS_SCHEMA)
-    job = partial(monitoring.start_live_totals, table=totals)
-    replay_rows(dataset.raw_listings(spark, data_dir), "seq", job)
-    return monitoring.live_statistics(totals.read())
+    return _replayed(dataset.raw_listings(spark, data_dir), "seq", "live-statistics")
 
 
 def stream_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly unit prices from on-time scrapes; late, future and undated ones are set aside."""
-    totals = _output(spark, "weekly-totals", monitoring.WEEKLY_TOTALS_SCHEMA)
-    set_aside = _output(spark, "set-aside", monitoring.SET_ASIDE_SCHEMA)
-    replay_rows(
-        dataset.raw_listings(spark, data_dir),
-        "feed_date",
-        partial(monitoring.start_weekly_totals, table=totals),
-        partial(monitoring.start_set_aside, table=set_aside),
-    )
-    return monitoring.weekly_prices(totals.read())
+    records = dataset.raw_listings(spark, data_dir)
+    return _replayed(records, "feed_date", "weekly-prices", "set-aside")
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every scrape that brings a known listing with another price."""
-    log = _output(spark, "price-events", events.PRICE_EVENTS_SCHEMA)
-    job = partial(events.start_price_events, table=log)
-    replay_rows(dataset.raw_listings(spark, data_dir), "seq", job)
-    return events.price_changes(log.read())
+    return _replayed(dataset.raw_listings(spark, data_dir), "seq", "price-changes")
 
 
 def stream_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every listing that has been missing from the feed for more than 60 days."""
-    delistings = _output(spark, "delistings", events.DELISTINGS_SCHEMA)
-    job = partial(events.start_delistings, table=delistings)
     sightings = dataset.raw_listings(spark, data_dir, spread=False).select("id", "feed_date")
-    replay_rows(sightings, "feed_date", job)
-    return delistings.read()
+    return _replayed(sightings, "feed_date", "delistings")
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per listing that arrives priced far below the stored mean of its market."""
     benchmarks = events.price_benchmarks(dataset.stored_listings(spark, data_dir))
-    alerts = _output(spark, "bargains", events.BARGAINS_SCHEMA)
-    job = partial(events.start_bargain_alerts, table=alerts, benchmarks=benchmarks)
-    replay_rows(dataset.raw_listings(spark, data_dir), "seq", job)
-    return alerts.read()
-
-
-def _output(spark: SparkSession, purpose: str, schema: str) -> Table:
-    return Table(spark, scratch_folder(spark, purpose), schema)
+    records = dataset.raw_listings(spark, data_dir)
+    return _replayed(records, "seq", "bargains", benchmarks=benchmarks)
+
+
+def _replayed(records: DataFrame, order: str, name: str, *others: str, **options) -> DataFrame:
+    """Replay the records to the named watches, each with a new table; return the first's view."""
+    spark, tables, jobs = records.sparkSession, {}, []
+    for each in (name, *others):
+        tables[each] = Table(spark, scratch_folder(spark, each), WATCHES[each].schema)
+        jobs.append(partial(WATCHES[each].start, table=tables[each], **options))
+    replay_rows(records, order, *jobs)
+    return WATCHES[name].view(tables[name].read())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.schema import LISTING_SCHEMA, RAW_SCHEMA
-from listing_lake.sources.feed_files import restore_feed
+from listing_lake.sources.feed_files import EVERY_FILE, restore_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.workspace import scratch_folder, temporary_folder
@@ -17,6 +17,8 @@ FILTER_SETTINGS_SCHEMA = (
     "setting_name string, min_price_per_sqm double, max_price_per_sqm double, "
     "valid_property_types array<string>, min_date string"
 )
+# A table that grows has a folder per batch, which Spark presents as this extra column.
+BATCH_COLUMN = "batch"
 
 # Spark splits Parquet no finer than by row groups, which can be this large, and makes no smaller
 # splits than this, although far less compressed text is worth a task.
@@ -30,15 +32,21 @@ def raw_listings(spark: SparkSession, data_dir: str, spread: bool = True) -> Dat
 
     Parsing them is costly, so a table too small for Spark to split is ``spread`` over all cores.
     """
-    path = table_path(data_dir, "raw_listings")
-    records = spark.read.schema(RAW_SCHEMA).parquet(path)
+    path = _path(data_dir, "raw_listings")
+    records = _read(spark, path, RAW_SCHEMA)
     return _on_all_cores(records, path, "seq") if spread else records
 
 
+def stream_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scrapes as a stream, which goes on as they are added to the folder."""
+    reader = spark.readStream.schema(RAW_SCHEMA).options(**EVERY_FILE)
+    return reader.parquet(_path(data_dir, "raw_listings"))
+
+
 def feed_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The archive of delivered JSON Lines files, one row per line; ``line_id`` orders a file."""
-    path = table_path(data_dir, "feed_lines")
-    lines = spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
+    path = _path(data_dir, "feed_lines")
+    lines = _read(spark, path, FEED_LINES_SCHEMA)
     return _on_all_cores(lines, path, "line_id") if spread else lines
 
 
@@ -48,18 +56,17 @@ def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     They are read with the columns that they really have, so that a load lacking one is refused
     and not filled with nulls.
     """
-    return spark.read.parquet(table_path(data_dir, "staged_listings"))
+    return spark.read.parquet(_path(data_dir, "staged_listings"))
 
 
 def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table as earlier loads left it, before any business filter."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, "stored_listings"))
+    return _read(spark, _path(data_dir, "stored_listings"), LISTING_SCHEMA)
 
 
 def filter_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named parameter sets for the business filter."""
-    path = table_path(data_dir, "filter_settings")
-    return spark.read.schema(FILTER_SETTINGS_SCHEMA).parquet(path)
+    return _read(spark, _path(data_dir, "filter_settings"), FILTER_SETTINGS_SCHEMA)
 
 
 @contextmanager
@@ -73,13 +80,21 @@ def restored_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
 def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
     """A new table in scratch space that starts with the stored listings."""
     table = ListingTable(spark, scratch_folder(spark, "listings"))
-    table.start_from(table_path(data_dir, "stored_listings"))
+    table.start_from(_path(data_dir, "stored_listings"))
     return table
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{name}.parquet"
+def table_name(name: str) -> str:
+    """The name of a table's file or folder within a data folder."""
+    return f"{name}.parquet"
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{table_name(name)}"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
 def _on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:

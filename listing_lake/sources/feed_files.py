@@ -15,6 +15,9 @@ from listing_lake.operators.skew import Lookup
 from listing_lake.session import fitting_defaults
 from listing_lake.sources.files import Folder
 
+# By default, a stream silently skips a file that is a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 # The underscore keeps the folder's value from ever being empty.
 _PIECES_COLUMN, _NAME_PREFIX = "file", "_"
 _PIECES_FOLDER = f"{_PIECES_COLUMN}={_NAME_PREFIX}"
@@ -41,7 +44,7 @@ def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     A file, or a folder of pieces, must be moved in when it is complete.
     """
-    return _lines(spark.readStream.text(folder, recursiveFileLookup=True), folder)
+    return _lines(spark.readStream.options(**EVERY_FILE).text(folder), folder)
 
 
 def with_row_numbers(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ class Folder:
     """A folder, which need not exist yet, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -39,9 +40,10 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
-    def make(self, name: str) -> None:
-        """Create a folder inside this one."""
+    def make(self, name: str) -> "Folder":
+        """A folder inside this one, which is created unless it exists."""
         self._files.mkdirs(self._entry(name))
+        return Folder(self._spark, f"{self.url}/{name}")
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:

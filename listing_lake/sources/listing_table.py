@@ -69,6 +69,10 @@ class ListingTable(Table):
             batch=batch,
         )
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        # Every file holds all seven columns, so the names of any subfolders mean nothing.
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _rewrite(
         self, outdated: Selection, spared: Selection, rows: DataFrame, batch: Batch | None = None
     ) -> None:

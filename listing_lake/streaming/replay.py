@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.sequences import cuts_below, even_cuts
 from listing_lake.session import fitting_defaults
-from listing_lake.sources.feed_files import restore_feed, stream_feed
+from listing_lake.sources.feed_files import EVERY_FILE, restore_feed, stream_feed
 from listing_lake.sources.files import Folder
 from listing_lake.workspace import temporary_folder
 
@@ -29,7 +29,7 @@ def replay_rows(rows: DataFrame, order: str, *jobs: Job, deliveries: int = DELIV
     spark = rows.sparkSession
     delivery = cuts_below(F.col(order), even_cuts(rows, order, deliveries))
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(rows.schema).options(**EVERY_FILE)
     with temporary_folder(spark, "replay") as folder:
         writer.options(**_DELIVERY_OPTIONS).parquet(f"{folder}/packed")
         _deliver(Folder(spark, folder), deliveries, reader.parquet, jobs)

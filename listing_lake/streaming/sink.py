@@ -21,14 +21,11 @@ def write_stream(
     interval: str | None = None,
     side_tables: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``publish``, or resume it where it stopped.
+    """Like ``for_each_batch``, but ``publish`` never gets a batch that it has finished.
 
     ``publish`` must end by changing ``table`` under the batch that it is given. A batch that Spark
     repeats after a failure is then recognised and skipped. Progress is saved beside the table.
     Now and then the small files of the table, and of any ``side_tables``, are merged.
-
-    With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it processes
-    what has arrived and ends.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -43,12 +40,27 @@ def write_stream(
             for target in (table, *side_tables):
                 target.compact()
 
+    return for_each_batch(stream, handle, f"{table.location}/progress", mode, interval)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    progress_folder: str,
+    mode: str = "append",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start or resume a query that passes each micro-batch and its number on, at least once.
+
+    With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it processes
+    what has arrived and ends.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with fitting_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
-            .option("checkpointLocation", f"{table.location}/progress")
+            .option("checkpointLocation", progress_folder)
             .trigger(**trigger)
             .start()
         )

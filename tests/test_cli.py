@@ -41,9 +41,10 @@ def test_a_refused_refresh_says_why(run, feed):
         run("refresh", "--feed", feed, "--max-rejected", "10")
 
 
-def test_load_reads_each_file_once(run, feed, table):
+def test_load_reads_each_file_once_however_old_it_is(run, feed, table):
     run("load", "--feed", feed)
     write_feed(Path(feed), {"3.jsonl": [line(id="d"), ""]})
+    os.utime(Path(feed) / "3.jsonl", (1, 1))
     run("load", "--feed", feed)
     assert values(table.reopened().read(), "id") == ["a", "b", "c", "d"]
     assert "|3 " in run("sql", "SELECT count(*) FROM quarantine")
@@ -72,19 +73,38 @@ def test_an_archive_feeds_backfills_and_queries(spark, run, feed, table, tmp_pat
     for file in Path(feed).iterdir():
         os.utime(file, (noon, noon))
     archive = ["archive", "--feed", feed, data_dir := str(tmp_path / "archive")]
-    assert main(archive) == 0
+    assert [main(archive), main(archive)] == [0, 0]
     assert values(dataset.feed_lines(spark, data_dir), "line_id") == [1, 2, 3, 4, 5, 6]
     assert values(dataset.raw_listings(spark, data_dir), "seq", "feed_date") == [
         (seq, date(2021, 3, 4)) for seq in (1, 3, 4, 5, 6)
     ]
     assert main(["run", "stats_by_type", data_dir]) == 0 and "loft" in capsys.readouterr().out
-    assert main(archive) == 1 and "already exists" in capsys.readouterr().err
+    assert main(["run", "append_scrapes", data_dir]) == 0
 
     table.append(listings(spark, {"id": "stale"}, {"id": "c", "scraping_date": "2020-01-01"}))
     run("backfill", data_dir, "2021-02-01", "2021-02-17")
     assert values(table.reopened().read(), "id") == ["a", "b", "c"]
 
 
+def test_an_archive_is_not_mixed_into_other_data(spark, feed, tmp_path, capsys):
+    listings(spark, {}).write.parquet(str(tmp_path / "stored_listings.parquet"))
+    assert main(["archive", "--feed", feed, str(tmp_path)]) == 1
+    assert "did not write" in capsys.readouterr().err
+
+
+def test_watches_follow_a_growing_archive(spark, tmp_path, capsys):
+    inbox, data_dir = tmp_path / "inbox", str(tmp_path / "archive")
+    deliveries = [[line(id=key) for key in "abcde"], [line(raw_price="200 000")]]
+    for number, lines in enumerate(deliveries):
+        assert main(["archive", "--feed", write_feed(inbox, {str(number): lines}), data_dir]) == 0
+        for watch in ("price-changes", "bargains"):
+            output = str(tmp_path / f"{watch}-{number}")
+            assert main(["watch", watch, data_dir, "--output", output]) == 0
+            assert values(spark.read.parquet(output), "id") == ["a"] * number
+    assert main(["watch", "price-changes", data_dir, "--show-only"]) == 0
+    assert "200000" in capsys.readouterr().out
+
+
 def test_exported_text_survives_a_csv_reader(spark, run, table, tmp_path):
     names = [' the "Bay", east ', "two\nlines", "back\\slash"]
     table.append(listings(spark, *({"municipality": name} for name in names)))

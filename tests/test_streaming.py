@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from listing_lake import session
 from listing_lake.plans.ingest import quarantine_of
-from listing_lake.queries import all_queries, feed_sql, streams_sql
+from listing_lake.queries import all_queries, feed_sql, refresh_sql, streams_sql
 from listing_lake.queries.common_sql import SCRAPES
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
+from listing_lake.sources.files import Folder
 from listing_lake.sources.table import Table
-from listing_lake.streaming import events, loading, monitoring, replay, sink
+from listing_lake.streaming import archive, events, loading, monitoring, replay, sink
 from tests.builders import line, scrapes, values, write_feed
 from tests.comparison import assert_matches_sql, sql_statements
 
@@ -79,6 +80,28 @@ def test_a_long_running_load_merges_its_small_files(spark, data_dirs, monkeypatc
     assert_matches_sql(rejects, feed_sql.QUARANTINE_REJECTS, data_dirs["odd"])
 
 
+def test_an_archive_resumes_after_a_stop_between_its_tables(
+    spark, data_dirs, crashes, monkeypatch, tmp_path
+):
+    rename, data_dir = Folder.rename, str(tmp_path)
+
+    def crash_then_rename(folder, draft, name):
+        if name == "batch=1" and folder.url not in crashes:
+            crashes.add(folder.url)
+            raise OSError("crash made up for the test")
+        rename(folder, draft, name)
+
+    monkeypatch.setattr(Folder, "rename", crash_then_rename)
+    original = dataset.feed_lines(spark, data_dirs["odd"])
+    replay.replay_feed(original, partial(archive.start_archive, data_dir=data_dir))
+
+    assert len(crashes) == 3
+    archived = dataset.feed_lines(spark, data_dir).orderBy("line_id").drop("line_id")
+    assert archived.collect() == original.orderBy("file_name", "line_id").drop("line_id").collect()
+    stored = dataset.stored_listings(spark, data_dir)
+    assert_matches_sql(stored, refresh_sql.LOAD_FEED, data_dirs["odd"])
+
+
 def test_upserts_may_arrive_in_any_order(spark, data_dirs):
     table = dataset.copy_of_stored(spark, data_dirs["odd"])
     offered = dataset.staged_listings(spark, data_dirs["odd"])
