@@ -14,7 +14,7 @@ from listing_lake.operators.constraints import ConstraintError
 from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans import loads, maintenance
 from listing_lake.plans.ingest import quarantine_of
-from listing_lake.plans.refresh import RefreshRefusedError, run_refresh
+from listing_lake.plans.refresh import RefreshRefusedError, refresh_history, run_refresh
 from listing_lake.queries import all_queries
 from listing_lake.session import session_builder
 from listing_lake.sources import dataset
@@ -119,10 +119,11 @@ def _report(args: Arguments) -> None:
 
 
 def _sql(args: Arguments) -> None:
-    """Run a SQL statement on the table and on its rejected lines, named quarantine."""
+    """Run a SQL statement on the table, on its `quarantine` and on its past `refreshes`."""
     table = _existing_table(args)
     table.register(args.name)
     quarantine_of(table).register("quarantine")
+    refresh_history(table).createOrReplaceTempView("refreshes")
     _deliver(table.spark.sql(args.statement), args)
 
 

@@ -3,6 +3,7 @@
 import logging
 import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from listing_lake.settings import (
     RefreshLimits,
 )
 from listing_lake.sources.feed_files import feed_order, read_feed
+from listing_lake.sources.journal import Journal
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
 from listing_lake.workspace import checkpoint
@@ -30,6 +32,10 @@ RUN_LOG_SCHEMA = (
     "file_name string, lines_read bigint, total_records bigint, loaded_count bigint, "
     "filtered_count bigint"
 )
+_HISTORY_SCHEMA = (
+    "published_at timestamp, feed_path string, rejected_lines bigint, total_records bigint, "
+    "filtered_count bigint"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +67,7 @@ class RefreshResult:
 class StagedRefresh:
     """A table's new contents, written and checked, that readers cannot see yet."""
 
+    feed_path: str
     table: ListingTable
     listings: Written
     rejects: Written
@@ -80,9 +87,18 @@ class StagedRefresh:
                 raise RefreshRefusedError(f"the table would shrink from {before} to {after} rows")
 
     def publish(self) -> None:
-        """Replace the table and its quarantine."""
+        """Replace the table and its quarantine, and note that in the table's history."""
         self.table.publish_replace(self.listings.path)
         quarantine_of(self.table).publish_replace(self.rejects.path)
+        _history_of(self.table).add(
+            {
+                "published_at": datetime.now(timezone.utc).isoformat(),
+                "feed_path": self.feed_path,
+                "rejected_lines": self.rejected_lines,
+                "total_records": self.total_records,
+                "filtered_count": self.listings.count,
+            }
+        )
         logger.info(
             "Published %d listings from %d valid lines", self.listings.count, self.total_records
         )
@@ -130,11 +146,16 @@ def stage_refresh(
             lambda: table.stage(listings),
             lambda: quarantine_of(table).stage(quarantined(feed.lines)),
         )
-    return StagedRefresh(table, kept, rejects, feed.valid_lines, feed.rejected_lines)
+    return StagedRefresh(feed_path, table, kept, rejects, feed.valid_lines, feed.rejected_lines)
+
+
+def refresh_history(table: Table) -> DataFrame:
+    """When each refresh of ``table`` was published, from which feed, and with which counts."""
+    return _history_of(table).read(_HISTORY_SCHEMA)
 
 
 def run_log_of(table: Table) -> Table:
-    """The counts of each scheduled refresh of ``table``."""
+    """The counts that ``refresh_per_file`` has found for each feed file."""
     return Table(table.spark, f"{table.location}/runs", RUN_LOG_SCHEMA)
 
 
@@ -158,3 +179,7 @@ def refresh_per_file(
         )
     log = run_log_of(table)
     log.replace(log.read().join(runs, "file_name", "left_anti").unionByName(runs))
+
+
+def _history_of(table: Table) -> Journal:
+    return Journal(table.spark, f"{table.location}/refreshes")

@@ -25,7 +25,7 @@ def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scrapes with a date in another layout, which the cutoff then judges by its spelling."""
+    """The scrapes with a date in another layout, which then meets the cutoff as mere text."""
     return repairs.misread_dates(dataset.raw_listings(spark, data_dir, spread=False))
 
 

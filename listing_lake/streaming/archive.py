@@ -5,6 +5,7 @@ then renamed, so readers see it whole, and a batch that is repeated after a fail
 """
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,20 +30,29 @@ def start_archive(lines: DataFrame, data_dir: str, interval: str | None = None)
     """Add the lines from ``stream_feed``, their records and their new listings to a data folder.
 
     A line's position in the whole feed is its ``line_id``, and the ``seq`` of its record. A record
-    counts as delivered on the day on which its file was last changed.
+    counts as delivered on the day on which its file was last changed, but never before one that was
+    archived earlier: streams that follow the records rely on their order.
     """
     spark = lines.sparkSession
     texts, records, listings = _own_tables(Folder(spark, data_dir))
 
+    def records_of(number: int) -> DataFrame:
+        return spark.read.schema(RAW_SCHEMA).parquet(f"{records.url}/{_batch_folder(number)}")
+
+    def last_day_before(number: int) -> date | None:
+        days = (records_of(n).agg(F.max("feed_date")).first()[0] for n in reversed(range(number)))
+        return next(filter(None, days), None)
+
     def handle(rows: DataFrame, number: int) -> None:
         position = F.col("line_no") + number * _POSITIONS_PER_BATCH
+        day = F.greatest(F.least("feed_date", F.current_date()), F.lit(last_day_before(number)))
         with cached(with_row_numbers(rows)) as arrived:
             numbered = with_line_numbers(arrived, arrived, across_files=True)
-            placed = numbered.withColumns({"line_id": position, "seq": position})
+            placed = numbered.withColumns({"line_id": position, "seq": position, "feed_date": day})
             _add_once(texts, number, placed.select("line_id", "file_name", "line_text"))
             decoded = lines_as_records(placed).select("seq", *SCRAPED_FIELDS, "feed_date")
-            path = _add_once(records, number, decoded)
-        firsts = first_valid_scrapes(spark.read.schema(RAW_SCHEMA).parquet(path))
+            _add_once(records, number, decoded)
+        firsts = first_valid_scrapes(records_of(number))
         known = narrow_to_batch(dataset.stored_listings(spark, data_dir), firsts)
         _add_once(listings, number, absent_from(firsts, known))
 
@@ -58,11 +68,12 @@ def _own_tables(data: Folder) -> list[Folder]:
     return list(map(data.make, names))
 
 
-def _add_once(table: Folder, number: int, rows: DataFrame) -> str:
-    """Write a batch's folder unless it exists, and return its path."""
-    name = f"{dataset.BATCH_COLUMN}={number}"
-    if not table.has(name):
+def _add_once(table: Folder, number: int, rows: DataFrame) -> None:
+    if not table.has(_batch_folder(number)):
         draft = f"_{uuid.uuid4().hex}"
         rows.write.parquet(f"{table.url}/{draft}")
-        table.rename(draft, name)
-    return f"{table.url}/{name}"
+        table.rename(draft, _batch_folder(number))
+
+
+def _batch_folder(number: int) -> str:
+    return f"{dataset.BATCH_COLUMN}={number}"

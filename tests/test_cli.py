@@ -33,6 +33,7 @@ def test_refresh_report_and_sql(run, feed):
     assert json.loads(run("report")) == result["stats"]
     assert "Aarau" in run("sql", "SELECT min(municipality) FROM property_data")
     assert "no_price" in run("sql", "SELECT reject_reason FROM quarantine")
+    assert feed in run("sql", "SELECT feed_path FROM refreshes")
 
 
 def test_a_refused_refresh_says_why(run, feed):
@@ -86,6 +87,17 @@ def test_an_archive_feeds_backfills_and_queries(spark, run, feed, table, tmp_pat
     assert values(table.reopened().read(), "id") == ["a", "b", "c"]
 
 
+def test_delivery_days_never_go_backwards(spark, tmp_path):
+    inbox, data_dir = tmp_path / "inbox", str(tmp_path / "archive")
+    for day, text in ((20, line()), (25, "no record"), (10, line()), (21, line())):
+        write_feed(inbox, {str(day): [text]})
+        noon = datetime(2021, 3, day, 12).timestamp()
+        os.utime(inbox / str(day), (noon, noon))
+        assert main(["archive", "--feed", str(inbox), data_dir]) == 0
+    delivered = values(dataset.raw_listings(spark, data_dir), "seq", "feed_date")
+    assert [feed_date.day for _, feed_date in delivered] == [20, 20, 21]
+
+
 def test_an_archive_is_not_mixed_into_other_data(spark, feed, tmp_path, capsys):
     listings(spark, {}).write.parquet(str(tmp_path / "stored_listings.parquet"))
     assert main(["archive", "--feed", feed, str(tmp_path)]) == 1

@@ -77,6 +77,14 @@ def test_a_feed_beyond_the_limits_leaves_the_table(spark, feed, table, limits, m
     assert run_refresh(spark, feed, table.location, limits=just_enough).filtered_count == 2
 
 
+def test_the_history_lists_published_refreshes_only(spark, feed, table):
+    run_refresh(spark, feed, table.location)
+    refresh.stage_refresh(feed, table.reopened())
+    run_refresh(spark, feed, table.location, FilterSettings(valid_property_types=["loft"]))
+    history = refresh.refresh_history(table).dropna().orderBy("published_at").drop("published_at")
+    assert list(map(tuple, history.collect())) == [(feed, 2, 4, 2), (feed, 2, 4, 1)]
+
+
 def test_scheduled_runs_leave_only_the_last_file(feed, table):
     refresh.refresh_per_file(feed, table)
     log = refresh.run_log_of(table).read()
