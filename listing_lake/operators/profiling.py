@@ -10,6 +10,7 @@ from listing_lake.operators.filters import in_band
 from listing_lake.operators.keys import top_per_group
 from listing_lake.schema import SCRAPED_FIELDS, SCRAPED_TEXT_FIELDS, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
+from listing_lake.workspace import checkpoint
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -65,13 +66,12 @@ def sample_rejects(records: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     The draw is a hash of each record's ``seq``, so it does not depend on how rows are ordered or
     split, and a retried task draws the same rows.
     """
-    rejects = rejected(label_records(records)).select(
-        "seq", "reject_reason", "id", "raw_price", "living_area"
-    )
+    shown = ("id", "raw_price", "living_area")
+    rejects = checkpoint(rejected(label_records(records)).select("seq", "reject_reason", *shown))
     drawn = top_per_group(rejects, ["reject_reason"], [F.xxhash64("seq", F.lit(seed)), "seq"], size)
     totals = rejects.groupBy("reject_reason").agg(F.count("*").alias("reason_total"))
     return drawn.join(totals, "reject_reason").select(
-        "seq", "reject_reason", "reason_total", "id", "raw_price", "living_area"
+        "seq", "reject_reason", "reason_total", *shown
     )
 
 
