@@ -53,13 +53,11 @@ def repair_records(records: DataFrame) -> DataFrame:
     Apply it ahead of a load. No record is dropped, and a field that makes no sense stays as it is.
     """
     amount = F.nullif(amount_digits(F.col("raw_price")), F.lit(""))
-    day = F.when(_is_undated(), likely_date(F.col("scraping_date")))
-    return records.withColumns(
-        {
-            "raw_price": F.coalesce(amount, "raw_price"),
-            "scraping_date": F.coalesce(day.cast("string"), "scraping_date"),
-            "property_type": loose_name(F.col("property_type")),
-        }
+    day = F.when(_is_undated(), likely_date(F.col("scraping_date")).cast("string"))
+    return (
+        records.withColumn("raw_price", evaluated_once(F.coalesce(amount, "raw_price")))
+        .withColumn("scraping_date", evaluated_once(F.coalesce(day, "scraping_date")))
+        .withColumn("property_type", loose_name(F.col("property_type")))
     )
 
 

@@ -41,6 +41,9 @@ class TypeSummary:
         number = F.col("number")
         additions = _summarize(self._ledger.inserted_rows(after=known))
         steps = self._states.read().where(number == known).union(additions)
+        # A few steps can stand for many states, so Spark must not merge them into one task.
+        cores = self._states.spark.sparkContext.defaultParallelism
+        steps = steps.repartition(cores, "property_type")
         by_load = Window.partitionBy("property_type").orderBy(number)
         running = [combine(name).over(by_load).alias(name) for name, combine in _COMBINE.items()]
         # A type's state lasts until the next load that adds to it.

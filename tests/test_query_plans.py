@@ -40,7 +40,14 @@ def test_a_price_text_is_searched_once_and_without_python(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["validate_records", "feed_reconciliation", "rejected_records", "misread_prices"]
+    "name",
+    [
+        "feed_reconciliation",
+        "misread_prices",
+        "rejected_records",
+        "repair_diff",
+        "validate_records",
+    ],
 )
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, configure, name):
     configure({"spark.sql.adaptive.enabled": "false"})
