@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.operators.skew import split_by_group_size
+from listing_lake.operators.skew import Lookup, split_by_group_size
 from listing_lake.workspace import checkpoint
 
 MAX_EDGES_PER_TASK = 100_000
@@ -92,5 +92,5 @@ def _downward(edges: DataFrame, scope: list[str]) -> DataFrame:
 def _to_least_neighbour(links: DataFrame, scope: list[str]) -> DataFrame:
     """Edges from each ``other`` end to the least of its ``node`` and all that node's others."""
     least = links.groupBy(*scope, "node").agg(F.min(F.least("node", "other")).alias("low"))
-    edges = links.join(least, [*scope, "node"]).withColumnRenamed("other", "high")
+    edges = Lookup(least, [*scope, "node"]).join_to(links).withColumnRenamed("other", "high")
     return edges.where(F.col("low") < F.col("high"))

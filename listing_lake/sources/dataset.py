@@ -32,22 +32,22 @@ def raw_listings(spark: SparkSession, data_dir: str, spread: bool = True) -> Dat
 
     Parsing them is costly, so a table too small for Spark to split is ``spread`` over all cores.
     """
-    path = _path(data_dir, "raw_listings")
+    path = table_path(data_dir, "raw_listings")
     records = _read(spark, path, RAW_SCHEMA)
-    return _on_all_cores(records, path, "seq") if spread else records
+    return on_all_cores(records, path, "seq") if spread else records
 
 
 def stream_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scrapes as a stream, which goes on as they are added to the folder."""
     reader = spark.readStream.schema(RAW_SCHEMA).options(**EVERY_FILE)
-    return reader.parquet(_path(data_dir, "raw_listings"))
+    return reader.parquet(table_path(data_dir, "raw_listings"))
 
 
 def feed_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The archive of delivered JSON Lines files, one row per line; ``line_id`` orders a file."""
-    path = _path(data_dir, "feed_lines")
+    path = table_path(data_dir, "feed_lines")
     lines = _read(spark, path, FEED_LINES_SCHEMA)
-    return _on_all_cores(lines, path, "line_id") if spread else lines
+    return on_all_cores(lines, path, "line_id") if spread else lines
 
 
 def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +56,17 @@ def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     They are read with the columns that they really have, so that a load lacking one is refused
     and not filled with nulls.
     """
-    return spark.read.parquet(_path(data_dir, "staged_listings"))
+    return spark.read.parquet(table_path(data_dir, "staged_listings"))
 
 
 def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table as earlier loads left it, before any business filter."""
-    return _read(spark, _path(data_dir, "stored_listings"), LISTING_SCHEMA)
+    return _read(spark, table_path(data_dir, "stored_listings"), LISTING_SCHEMA)
 
 
 def filter_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named parameter sets for the business filter."""
-    return _read(spark, _path(data_dir, "filter_settings"), FILTER_SETTINGS_SCHEMA)
+    return _read(spark, table_path(data_dir, "filter_settings"), FILTER_SETTINGS_SCHEMA)
 
 
 @contextmanager
@@ -80,7 +80,7 @@ def restored_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
 def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
     """A new table in scratch space that starts with the stored listings."""
     table = ListingTable(spark, scratch_folder(spark, "listings"))
-    table.start_from(_path(data_dir, "stored_listings"))
+    table.start_from(table_path(data_dir, "stored_listings"))
     return table
 
 
@@ -89,7 +89,8 @@ def table_name(name: str) -> str:
     return f"{name}.parquet"
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
     return f"{data_dir}/{table_name(name)}"
 
 
@@ -97,7 +98,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
-def _on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
     """Shuffle a small table if its scan would keep fewer than half of the useful tasks busy."""
     spark = rows.sparkSession
     size = Folder(spark, path).total_bytes()

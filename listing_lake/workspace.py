@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.sources.files import Folder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -59,6 +61,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as a compressed table inside a folder, and read them from there.
+
+    Unlike a checkpoint, the table can be read column by column. Nothing needs the shuffle files
+    behind it any more, so Spark frees them at once, which lowers a long job's peak use of disk.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _temporary_root(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
