@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from listing_lake.workspace import checkpoint
 
@@ -53,7 +53,8 @@ def split_by_group_size(
 
 def _measure(values: DataFrame) -> tuple[int, int]:
     """The number of rows, and their approximate size in memory in bytes."""
-    texts = [field.name for field in values.schema if isinstance(field.dataType, StringType)]
+    sized = StringType | BinaryType
+    texts = [field.name for field in values.schema if isinstance(field.dataType, sized)]
     text_sizes = (F.zeroifnull(F.octet_length(text)) for text in texts)
     row_size = sum(text_sizes, F.lit(_BYTES_PER_FIELD * len(values.columns)))
     count, size = values.agg(F.count("*"), F.sum(row_size)).first()
