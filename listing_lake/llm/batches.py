@@ -24,15 +24,16 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*cuts, len(values)])]
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column computed from slices of the ``text`` column, one value per text."""
+def over_texts(function: Callable[..., pa.Array], returns: str, *others: str) -> Column:
+    """A column computed from slices of the ``text`` column and any others, one value per text."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part] for column in columns] for part in slices(columns[0]))
+        return pa.concat_arrays([function(*part) for part in parts])
 
     _prefer_small_batches(SparkSession.active())
     # Catalyst would otherwise run the function once more for every filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(whole_text())
+    return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(), *others)
 
 
 def map_slices(

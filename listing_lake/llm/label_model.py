@@ -1,6 +1,9 @@
 """Estimating how reliable labelers are from their agreement, by expectation-maximisation.
 
 A labeler that does not abstain is right with a probability of its own, independently of the others.
+Votes alone cannot tell a rare class from a bad labeler, so both classes start out equally likely
+and no labeler is taken to be worse than chance.
+
 See Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates" (1979).
 """
 
@@ -11,8 +14,7 @@ from listing_lake.llm.logistic import sigmoid
 # Every labeler starts as if it had been right in this share of this many votes.
 _PRIOR_ACCURACY = 0.85
 _PRIOR_VOTES = 20
-_ACCURACY_RANGE = (0.02, 0.98)
-_BALANCE_RANGE = (0.2, 0.8)
+_ACCURACY_RANGE = (0.5, 0.98)
 _ROUNDS = 200
 
 
@@ -23,15 +25,10 @@ def estimate_reliabilities(
 
     A row of ``votes`` is a pattern of 1, 0 and -1, one per labeler, that ``counts`` cases showed.
     """
-    accuracy, balance = np.full(votes.shape[1], _PRIOR_ACCURACY), _BALANCE_RANGE[0]
+    accuracy = np.full(votes.shape[1], _PRIOR_ACCURACY)
     for _ in range(_ROUNDS):
-        truth = np.where(known_true, 1, sigmoid(_log_odds(balance) + votes @ _log_odds(accuracy)))
+        truth = np.where(known_true, 1, sigmoid(votes @ np.log(accuracy / (1 - accuracy))))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         accuracy = (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (counts @ (votes != 0) + _PRIOR_VOTES)
         accuracy = accuracy.clip(*_ACCURACY_RANGE)
-        balance = np.clip(counts @ truth / (counts.sum() + _PRIOR_VOTES), *_BALANCE_RANGE)
     return accuracy, truth
-
-
-def _log_odds(chance: np.ndarray | float) -> np.ndarray:
-    return np.log(chance / (1 - chance))

@@ -1,4 +1,4 @@
-"""Removing repeated passages by hashing every run of consecutive sentences.
+"""Removing repeated passages by hashing every run of several consecutive sentences.
 
 All spans of the corpus meet by their hash, where only the first place of each survives. That is an
 aggregation, so a passage that a third of the corpus shares leaves each task as one row. The first
@@ -7,31 +7,36 @@ places are joined back to their documents, and every other span of a document is
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from listing_lake.llm.expressions import DOCUMENT_KEY, indexes, keyed, let, whole_text, with_fields
+from listing_lake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
+from listing_lake.llm.batches import over_texts, struct_array
+from listing_lake.llm.expressions import DOCUMENT_KEY, keyed, with_fields
 
-# A sentence runs to the end of its line, to a full-width stop, or to a stop before white space,
-# and takes the white space after it along. So the sentences of a text add up to that text.
-_SENTENCE = (
-    r"(?!\z)\s*+(?:[^.!?。！？\n]++|[.!?]++(?![\"'”’»)]*+(?:\s|\z)))*+"
-    r"[.!?。！？]*+[\"'”’»)]*+\s*+"
-)
+# A sentence ends with its line, with a full-width stop, or with a stop before white space.
+_SENTENCE_END = r"""(?:[.!?]["'”’»)]*\s|[。！？\n])\s*"""
+_NEVER_IN_UTF8 = b"\xff"
+_SPANS_SCHEMA = "array<struct<high: long, low: long, number: int>>"
+_RESULT_SCHEMA = "kept_text string, n_sentences long, n_removed long, removed_chars long"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are compared.
+    """Which runs of sentences count as a span.
 
-    Every run of ``sentences`` is a span, unless it has fewer than ``min_chars`` characters and so
-    would recur by chance. A shorter run is a span if it has ``long_chars``, since a few very long
-    sentences are a passage too. Sentences are compared exactly, but for the amount of white space.
+    A span has at least ``sentences`` of them, and at least ``min_chars`` characters, since a few
+    very short sentences recur by chance. With ``long_chars``, fewer sentences are a span too.
+    Sentences are compared exactly, but for the white space around them.
     """
 
     sentences: int = 3
-    min_chars: int = 40
-    long_chars: int = 200
+    min_chars: int = 100
+    long_chars: int = 160
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -43,63 +48,82 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     one document, which does not repeat itself.
     """
     docs = keyed(docs)
-    spans = docs.select(*DOCUMENT_KEY, F.inline(_spans(_sentences(), rule)))
+    spans = over_texts(lambda texts: _Spans(texts, rule).hashed(), _SPANS_SCHEMA)
     firsts = (
-        spans.groupBy("hash", "check")
+        docs.select(*DOCUMENT_KEY, spans.alias("spans"))
+        .select(*DOCUMENT_KEY, F.inline("spans"))
+        .groupBy("high", "low")
         .agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first"))
         .select("first.*")
+        # A document's spans are scattered over all tasks, so there is nothing to combine first.
+        .repartition(*DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list("number").alias("_firsts"))
     )
+    result = over_texts(
+        lambda texts, numbers: _Spans(texts, rule).keeping(numbers), _RESULT_SCHEMA, "_firsts"
+    )
     joined = docs.join(firsts, DOCUMENT_KEY, "left")
-    result = let(_sentences(), lambda sentences: _without_repeats(sentences, rule))
     return with_fields(joined, result).drop(*DOCUMENT_KEY, "_firsts")
 
 
-def _sentences() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_SENTENCE), 0)
-
-
-def _spans(sentences: Column, rule: SpanRule) -> Column:
-    """Each span's 128 bits of ``hash`` and ``check``, and a ``number`` for its start and length."""
-
-    def of_length(plain: Column, length: int) -> Column:
-        least = rule.min_chars if length == rule.sentences else rule.long_chars
-
-        def run(start: Column) -> list[Column]:
-            return [plain[start + at] for at in range(length)]
-
-        def span(start: Column) -> Column:
-            return F.struct(
-                F.xxhash64(*run(start)).alias("hash"),
-                F.xxhash64(F.lit(length), *run(start)).alias("check"),
-                (start * rule.sentences + length - 1).alias("number"),
-            )
+class _Spans:
+    """The shortest span from each sentence on, and up to each sentence, in a slice of texts.
 
-        starts = indexes(F.size(plain) - length + 1)
-        return F.transform(F.filter(starts, lambda at: sum(map(F.length, run(at))) >= least), span)
-
-    lengths = range(1, rule.sentences + 1)
-    return let(
-        F.transform(sentences, lambda each: F.trim(F.regexp_replace(each, r"\s{2,}|[\t-\r]", " "))),
-        lambda plain: F.concat(*(of_length(plain, length) for length in lengths)),
-    )
-
-
-def _without_repeats(sentences: Column, rule: SpanRule) -> Column:
-    def covered_by(number: Column) -> Column:
-        start = F.floor(number / rule.sentences).cast("int")
-        return F.sequence(start, start + number % rule.sentences)
+    Together they cover every longer span, so no other needs a hash.
+    """
 
-    def summary(kept: Column) -> Column:
-        text = F.array_join(kept, "")
-        return F.struct(
-            text.alias("kept_text"),
-            F.size(sentences).cast("long").alias("n_sentences"),
-            (F.size(sentences) - F.size(kept)).cast("long").alias("n_removed"),
-            (F.length(whole_text()) - F.length(text)).cast("long").alias("removed_chars"),
+    def __init__(self, texts: pa.Array, rule: SpanRule):
+        marked = pc.replace_substring_regex(texts, _SENTENCE_END, rb"\0" + _NEVER_IN_UTF8)
+        pieces = pc.split_pattern(marked.cast(pa.binary()), _NEVER_IN_UTF8)
+        filled = pc.not_equal(pieces.flatten(), b"")
+        self.sentences = pieces.flatten().filter(filled).cast(pa.string())
+        self.trimmed = pc.ascii_trim_whitespace(self.sentences)
+        rows = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+        self.sentence_offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+
+        count, sizes = len(rows), pc.utf8_length(self.trimmed).to_numpy()
+        starts = np.concatenate([np.arange(count), count - _shortest_ends(sizes[::-1], rule)])
+        ends = np.concatenate([_shortest_ends(sizes, rule), count - np.arange(count)])
+        inside = (starts >= 0) & (ends <= count)
+        inside[inside] = rows[starts[inside]] == rows[ends[inside] - 1]
+        distinct = pc.unique(np.sort(starts[inside] * (count + 1) + ends[inside])).to_numpy()
+        self.starts, self.ends = np.divmod(distinct, count + 1)
+        self.offsets = np.searchsorted(self.starts, self.sentence_offsets)
+
+    def hashed(self) -> pa.Array:
+        """Per text, each span's hash of 128 bits and its number within the text."""
+        data, offsets = flat_bytes(pc.binary_join_element_wise(self.trimmed, "", "\n"))
+        parts = map(slice, offsets[self.starts].tolist(), offsets[self.ends].tolist())
+        digests = b"".join(map(xxh3_128_digest, map(data.tobytes().__getitem__, parts)))
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        numbers = ranges(0, np.diff(self.offsets)).astype(np.int32)
+        spans = struct_array(high=high, low=low, number=numbers)
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), spans)
+
+    def keeping(self, numbers: pa.Array) -> pa.Array:
+        """Per text, what is left if all spans go but those with the given numbers."""
+        repeated = np.ones(len(self.starts), bool)
+        rows = pc.list_parent_indices(numbers).to_numpy()
+        repeated[self.offsets[rows] + numbers.flatten().to_numpy()] = False
+        removed = np.zeros(len(self.sentences), bool)
+        removed[ranges(self.starts[repeated], (self.ends - self.starts)[repeated])] = True
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.diff(offsets_of(values)[self.sentence_offsets])
+
+        data, offsets = flat_bytes(self.sentences.filter(~removed))
+        return struct_array(
+            kept_text=binary_array(data, offsets[offsets_of(per_text(~removed))]).cast(pa.string()),
+            n_sentences=np.diff(self.sentence_offsets),
+            n_removed=per_text(removed),
+            removed_chars=per_text(removed * pc.utf8_length(self.sentences).to_numpy()),
         )
 
-    repeats = F.array_except(_spans(sentences, rule)["number"], F.coalesce("_firsts", F.array()))
-    kept = F.array_except(indexes(F.size(sentences)), F.flatten(F.transform(repeats, covered_by)))
-    return let(F.transform(kept, lambda at: sentences[at]), summary)
+
+def _shortest_ends(sizes: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """Where the shortest span from each sentence on ends; beyond the last one if there is none."""
+    reached = offsets_of(sizes)
+    enough = np.searchsorted(reached, reached[:-1] + rule.min_chars)
+    plenty = np.searchsorted(reached, reached[:-1] + rule.long_chars)
+    return np.minimum(np.maximum(np.arange(len(sizes)) + rule.sentences, enough), plenty)
