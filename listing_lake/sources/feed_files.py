@@ -1,8 +1,13 @@
 """JSON Lines feed files, read in parallel without losing the order of their lines.
 
-A feed file is either a plain file or, if it is too large for one writer, a folder
-``file=_<name>`` of numbered pieces. A plain file is named by its path within the feed's folder,
-such as ``2021/02/17/feed.jsonl``. The feed's order is by file name, then by line.
+A feed file is either a plain file or, if it is too large for one writer, a folder of numbered
+pieces. A plain file is named by its path within the feed's folder, such as ``2021/feed.jsonl``. The
+feed's order is by file name, then by line.
+
+A folder of pieces is called ``file=_<name in hexadecimal>``, which any file system can hold. A line
+of a piece may start with a tag between two record separators, which is not part of the line. The
+tag holds the rest of a name that is too long for a folder. It also shields a line that starts with
+a byte-order mark, which a reader would drop wherever a piece happens to begin.
 """
 
 import re
@@ -21,6 +26,8 @@ EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 # The underscore keeps the folder's value from ever being empty.
 _PIECES_COLUMN, _NAME_PREFIX = "file", "_"
 _PIECES_FOLDER = f"{_PIECES_COLUMN}={_NAME_PREFIX}"
+_NAME_DIGITS_IN_FOLDER = 180
+_TAG_MARK, _BYTE_ORDER_MARK = "\x1e", "\ufeff"
 
 _FROM_FIRST_WILDCARD = re.compile(r"[^/]*[*?\[{].*")
 
@@ -78,13 +85,19 @@ def with_line_numbers(
 
 def restore_feed(archived_lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Write archived lines (``file_name``, ``line_id``, ``line_text``) to a new folder as files."""
-    portable_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    name, text = F.hex("file_name"), F.col("line_text")
+    rest = F.substr(name, F.lit(_NAME_DIGITS_IN_FOLDER + 1))
+    is_long = 2 * F.octet_length("file_name") > _NAME_DIGITS_IN_FOLDER
+    digest = F.when(is_long, F.sha2("file_name", 256))
+    portable_name = F.concat_ws("-", F.substring(name, 1, _NAME_DIGITS_IN_FOLDER), digest)
+    needs_tag = is_long | text.startswith(_BYTE_ORDER_MARK) | text.startswith(_TAG_MARK)
+    tagged = F.when(needs_tag, F.concat_ws(_TAG_MARK, F.lit(""), rest, text)).otherwise(text)
     layout = [*subfolders, _PIECES_COLUMN]
     (
         archived_lines.repartitionByRange("file_name", "line_id")
         .withColumn(_PIECES_COLUMN, F.concat(F.lit(_NAME_PREFIX), portable_name))
         .sortWithinPartitions(*layout, "line_id")
-        .select(*layout, "line_text")
+        .select(*layout, tagged)
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(*layout)
         .text(folder)
@@ -95,11 +108,12 @@ def _lines(text: DataFrame, feed_path: str) -> DataFrame:
     path, name, folder = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("folder")
     root = Folder(text.sparkSession, _FROM_FIRST_WILDCARD.sub("", feed_path) or ".").url_stem()
     below_root = F.substr(path, F.instr(path, root) + len(root))
-    plain_name = _unescape(F.when(path.contains(root), below_root).otherwise(name), times=1)
+    plain_name = _unescape(F.when(path.contains(root), below_root).otherwise(name))
 
     is_piece = folder.startswith(_PIECES_FOLDER)
-    # A folder's name was escaped three times: by restore_feed, by Spark's writer and as a URI.
-    restored_name = _unescape(F.substr(folder, F.lit(len(_PIECES_FOLDER) + 1)), times=3)
+    tagged = F.when(F.col("value").startswith(_TAG_MARK) & is_piece, F.split("value", _TAG_MARK, 3))
+    name_start = F.substring_index(F.substr(folder, F.lit(len(_PIECES_FOLDER) + 1)), "-", 1)
+    restored_name = F.unhex(F.concat_ws("", name_start, F.get(tagged, 1))).cast("string")
     piece_number = F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("bigint")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return text.select("value", "_metadata", parent.alias("folder")).select(
@@ -107,12 +121,10 @@ def _lines(text: DataFrame, feed_path: str) -> DataFrame:
         F.when(is_piece, piece_number).otherwise(0).alias("piece"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.to_date("_metadata.file_modification_time").alias("feed_date"),
-        F.col("value").alias("line_text"),
+        F.coalesce(F.get(tagged, 2), "value").alias("line_text"),
     )
 
 
-def _unescape(name: Column, times: int) -> Column:
-    plain = name
-    for _ in range(times):
-        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+def _unescape(name: Column) -> Column:
+    plain = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), plain).otherwise(name)

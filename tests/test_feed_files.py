@@ -2,17 +2,25 @@
 
 import gzip
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.plans.ingest import quarantined, scan_feed, triage
+from listing_lake.plans.ingest import quarantine_of, quarantined, scan_feed, split_feed, triage
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import feed_order, read_feed, restore_feed, with_line_numbers
+from listing_lake.streaming.loading import start_feed_load
+from listing_lake.streaming.replay import replay_feed
 from listing_lake.workspace import checkpoint
 from tests.builders import line, values, write_feed
 
 
+def archive_of(spark, lines):
+    rows = [(line_id, name, text) for line_id, (name, text) in enumerate(lines)]
+    return spark.createDataFrame(rows, dataset.FEED_LINES_SCHEMA)
+
+
 def numbered_lines(spark, path):
     lines = checkpoint(read_feed(spark, path))
     return values(with_line_numbers(lines, lines), "file_name", "line_no", "line_text")
@@ -46,6 +54,38 @@ def test_an_archive_survives_being_written_in_many_pieces(spark, data_dirs, tmp_
     assert numbered_lines(spark, str(tmp_path / "feed")) == expected
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+@pytest.mark.parametrize("pieces", [1, 4])
+def test_a_line_keeps_its_byte_order_mark_wherever_a_piece_starts(
+    spark, table, tmp_path, configure, pieces, streamed
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": pieces})
+    # Made up for the test: lines that a byte-order mark makes malformed.
+    texts = ["\ufeff" + line(id=f"{number:02d}") for number in range(40)]
+    archive = archive_of(spark, [("a.jsonl", text) for text in texts])
+    if streamed:
+        replay_feed(archive, partial(start_feed_load, table=table))
+    else:
+        restore_feed(archive, str(tmp_path / "feed"))
+        assert len(list(tmp_path.rglob("part-*"))) == pieces
+        split_feed(str(tmp_path / "feed"), table, quarantine_of(table))
+    assert table.read().count() == 0
+    assert values(quarantine_of(table).read(), "line_no", "line_text") == list(enumerate(texts, 1))
+
+
+def test_names_of_any_length_and_script_keep_their_order(spark, table, tmp_path):
+    names = ["", "../a", "A", "a", "я" * 45, "я" * 100 + "1", "я" * 100 + "2", "東" * 3000]
+    texts = ["\x1e", "\x1e41\x1e\ufeff", "", line()]
+    archive = archive_of(spark, [(name, text) for name in reversed(names) for text in texts])
+    restore_feed(archive, str(tmp_path / "feed"))
+    expected = [(name, n, text) for name in names for n, text in enumerate(texts, start=1)]
+    assert numbered_lines(spark, str(tmp_path / "feed")) == expected
+
+    rivals = archive_of(spark, [(name, line(municipality=name)) for name in names[:4:-1]])
+    replay_feed(rivals, partial(start_feed_load, table=table), deliveries=1)
+    assert values(table.read(), "municipality") == [names[5]]
+
+
 def test_line_numbers_survive_the_loss_of_all_cached_lines(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     path = write_feed(tmp_path, {name: [line(), line(), ""] * 40 for name in "ab"})
