@@ -25,8 +25,8 @@ from listing_lake.sources.table import Table
 
 _MODEL_SCHEMA = "kind string, name string, value double"
 
-# Unit prices further than this factor from the median are taken as misread and not learnt from.
-_MISREAD_FACTOR = 8
+# A listing whose unit price is this factor away from the usual one of its market counts half.
+_HALF_WEIGHT_FACTOR = 2
 # An effect rests on its own listings plus this many imagined ones without any effect.
 _PRIOR_LISTINGS = 0.5
 # How far the trend is followed beyond the dates that it was learnt from.
@@ -97,16 +97,18 @@ class PriceModel:
 
 
 def train_price_model(listings: DataFrame, location: str) -> PriceModel:
-    """Learn from listings, of which some may have misread prices, and store the model."""
+    """Learn from all listings with finite measures, and store the model.
+
+    Some prices are misread, so a listing counts the less, the further it is from its own market.
+    """
     finite = listings.where(
         is_positive_finite(F.col(UNIT_PRICE)) & is_positive_finite(F.col("living_area"))
     )
     ranges = _typical_ranges(finite)
     features, ln_median = ranges.features(), math.log(ranges.median_unit_price)
-    data = finite.withColumns({**_names(), **features, "target": F.ln(UNIT_PRICE)}).where(
-        F.abs(F.col("target") - ln_median) <= math.log(_MISREAD_FACTOR)
-    )
-    fit = fit_with_group_levels(data, list(_names()), list(features), "target")
+    data = finite.withColumns({**_names(), **features, "target": F.ln(UNIT_PRICE)})
+    data = _with_weight(data, ln_median)
+    fit = fit_with_group_levels(data, list(_names()), list(features), "target", F.col("weight"))
     (base,) = fit.levels.agg(F.coalesce(_weighted_mean(F.col("level")), F.lit(ln_median))).first()
 
     spark = listings.sparkSession
@@ -137,6 +139,21 @@ def _typical_ranges(listings: DataFrame) -> _Ranges:
     return _Ranges(math.exp(ln_median or 0), *(ln_areas or [0.0] * 2), *(years or [0.0] * 3))
 
 
+def _with_weight(data: DataFrame, overall: float) -> DataFrame:
+    """Weigh each listing by what is left of its ``target`` after the medians of type and place.
+
+    The median of one or two listings may itself be misread, so only part of it is taken off.
+    """
+    residual, squared_count = F.col("residual"), F.count("*") ** 2
+    median = rounded_quantiles(residual, [0.5])[0] * squared_count / (squared_count + 2)
+    data = data.withColumn("residual", F.col("target") - overall)
+    for key in ("type", "place"):
+        medians = Lookup(data.groupBy(key).agg(median.alias("median")), [key])
+        data = medians.join_to(data).withColumn("residual", residual - F.col("median"))
+        data = data.drop("median")
+    return data.withColumn("weight", 1 / (1 + (residual / math.log(_HALF_WEIGHT_FACTOR)) ** 4))
+
+
 def _place_and_type_effects(cells: DataFrame) -> DataFrame:
     """Split the level of each place and type into an effect of the type and one of the place."""
     of_type = _weighted_mean(F.col("level"), _PRIOR_LISTINGS).alias("value")

@@ -9,7 +9,7 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.workspace import checkpoint
@@ -19,24 +19,39 @@ _LEAST_VARIANCE = 1e-13
 
 
 class GroupedFit(NamedTuple):
-    """The slope of each feature, each group's ``level`` and ``rows``, and the number of rows."""
+    """The slope of each feature, each group's ``level`` and ``rows``, and the number of rows.
+
+    Rows count by their weight.
+    """
 
     slopes: dict[str, float]
     levels: DataFrame
-    rows: int
+    rows: int | float
 
 
 def fit_with_group_levels(
-    data: DataFrame, keys: Sequence[str], features: Sequence[str], target: str
+    data: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    weight: Column | None = None,
 ) -> GroupedFit:
     """Fit ``target = level[keys] + slopes . features``; among equal fits, take the least slopes."""
-    names = [*features, target]
+    names, weight = [*features, target], F.lit(1) if weight is None else weight
     pairs = list(combinations_with_replacement(range(len(names)), 2))
+
+    def mean(name: str) -> Column:
+        return F.sum(weight * F.col(name)) / F.sum(weight)
+
+    def covariance_of(first: str, second: str) -> Column:
+        joint = F.covar_pop(weight * F.col(first), second)
+        return (joint - mean(first) * F.covar_pop(weight, second)) / F.avg(weight)
+
     groups = checkpoint(
         data.groupBy(*keys).agg(
-            F.count("*").alias("rows"),
-            *(F.avg(name).alias(name) for name in names),
-            F.array(*(F.covar_pop(names[i], names[j]) for i, j in pairs)).alias("covariances"),
+            F.sum(weight).alias("rows"),
+            *(mean(name).alias(name) for name in names),
+            F.array(*(covariance_of(names[i], names[j]) for i, j in pairs)).alias("covariances"),
         )
     )
     weighted = [F.expr(f"sum(rows * covariances[{index}])") for index in range(len(pairs))]

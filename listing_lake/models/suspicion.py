@@ -21,8 +21,8 @@ SUSPICIOUS_SCORE = 5.0
 _NORMAL_IQR = 1.349
 # Log prices and areas are taken to spread at least this much, even if all known ones are equal.
 _LEAST_SPREAD = 0.05
-# A type with fewer listings is measured against the areas of all types.
-_LEAST_LISTINGS = 30
+# With this many listings, a type's own areas count as much as those of all types.
+_EQUAL_WEIGHT_LISTINGS = 10
 # Keeps the score of an infinite price finite.
 _LARGEST_DEVIATION = 1e6
 
@@ -74,13 +74,12 @@ def learn_norms(listings: DataFrame, model: PriceModel) -> Norms:
     )
     area = _centre_and_spread(F.ln("living_area"))
     overall = model.with_estimate(finite).agg(_centre_and_spread(_price_error()), area).first()
-    by_type = (
-        _with_type(finite)
-        .groupBy("type")
-        .agg(area.alias("area"), F.count("*").alias("listings"))
-        .where(F.col("listings") >= _LEAST_LISTINGS)
-        .select("type", "area.*")
+    weight = F.count("*") / (F.count("*") + _EQUAL_WEIGHT_LISTINGS)
+    blended = (
+        (weight * area[name] + (1 - weight) * of_all).alias(name)
+        for name, of_all in overall[1].asDict().items()
     )
+    by_type = _with_type(finite).groupBy("type").agg(*blended)
     return Norms(model, tuple(overall[0]), tuple(overall[1]), Lookup(by_type, ["type"]))
 
 

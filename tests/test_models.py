@@ -129,6 +129,29 @@ def test_training_does_not_depend_on_how_rows_are_split(stored, price_model, tmp
     assert_same_rows(*(model.with_estimate(stored).collect() for model in (price_model, retrained)))
 
 
+def test_a_cheap_town_is_a_market_of_its_own_and_a_misread_price_is_not(spark, tmp_path):
+    def homes(town, unit_price, how_many):
+        prices = [unit_price * (0.9 + 0.05 * ((n + 2) % 5)) for n in range(how_many)]
+        return [{"municipality": town, "price": 100 * each, UNIT_PRICE: each} for each in prices]
+
+    real = homes("Bern", 5000, 900) + homes("Cheap", 550, 100)
+    stored = listings(spark, *real, *homes("Bern", 5, 30), *homes("Hamlet", 5, 1))
+    model = train_price_model(stored, str(tmp_path))
+    scored = suspicion.learn_norms(stored, model).score(stored)
+    estimates = dict(values(scored, "municipality", "estimated_price"))
+    assert estimates == pytest.approx({"Bern": 500_000, "Cheap": 55_000, "Hamlet": 400_000}, 0.05)
+    assert values(scored.where("suspicious"), "id") == [f"n{n}" for n in range(1000, 1031)]
+
+
+def test_scores_change_smoothly_with_the_size_of_a_type(spark, price_model):
+    sizes = range(27, 33)
+    garages = [{"property_type": f"box {n}", "living_area": 15.0} for n in sizes for _ in range(n)]
+    norms = suspicion.learn_norms(listings(spark, *[{}] * 1000, *garages), price_model)
+    by_type = dict(values(norms.score(listings(spark, *garages)), "property_type", "score"))
+    scores = np.array([by_type[f"box {n}"] for n in sizes])
+    assert np.abs(scores[1:] / scores[:-1] - 1).max() < 0.05
+
+
 def test_a_model_that_was_never_stored_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         PriceModel(spark, str(tmp_path))
