@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.operators.graphs import connected_components
-from listing_lake.operators.skew import Lookup
+from listing_lake.operators.skew import salted_join
 from listing_lake.schema import MARKET
 from listing_lake.workspace import checkpoint
 
@@ -42,7 +42,7 @@ def relisting_clusters(listings: DataFrame) -> DataFrame:
     )
     cells = checkpoint(_cells_with_runs(located))
     clusters = cells.select(*_CELL, "run").join(_cluster_of_each_run(cells), _RUN).drop("run")
-    clustered = Lookup(clusters, _CELL).join_to(located.select(*_CELL, "id"))
+    clustered = salted_join(located.select(*_CELL, "id"), clusters, _CELL, "inner")
     # An infinite price is no definite distance from any other.
     unlinked = listings.where(~finite).select("id", "id", F.lit(1), "day")
     return clustered.select("id", "cluster_id", "cluster_size", "first_seen").union(unlinked)

@@ -34,7 +34,7 @@ class Lookup:
         """Join with ``rows`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.values), self.keys, how)
-        return _salted_join(rows, self.values, self.keys, how)
+        return salted_join(rows, self.values, self.keys, how)
 
 
 def split_by_group_size(
@@ -51,32 +51,33 @@ def split_by_group_size(
     return large.join_to(rows, "left_anti"), large.join_to(rows, "left_semi")
 
 
-def _measure(values: DataFrame) -> tuple[int, int]:
-    """The number of rows, and their approximate size in memory in bytes."""
-    sized = StringType | BinaryType
-    texts = [field.name for field in values.schema if isinstance(field.dataType, sized)]
-    text_sizes = (F.zeroifnull(F.octet_length(text)) for text in texts)
-    row_size = sum(text_sizes, F.lit(_BYTES_PER_FIELD * len(values.columns)))
-    count, size = values.agg(F.count("*"), F.sum(row_size)).first()
-    return count, size or 0
-
-
-def _salted_join(rows: DataFrame, values: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys).alias("key_hash")
+def salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by shuffle, with each frequent key of ``rows`` spread over as many tasks as it needs."""
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     frequent = checkpoint(
         rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
         .limit(_MOST_SALTED_KEYS)
     )
 
     def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(frequent), "key_hash", "left")
-        return marked.fillna({"salts": 1}).drop("key_hash")
+        marked = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
+        return marked.fillna({"_salts": 1}).drop("_key_hash")
 
-    spread = with_salts(rows).withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "salts"))
+    spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
     copies = with_salts(values).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
-    return spread.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return spread.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _measure(values: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their approximate size in memory in bytes."""
+    sized = StringType | BinaryType
+    texts = [field.name for field in values.schema if isinstance(field.dataType, sized)]
+    text_sizes = (F.zeroifnull(F.octet_length(text)) for text in texts)
+    row_size = sum(text_sizes, F.lit(_BYTES_PER_FIELD * len(values.columns)))
+    count, size = values.agg(F.count("*"), F.sum(row_size)).first()
+    return count, size or 0

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.operators.skew import Lookup
+from listing_lake.operators.skew import salted_join
 from listing_lake.operators.trends import trailing_sum
 from listing_lake.schema import MARKET, UNIT_PRICE
 
@@ -33,15 +33,11 @@ def value_from_comparables(
     )
     sums = _comparable_sums(cells, max_age_days, area_tolerance)
     estimate = F.col("total") / F.col("comparables") * area
-    return (
-        Lookup(sums, _CELL)
-        .join_to(located.select(*_CELL, "id", "price", area), "left")
-        .select(
-            "id",
-            F.coalesce("comparables", F.lit(0)).alias("comparables"),
-            estimate.alias("estimated_price"),
-            F.try_divide("price", estimate).alias("price_ratio"),
-        )
+    return salted_join(located.select(*_CELL, "id", "price", area), sums, _CELL, "left").select(
+        "id",
+        F.coalesce("comparables", F.lit(0)).alias("comparables"),
+        estimate.alias("estimated_price"),
+        F.try_divide("price", estimate).alias("price_ratio"),
     )
 
 
