@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 # With (?U), \d is a decimal digit of any script and \s is any Unicode white space.
 _DIGIT = r"(?U)\d"
 _FIRST_DIGIT_RUN = r"(?U)\d(?:[\d\s]*\d)?"
-# Digits in separated groups of three, or four or more digits in a row.
-_AMOUNT = r"(?U)(?<!\d)(?:\d{1,3}(?:[,.'’\s]\d{3}(?!\d))++|\d{4,})"
+# An amount is written in millions, or is a whole run of digits with any further groups of three.
+_MILLIONS = r"\d++(?:[.,]\d++)?\s*+(?i:mio\b\.?|million\w*+)"
+_AMOUNT = rf"(?<!\d)(?:{_MILLIONS}|\d++(?:\s++\d++|[,.'’]\d{{3}}(?!\d))*+)"
+_CENTS = r"(?:[.,]\d\d?)?"
+_CURRENCY = r"(?:[€$£]|(?<!\p{L})(?i:chf|eur|euros?|fr|gbp|usd)(?!\p{L})\.?)"
+# An amount, or a range of them, that a currency sign or the Swiss ".-" marks as money.
+_MONEY = (
+    rf"{_CURRENCY}\s*+{_AMOUNT}"
+    rf"|{_AMOUNT}{_CENTS}(?:\s*+[-–]\s*+{_AMOUNT}{_CENTS})?\s*+(?:{_CURRENCY}|\.[-–])"
+)
 
 
 def price_digits(text: Column) -> Column:
@@ -22,12 +30,20 @@ def price_digits(text: Column) -> Column:
     return F.replace(F.regexp_extract(text, _FIRST_DIGIT_RUN, 0), F.lit(" "))
 
 
-def amount_digits(text: Column) -> Column:
-    """The digits of the first amount in the thousands, read as a person would read it.
+def amount_text(text: Column) -> Column:
+    """The amount that a person would take for the price, as it is written; empty if there is none.
 
-    Unlike ``price_digits``, this skips a room count and understands ``1,250,000`` and ``645'000``.
+    That is the first one next to a currency mark, or else the first of all. Of a range, it is the
+    lower end. It never ends inside a run of digits that ``price_digits`` reads whole.
     """
-    return F.regexp_replace(F.regexp_extract(text, _AMOUNT, 0), r"(?U)\D", "")
+    money = F.regexp_substr(text, F.lit(f"(?U){_MONEY}"))
+    return F.regexp_extract(F.coalesce(money, text), f"(?U){_AMOUNT}", 0)
+
+
+def amount_digits(amount: Column) -> Column:
+    """The digits of an ``amount_text`` such as ``1,250,000``, ``645'000`` or ``1.25 Mio.``."""
+    padded = F.regexp_replace(amount, r"(?U)\A(\d+)[.,]?(\d*)\s*[Mm].*", "$1;$2" + "\\0" * 6)
+    return F.regexp_replace(padded, r"(?U);(\d{6})\d*|\D", "$1")
 
 
 def digits_value(digits: Column) -> Column:

@@ -9,23 +9,25 @@ from listing_lake.schema import LISTING_VALUES
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per id that was ``added``, ``removed`` or ``changed``, naming the changed columns."""
+    return paired_differences(_side_by_side(old, new, "full"))
+
+
+def paired_differences(pairs: DataFrame) -> DataFrame:
+    """The same for rows of an ``id`` with its ``old`` and ``new`` values, as structs or null."""
     change = (
-        F.when(F.isnull("old"), "added")
+        F.when(F.equal_null("old", "new"), None)
+        .when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")
-        .when(_differs(), "changed")
+        .otherwise("changed")
     )
     names = [F.when(F.col(f"old.{name}") != F.col(f"new.{name}"), name) for name in LISTING_VALUES]
-    return (
-        _side_by_side(old, new, "full")
-        .select(
-            "id",
-            change.alias("change"),
-            F.when(_differs(), F.concat_ws(",", *names)).alias("changed_columns"),
-            F.col("old.price").alias("old_price"),
-            F.col("new.price").alias("new_price"),
-        )
-        .where(F.isnotnull("change"))
-    )
+    return pairs.select(
+        "id",
+        change.alias("change"),
+        F.when(_differs(), F.concat_ws(",", *names)).alias("changed_columns"),
+        F.col("old.price").alias("old_price"),
+        F.col("new.price").alias("new_price"),
+    ).where(F.isnotnull("change"))
 
 
 def effective_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:

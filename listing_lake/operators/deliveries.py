@@ -4,32 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import calendar_date, month_label, month_number, normalize_date
-from listing_lake.functions.numbers import clamp
+from listing_lake.operators.trends import with_silent_days
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.settings import ON_TIME_DAYS, PROMPT_DAYS
 
 
-def delivery_volumes(records: DataFrame, baseline_days: int = 28, sigmas: float = 4) -> DataFrame:
+def delivery_volumes(
+    records: DataFrame, baseline_days: int = 28, sigmas: float = 4, least_change: float = 0.3
+) -> DataFrame:
     """Records per calendar day, silent days included, against the mean of the days before.
 
-    A day is ``unusual`` if it is more than ``sigmas`` Poisson deviations from that ``baseline``,
-    as when the scraper was down or delivered twice. Every window sees one row per day.
+    A day is ``unusual``, as when the scraper was down or delivered twice, if it is off that
+    ``baseline`` by more than ``sigmas`` Poisson deviations, which decides in a small feed, and by
+    more than the share ``least_change``, which decides in a large one.
     """
     rows, baseline = F.col("row_count"), F.col("baseline")
-    next_delivery = F.lead("feed_date").over(Window.orderBy("feed_date"))
     days_before = Window.orderBy("day").rowsBetween(-baseline_days, -1)
-    far_off = F.abs(rows - baseline) > F.sqrt(baseline) * sigmas
+    tolerance = F.greatest(F.sqrt(baseline) * sigmas, baseline * least_change)
     return (
-        records.groupBy("feed_date")
-        .count()
-        .withColumn("silent_days", F.zeroifnull(F.datediff(next_delivery, "feed_date") - 1))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), "silent_days")))
-        .select(
-            F.date_add("feed_date", "later").alias("day"),
-            F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("row_count"),
-        )
+        records.groupBy(F.col("feed_date").alias("day"))
+        .agg(F.count("*").alias("row_count"))
+        .transform(with_silent_days)
         .withColumn("baseline", F.avg(rows).over(days_before))
-        .withColumn("unusual", far_off.eqNullSafe(True))
+        .withColumn("unusual", (F.abs(rows - baseline) > tolerance).eqNullSafe(True))
     )
 
 
@@ -73,14 +70,14 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_drift(scrapes: DataFrame, width: int = 1000, last_bucket: int = 30_000) -> DataFrame:
+def unit_price_drift(scrapes: DataFrame, log_width: float = 0.2) -> DataFrame:
     """Per delivery month: how far the unit prices of valid scrapes are from the month before's.
 
     ``shift`` is the share of scrapes that would have to move to another price bucket for both
     months to look alike (their total variation distance); it is null after a silent month. Markets
     move slowly, so a jump means that the scraper has started to send another currency or format.
+    Buckets are equally wide in the logarithm, so a change shows alike at every price level.
     """
-    capped = clamp(F.col(UNIT_PRICE), 0, last_bucket)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("month_no"))
     month_before = Window.orderBy("month_no").rangeBetween(-1, -1)
     share_before = F.zeroifnull(F.max("share").over(month_before.partitionBy("bucket")))
@@ -88,7 +85,7 @@ def unit_price_drift(scrapes: DataFrame, width: int = 1000, last_bucket: int = 3
     return (
         scrapes.groupBy(
             month_number(F.col("feed_date")).alias("month_no"),
-            F.floor(capped / width).alias("bucket"),
+            F.floor(F.ln(UNIT_PRICE) / log_width).alias("bucket"),
         )
         .count()
         .withColumn("share", share)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import evaluated_once
 from listing_lake.functions.dates import calendar_date, likely_date, normalize_date
 from listing_lake.functions.numbers import round_cents
-from listing_lake.functions.prices import amount_digits, digits_value
+from listing_lake.functions.prices import amount_digits, amount_text, digits_value
 from listing_lake.functions.text import loose_name
+from listing_lake.operators.changes import paired_differences
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import after_cutoff, passes
-from listing_lake.schema import UNIT_PRICE
+from listing_lake.schema import LISTING_VALUES, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
 
 
@@ -22,7 +23,7 @@ def misread_prices(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER
     likely = F.col("likely_price")
     return (
         convert_records(records.withColumn("price_text", F.col("raw_price")))
-        .withColumn("likely_price", amount_digits(F.col("price_text")))
+        .withColumn("likely_price", amount_digits(amount_text(F.col("price_text"))))
         .withColumn("likely_price", evaluated_once(digits_value(likely)))
         .where(likely > F.col("price"))
         .withColumn(UNIT_PRICE, round_cents(likely / F.col("living_area")))
@@ -52,14 +53,33 @@ def repair_records(records: DataFrame) -> DataFrame:
 
     Apply it ahead of a load. No record is dropped, and a field that makes no sense stays as it is.
     """
-    amount = F.nullif(amount_digits(F.col("raw_price")), F.lit(""))
+    amount = F.nullif("amount", F.lit(""))
     day = F.when(_is_undated(), likely_date(F.col("scraping_date")).cast("string"))
     return (
-        records.withColumn("raw_price", evaluated_once(F.coalesce(amount, "raw_price")))
+        records.withColumn("amount", amount_digits(amount_text(F.col("raw_price"))))
+        .withColumn("raw_price", evaluated_once(F.coalesce(amount, "raw_price")))
+        .drop("amount")
         .withColumn("scraping_date", evaluated_once(F.coalesce(day, "scraping_date")))
         .withColumn("property_type", loose_name(F.col("property_type")))
     )
 
 
+def repair_effects(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
+    """The ``differences`` that ``repair_records`` makes to the table that a refresh publishes.
+
+    Each record is read once and converted in both forms, and one aggregation picks both first rows.
+    """
+    record = F.struct(*records.columns)
+    forms = F.posexplode(F.array("delivered", record)).alias("form", "record")
+    both = repair_records(records.withColumn("delivered", record)).select(forms)
+    listing = F.when(passes(settings), F.struct(*LISTING_VALUES))
+    firsts = (
+        F.min_by(listing, F.when(F.col("form") == form, F.col("seq"))).alias(side)
+        for form, side in enumerate(("old", "new"))
+    )
+    converted = convert_records(both.select("form", "record.*"))
+    return paired_differences(converted.groupBy("id").agg(*firsts))
+
+
 def _is_undated() -> Column:
     return F.isnull(calendar_date(normalize_date(F.col("scraping_date"))))

@@ -3,23 +3,29 @@
 Spells are counted per day first, so the windows here hold one row per day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.operators.trends import with_silent_days
 from listing_lake.settings import MAX_ABSENCE_DAYS
 from listing_lake.workspace import checkpoint
 
 
-def stock_per_day(spells: DataFrame) -> DataFrame:
-    """Per day on which spells start or end: how many do, and how many are ``on_offer`` that day."""
+def stock_per_day(spells: DataFrame, max_absence_days: int = MAX_ABSENCE_DAYS) -> DataFrame:
+    """Per calendar day up to the newest scrape: spells that start, end and are ``on_offer``.
+
+    A spell ends on the day it was last seen, but only once it has been missing for more than
+    ``max_absence_days``. Until then it stays on offer, so the latest days can still be revised.
+    """
+    counted = checkpoint(spells.groupBy("first_seen", "last_seen").count())
+    ended = F.when(_is_over(counted, max_absence_days), F.col("count")).otherwise(0)
+    events = F.stack(F.lit(2), "first_seen", "count", F.lit(None), "last_seen", F.lit(None), ended)
     net_so_far = F.sum(F.col("arrivals") - F.col("departures")).over(Window.orderBy("day"))
     return (
-        spells.selectExpr("stack(2, first_seen, true, last_seen, false) AS (day, is_start)")
+        counted.select(events.alias("day", "arrivals", "departures"))
         .groupBy("day")
-        .agg(
-            F.count_if("is_start").alias("arrivals"),
-            F.count_if(~F.col("is_start")).alias("departures"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("arrivals", "departures")))
+        .transform(with_silent_days)
         .withColumn("on_offer", net_so_far + F.col("departures"))
     )
 
@@ -32,8 +38,7 @@ def survival_curves(spells: DataFrame, max_absence_days: int = MAX_ABSENCE_DAYS)
     """
     start_year = F.year("first_seen").alias("start_year")
     counted = checkpoint(spells.groupBy(start_year, "days_on_market", "last_seen").count())
-    (newest,) = counted.agg(F.max("last_seen")).first()
-    is_over = F.datediff(F.lit(newest), "last_seen") > max_absence_days
+    is_over = _is_over(counted, max_absence_days)
     by_length = Window.partitionBy("start_year").orderBy("days_on_market")
     by_length_descending = Window.partitionBy("start_year").orderBy(F.desc("days_on_market"))
     return (
@@ -45,3 +50,8 @@ def survival_curves(spells: DataFrame, max_absence_days: int = MAX_ABSENCE_DAYS)
         .withColumn("at_risk", F.sum("spells").over(by_length_descending))
         .withColumn("surviving", F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length))
     )
+
+
+def _is_over(spells: DataFrame, max_absence_days: int) -> Column:
+    (newest,) = spells.agg(F.max("last_seen")).first()
+    return F.datediff(F.lit(newest), "last_seen") > max_absence_days

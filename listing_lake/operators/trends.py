@@ -59,3 +59,16 @@ def trailing_sum(value: Column | str, ordered: WindowSpec, oldest: int, newest:
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
     return up_to(newest) - up_to(oldest + 1)
+
+
+def with_silent_days(counts: DataFrame) -> DataFrame:
+    """Counts per ``day``, with zeros for the days between. The window sees one row per day."""
+    until_next = F.datediff(F.lead("day").over(Window.orderBy("day")), "day")
+    later = F.col("later")
+    filled = {name: F.when(later == 0, F.col(name)).otherwise(0) for name in counts.columns}
+    return (
+        counts.withColumn("silent_days", F.zeroifnull(until_next - 1))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .withColumns(filled | {"day": F.date_add("day", later)})
+        .select(*counts.columns)
+    )

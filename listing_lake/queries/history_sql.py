@@ -45,11 +45,17 @@ GROUP BY dated.id, first_seen
 """
 
 LISTINGS_ON_OFFER = f"""
-WITH spells AS MATERIALIZED ({TIME_ON_MARKET})
+WITH spells AS MATERIALIZED (
+    SELECT *, max(last_seen) OVER () AS newest, newest - last_seen > 60 AS is_over
+    FROM ({TIME_ON_MARKET})
+),
+days AS (
+    SELECT unnest(generate_series(min(first_seen), max(newest), INTERVAL 1 DAY))::DATE AS day
+    FROM spells
+)
 SELECT day, count(*) FILTER (first_seen = day) AS arrivals,
-    count(*) FILTER (last_seen = day) AS departures, count(*) AS on_offer
-FROM (SELECT first_seen AS day FROM spells UNION SELECT last_seen FROM spells)
-JOIN spells ON day BETWEEN first_seen AND last_seen GROUP BY day
+    count(*) FILTER (last_seen = day AND is_over) AS departures, count(id) AS on_offer
+FROM days LEFT JOIN spells ON day BETWEEN first_seen AND if(is_over, last_seen, newest) GROUP BY day
 """
 
 LISTING_SURVIVAL = f"""

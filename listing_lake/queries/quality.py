@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.operators import deliveries, municipalities, profiling, repairs
-from listing_lake.operators.changes import differences
-from listing_lake.operators.conversion import convert_records, first_valid_scrapes
-from listing_lake.operators.filters import keep_passing
+from listing_lake.operators.conversion import convert_records
 from listing_lake.sources import dataset
 
 
@@ -31,10 +29,7 @@ def misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What repairing misread fields would add to, remove from and change in the published table."""
-    records = dataset.raw_listings(spark, data_dir)
-    as_delivered = keep_passing(first_valid_scrapes(records))
-    repaired = keep_passing(first_valid_scrapes(repairs.repair_records(records)))
-    return differences(as_delivered, repaired)
+    return repairs.repair_effects(dataset.raw_listings(spark, data_dir))
 
 
 def unit_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,23 @@ from listing_lake.queries.common_sql import (
     WHITE_SPACE,
 )
 
-_AMOUNT = rf"\p{{Nd}}{{1,3}}(?:[,.''’{WHITE_SPACE}]\p{{Nd}}{{3}})+|\p{{Nd}}{{4,}}"
-_AMOUNT_DIGITS = rf"""regexp_replace(
-    regexp_extract(raw_price, '(?:^|\P{{Nd}})({_AMOUNT})(?:\P{{Nd}}|$)', 1), '\P{{Nd}}', '', 'g'
-)"""
+_SPACES = f"[{WHITE_SPACE}]*"
+_MILLIONS = rf"(\p{{Nd}}+)(?:[.,](\p{{Nd}}+))?{_SPACES}(?i:mio\b\.?|million\w*)"
+_NUMBER = rf"\p{{Nd}}+(?:[{WHITE_SPACE}]+\p{{Nd}}+|[,.''’]\p{{Nd}}{{3}})*"
+_AMOUNT = rf"(?:{_MILLIONS}|{_NUMBER}(?:[.,]\p{{Nd}}{{1,2}})?)"
+_CURRENCY = r"(?:[€$£]|(?i:chf|euros?|eur|\bfr\b|gbp|usd)\.?)"
+_MONEY = rf"""coalesce(nullif(regexp_extract(raw_price,
+    '{_CURRENCY}{_SPACES}{_AMOUNT}|'
+    || '{_AMOUNT}(?:{_SPACES}[-–]{_SPACES}{_AMOUNT})?{_SPACES}(?:{_CURRENCY}|\.[-–])'
+), ''), raw_price)"""
+_AMOUNT_DIGITS = rf"""
+CASE WHEN regexp_matches({_MONEY}, '^\P{{Nd}}*{_MILLIONS}')
+    THEN regexp_extract({_MONEY}, '{_MILLIONS}', 1)
+        || rpad(regexp_extract({_MONEY}, '{_MILLIONS}', 2), 6, '0')
+    ELSE regexp_replace(
+        regexp_extract({_MONEY}, '({_NUMBER})(?:\P{{Nd}}|$)', 1), '\P{{Nd}}', '', 'g'
+    )
+END"""
 _LIKELY_DATES = rf"""
 likely_dates AS (
     SELECT seq, scraping_date AS date_text,
@@ -89,7 +102,7 @@ UNIT_PRICE_DRIFT = f"""
 WITH {SCRAPES},
 shares AS (
     SELECT date_trunc('month', feed_date) AS month,
-        floor(least(price_per_square_meter, 30000) / 1000) AS bucket, count(*) AS n,
+        floor(ln(price_per_square_meter) / 0.2) AS bucket, count(*) AS n,
         n / sum(n) OVER (PARTITION BY month) AS share
     FROM valid GROUP BY month, bucket
 ),
@@ -107,7 +120,8 @@ WITH days AS (
 )
 SELECT day, count(seq) AS row_count,
     avg(row_count) OVER (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline,
-    coalesce(abs(row_count - baseline) > 4 * sqrt(baseline), false) AS unusual
+    coalesce(abs(row_count - baseline) > greatest(4 * sqrt(baseline), 0.3 * baseline), false)
+        AS unusual
 FROM days LEFT JOIN raw_listings ON feed_date = day GROUP BY day
 """
 

@@ -66,6 +66,11 @@ def test_the_business_filter_and_the_choice_of_columns_reach_the_scan(plan_of):
     assert "living_area" not in read and "id:" not in read
 
 
+def test_the_effects_of_repairs_need_one_scan_and_no_join(plan_of):
+    plan = plan_of("repair_diff")
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_first_rows_are_chosen_before_the_shuffle(plan_of):
     before_shuffle = plan_of("apartment_and_house_prices").split("Exchange")[-1]
     assert "partial_min_by" in before_shuffle
