@@ -1,10 +1,12 @@
 """Choosing and matching rows by key, in ways that one very frequent key cannot stall."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.workspace import checkpoint
+
 # Shuffling a table of so few files costs less than narrowing it down first.
 FEW_FILES = 256
 # Ids are broadcast as 8-byte hashes, so their number bounds the size.
@@ -20,6 +22,11 @@ def first_per_id(rows: DataFrame, order: Column | str, values: Sequence[str] = (
     return _row_per_id(rows, F.min_by(_packed(rows, values), order))
 
 
+def counted_first_per_id(rows: DataFrame, order: Column | str, values: Sequence[str]) -> DataFrame:
+    """Like ``first_per_id``, with the number of the id's rows as ``count``."""
+    return _row_per_id(rows, F.min_by(_packed(rows, values), order), count=F.count("*"))
+
+
 def last_per_id(rows: DataFrame, order: Column | str, values: Sequence[str] = ()) -> DataFrame:
     """Like ``first_per_id``, for the greatest ``order``."""
     return _row_per_id(rows, F.max_by(_packed(rows, values), order))
@@ -30,16 +37,29 @@ def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("id"), "id", "left_anti")
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows with an id of the batch, and possibly others. Use it ahead of a join on id.
+def is_large(stored: DataFrame) -> bool:
+    """Whether a table is worth a ``batch_filter``. Its file names stay in the JVM."""
+    return len(stored._jdf.inputFiles()) > FEW_FILES
+
 
-    A large table is filtered by a small batch while it is scanned, and so is never shuffled. In
-    that case the batch is read twice more.
+def batch_filter(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the stored rows with an id of the batch, and possibly others.
+
+    Ahead of a join on id, it lets a small batch filter a large table while that is scanned, so the
+    table is never shuffled. The batch is read twice for it, and so should be computed already.
     """
-    if len(stored.inputFiles()) <= FEW_FILES or batch.count() > MAX_BROADCAST_IDS:
-        return stored
-    hashes = batch.select(F.xxhash64("id").alias("id_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64("id") == F.col("id_hash"), "left_semi")
+    if batch.count() > MAX_BROADCAST_IDS:
+        return lambda stored: stored
+    hashes = F.broadcast(batch.select(F.xxhash64("id").alias("id_hash")))
+    return lambda stored: stored.join(hashes, F.xxhash64("id") == F.col("id_hash"), "left_semi")
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``absent_from``, for a table that may be far larger. The batch is computed once."""
+    if is_large(stored):
+        batch = checkpoint(batch)
+        stored = stored.transform(batch_filter(batch))
+    return absent_from(batch, stored)
 
 
 def top_per_group(
@@ -60,5 +80,6 @@ def _packed(rows: DataFrame, values: Sequence[str]) -> Column:
     return F.struct(*(values or rows.drop("id").columns))
 
 
-def _row_per_id(rows: DataFrame, chosen: Column) -> DataFrame:
-    return rows.groupBy("id").agg(chosen.alias("chosen")).select("id", "chosen.*")
+def _row_per_id(rows: DataFrame, chosen: Column, **totals: Column) -> DataFrame:
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.groupBy("id").agg(chosen.alias("chosen"), *named).select("id", "chosen.*", *totals)

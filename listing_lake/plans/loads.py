@@ -18,7 +18,7 @@ from listing_lake.operators.conversion import (
     label_records,
     rejected,
 )
-from listing_lake.operators.keys import first_per_id, last_per_id, narrow_to_batch
+from listing_lake.operators.keys import counted_first_per_id, first_per_id, last_per_id
 from listing_lake.schema import LISTING_VALUES, RAW_SCHEMA
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
@@ -46,17 +46,17 @@ def insert_new(
     table: ListingTable, offered: DataFrame, order: Column | str = "row_id"
 ) -> Insertion:
     """Append each new id's first loadable row. Stored listings never change."""
-    loadable = keep_loadable(offered)
-    inserted = table.insert_absent(first_per_id(loadable, order, LISTING_VALUES))
-    loadable_rows = loadable.count()
+    firsts = checkpoint(counted_first_per_id(keep_loadable(offered), order, LISTING_VALUES))
+    inserted = table.insert_absent(firsts)
+    (loadable_rows,) = firsts.agg(F.zeroifnull(F.sum("count"))).first()
     logger.info("Inserted %d of %d loadable rows", inserted.count, loadable_rows)
     return Insertion(loadable_rows, inserted)
 
 
 def upsert(table: ListingTable, offered: DataFrame, order: Column | str = "row_id") -> DataFrame:
     """Store each id's last loadable row; return those that changed something, with ``action``."""
-    latest = last_per_id(keep_loadable(offered), order, LISTING_VALUES)
-    changes = checkpoint(effective_updates(latest, narrow_to_batch(table.read(), latest)))
+    latest = checkpoint(last_per_id(keep_loadable(offered), order, LISTING_VALUES))
+    changes = checkpoint(effective_updates(latest, table.read_for(latest)))
     table.upsert(changes)
     return changes
 

@@ -26,7 +26,7 @@ def cluster_by_date(table: ListingTable) -> None:
     """Rewrite a table so that each file holds a narrow range of scraping dates.
 
     A refresh spreads every date over all files. After this, a filter on the date skips most of
-    them and a backfill rewrites few. The id lets a very large day span several files.
+    them, as does a backfill. The id lets a very large day span several files.
     """
     order = ("scraping_date", "id")
     table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))

@@ -1,87 +1,37 @@
 """The keyed table of listings."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from posixpath import basename
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.operators.constraints import ConstraintError, enforce_constraints
-from listing_lake.operators.keys import absent_from, narrow_to_batch
-from listing_lake.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from listing_lake.sources.table import Batch, Table, Written
+from listing_lake.schema import LISTING_SCHEMA
+from listing_lake.sources.keyed_table import KeyedTable
+from listing_lake.sources.table import Batch, Written
 
-Selection = Callable[[DataFrame], DataFrame]
 
-
-class ListingTable(Table):
+class ListingTable(KeyedTable):
     """A table of the seven listing columns. It refuses any write with repeated ids or nulls."""
 
+    COLUMNS = LISTING_SCHEMA
+
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, LISTING_SCHEMA)
+        super().__init__(spark, location, self.COLUMNS)
 
     def reopened(self) -> "ListingTable":
         """The table as a job that starts now would find it."""
-        return ListingTable(self.spark, self.location)
+        return type(self)(self.spark, self.location)
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), prefix: str = "") -> Written:
         """Write rows and check what was written, without publishing it."""
-        written = super().stage(rows, partition_by)
+        written = super().stage(rows, partition_by, prefix)
         return replace(written, count=enforce_constraints(written.rows))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Add rows; raise ``ConstraintError`` if any of their ids is stored already."""
         written = self.stage(rows)
-        stored = narrow_to_batch(self.read(), written.rows)
-        if taken := written.rows.join(stored, "id", "left_semi").count():
+        if taken := written.rows.join(self.read_for(written.rows), "id", "left_semi").count():
             raise ConstraintError(f"{taken} ids are stored already")
         self.publish_append(written.path, batch)
         return written
-
-    def stage_absent(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Stage those of the rows, one per id, whose id is not stored yet."""
-        return self.stage(absent_from(rows, narrow_to_batch(self.read(), rows)), partition_by)
-
-    def insert_absent(self, rows: DataFrame) -> Written:
-        """Add those of the rows, one per id, whose id is not stored yet."""
-        written = self.stage_absent(rows)
-        self.publish_append(written.path)
-        return written
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """In one change, delete the listings that meet a condition and ``insert_absent`` rows."""
-        stays = ~condition.eqNullSafe(True)
-        self._rewrite(
-            outdated=lambda stored: stored.where(condition),
-            spared=lambda stored: stored.where(stays),
-            rows=absent_from(rows, narrow_to_batch(self.read().where(stays), rows)),
-        )
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows`` in place of any listings with their ids. They are read more than once."""
-        ids = rows.select("id")
-        self._rewrite(
-            outdated=lambda stored: narrow_to_batch(stored, ids).join(ids, "id", "left_semi"),
-            spared=lambda stored: absent_from(stored, ids),
-            rows=rows,
-            batch=batch,
-        )
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        # Every file holds all seven columns, so the names of any subfolders mean nothing.
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _rewrite(
-        self, outdated: Selection, spared: Selection, rows: DataFrame, batch: Batch | None = None
-    ) -> None:
-        """Rewrite only the files that hold an outdated listing; the others stay where they are."""
-        stored = self.read()
-        hits = outdated(stored.withColumn("file", F.col("_metadata.file_name")))
-        names = {hit.file for hit in hits.select("file").distinct().collect()}
-        files = stored.inputFiles()
-        touched = [unquote(file) for file in files if basename(file) in names]
-        untouched = [unquote(file) for file in files if basename(file) not in names]
-        merged = spared(self._read(touched)).unionByName(rows.select(*LISTING_COLUMNS))
-        self._commit([*untouched, self.stage(merged).path], batch)

@@ -43,7 +43,7 @@ class Written:
     count: int | None = None
 
     def holds_row(self) -> Column:
-        """Whether a row of ``Table.read`` is one of these."""
+        """Whether a row of a table that has only been appended to is one of these."""
         return F.col("_metadata.file_path").contains(basename(self.path))
 
 
@@ -98,12 +98,12 @@ class Table:
         """Make the table a copy of existing Parquet data, which is shared and never changed."""
         self._commit([Folder(self.spark, parquet_path).url])
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), prefix: str = "") -> Written:
         """Write rows, matched to the table's columns by name, without publishing them."""
         names = self.schema.fieldNames()
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         folders = [column for column in partition_by if column not in names]
-        path = f"{self.location}/data/{uuid.uuid4().hex}"
+        path = self._new_folder(prefix)
         selected = require_columns(rows, names).select(*typed, *folders)
         if partition_by:
             # This gathers a small folder's rows in one file and spreads a large one's over tasks.
@@ -133,12 +133,18 @@ class Table:
 
     def compact(self) -> None:
         """Merge the files of small writes. Larger writes stay where they are, unread."""
-        sizes = {path: Folder(self.spark, path).total_bytes() for path in self._paths}
+        sizes = {path: self._size(path) for path in self._paths}
         small = [path for path, size in sizes.items() if size < SMALL_WRITE_BYTES]
         large = [path for path, size in sizes.items() if size >= SMALL_WRITE_BYTES]
         if len(small) > 1:
             self._commit([*large, self.stage(self._read(small).hint("rebalance")).path])
 
+    def _new_folder(self, prefix: str) -> str:
+        return f"{self.location}/data/{prefix}{uuid.uuid4().hex}"
+
+    def _size(self, path: str) -> int:
+        return Folder(self.spark, path).total_bytes()
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.conversion import first_valid_scrapes
 from listing_lake.operators.decoding import lines_as_records
-from listing_lake.operators.keys import absent_from, narrow_to_batch
+from listing_lake.operators.keys import not_yet_stored
 from listing_lake.schema import RAW_SCHEMA, SCRAPED_FIELDS
 from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import with_line_numbers, with_row_numbers
@@ -53,8 +53,8 @@ def start_archive(lines: DataFrame, data_dir: str, interval: str | None = None)
             decoded = lines_as_records(placed).select("seq", *SCRAPED_FIELDS, "feed_date")
             _add_once(records, number, decoded)
         firsts = first_valid_scrapes(records_of(number))
-        known = narrow_to_batch(dataset.stored_listings(spark, data_dir), firsts)
-        _add_once(listings, number, absent_from(firsts, known))
+        known = dataset.stored_listings(spark, data_dir)
+        _add_once(listings, number, not_yet_stored(firsts, known))
 
     return for_each_batch(lines, handle, f"{data_dir}/progress", interval=interval)
 

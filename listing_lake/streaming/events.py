@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import keep_passing
-from listing_lake.operators.keys import absent_from, first_per_id, narrow_to_batch
+from listing_lake.operators.keys import first_per_id, last_per_id, not_yet_stored
 from listing_lake.operators.sequences import with_previous
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import MARKET, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, MAX_ABSENCE_DAYS, FilterSettings
+from listing_lake.sources.keyed_table import KeyedTable
 from listing_lake.sources.table import Batch, Table
 from listing_lake.streaming.sink import write_stream
 from listing_lake.streaming.state import day_as_event_time
-from listing_lake.workspace import cached
+from listing_lake.workspace import cached, checkpoint
 
 PRICE_EVENTS_SCHEMA = "seq bigint, id string, feed_date date, old_price double, new_price double"
 DELISTINGS_SCHEMA = "id string, last_seen date, first_seen date, scrapes bigint"
@@ -23,6 +24,7 @@ BARGAINS_SCHEMA = (
     "benchmark_price_per_sqm double"
 )
 
+_LAST_PRICES_SCHEMA = "id string, new_price double"
 # Keeps a price that lies on the threshold from alerting because of floating-point noise.
 _BARGAIN_MARGIN = 0.000001
 
@@ -30,28 +32,26 @@ _BARGAIN_MARGIN = 0.000001
 def start_price_events(
     records: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Log each id's first price, without an ``old_price``, and every later change of it.
+    """Log every scrape that brings a known id with another price.
 
-    Records must arrive in ``seq`` order. An id's latest event holds its current price, so the log
-    is also the job's memory, and the two cannot drift apart.
+    Records must arrive in ``seq`` order. The log is never read: the job remembers one price per id,
+    in a keyed table beside it. That table takes each batch last, so a batch that is repeated after
+    a failure still finds the prices from before it.
     """
+    last_prices = KeyedTable(table.spark, f"{table.location}/last_prices", _LAST_PRICES_SCHEMA)
     prices = convert_records(records).select(
         "id", "seq", "feed_date", F.col("price").alias("new_price")
     )
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            logged = narrow_to_batch(table.read(), rows)
-            current = logged.groupBy("id").agg(F.max_by("new_price", "seq").alias("new_price"))
-            compared = with_previous(rows, "new_price", "old_price", initial=current)
-            table.append(compared.where(~F.equal_null("old_price", "new_price")), batch)
+            compared = with_previous(rows, "new_price", "old_price", last_prices.read_for(rows))
+            news = checkpoint(compared.where(~F.equal_null("old_price", "new_price")))
+        if not table.holds(batch):
+            table.append(news.where(F.isnotnull("old_price")), batch)
+        last_prices.upsert(last_per_id(news, "seq", ["new_price"]), batch)
 
-    return write_stream(prices, table, publish, interval=interval)
-
-
-def price_changes(price_events: DataFrame) -> DataFrame:
-    """The logged events in which a known listing came with another price."""
-    return price_events.where(F.isnotnull("old_price"))
+    return write_stream(prices, last_prices, publish, interval=interval, side_tables=[table])
 
 
 def start_delistings(
@@ -110,8 +110,7 @@ def start_bargain_alerts(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         bargains = benchmarks.join_to(rows).where(F.col(UNIT_PRICE) < threshold)
-        alerted = narrow_to_batch(table.read(), bargains)
-        table.append(absent_from(first_per_id(bargains, "seq"), alerted), batch)
+        table.append(not_yet_stored(first_per_id(bargains, "seq"), table.read()), batch)
 
     scrapes = keep_passing(convert_records(records), settings)
     return write_stream(scrapes, table, publish, interval=interval)

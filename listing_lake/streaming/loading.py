@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.changes import not_older_than_stored
 from listing_lake.operators.conversion import keep_dated, keep_loadable
-from listing_lake.operators.keys import last_per_id, narrow_to_batch
+from listing_lake.operators.keys import last_per_id
 from listing_lake.plans.ingest import first_valid_lines, quarantine_of, quarantined, triage
 from listing_lake.session import side_by_side
 from listing_lake.sources.feed_files import with_row_numbers
@@ -51,7 +51,6 @@ def start_newest_upsert(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         offers = checkpoint(rows)
-        winners = not_older_than_stored(offers, narrow_to_batch(table.read(), offers))
-        table.upsert(checkpoint(winners), batch)
+        table.upsert(not_older_than_stored(offers, table.read_for(offers)), batch)
 
     return write_stream(best_offers, table, publish, "update", interval)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listing_lake.operators.conversion import convert_records, label_records, with_day
+from listing_lake.functions.columns import evaluated_once
+from listing_lake.functions.dates import calendar_date, normalize_date
+from listing_lake.operators.conversion import convert_records, label_records
 from listing_lake.operators.filters import keep_passing
 from listing_lake.schema import LISTING_SCHEMA, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, ON_TIME_DAYS, FilterSettings
@@ -90,6 +92,7 @@ def start_weekly_totals(
     on_time = (
         _with_timing(records)
         .where(F.col("timing") == "on_time")
+        .transform(convert_records)
         .withColumn("scraped_at", day_as_event_time(F.col("day")))
         .withWatermark("scraped_at", f"{ON_TIME_DAYS + 1} days")
     )
@@ -110,7 +113,7 @@ def start_set_aside(
     records: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the valid scrapes that the weekly totals leave out as late, future or undated."""
-    others = _with_timing(records).where(F.col("timing") != "on_time")
+    others = convert_records(_with_timing(records).where(F.col("timing") != "on_time"))
     return write_stream(others, table, table.append, interval=interval)
 
 
@@ -132,6 +135,8 @@ def _adding_to(table: Table, **combine: Callable[[str], Column]) -> Publish:
 
 
 def _with_timing(records: DataFrame) -> DataFrame:
+    """Add ``day`` and ``timing`` from the dates alone, so a job converts only its own records."""
+    day = calendar_date(normalize_date(F.col("scraping_date")))
     lag = F.datediff("feed_date", "day")
     timing = (
         F.when(F.isnull(lag), "undated")
@@ -139,4 +144,4 @@ def _with_timing(records: DataFrame) -> DataFrame:
         .when(lag > ON_TIME_DAYS, "late")
         .otherwise("on_time")
     )
-    return with_day(convert_records(records)).withColumn("timing", timing)
+    return records.withColumn("day", evaluated_once(day)).withColumn("timing", timing)

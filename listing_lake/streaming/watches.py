@@ -28,9 +28,7 @@ WATCHES = {
         monitoring.start_weekly_totals, monitoring.WEEKLY_TOTALS_SCHEMA, monitoring.weekly_prices
     ),
     "set-aside": Watch(monitoring.start_set_aside, monitoring.SET_ASIDE_SCHEMA),
-    "price-changes": Watch(
-        events.start_price_events, events.PRICE_EVENTS_SCHEMA, events.price_changes
-    ),
+    "price-changes": Watch(events.start_price_events, events.PRICE_EVENTS_SCHEMA),
     "delistings": Watch(events.start_delistings, events.DELISTINGS_SCHEMA),
     "bargains": Watch(events.start_bargain_alerts, events.BARGAINS_SCHEMA),
 }

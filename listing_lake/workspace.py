@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from listing_lake.sources.files import Folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -56,9 +59,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, cutting their lineage."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and keep them in the shared folder, unless they are a checkpoint."""
+    if rows not in _checkpoints:
+        shared_root(rows.sparkSession)
+        _checkpoints.add(rows := rows.checkpoint())
+    return rows
 
 
 def staged(rows: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from listing_lake import session
+from listing_lake.operators.constraints import enforce_constraints
 from listing_lake.plans.ingest import quarantine_of
 from listing_lake.queries import all_queries, feed_sql, refresh_sql, streams_sql
 from listing_lake.queries.common_sql import SCRAPES
@@ -16,7 +17,7 @@ from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.table import Table
 from listing_lake.streaming import archive, events, loading, monitoring, replay, sink
-from tests.builders import line, scrapes, values, write_feed
+from tests.builders import line, listings, offers, scrapes, values, write_feed
 from tests.comparison import assert_matches_sql, sql_statements
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -114,6 +115,29 @@ def test_upserts_may_arrive_in_any_order(spark, data_dirs):
     assert_matches_sql(table.read(), streams_sql.STREAM_UPSERT_NEWEST, data_dirs["odd"])
 
 
+def test_streamed_updates_rewrite_no_file_and_keep_ids_unique(spark, table):
+    base = table.replace(listings(spark, *[{}] * 3000).repartition(8)).rows.inputFiles()
+    updates = offers(spark, *({"id": f"n{n % 450:04d}", "price": n + 1.0} for n in range(900)))
+
+    def start_and_check(rows):
+        query = loading.start_newest_upsert(rows, table)
+        query.awaitTermination()
+        assert enforce_constraints(table.read()) == 3000
+        assert set(base) < set(table.read().inputFiles())
+        return query
+
+    replay.replay_rows(updates, "row_id", start_and_check)
+    assert values(table.read().where("price < 1000"), "price") == list(range(451, 901))
+
+
+def test_price_events_are_logged_without_reading_the_log(spark, tmp_path):
+    table = Table(spark, str(tmp_path), events.PRICE_EVENTS_SCHEMA)
+    read, table.read = table.read, lambda: pytest.fail("the log was read")
+    records = scrapes(spark, *({"raw_price": price} for price in ("100", "100", "200", "100")))
+    replay.replay_rows(records, "seq", partial(events.start_price_events, table=table))
+    assert values(read(), "seq", "old_price", "new_price") == [(2, 100, 200), (3, 200, 100)]
+
+
 def test_scrapes_that_are_not_on_time_are_set_aside(spark, data_dirs, tmp_path):
     table = Table(spark, str(tmp_path), monitoring.SET_ASIDE_SCHEMA)
     records = dataset.raw_listings(spark, data_dirs["odd"])

@@ -1,5 +1,7 @@
 """Versioned tables."""
 
+from posixpath import dirname
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from listing_lake.operators.constraints import ConstraintError
 from listing_lake.plans import maintenance
 from listing_lake.settings import FilterSettings
-from listing_lake.sources.journal import ConcurrentWriteError
+from listing_lake.sources import keyed_table
+from listing_lake.sources.journal import ConcurrentWriteError, Journal
 from listing_lake.sources.table import Batch
 from tests.builders import LISTING, listings, values
 
@@ -77,15 +80,39 @@ def test_batches_are_remembered_per_writer_across_other_changes(spark, table):
     assert list(map(table.reopened().holds, batches)) == [True, True, False, False]
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, table):
+def test_an_upsert_rewrites_no_file_and_records_only_folders(spark, table):
     table.append(listings(spark, {"id": "a"}, {"id": "b"}).coalesce(1))
-    untouched = table.append(listings(spark, {"id": "c"})).rows.inputFiles()
+    table.append(listings(spark, {"id": "c"}))
+    before = table.read().inputFiles()
     table.upsert(listings(spark, {"id": "a", "price": 1.0}, {"id": "d", "price": 2.0}))
     assert dict(values(table.read(), "id", "price")) == {"a": 1, "b": 500_000, "c": 500_000, "d": 2}
-    assert set(untouched) < set(table.read().inputFiles())
+    assert set(before) < set(table.read().inputFiles())
+    recorded = Journal(spark, f"{table.location}/versions").record(table.version)["paths"]
+    assert [dirname(path) for path in recorded] == [f"{table.location}/data"] * 3
+
+
+@pytest.mark.parametrize(("fold_share", "base_stays"), [(1000, True), (0.1, False)])
+def test_changes_apply_in_order_before_and_after_compaction(
+    spark, table, monkeypatch, fold_share, base_stays
+):
+    def priced(price, ids):
+        return listings(spark, *({"id": key, "price": price} for key in ids))
+
+    monkeypatch.setattr(keyed_table, "FOLD_SHARE", fold_share)
+    base = table.append(priced(1.0, "abcde"))
+    table.upsert(priced(2.0, "abf"))
+    table.replace_where(F.col("id").isin("b", "c", "d"), priced(3.0, "ade"))
+    table.insert_absent(priced(4.0, "acg"))
+    table.upsert(priced(5.0, "g"))
+    expected = [("a", 2), ("c", 4), ("d", 3), ("e", 1), ("f", 2), ("g", 5)]
+    assert values(table.read(), "id", "price") == expected
+
+    table.compact()
+    assert values(table.reopened().read(), "id", "price") == expected
+    assert (base.path not in table.unused_folders()) == base_stays
 
 
-def test_a_folder_is_in_use_until_its_last_file_has_been_rewritten(spark, table):
+def test_a_folder_is_in_use_until_its_changes_have_been_folded_in(spark, table):
     first = table.append(listings(spark, {"id": "a"}, {"id": "b"}).repartitionByRange(2, "id"))
     abandoned = table.stage(listings(spark, {"id": "c"}))
     table.upsert(listings(spark, {"id": "a"}))
