@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.operators.skew import Lookup
+
 # Beyond this, the error of the estimated cuts would approach the size of a stretch.
 _MOST_STRETCHES = 2000
 # So many compiled comparisons are faster than a search, which Spark has to interpret.
@@ -42,13 +44,7 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
     many stretches as there are shuffle partitions. A row looks back within its own stretch, and one
     value per stretch is carried over from the stretch before.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretches = min(partitions, _MOST_STRETCHES)
-    (frequent_ids,) = rows.freqItems(["id"], support=0.5 / stretches).first()
-    is_frequent = F.col("id").isin(frequent_ids)
-    stretch = cuts_below(F.col("seq"), even_cuts(rows.where(is_frequent), "seq", stretches))
-    cut = rows.withColumn("stretch", F.when(is_frequent, stretch).otherwise(0))
-
+    cut, is_frequent = _in_stretches(rows)
     across = Window.partitionBy("id").orderBy("stretch")
     carried = (
         cut.where(is_frequent)
@@ -67,3 +63,37 @@ def with_previous(rows: DataFrame, value: str, name: str, initial: DataFrame) ->
         .where(F.isnotnull("seq"))
         .drop("stretch")
     )
+
+
+def with_nearest(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``nearest_<name>``: the id's last value up to this row by ``seq``, or else its first.
+
+    Nulls are no values. Frequent ids are cut into stretches as in ``with_previous``.
+    """
+    cut, is_frequent = _in_stretches(rows)
+    within = Window.partitionBy("id", "stretch").orderBy("seq")
+    across = Window.partitionBy("id").orderBy("stretch")
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    ends, outside, nearest = [], {}, []
+    for name in names:
+        place = F.when(F.isnotnull(name), F.col("seq"))
+        first, last = f"first_{name}", f"last_{name}"
+        ends += [F.min_by(name, place).alias(first), F.max_by(name, place).alias(last)]
+        outside[last] = F.last(last, True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        outside[first] = F.first(first, True).over(across.rowsBetween(*whole))
+        earlier = F.last(name, True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+        later = F.first(name, True).over(within.rowsBetween(*whole))
+        nearest.append(F.coalesce(earlier, last, later, first).alias(f"nearest_{name}"))
+
+    carried = cut.where(is_frequent).groupBy("id", "stretch").agg(*ends).withColumns(outside)
+    return Lookup(carried, ["id", "stretch"]).join_to(cut, "left").select(*rows.columns, *nearest)
+
+
+def _in_stretches(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with their ``stretch``, which is 0 for most ids, and a test for the other ids."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = min(partitions, _MOST_STRETCHES)
+    (frequent_ids,) = rows.freqItems(["id"], support=0.5 / stretches).first()
+    is_frequent = F.col("id").isin(frequent_ids)
+    stretch = cuts_below(F.col("seq"), even_cuts(rows.where(is_frequent), "seq", stretches))
+    return rows.withColumn("stretch", F.when(is_frequent, stretch).otherwise(0)), is_frequent

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import calendar_date, normalize_date
 from listing_lake.functions.prices import price_fault
-from listing_lake.operators import accounting, conversion
+from listing_lake.operators import accounting, completion, conversion
 from listing_lake.operators.filters import after_cutoff
 from listing_lake.schema import LISTING_COLUMNS, MEASURES, SCRAPED_FIELDS
 from listing_lake.sources import dataset
@@ -74,3 +74,8 @@ def first_valid_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's first valid scrape, with counts of what keeping only that one throws away."""
     listings = conversion.convert_records(dataset.raw_listings(spark, data_dir))
     return accounting.first_with_repeats(listings)
+
+
+def complete_partial_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrapes without an area, type or municipality, filled from others of their listing."""
+    return completion.complete_scrapes(dataset.raw_listings(spark, data_dir, spread=False))

@@ -1,6 +1,13 @@
 """The results of the cleaning queries, stated in DuckDB SQL."""
 
-from listing_lake.queries.common_sql import AFTER_CUTOFF, COLUMNS, FIELDS, POSITIVE, SCRAPES
+from listing_lake.queries.common_sql import (
+    AFTER_CUTOFF,
+    COLUMNS,
+    CONVERSION,
+    FIELDS,
+    POSITIVE,
+    SCRAPES,
+)
 
 CONVERT_LISTINGS = f"WITH {SCRAPES} SELECT seq, {COLUMNS} FROM valid"
 
@@ -52,3 +59,26 @@ repeats AS (
 )
 SELECT {COLUMNS}, seq, times_seen, conflicting_rows FROM firsts JOIN repeats USING (id)
 """
+
+_NEAREST = """coalesce(
+    last_value({0} IGNORE NULLS) OVER (PARTITION BY id ORDER BY seq),
+    last_value({0} IGNORE NULLS) OVER (PARTITION BY id ORDER BY seq DESC)
+) AS {0}"""
+_GAPS = "(living_area IS NULL)::INT + (property_type IS NULL)::INT + (municipality IS NULL)::INT"
+
+COMPLETE_PARTIAL_SCRAPES = f"""
+WITH known AS (
+    SELECT * REPLACE (
+        if(isfinite(living_area) AND living_area > 0, living_area, NULL) AS living_area
+    )
+    FROM raw_listings WHERE id IS NOT NULL
+),
+records AS (
+    SELECT seq, id, raw_price, scraping_date, scraping_date AS date_text, {_GAPS} AS gaps,
+        {", ".join(map(_NEAREST.format, ["living_area", "property_type", "municipality"]))}
+    FROM known
+), {CONVERSION}
+SELECT seq, id, raw_price, living_area, property_type, municipality, date_text AS scraping_date,
+    gaps - ({_GAPS}) AS fields_filled, reject_reason IS NULL AS recovered
+FROM labelled WHERE gaps > 0
+"""

@@ -1,5 +1,7 @@
 """Adding to and correcting the stored listings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.operators.conversion import convert_records, first_valid_scrapes
@@ -7,6 +9,7 @@ from listing_lake.operators.keys import absent_from
 from listing_lake.plans import loads
 from listing_lake.plans.ledger import LoadLedger
 from listing_lake.plans.type_summary import TypeSummary
+from listing_lake.plans.undo import TracedTable
 from listing_lake.sources import dataset
 
 
@@ -84,6 +87,15 @@ def backfill_date_range(
     return table.read()
 
 
+def undo_load(spark: SparkSession, data_dir: str, load_date: str = "2024-09-30") -> DataFrame:
+    """Apply the offered loads and take one back; return the table, with each listing's load."""
+    offered = dataset.staged_listings(spark, data_dir)
+    table = dataset.copy_of_stored(spark, data_dir, TracedTable)
+    table.apply(offered)
+    table.undo(date.fromisoformat(load_date), offered)
+    return table.read().fillna({"reinstated": False})
+
+
 def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover scrapes with tabs or no-break spaces in their price, and return those inserted."""
     table = dataset.copy_of_stored(spark, data_dir)

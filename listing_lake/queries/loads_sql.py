@@ -79,6 +79,15 @@ WHERE scraping_date BETWEEN '2023-01-01' AND '2023-03-31' AND id NOT IN (SELECT
 {_FIRST_BY_SEQ}
 """
 
+UNDO_LOAD = f"""
+WITH {LOADABLE}, {_INSERTED_BY_LOADS}
+SELECT *, NULL::DATE AS load_date, false AS reinstated FROM stored_listings
+UNION ALL
+SELECT {COLUMNS}, load_date, id IN (SELECT id FROM inserted WHERE load_date = '2024-09-30')
+FROM loadable WHERE {_IS_NEW} AND load_date <> '2024-09-30'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date, row_id) = 1
+"""
+
 REPLAY_REPAIRED_REJECTS = rf"""
 WITH records AS (
     SELECT * REPLACE (regexp_replace(raw_price, '[{WHITE_SPACE}]', ' ', 'g') AS raw_price)

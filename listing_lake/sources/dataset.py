@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from listing_lake.sources.files import Folder
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.workspace import scratch_folder, temporary_folder
 
+Kind = TypeVar("Kind", bound=ListingTable)
+
 FEED_LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 FILTER_SETTINGS_SCHEMA = (
     "setting_name string, min_price_per_sqm double, max_price_per_sqm double, "
@@ -77,9 +80,9 @@ def restored_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield f"{folder}/files"
 
 
-def copy_of_stored(spark: SparkSession, data_dir: str) -> ListingTable:
+def copy_of_stored(spark: SparkSession, data_dir: str, kind: type[Kind] = ListingTable) -> Kind:
     """A new table in scratch space that starts with the stored listings."""
-    table = ListingTable(spark, scratch_folder(spark, "listings"))
+    table = kind(spark, scratch_folder(spark, "listings"))
     table.start_from(table_path(data_dir, "stored_listings"))
     return table
 

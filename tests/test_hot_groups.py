@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.operators import clipping, graphs, keys, sequences, skew
-from listing_lake.operators.sequences import cuts_below, with_previous
+from listing_lake.operators.sequences import cuts_below, with_nearest, with_previous
 from listing_lake.queries import all_queries
 from listing_lake.queries.market import clipped_price_bands
 from listing_lake.schema import UNIT_PRICE
@@ -66,6 +66,7 @@ def test_queries_do_not_need_broadcasts(spark, data_dirs, nothing_fits, name):
         "stream_feed_load",
         "stream_price_changes",
         "stream_upsert_newest",
+        "undo_load",
         "upsert_listings",
     ],
 )
@@ -81,7 +82,7 @@ def test_only_a_batch_of_checked_size_narrows_the_table(spark, table, monkeypatc
     monkeypatch.setattr(keys, "MAX_BROADCAST_IDS", limit)
     table.replace(listings(spark, *[{}] * 50))
     batch = listings(spark, {"id": "n0007"}, {"id": "n0007"}, {"id": "new"})
-    assert keys.narrow_to_batch(table.read(), batch).count() == left
+    assert table.read_for(batch).count() == left
 
 
 def test_rows_with_a_null_count_towards_the_size_of_a_lookup(spark, monkeypatch, capsys):
@@ -108,6 +109,16 @@ def test_looking_back_spreads_a_hot_id(spark, configure):
     assert largest_partition_share(result.where("previous >= 0")) < 0.2
 
 
+def test_nearest_values_cross_the_stretches_of_a_hot_id(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32})
+    value = "if(id IN (1000, 2000), id, NULL) AS value"
+    rows = spark.range(3000).selectExpr("'hot' AS id", "id AS seq", value)
+    result = with_nearest(rows, ["value"])
+    expected = [(seq, 1000 if seq < 2000 else 2000) for seq in range(3000)]
+    assert values(result, "seq", "nearest_value") == expected
+    assert largest_partition_share(result.where("nearest_value > 0")) < 0.2
+
+
 def components_by_search(edges):
     neighbours, labels = defaultdict(set), {}
     for low, high in edges:

@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from listing_lake.operators import keys
 from listing_lake.operators.constraints import ConstraintError, enforce_constraints
 from listing_lake.plans import loads, maintenance
 from listing_lake.plans.ledger import LoadLedger
 from listing_lake.plans.type_summary import TypeSummary
+from listing_lake.plans.undo import TracedTable
 from listing_lake.queries import loads_sql
 from listing_lake.sources import dataset
 from tests.builders import listings, offers, scrapes, values
@@ -55,17 +59,56 @@ def test_an_insert_counts_stored_and_repeated_ids_as_loadable(spark, table):
     assert values(table.read(), "id", "price") == [("a", 500_000), ("b", 2)]
 
 
-def test_a_backfill_rewrites_few_files_of_a_table_in_date_order(spark, data_dirs, configure):
+def test_a_backfill_rewrites_no_file(spark, data_dirs, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     table = dataset.copy_of_stored(spark, data_dirs["small"])
     maintenance.cluster_by_date(table)
     before = set(table.read().inputFiles())
     records = dataset.raw_listings(spark, data_dirs["small"])
     loads.backfill(table, records, "2023-01-01", "2023-03-31")
-    assert len(before) == 8 and len(before - set(table.read().inputFiles())) <= 2
+    assert len(before) == 8 and before < set(table.read().inputFiles())
     assert_matches_sql(table.read(), loads_sql.BACKFILL_DATE_RANGE, data_dirs["small"])
 
 
+@pytest.mark.parametrize(
+    ("load", "rows"),
+    [
+        (loads.insert_new, offers),
+        (loads.upsert, offers),
+        (loads.load_after_mark, scrapes),
+        (backfill_spring, scrapes),
+    ],
+)
+def test_a_load_into_a_large_table_reads_its_rows_once(spark, table, monkeypatch, load, rows):
+    monkeypatch.setattr(keys, "FEW_FILES", 0)
+    table.append(listings(spark, {"id": "a"}))
+    offered = rows(spark, *({"id": key, "scraping_date": "2022-04-01"} for key in "abc"))
+    reads = spark.sparkContext.accumulator(0)
+    load(table, offered.rdd.map(lambda row: reads.add(1) or row).toDF(offered.schema))
+    assert (values(table.read(), "id"), reads.value) == (["a", "b", "c"], 3)
+
+
+def test_undone_loads_leave_the_table_of_a_run_without_them(spark, tmp_path):
+    july, august, october = date(2024, 7, 31), date(2024, 8, 31), date(2024, 10, 31)
+    rows = [("a", july), ("b", july), ("a", august), ("c", august), ("a", october)]
+    offered = offers(spark, *({"id": key, "load_date": day} for key, day in rows))
+    table = TracedTable(spark, str(tmp_path))
+    table.apply(offered)
+
+    table.undo(august, offered)
+    assert values(table.read(), "id", "load_date") == [("a", july), ("b", july)]
+    with pytest.raises(PySparkException):
+        table.undo(july, offered.withColumn("price", F.raise_error("disk full").cast("double")))
+    assert table.reopened().loads() == {july, october}
+
+    table.undo(july, offered)
+    version = table.version
+    table.undo(july, offered)
+    table.undo(date(2020, 1, 1), offered)
+    assert values(table.read(), "id", "load_date", "reinstated") == [("a", october, True)]
+    assert table.reopened().version == version
+
+
 def test_the_mark_is_the_newest_real_date(spark, table):
     table.append(listings(spark, {"scraping_date": "unknown"}, {"scraping_date": "2099-13-01"}))
     records = scrapes(spark, {}, {"id": "future", "scraping_date": "2099-01-01"})
