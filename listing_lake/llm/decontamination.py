@@ -76,13 +76,14 @@ def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame
     """The key and the ``overlaps`` of every document that has any."""
     docs = docs.select(*DOCUMENT_KEY, "text")
     items = items.select(F.xxhash64("text").alias("item"), "item_id", "text").distinct()
-    item_seeds = _seeds(items, ["item"], rule).withColumnRenamed("position", "item_position")
+    wordings = items.drop("item_id").distinct()
+    item_seeds = _seeds(wordings, ["item"], rule).withColumnRenamed("position", "item_position")
     hits = Lookup(item_seeds, ["seed"]).join_to(_seeds(docs, DOCUMENT_KEY, rule))
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignments = checkpoint(hits.select(*DOCUMENT_KEY, "item", shift).distinct())
 
     # Each suspect is cut into tokens once, and hands every alignment the stretch that it needs.
-    lengths = items.select("item", F.size(_tokens()).alias("length")).distinct()
+    lengths = wordings.select("item", F.size(_tokens()).alias("length"))
     wanted = (
         Lookup(lengths, ["item"])
         .join_to(alignments)

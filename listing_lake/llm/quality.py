@@ -75,6 +75,15 @@ def apply_quality_rules(docs: DataFrame, fence_spreads: float = FENCE_SPREADS) -
     return judge(measured, thresholds(sketch_signals(measured), fence_spreads))
 
 
+def drop_low_quality(docs: DataFrame, fence_spreads: float = FENCE_SPREADS) -> DataFrame:
+    """The rows that ``apply_quality_rules`` keeps, with their measures and all other columns.
+
+    Texts are measured a second time, which costs less than shuffling them to meet their verdicts.
+    """
+    fences = thresholds(sketch_signals(measure(docs)), fence_spreads)
+    return judge(measure(docs), fences).where("kept").drop("base_failed", "failed_rules", "kept")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``MEASURES`` of each whole text, replacing columns of those names.
 

@@ -46,6 +46,7 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
         ("web", ["symbols", "letterless"]),
         ("tiny", ["symbols", "letterless"]),
     ]
+    assert texts.in_order(quality.drop_low_quality(docs), "text") == corpus[:-3] + corpus[-1:]
 
 
 def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, data_dirs):
