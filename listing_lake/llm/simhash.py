@@ -10,6 +10,7 @@ Equal fingerprints take part once, a crowded cell is cut into tiles for many tas
 returns a forest that connects the same points as its links do. So no group yields all its pairs.
 """
 
+import math
 from functools import reduce
 from itertools import combinations, count, repeat
 
@@ -29,10 +30,12 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 # Short segments keep most of a fingerprint's entropy, which keeps cells small in a large corpus.
 SEGMENT_BITS = 2
+# The number of unrelated points that may share a cell on average, and the size of a crowded one.
+CELL_POINTS = 64
 TILE_POINTS = 512
 
 _SEED = 42
-_BANDS_PER_GRID = 3
+_BANDS_PER_GRID = range(3, 8)
 _SHARD_POINTS = 8192
 
 
@@ -71,7 +74,7 @@ def near_duplicate_groups(
     copies = prints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
     )
-    grouped = checkpoint(with_group(checkpoint(copies), max_distance))
+    grouped = checkpoint(with_group(copies, max_distance))
     shared = (
         grouped.groupBy("group")
         .agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("members"))
@@ -92,7 +95,7 @@ def drop_near_duplicates(
     docs = keyed(docs)
     prints = docs.select(*DOCUMENT_KEY, fingerprint(shingle_words).alias("fingerprint"))
     copies = prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    groups = with_group(checkpoint(copies), max_distance).groupBy("group")
+    groups = with_group(copies, max_distance).groupBy("group")
     firsts = groups.agg(F.min("first").alias("first")).select("first.*")
     kept = docs.join(firsts, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
     return kept.drop(*DOCUMENT_KEY)
@@ -100,9 +103,10 @@ def drop_near_duplicates(
 
 def with_group(prints: DataFrame, max_distance: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:
     """Add to rows with distinct ``fingerprint`` the least one that they reach, as ``group``."""
+    prints = checkpoint(prints)
     points = prints.select("fingerprint", embed(F.col("fingerprint"), segment_bits).alias("point"))
     links = map_whole_groups(
-        _in_tiles(_in_cells(points, _grids(max_distance, segment_bits))),
+        _in_tiles(_in_cells(points, _grids(prints.count(), max_distance, segment_bits))),
         "tile",
         lambda shard: _link(shard, max_distance),
         "low long, high long",
@@ -130,16 +134,22 @@ def embed(fingerprint: Column, segment_bits: int) -> Column:
     return reduce(lambda low, high: low.bitwiseOR(high), coordinates)
 
 
-def _grids(max_distance: int, segment_bits: int) -> list[int]:
+def _grids(points: int, max_distance: int, segment_bits: int) -> list[int]:
     """The coordinates of each grid, as a mask on points.
 
     The coordinates are dealt into bands. Points within range differ in at most ``max_distance``
-    bands, and there is a grid on every choice of as many bands as are then left.
+    bands, and there is a grid on every choice of as many bands as are then left. More bands give
+    more grids with finer cells and the same links, so a larger corpus gets more of them.
     """
-    bands = [0] * (max_distance + _BANDS_PER_GRID)
+    same_count = math.comb(2 * segment_bits, segment_bits) / 4**segment_bits
+    for per_grid in _BANDS_PER_GRID:
+        coordinates = 64 / segment_bits * per_grid / (per_grid + max_distance)
+        if points * same_count**coordinates <= CELL_POINTS:
+            break
+    bands = [0] * (per_grid + max_distance)
     for bit in range(64):
         bands[bit // segment_bits % len(bands)] |= 1 << bit
-    masks = [sum(chosen) for chosen in combinations(bands, _BANDS_PER_GRID)]
+    masks = [sum(chosen) for chosen in combinations(bands, per_grid)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 

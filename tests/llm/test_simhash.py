@@ -34,11 +34,13 @@ def test_points_are_as_far_apart_as_their_bit_counts(spark, segment_bits):
 
 
 @pytest.mark.parametrize(
-    ("segment_bits", "tile_points", "edges_per_task"), [(2, 512, 10**5), (2, 8, 0), (8, 30, 10**5)]
+    ("segment_bits", "cell_points", "tile_points", "edges_per_task"),
+    [(2, 64, 512, 10**5), (2, 64, 8, 0), (2, 0, 512, 10**5), (8, 64, 30, 10**5)],
 )
 def test_groups_follow_chains_of_three_bits_but_not_of_four(
-    spark, monkeypatch, segment_bits, tile_points, edges_per_task
+    spark, monkeypatch, segment_bits, cell_points, tile_points, edges_per_task
 ):
+    monkeypatch.setattr(simhash, "CELL_POINTS", cell_points)
     monkeypatch.setattr(simhash, "TILE_POINTS", tile_points)
     monkeypatch.setattr(graphs, "MAX_EDGES_PER_TASK", edges_per_task)
     rng, prints = random.Random(5), [0]
