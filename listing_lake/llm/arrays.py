@@ -1,5 +1,7 @@
 """NumPy helpers for many texts, words or groups that lie end to end in one flat array."""
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,6 +66,15 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(texts).to_numpy()
 
 
+def per_character(points: np.ndarray, function: Callable[[list[str]], Sequence[int]]) -> np.ndarray:
+    """A number of 16 bits for every code point, from a function of the distinct characters."""
+    table = np.zeros(points.max(initial=0) + 1, np.uint16)
+    table[points] = 1
+    present = np.flatnonzero(table)
+    table[present] = function(list(map(chr, present)))
+    return table[points]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces between ASCII white space, and for each the number of its text."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -8,12 +8,10 @@ sorted pairs of the vocabulary, and every word merges its pairs of lowest rank.
 import json
 import os
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +26,11 @@ from listing_lake.llm.arrays import (
     sliding_min,
 )
 from listing_lake.llm.batches import over_texts
+from listing_lake.llm.pretokenizer import cut_words
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level vocabularies cut a text into words, and the bytes that their files write as such.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The bytes that a vocabulary file writes as themselves.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -118,31 +116,21 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    words = [_cut(text, vocabulary.special_ids) for text in texts.to_pylist()]
-    occurrences, distinct = numbered(pa.array(chain.from_iterable(words), pa.string()))
+    words, text_offsets = cut_words(texts, vocabulary.special_ids)
+    occurrences, distinct = numbered(words)
     tokens, counts = _merge(*_first_symbols(distinct, vocabulary), vocabulary)
     lengths = counts[occurrences]
     token_ids = tokens[ranges(offsets_of(counts)[occurrences], lengths)]
-    offsets = offsets_of(lengths)[offsets_of([len(of_text) for of_text in words])]
+    offsets = offsets_of(lengths)[text_offsets]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), token_ids.astype(np.int32))
 
 
-def _cut(text: str, special_ids: dict[str, int]) -> list[str]:
-    """The words of a text, in which each special token is one word."""
-    present = sorted((token for token in special_ids if token in text), key=len, reverse=True)
-    if not present:
-        return _WORD.findall(text)
-    pieces = regex.split(f"({'|'.join(map(regex.escape, present))})", text)
-    cut = ([piece] if piece in special_ids else _WORD.findall(piece) for piece in pieces)
-    return list(chain.from_iterable(cut))
-
-
 def _first_symbols(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """One id per byte, or per special token, and for each the number of its word."""
     data, offsets = flat_bytes(words)
     symbols, wanted = vocabulary.byte_ids[data], np.ones(len(data), bool)
     for token, token_id in vocabulary.special_ids.items():
-        if (word := words.index(token).as_py()) >= 0:
+        if (word := words.index(token.encode()).as_py()) >= 0:
             symbols[offsets[word]] = token_id
             wanted[offsets[word] + 1 : offsets[word + 1]] = False
     return symbols[wanted], owners_of(np.diff(offsets))[wanted]

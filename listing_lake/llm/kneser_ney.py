@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.llm.arrays import code_points, offsets_of
+from listing_lake.llm.arrays import code_points, offsets_of, per_character
 from listing_lake.workspace import checkpoint
 
 ORDER = 4
@@ -65,11 +65,7 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     space, nothing = (pa.scalar(value, texts.type) for value in (" ", ""))
     points, lengths = code_points(pc.binary_join_element_wise(texts, nothing, space))
-    symbol_of = np.zeros(points.max(initial=0) + 1, np.uint16)
-    symbol_of[points] = 1
-    present = np.flatnonzero(symbol_of)
-    symbol_of[present] = [_symbol(chr(point)) for point in present]
-    symbols = symbol_of[points]
+    symbols = per_character(points, lambda characters: list(map(_symbol, characters)))
     wanted = np.flatnonzero((symbols != _BOUNDARY) | (np.roll(symbols, 1) != _BOUNDARY))
     symbols, offsets = symbols[wanted], np.searchsorted(wanted, offsets_of(lengths))
 

@@ -14,6 +14,7 @@ from listing_lake.llm import bpe, queries
 from tests.llm import brute_force, texts
 
 FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\xa0", "\x1c", "aaa", "0", "=="]
+FRAGMENTS += ["'", "'r", "e", "'ll", "d", "endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,13 @@ def test_very_long_words_get_the_ids_of_the_library(vocabulary, library, alphabe
     assert bpe._encode_texts(pa.array([word]), vocabulary).to_pylist() == [library.encode(word).ids]
 
 
+def test_every_character_is_cut_as_in_the_library(vocabulary, library):
+    characters = map(chr, [*range(0x3500), *range(0xA000, 0xAC00), *range(0xF900, 0x20000)])
+    batch = [f"a{each}1 {each}. {each}'s  {each}" for each in characters]
+    expected = [encoded.ids for encoded in library.encode_batch(batch)]
+    assert bpe._encode_texts(pa.array(batch), vocabulary).to_pylist() == expected
+
+
 def test_odd_texts_survive_the_round_trip(spark, vocabulary, library):
     encoded = bpe.encode(texts.documents(spark, texts.ODD_TEXTS), vocabulary)
     both = encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary))
