@@ -23,11 +23,14 @@ def complete_scrapes(records: DataFrame) -> DataFrame:
     area = F.col("living_area")
     known = records.where(F.isnotnull("id")).select("seq", *SCRAPED_FIELDS)
     known = known.withColumn("living_area", F.when(is_positive_finite(area), area))
+    # A complete record only lends values, so its other texts need not be shuffled.
+    lacking = any_null(STABLE_FIELDS)
+    texts = {name: F.when(lacking, F.col(name)) for name in ("raw_price", "scraping_date")}
     nearest = {name: F.col(f"nearest_{name}") for name in STABLE_FIELDS}
     filled = sum((F.isnull(name) & F.isnotnull(nearest[name])).cast("int") for name in nearest)
     return (
-        with_nearest(known, STABLE_FIELDS)
-        .where(any_null(STABLE_FIELDS))
+        with_nearest(known.withColumns(texts), STABLE_FIELDS)
+        .where(lacking)
         .withColumns({"fields_filled": filled, "date_text": F.col("scraping_date"), **nearest})
         .transform(label_records)
         .withColumns({"scraping_date": F.col("date_text"), "recovered": F.isnull("reject_reason")})
