@@ -137,7 +137,7 @@ def judge(measured: DataFrame, fences: DataFrame) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
         Lookup(fences, _KIND)
-        .join_to(_with_kind(measured), "left")
+        .join_to(_with_kind(measured.drop(*fences.columns)), "left")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
         .withColumn("failed_rules", F.array_compact(failures))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

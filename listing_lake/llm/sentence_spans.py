@@ -47,7 +47,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     sentences and an empty ``kept_text``. Rows without id come last. Rows with equal id and text are
     one document, which does not repeat itself.
     """
-    docs = keyed(docs)
+    docs = keyed(docs).drop("_firsts")
     spans = over_texts(lambda texts: _Spans(texts, rule).hashed(), _SPANS_SCHEMA)
     firsts = (
         docs.select(*DOCUMENT_KEY, spans.alias("spans"))

@@ -68,7 +68,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     A null text has no bytes, and a short one is kept whole. Rows without id come last. Rows with
     equal id and text are one document, which does not repeat itself.
     """
-    docs = keyed(docs)
+    docs = keyed(docs).drop("_firsts")
     texts = docs.select(*DOCUMENT_KEY, _data().alias("data"))
     with temporary_folder(docs.sparkSession, "passages") as folder:
         unique = staged(_per_document(_unique_windows(texts, min_bytes)), folder)

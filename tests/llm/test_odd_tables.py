@@ -33,6 +33,7 @@ OPERATORS = {
     ),
 }
 CLASHING = [*OPERATORS, "count", "data", "end", "group", "item", "seed", "spans", "start", "toxic"]
+CLASHING += ["_fields", "_firsts", "_fit", "_lang", "_matches", "_place"]
 
 
 @pytest.mark.parametrize("column", OPERATORS)
