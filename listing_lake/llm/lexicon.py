@@ -13,6 +13,8 @@ MAX_EDITS = 2
 # An automaton has a bit for every prefix of its word, in 32 bits.
 _LONGEST_WORD = 31
 LONGEST_TERM = _LONGEST_WORD - MAX_EDITS
+# A term that ends with this is a stem, which matches every longer word that starts with it.
+ANY_ENDING = "-"
 
 # Signs that are written for a letter to get past filters. Reading them as such costs no edit.
 _STAND_INS = {"a": "4@", "e": "3", "i": "1", "l": "1", "o": "0", "s": "5$", "t": "7"}
@@ -20,8 +22,8 @@ _MASKS_AT_ONCE = 2**23
 
 
 def allowed_edits(term: str) -> int:
-    """How far a word may be from a term: no edit below four letters, and two from eight on."""
-    return min(len(term) // 4, MAX_EDITS)
+    """How far a word may be from a term: one edit from four letters on, two from eight on."""
+    return 0 if term.endswith(ANY_ENDING) else min(len(term) // 4, MAX_EDITS)
 
 
 @dataclass
@@ -76,8 +78,11 @@ class Lexicon:
                     found = found[(edits[found] > used) | tied]
                     terms[found], edits[found] = node.term, used
             for letter, child in node.children.items():
-                matching = places[self._row_of[letter]].take(alive)
-                after = _advance(states[: child.most_edits_below + 1], matching)
+                if letter == ANY_ENDING:
+                    after = [whole_word[alive] * (states[0] & (whole_word[alive] - 1) != 0)]
+                else:
+                    matching = places[self._row_of[letter]].take(alive)
+                    after = _advance(states[: child.most_edits_below + 1], matching)
                 if len(left := np.flatnonzero(after[-1] != 0)):
                     pending.append((child, alive.take(left), [state.take(left) for state in after]))
         return terms, edits

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listing_lake.llm.arrays import numbered, offsets_of, split_words
 from listing_lake.llm.batches import map_slices, over_texts, struct_array
 from listing_lake.llm.expressions import whole_text
-from listing_lake.llm.lexicon import LONGEST_TERM, MAX_EDITS, Lexicon
+from listing_lake.llm.lexicon import ANY_ENDING, LONGEST_TERM, MAX_EDITS, Lexicon
 from listing_lake.llm.logistic import Logistic
 from listing_lake.operators.skew import Lookup
 from listing_lake.workspace import staged, temporary_folder
@@ -40,8 +40,10 @@ _QUOTE = '"'
 
 _FORMS_PER_TERM = MAX_EDITS + 1
 _STRONG = 0.25
+_STEM_LETTERS = (5, 7)
 _LEAST_SUPPORT = 3
 _LEAST_SURPRISE = 6.0
+_LEADING_TERMS = 4
 _PRIOR_DOCUMENTS = 4
 _UNTRAINED = Logistic(-3.5, (1.5, 1.5, 1.0, 0.0))
 _HIT_SCHEMA = "struct<word: string, form: long, abuse: double>"
@@ -64,7 +66,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The lexicon is the seeds and the ``learned_terms`` most telling words. Null ids and null labels
+    The lexicon is the seeds and up to ``learned_terms`` telling words. Null ids and null labels
     teach nothing, and an id with both labels is toxic. Without labels, the seeds alone decide.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -74,7 +76,7 @@ def fit_toxicity(
         examples = staged(examples, folder)
         toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
         base_rate = (toxic + 0.2) / (total + 2)
-        learned = _telling_words(examples, base_rate, learned_terms)
+        learned = _leading_terms(examples, _telling_words(examples, base_rate, learned_terms))
         lexicon = Lexicon(list(dict.fromkeys([*seed_terms, *learned])))
         matched = staged(examples.select("toxic", _matches(lexicon).alias("_matches")), folder)
         strengths = _strengths(matched, np.isin(lexicon.terms, seed_terms), base_rate)
@@ -109,6 +111,15 @@ class _Words:
         self.ids = trimmed[written]
         self.offsets = offsets_of(np.bincount(self.rows, minlength=len(texts)))
 
+    def possible_terms(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """For whole words and each length of stem: the places, their numbers, and the spellings."""
+        yield np.arange(len(self.ids)), self.ids, self.distinct
+        for letters in _STEM_LETTERS:
+            cut = pc.utf8_slice_codeunits(self.distinct, 0, letters)
+            stem_of, stems = numbered(pc.utf8_rpad(cut, letters + 1, ANY_ENDING))
+            at = np.flatnonzero((pc.utf8_length(self.distinct).to_numpy() > letters)[self.ids])
+            yield at, stem_of[self.ids[at]], stems
+
     def places_of(self, wanted: list[str]) -> np.ndarray:
         """Where any of the wanted words stands."""
         is_wanted = pc.is_in(self.distinct, pa.array(wanted)).to_numpy(zero_copy_only=False)
@@ -156,26 +167,29 @@ def _share_of_abuse(words: _Words, at: np.ndarray) -> np.ndarray:
 
 
 def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list[str]:
-    """The words whose lean towards toxic documents is least likely to be chance.
+    """The words and stems whose lean towards toxic documents is least likely to be chance.
 
     A word's support is its toxic documents, but no more than its different pairs of neighbours in
     them. So the copies of one toxic text do not make all its rare words look abusive.
     """
 
     def count_documents(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = _Words(batch["text"])
-        ids, rows = np.divmod(pc.unique(words.ids * len(batch) + words.rows).to_numpy(), len(batch))
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        counts = (np.bincount(ids[side], minlength=len(words.distinct)) for side in (toxic, ~toxic))
-        yield pa.record_batch([words.distinct, *counts], ["word", "toxic", "clean"])
+        words, is_toxic = _Words(batch["text"]), np.asarray(batch["toxic"])
+        for at, ids, terms in words.possible_terms():
+            pairs = pc.unique(ids * len(batch) + words.rows[at])
+            ids, rows = np.divmod(pairs.to_numpy(), len(batch))
+            toxic = np.bincount(ids[is_toxic[rows]], minlength=len(terms))
+            clean = np.bincount(ids, minlength=len(terms)) - toxic
+            counts = pa.record_batch({"word": terms, "toxic": toxic, "clean": clean})
+            yield counts.filter(toxic + clean > 0)
 
     def with_neighbours(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = _Words(batch["text"])
-        at = np.arange(len(words.ids))
-        before = np.maximum(at - 1, words.offsets[words.rows])
-        after = np.minimum(at + 1, words.offsets[words.rows + 1] - 1)
-        spelled = [words.distinct.take(words.ids[places]) for places in (at, before, after)]
-        yield pa.record_batch(spelled, ["word", "before", "after"])
+        for at, ids, terms in words.possible_terms():
+            before = np.maximum(at - 1, words.offsets[words.rows[at]])
+            after = np.minimum(at + 1, words.offsets[words.rows[at] + 1] - 1)
+            neighbours = (words.distinct.take(words.ids[places]) for places in (before, after))
+            yield pa.record_batch([terms.take(ids), *neighbours], ["word", "before", "after"])
 
     documents = (
         map_slices(examples, "text", count_documents, "word string, toxic long, clean long")
@@ -195,7 +209,21 @@ def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list
     surprise += F.zeroifnull(clean * F.log((1 - precision) / (1 - base_rate)))
     leaning = (support >= _LEAST_SUPPORT) & (precision > (1 + base_rate) / 2)
     telling = documents.join(contexts, "word").where(leaning & (surprise > _LEAST_SURPRISE))
-    return [row.word for row in telling.orderBy(F.desc(surprise), "word").limit(how_many).collect()]
+    # In descending order, a word comes before a stem that tells no more than it does.
+    ranked = telling.orderBy(F.desc(surprise), F.desc("word"))
+    return [row.word for row in ranked.limit(how_many).collect()]
+
+
+def _leading_terms(examples: DataFrame, ranked: list[str]) -> list[str]:
+    """Those of the ranked words that are among the first few of at least one toxic document.
+
+    The others only ever accompany more telling words, and would merely slow the search down.
+    """
+    exact = F.filter("_matches.hits.form", lambda form: form % _FORMS_PER_TERM == 0)
+    leading = F.slice(F.sort_array(F.array_distinct(exact)), 1, _LEADING_TERMS)
+    matched = examples.where("toxic").select(_matches(Lexicon(ranked)).alias("_matches"))
+    forms = matched.select(F.explode(leading)).distinct().collect()
+    return [ranked[form // _FORMS_PER_TERM] for (form,) in sorted(forms)]
 
 
 def _strengths(matched: DataFrame, is_seed: np.ndarray, base_rate: float) -> np.ndarray:

@@ -36,6 +36,11 @@ def test_each_word_finds_its_nearest_term(terms, words):
         assert (edits, term) == min(within, default=(3, -1))
 
 
+def test_a_stem_matches_longer_words_that_start_exactly_with_it():
+    words = pa.array(["zorb", "zorba", "zorbagging", "zarba", "azorba"])
+    assert Lexicon(["zorb-"]).nearest(words)[0].tolist() == [-1, 0, 0, -1, -1]
+
+
 def test_misspelled_abuse_counts_and_quoted_or_denied_abuse_does_not(spark):
     # Made up for the test.
     abuse = ["You idiot!", "you 1d10t", "What an imbecille, a total morron.", 'Fine." Idiot.']
