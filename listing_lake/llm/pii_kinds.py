@@ -91,7 +91,8 @@ def _is_phone(value: Column) -> Column:
 
 # Words near a number that mark it as a reference to a thing rather than to a person.
 _THINGS = "article build invoice isbn item model order ref release serial sku ticket version"
-# Words near a phone number, and near a credential.
+# Words near a card number, near a phone number, and near a credential.
+_PAYMENTS = "amex card carte cvv karte mastercard tarjeta visa"
 _CALLS = "anruf appelez call cell dial fax mobile móvil phone tel telefon teléfono téléphone"
 _CREDENTIALS = "api apikey auth bearer credential key passphrase passwd password pwd secret token"
 # Frequent given and family names in English, French, German and Spanish.
@@ -145,7 +146,7 @@ KINDS = (
         labelers={
             "check_digit": by_test(_is_card),
             "layout": by_pattern(r"^[3-6]\d{3}([ -]\d{4}){3}$", against=r"^(.{0,12}|.{24,})$"),
-            "context": by_context("amex card carte cvv karte mastercard tarjeta visa", _THINGS),
+            "context": by_context(_PAYMENTS, _THINGS),
         },
     ),
     Kind(
@@ -169,6 +170,13 @@ KINDS = (
             "context": by_context(_CALLS, _THINGS),
         },
     ),
+    Kind(
+        # A card number right beside another number, where the kind "card" sees only one.
+        "adjoining_card",
+        hint="[0-9]",
+        pattern=r"\b(?:\d{14,19}|[3-6]\d{3}(?:[ -]\d{4}){3})\b",
+        labelers={"check_digit": by_test(_is_card), "context": by_context(_PAYMENTS, _THINGS)},
+    ),
     Kind(
         "account",
         hint="[0-9]",

@@ -17,6 +17,7 @@ MASKED = {
     "🏡 é ann@mail.example, 10.0.0.255!": "🏡 é [EMAIL], [IP]!",
     "Pay 4111 1111 1111 1111 or +1 (415) 555-0100.": "Pay [CARD] or [PHONE].",
     "1.2.3.4@host.example wins": "[EMAIL] wins",
+    "10.0.0.1 4111111111111111 paid": "[IP] [ADJOINING_CARD] paid",
     "Call (415) 555-0100 now": "Call [LOCAL_PHONE] now",
     "Dear John Smith, hello": "Dear [NAME], hello",
     "who lives at 12 Elm Street": "who lives at [STREET]",
