@@ -140,18 +140,15 @@ def _typical_ranges(listings: DataFrame) -> _Ranges:
 
 
 def _with_weight(data: DataFrame, overall: float) -> DataFrame:
-    """Weigh each listing by what is left of its ``target`` after the medians of type and place.
+    """Weigh each listing by how far its ``target`` is from the median of its place and type.
 
-    The median of one or two listings may itself be misread, so only part of it is taken off.
+    The median of one or two listings may itself be misread, so it is drawn towards the overall one.
     """
-    residual, squared_count = F.col("residual"), F.count("*") ** 2
-    median = rounded_quantiles(residual, [0.5])[0] * squared_count / (squared_count + 2)
-    data = data.withColumn("residual", F.col("target") - overall)
-    for key in ("type", "place"):
-        medians = Lookup(data.groupBy(key).agg(median.alias("median")), [key])
-        data = medians.join_to(data).withColumn("residual", residual - F.col("median"))
-        data = data.drop("median")
-    return data.withColumn("weight", 1 / (1 + (residual / math.log(_HALF_WEIGHT_FACTOR)) ** 4))
+    trust = F.count("*") ** 2 / (F.count("*") ** 2 + 2)
+    usual = trust * rounded_quantiles(F.col("target"), [0.5])[0] + (1 - trust) * overall
+    markets = Lookup(data.groupBy(*_names()).agg(usual.alias("usual")), list(_names()))
+    distance = (F.col("target") - F.col("usual")) / math.log(_HALF_WEIGHT_FACTOR)
+    return markets.join_to(data).withColumn("weight", 1 / (1 + distance**4))
 
 
 def _place_and_type_effects(cells: DataFrame) -> DataFrame:

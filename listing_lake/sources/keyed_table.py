@@ -94,7 +94,7 @@ class KeyedTable(Table):
         changed = narrow(self._in_order(changes))
         newest = last_per_id(changed, "order", self._values) if changes[1:] else changed
         present = newest.where(any_of(map(F.isnotnull, self._values))).drop("order")
-        return absent_from(rows, changed).unionByName(present)
+        return absent_from(rows, changed).unionByName(present) if base else present
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         # Every file holds its own columns, so the names of any subfolders mean nothing.
