@@ -18,7 +18,7 @@ def whole_text() -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """Add ``DOCUMENT_KEY``, which names and orders documents even if ids are null or repeated."""
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_PLACE))
-    return docs.withColumns({"_place": place, "_variant": F.hash(whole_text())})
+    return docs.withColumns({"_place": place, "_variant": F.xxhash64(whole_text())})
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -55,7 +55,7 @@ _WINDOWS_PER_STEP = 2**16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Windows from ``start`` up to ``end`` of one document.
 _RANGE = [*DOCUMENT_KEY, "start", "end"]
-_RANGE_SCHEMA = "_place long, _variant int, start int, end int"
+_RANGE_SCHEMA = "_place long, _variant long, start int, end int"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

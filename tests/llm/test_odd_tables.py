@@ -60,3 +60,13 @@ def test_a_repeated_row_is_one_document_and_a_row_without_id_comes_last(spark, o
     found = OPERATORS[operator](docs).withColumn("whole", F.length(left) == F.length("text"))
     expected = [(None, False), (5, True), (5, True), (7, False)]
     assert texts.in_order(found, "doc_id", "whole") == expected
+
+
+def test_texts_without_id_stay_apart_where_a_short_hash_would_confuse_them(spark):
+    text = F.regexp_replace(F.sha2(F.col("id").cast("string"), 256), "....", "$0 ")
+    made = spark.range(300_000).select(text.alias("text")).groupBy(F.hash("text"))
+    pair = made.agg(F.collect_list("text").alias("texts")).where("size(texts) = 2").first().texts
+    docs = texts.documents(spark, pair, doc_id=[None, None])
+    items = spark.createDataFrame([(1, pair[0])], "item_id long, text string")
+    assert sorted(texts.in_order(simhash.drop_near_duplicates(docs), "text")) == sorted(pair)
+    assert texts.in_order(decontamination.drop_contaminated(docs, items), "text") == pair[1:]
