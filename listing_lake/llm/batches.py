@@ -50,8 +50,17 @@ def map_slices(
             for part in slices(batch[column], size):
                 yield from function(batch[part])
 
+    return map_batches(rows, apply, schema)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows that a function makes of each partition, which it gets in small batches."""
     _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(function, schema)
 
 
 def map_whole_groups(

@@ -5,15 +5,16 @@ as archive tools expect, and Spark's file commit makes a retried task leave no p
 """
 
 import gzip
-import io
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import SLICE_BYTES, map_slices
+from listing_lake.llm.batches import SLICE_BYTES, map_batches
 from listing_lake.operators.skew import Lookup
 from listing_lake.sources.files import Folder
 
@@ -109,30 +110,30 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """The responses and revisits in a folder's ``*.warc`` and ``*.warc.gz`` files.
 
     They have the columns of ``deduplicate``, but a revisit's ``payload_bytes`` is null until it is
-    resolved. A task holds one archive at a time, and a damaged one raises ``ValueError``.
+    resolved. A compressed archive is streamed, so it may have any size; a task holds an
+    uncompressed one whole. A damaged archive fails the job.
     """
     columns = [(name, pa.string()) for name in _FIELDS]
     layout = pa.schema([*columns, ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
-    def unpack(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def unpack(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for archive in files["content"]:
-            for fields, block in _parse(archive.as_buffer()):
-                row = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
-                if row["record_type"] == "response":
-                    payload = block.partition(_BLANK_LINE)[2] if block[:5] == b"HTTP/" else block
-                    row["payload_bytes"] = len(payload)
-                    row["payload"] = payload if with_payloads else None
-                rows.append(row)
-                if (size := size + len(block)) > SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, layout)
-                    rows, size = [], 0
+        for fields, block in _records(pieces):
+            row = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
+            if row["record_type"] == "response":
+                payload = block.partition(_BLANK_LINE)[2] if block[:5] == b"HTTP/" else block
+                row["payload_bytes"] = len(payload)
+                row["payload"] = payload if with_payloads else None
+            rows.append(row)
+            size += len(block) + sum(map(len, fields.values()))
+            if size > SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, layout)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     schema = "".join(f"{name} string, " for name in _FIELDS) + "payload_bytes long, payload binary"
     return (
-        map_slices(files.select("content"), "content", unpack, schema)
+        map_batches(_pieces(spark, path), unpack, schema)
         .where(F.col("record_type").isin("response", "revisit"))
         .withColumn("page_id", F.col("page_id").try_cast("long"))
     )
@@ -203,20 +204,52 @@ def _gzip_without_last_zero(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _parse(archive: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of each ``archive``, in order and in one task, as ``data`` cut at blank lines.
+
+    The text reader unpacks gzip as it goes and never splits such a file. It would split any other
+    file in the middle of a record, so those are read in one piece.
+    """
+    archive = F.xxhash64("_metadata.file_path").alias("archive")
+    packed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
+    streamed = packed.select(archive, F.col("value").cast("binary").alias("data"))
+    return streamed.union(plain.select(archive, "content"))
+
+
+def _records(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by their names in lower case, and the block of every record."""
-    is_gzip = archive[:2].to_pybytes() == b"\x1f\x8b"
-    stream = io.BufferedReader(pa.input_stream(archive, compression="gzip" if is_gzip else None))
-    for line in stream:
-        if line.isspace():
+    rows = (row for batch in pieces for row in zip(*batch.to_pydict().values(), strict=True))
+    for _, of_archive in groupby(rows, itemgetter(0)):
+        yield from _parse(piece for _, data in of_archive for piece in data.split(_BLANK_LINE))
+
+
+def _parse(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The records of one archive, from what stands between its blank lines."""
+    unfinished = None
+    for header in pieces:
+        unfinished = None
+        if not header.strip():
             continue
-        fields = {}
-        while field := stream.readline().rstrip(b"\r\n"):
-            name, _, value = field.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip(" \t")
-        if not line.startswith(b"WARC/") or "content-length" not in fields:
-            raise ValueError(f"no archive record starts with {line[:40]!r}")
-        block = stream.read(length := int(fields["content-length"]))
-        if len(block) != length:
-            raise ValueError(f"the record {fields.get('warc-record-id')} is cut off")
-        yield fields, block
+        fields = _header_fields(header)
+        length, block = int(fields["content-length"]), bytearray()
+        while len(block) < length and (piece := next(pieces, None)) is not None:
+            block += piece + _BLANK_LINE
+        if block[length:].strip():
+            raise ValueError(f"the record {fields.get('warc-record-id')} exceeds its length")
+        # A block that ends in a line break leaves part of the closing blank line to the next piece.
+        if len(block) < length + len(_BLANK_LINE):
+            unfinished = fields
+        if len(block) >= length:
+            yield fields, bytes(block[:length])
+    if unfinished:
+        raise ValueError(f"the record {unfinished.get('warc-record-id')} is cut off")
+
+
+def _header_fields(header: bytes) -> dict[str, str]:
+    version, *lines = header.lstrip().decode(errors="replace").split(_CRLF)
+    named = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in named}
+    if not version.startswith("WARC/") or "content-length" not in fields:
+        raise ValueError(f"no archive record starts with {version[:40]!r}")
+    return fields

@@ -1,5 +1,7 @@
 """Archives as other tools would read them, and exact round trips."""
 
+import gzip
+import random
 import zlib
 from datetime import datetime, timezone
 
@@ -22,6 +24,11 @@ def archive(spark, path, pages, min_bytes=0, **options):
     return warc.resolve_revisits(warc.read_archives(spark, str(path)))
 
 
+def record_of(page_id, block):
+    header = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Page-ID: {page_id}\r\n"
+    return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
 def members_of(folder):
     for file in folder.glob("*.warc.gz"):
         rest = file.read_bytes()
@@ -88,6 +95,38 @@ def test_an_archive_that_is_cut_off_is_refused(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("content", "message"),
+    # Damaged on purpose.
+    [
+        (gzip.compress(record_of(1, b"page")[:-5]), "cut off"),
+        (gzip.compress(record_of(1, b"page").replace(b"page", b"pages")), "exceeds its length"),
+        (gzip.compress(b"<html>"), "no archive record"),
+        (gzip.compress(record_of(1, b"page"))[:-12], "FAILED_READ_FILE"),
+    ],
+    ids=["block", "length", "header", "gzip"],
+)
+def test_a_damaged_compressed_archive_is_refused(spark, tmp_path, content, message):
+    (tmp_path / "a.warc.gz").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record_of(2, b"")))
+    with pytest.raises(Exception, match=message):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_blocks_of_any_bytes_survive_being_read_in_small_pieces(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    rng, parts = random.Random(8), [b"\r", b"\n", b"\r\n", b"\r\n", b"\xff", b"\0"]
+    sizes = [*rng.choices(range(8), k=600), *[150_000] * 12]
+    blocks = [b"".join(rng.choices(parts, k=size)) for size in sizes]
+    blocks += [b"", b"\r\n", b"\r\n\r\n"]
+    records = [record_of(*numbered) for numbered in enumerate(blocks)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[0::3])))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records[1::3]), 1))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records[2::3]))
+    found = warc.read_archives(spark, str(tmp_path))
+    assert values(found, "page_id", "payload") == list(enumerate(blocks))
+
+
 def test_the_query_equals_brute_force(spark, data_dirs):
     pages = texts.given(data_dirs["medium"], "pages")
     expected = brute_force.archive_records(list(zip(pages["page_id"], pages["html"], strict=True)))
