@@ -2,7 +2,12 @@
 
 A mask is laid over every position of a text, and the tokens under its ones are hashed. Tokens under
 its zeros are ignored, so a seed survives a substitution there. Equal seeds of a document and a test
-item propose an alignment of the two, which is then verified token by token.
+item propose an alignment of the two, which is then verified token by token around the hits.
+
+A seed is crowded if the benchmark holds it in many places, as it does the wording of a template.
+Joining on it would pair every such item with every document that has the phrase. The windows around
+it are instead seeded again, by masks that ignore no more than the tolerated substitutions. Equal
+seeds then mean an overlap, so one item per seed is enough and no overlap is lost.
 """
 
 from dataclasses import dataclass
@@ -15,6 +20,9 @@ from listing_lake.llm.expressions import DOCUMENT_KEY, indexes, keyed, let, whol
 from listing_lake.operators.skew import Lookup
 from listing_lake.workspace import checkpoint
 
+# A seed is crowded beyond this many places. That decides the work done, and never the result.
+PLACES_PER_SEED = 16
+
 
 def _ones(mask: str) -> list[int]:
     return [at for at, bit in enumerate(mask) if bit == "1"]
@@ -43,6 +51,18 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"no mask tolerates substitutions at positions {changed}")
 
+    @property
+    def slack(self) -> int:
+        """How many tokens before a seed a window that holds it can start."""
+        return self.window - min(map(len, self.masks))
+
+    def exact_masks(self) -> list[str]:
+        """A mask for every choice of substituted tokens, and for every length of a short item."""
+        places = range(self.window)
+        choices = combinations(places, self.substitutions)
+        spaced = ["".join("0" if at in changed else "1" for at in places) for changed in choices]
+        return spaced + ["1" * length for length in range(self.window - self.slack, self.window)]
+
 
 def find_overlaps(
     docs: DataFrame, items: DataFrame, rule: OverlapRule = OverlapRule()
@@ -50,9 +70,11 @@ def find_overlaps(
     """Add ``contaminated`` and the sorted array ``overlaps``, replacing columns of those names.
 
     An overlap has the ``item_id``, the document's tokens from ``start`` up to ``end`` that the
-    agreeing windows span, and the number of ``matched`` tokens among them. Null and empty texts, of
-    documents or of ``items``, overlap nothing. Rows with null or repeated ids are judged by their
-    own text, and a repeated item counts once.
+    agreeing windows span, and the number of ``matched`` tokens in those windows. A window that
+    agrees with several items, or places of one, counts for the least id and its earliest place.
+
+    Null and empty texts, of documents or of ``items``, overlap nothing. Rows with null or repeated
+    ids are judged by their own text, and a repeated item counts once.
     """
     docs = keyed(docs).drop("overlaps")
     return (
@@ -75,41 +97,64 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The key and the ``overlaps`` of every document that has any."""
     docs = docs.select(*DOCUMENT_KEY, "text")
-    items = items.select(F.xxhash64("text").alias("item"), "item_id", "text").distinct()
-    wordings = items.drop("item_id").distinct()
-    item_seeds = _seeds(wordings, ["item"], rule).withColumnRenamed("position", "item_position")
-    hits = Lookup(item_seeds, ["seed"]).join_to(_seeds(docs, DOCUMENT_KEY, rule))
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
-    alignments = checkpoint(hits.select(*DOCUMENT_KEY, "item", shift).distinct())
+    wordings = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = Lookup(wordings.withColumn("item", F.xxhash64("text")), ["item"])
+    alignment = F.struct("item", "shift", "first_hit", "last_hit")
+    wanted = _alignments(docs, items.values, rule).groupBy(*DOCUMENT_KEY)
+    suspects = _with_text(wanted.agg(F.collect_list(alignment).alias("wanted")), docs, DOCUMENT_KEY)
 
     # Each suspect is cut into tokens once, and hands every alignment the stretch that it needs.
-    lengths = wordings.select("item", F.size(_tokens()).alias("length"))
-    wanted = (
-        Lookup(lengths, ["item"])
-        .join_to(alignments)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("item", "shift", "length")).alias("wanted"))
-    )
-    suspects = Lookup(alignments.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
-    cut = let(_tokens(), lambda tokens: F.transform("wanted", lambda at: _stretch(tokens, at)))
-    stretches = (
-        suspects.join_to(docs, "left_semi")
-        .join(wanted, DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, F.inline(cut))
-    )
-    return (
-        Lookup(items, ["item"])
-        .join_to(stretches)
-        .select(*DOCUMENT_KEY, F.explode(let(_tokens(), lambda item: _verified(item, rule))))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set("col")).alias("overlaps"))
+    def stretches(tokens: Column) -> Column:
+        return F.transform("wanted", lambda alignment: _stretch(tokens, alignment, rule))
+
+    aligned = items.join_to(suspects.select(*DOCUMENT_KEY, F.inline(let(_tokens(), stretches))))
+    windows = let(_tokens(), lambda item: _agreeing_windows(item, rule))
+    return _gathered(aligned.select(*DOCUMENT_KEY, "item_id", "item", F.inline(windows)))
+
+
+def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Where in a document an ``item`` would start, as ``shift``, and its first and last hit."""
+
+    def aligned(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+        index = Lookup(item_seeds.withColumnRenamed("position", "item_position"), ["seed"])
+        shift = (F.col("position") - F.zeroifnull("item_position")).alias("shift")
+        ends = F.min("position").alias("first_hit"), F.max("position").alias("last_hit")
+        return checkpoint(index.join_to(doc_seeds).groupBy(*DOCUMENT_KEY, "item", shift).agg(*ends))
+
+    doc_seeds, item_seeds = _seeds(docs, DOCUMENT_KEY, rule), _seeds(items, ["item"], rule)
+    counts = item_seeds.groupBy("seed").count()
+    crowded = Lookup(counts.where(F.col("count") > PLACES_PER_SEED).select("seed"), ["seed"])
+    if not crowded.count:
+        return aligned(doc_seeds, item_seeds)
+
+    # A crowded seed is looked up once, without an item, which only marks its place in a document.
+    rare = crowded.join_to(item_seeds, "left_anti")
+    hits = aligned(doc_seeds, rare.unionByName(crowded.values, allowMissingColumns=True))
+    marked = hits.where(F.isnull("item")).withColumnRenamed("first_hit", "position")
+    firsts = (
+        _exact_seeds(items, crowded.join_to(item_seeds, "left_semi"), ["item"], rule)
+        .where("whole")
+        .groupBy("seed")
+        .agg(F.min(F.struct("item_id", "item", "position")).alias("first"))
+        .select("seed", "first.item", "first.position")
     )
+    exact_hits = aligned(_exact_seeds(docs, marked, DOCUMENT_KEY, rule), firsts)
+    return hits.where(F.isnotnull("item")).unionByName(exact_hits)
 
 
 def _tokens() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _token_hashes() -> Column:
+    return F.transform(_tokens(), lambda token: F.xxhash64(token))
+
+
+def _with_text(rows: DataFrame, texts: DataFrame, key: list[str]) -> DataFrame:
+    """Join rows with distinct keys to their texts, leaving out the other texts before a shuffle."""
+    return Lookup(rows.select(*key), key).join_to(texts, "left_semi").join(rows, key)
+
+
 def _seeds(texts: DataFrame, key: list[str], rule: OverlapRule) -> DataFrame:
     """The ``seed`` of every mask at every ``position`` where it fits."""
     hashes, position = F.col("hashes"), F.col("position")
@@ -121,43 +166,88 @@ def _seeds(texts: DataFrame, key: list[str], rule: OverlapRule) -> DataFrame:
     positions = indexes(F.size(hashes) - min(map(len, rule.masks)) + 1)
     seeds = [seed(number, mask) for number, mask in enumerate(rule.masks)]
     return (
-        texts.select(*key, F.transform(_tokens(), lambda token: F.xxhash64(token)).alias("hashes"))
+        texts.select(*key, _token_hashes().alias("hashes"))
         .select(*key, hashes, F.explode(positions).alias("position"))
         .select(*key, position, F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
         .where(F.isnotnull("seed"))
     )
 
 
-def _stretch(tokens: Column, alignment: Column) -> Column:
-    """The document's tokens that lie beside an item whose first token is at ``shift``."""
-    first = F.greatest(alignment.shift, F.lit(0))
-    beside = F.slice(tokens, first + 1, alignment.shift + alignment.length - first)
-    return alignment.withField("beside", beside)
+def _exact_seeds(
+    texts: DataFrame, places: DataFrame, key: list[str], rule: OverlapRule
+) -> DataFrame:
+    """The ``seed`` of every exact mask at each ``position`` of a window that holds a given place.
+
+    A seed is ``whole`` if its mask lies over a full window, or over all of a shorter text.
+    """
+    position, hashes, mask = F.col("position"), F.col("hashes"), F.col("mask")
+
+    def windows(tokens: Column) -> Column:
+        def window(start: Column) -> Column:
+            covered = F.slice(tokens, start + 1, rule.window)
+            return F.struct(start.alias("position"), covered.alias("hashes"))
+
+        return F.transform("starts", window)
+
+    start = F.explode(F.sequence(F.greatest(position - rule.slack, F.lit(0)), position))
+    around = places.select(*key, start.alias("start")).groupBy(*key)
+    chosen = (F.when(mask.substr(at + 1, 1) == "1", F.get(hashes, at)) for at in range(rule.window))
+    whole = (F.length(mask) == rule.window) | ((position == 0) & (F.length(mask) == F.size(hashes)))
+    return (
+        _with_text(around.agg(F.collect_set("start").alias("starts")), texts, key)
+        .select(*texts.drop("text").columns, F.inline(let(_token_hashes(), windows)))
+        .withColumn("mask", F.explode(F.lit(rule.exact_masks())))
+        .where(F.length(mask) <= F.size(hashes))
+        .withColumns({"seed": F.xxhash64(mask, *chosen), "whole": whole})
+        .drop("hashes", "mask")
+    )
 
 
-def _verified(item: Column, rule: OverlapRule) -> Column:
-    """An array with the overlap of an item's tokens and those ``beside`` them, or null."""
-    first = F.greatest("shift", F.lit(0))
-    window = F.least(F.size(item), F.lit(rule.window))
-    tolerated = F.when(window == rule.window, rule.substitutions).otherwise(0)
+def _stretch(tokens: Column, alignment: Column, rule: OverlapRule) -> Column:
+    """Add the document's tokens ``beside`` an item, from ``first`` on, that its hits can reach."""
+    first = F.greatest(alignment.first_hit - rule.slack, alignment.shift, F.lit(0))
+    beside = F.slice(tokens, first + 1, alignment.last_hit + rule.window - first)
+    return alignment.withField("first", first).withField("beside", beside)
 
-    def agreements(same: Column, start: Column, length: Column) -> Column:
-        return F.size(F.array_remove(F.slice(same, start + 1, length), False))
 
-    def overlap(same: Column, starts: Column) -> Column:
-        start, end = F.array_min(starts), F.array_max(starts) + window
-        found = F.struct(
-            F.col("item_id"),
-            (first + start).alias("start"),
-            (first + end).alias("end"),
-            agreements(same, start, end - start).alias("matched"),
+def _agreeing_windows(item: Column, rule: OverlapRule) -> Column:
+    """The windows in which an item's tokens and those ``beside`` them agree well enough."""
+    first, skipped = F.col("first"), F.col("first") - F.col("shift")
+    length = F.least(F.size(item), F.lit(rule.window))
+    needed = F.when(length == rule.window, length - rule.substitutions).otherwise(length)
+
+    def window(matches: Column, at: Column) -> Column:
+        return F.struct(
+            (first + at).alias("start"),
+            (first + at + length).alias("end"),
+            (skipped + at).alias("item_start"),
+            F.array_compact(F.slice(matches, at + 1, length)).alias("matches"),
         )
-        return F.when(F.size(starts) > 0, F.array(found))
 
-    def judge(same: Column) -> Column:
-        starts = indexes(F.size(same) - window + 1)
-        agreeing = F.filter(starts, lambda at: agreements(same, at, window) >= window - tolerated)
-        return let(agreeing, lambda found: overlap(same, found))
+    def match(token: Column, at: Column) -> Column:
+        return F.when(token == F.get(item, skipped + at), first + at)
+
+    starts = indexes(F.least(F.size("beside"), F.size(item) - skipped) - length + 1)
+    windows = let(
+        F.transform("beside", match),
+        lambda matches: F.transform(starts, lambda at: window(matches, at)),
+    )
+    return F.filter(windows, lambda found: F.size(found.matches) >= needed)
+
 
-    skipped = first - F.col("shift")
-    return let(F.transform("beside", lambda token, at: token == F.get(item, skipped + at)), judge)
+def _gathered(windows: DataFrame) -> DataFrame:
+    """Give each window to its first item, and unite the windows of an alignment into an overlap."""
+    first = F.min(F.struct("item_id", "item", "item_start", "end", "matches")).alias("first")
+    matched = F.size(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matched")
+    overlap = F.struct("item_id", "start", "end", "matched")
+    return (
+        # One shuffle by document serves all three aggregations.
+        windows.repartition(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, "start")
+        .agg(first)
+        .select(*DOCUMENT_KEY, "start", "first.*")
+        .groupBy(*DOCUMENT_KEY, "item_id", "item", F.col("start") - F.col("item_start"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), matched)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
+    )

@@ -5,6 +5,7 @@ import hashlib
 import re
 import struct
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -120,3 +121,23 @@ def overlaps(text: str | None, item: str | None) -> bool:
         for at in range(len(words) - window + 1)
         for start in range(len(wanted) - window + 1)
     )
+
+
+def first_overlaps(text: str | None, items: list[str]) -> list[tuple[int, int, int, int]]:
+    """Item, start, end and matched tokens, if each window counts for the first that it fits."""
+    words, *wanted = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, *items))
+
+    def fits(at: int):
+        for number, item in enumerate(wanted):
+            window = min(13, len(item))
+            for start in range(len(item) - window + 1) if 7 <= window <= len(words) - at else ():
+                same = {at + n for n in range(window) if words[at + n] == item[start + n]}
+                if len(same) >= (11 if window == 13 else window):
+                    yield (number, at - start), at + window, same
+
+    found = {}
+    for at in range(len(words)):
+        for alignment, end, same in islice(fits(at), 1):
+            start, _, matched = found.get(alignment, (at, end, set()))
+            found[alignment] = start, end, matched | same
+    return sorted((item, start, end, len(same)) for (item, _), (start, end, same) in found.items())

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from listing_lake.llm import queries
+from listing_lake.llm import decontamination, queries
 from listing_lake.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from listing_lake.operators import skew
 from tests.llm import brute_force, texts
@@ -46,6 +46,32 @@ def test_documents_of_few_words_are_judged_as_by_brute_force(spark, monkeypatch,
     assert len(corpus) - 10 > len(clean) and texts.in_order(kept, "text") == clean
 
 
+@pytest.mark.parametrize(("places", "broadcast_bytes"), [(0, 2**20), (2, 0), (1000, 2**20)])
+def test_overlaps_are_those_of_brute_force_however_many_seeds_are_crowded(
+    spark, monkeypatch, places, broadcast_bytes
+):
+    monkeypatch.setattr(decontamination, "PLACES_PER_SEED", places)
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    rng = random.Random(7)
+    corpus = [" ".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(80)]
+    items = [" ".join(rng.choices("ab", k=size)) for size in (30, 6, 9, 12, 13, 7, 14, 45)]
+    items += [items[0].upper(), items[4], "a " * 20]
+    corpus += [*items, "a " * 50, None, ""]
+    found = find_overlaps(texts.documents(spark, corpus), items_of(spark, *items))
+    expected = [brute_force.first_overlaps(text, items) for text in corpus]
+    assert texts.in_order(found, "overlaps") == expected
+
+
+def test_a_template_of_many_items_is_not_paired_with_every_document_that_has_it(spark):
+    template = texts.prose(0, 20)
+    items = [f"{template} {texts.prose(n, 15)}" for n in range(1, 2001)]
+    opening = " ".join(template.split()[:10])
+    corpus = [f"{texts.prose(n, 5)} {(opening, template)[n % 2]}" for n in range(3000, 5000)]
+    found = find_overlaps(texts.documents(spark, [*corpus, items[7]]), items_of(spark, *items))
+    expected = [[], [(0, 5, 25, 20)]] * 1000 + [[(0, 0, 22, 20), (7, 10, 35, 25)]]
+    assert texts.in_order(found, "overlaps") == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask tolerates"):
         OverlapRule(masks=("1111111",))
