@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 _DAY_ZERO = "0000-12-31"
+# Spark runs a subquery once per batch, so all rows of a batch get the same random number. Its own
+# uuid() will not do: inside a subquery it keeps one seed for all batches of a run.
+_BATCH_MARK = "(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
 
 
 def first_arrivals(
@@ -16,13 +19,13 @@ def first_arrivals(
 
     ``dropDuplicates`` keeps any one of a batch's rows; this keeps the least by ``order``, and
     reduces a hot key before the shuffle. A key is new if the first and the latest batch that
-    brought it, known by their timestamps, are the same.
+    brought it are the same. Batches are told apart by a random mark, since a clock can repeat.
     """
     first = F.min_by(F.struct(*values), F.struct(*order))
     return (
-        stream.withColumn("batch_time", F.current_timestamp())
+        stream.withColumn("batch_mark", F.expr(_BATCH_MARK))
         .groupBy(*keys)
-        .agg(first.alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(first.alias("first"), (F.min("batch_mark") == F.max("batch_mark")).alias("is_new"))
         .where("is_new")
         .select(*keys, "first.*")
     )

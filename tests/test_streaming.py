@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer whatever the batches, crashes and state store."""
 
+import re
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,7 +17,7 @@ from listing_lake.sources import dataset
 from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.table import Table
-from listing_lake.streaming import archive, events, loading, monitoring, replay, sink
+from listing_lake.streaming import archive, events, loading, monitoring, replay, sink, state
 from tests.builders import line, listings, offers, scrapes, values, write_feed
 from tests.comparison import assert_matches_sql, sql_statements
 
@@ -163,6 +164,48 @@ def test_weekly_totals_forget_the_ids_of_days_that_are_over(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_a_key_arrives_once_even_if_two_batches_have_the_same_timestamp(spark, tmp_path):
+    inbox, progress, arrived = str(tmp_path / "in"), tmp_path / "progress", []
+
+    def run(handle):
+        stream = spark.readStream.schema("id long, key long").parquet(inbox)
+        firsts = state.first_arrivals(stream, ["key"], ["id"], ["id"])
+        sink.for_each_batch(firsts, handle, str(progress), "update").awaitTermination()
+
+    def note(rows, _):
+        arrived.append(values(rows, "key", "id"))
+
+    def crash(*_):
+        raise OSError("crash made up for the test")
+
+    spark.range(6).withColumn("key", F.col("id") % 2).write.parquet(inbox)
+    run(note)
+    spark.range(6, 12).withColumn("key", F.col("id") % 3).write.parquet(inbox, "append")
+    with pytest.raises(StreamingQueryException):
+        run(crash)
+
+    # The planned second batch gets the timestamp of the first, and loses its checksum.
+    first, second = (progress / "offsets" / name for name in "01")
+    stamp = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(stamp.sub(stamp.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").write_bytes(b"")
+    run(note)
+    assert arrived == [[(0, 0), (1, 1)], [(2, 8)]]
+
+
+def test_a_key_arrives_once_over_the_batches_of_one_run(spark, tmp_path):
+    inbox, arrived = str(tmp_path / "in"), []
+    spark.range(0, 12, 1, 3).withColumn("key", F.col("id") % 2).write.parquet(inbox)
+    stream = spark.readStream.schema("id long, key long").option("maxFilesPerTrigger", 1)
+    sink.for_each_batch(
+        state.first_arrivals(stream.parquet(inbox), ["key"], ["id"], ["id"]),
+        lambda rows, _: arrived.append(values(rows, "key")),
+        str(tmp_path / "progress"),
+        "update",
+    ).awaitTermination()
+    assert arrived == [[0, 1], [], []]
+
+
 def test_a_delivery_day_may_be_split_over_batches(spark, tmp_path):
     days = [("a", 0), ("a", 60), ("b", 60), ("a", 60), ("c", 61), (None, 121), ("b", 121)]
     start = date(2021, 1, 1)
