@@ -4,8 +4,9 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -23,6 +24,32 @@ def any_null(names: Iterable[str]) -> Column:
     return any_of(F.isnull(name) for name in names)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in upper or lower case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values, which a retried task finds again.
+
+    Spark refuses to hash maps and variants, so whatever may hold one is hashed as text.
+    """
+
+    def hashable(field: StructField) -> Column:
+        nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        return named(field.name).cast("string") if nested else named(field.name)
+
+    return F.xxhash64(*map(hashable, rows.schema))
+
+
 def named_numbers(numbers: Mapping[str, float]) -> Column:
     """A generator with one row, of ``name`` and ``value``, for each of a few computed numbers."""
     by_name = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))

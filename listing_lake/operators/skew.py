@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from listing_lake.functions.columns import row_hash, unused_name
 from listing_lake.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -52,25 +53,28 @@ def split_by_group_size(
 
 
 def salted_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join by shuffle, with each frequent key of ``rows`` spread over as many tasks as it needs."""
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    """Join by shuffle, with each frequent key of ``rows`` spread over as many tasks as it needs.
+
+    The other columns pass through as in a plain join, whatever their names and types.
+    """
+    hashed, salts, salt = (unused_name(stem, rows, values) for stem in ("hashed", "salts", "salt"))
+    key_hash = F.xxhash64(*keys).alias(hashed)
     frequent = checkpoint(
         rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts))
         .limit(_MOST_SALTED_KEYS)
     )
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
-        return marked.fillna({"_salts": 1}).drop("_key_hash")
+    def with_salt(side: DataFrame, chosen: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(frequent), hashed, "left")
+        return marked.withColumn(salt, chosen).drop(hashed, salts)
 
-    spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
-    copies = with_salts(values).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return spread.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    one_salt = F.when(F.isnotnull(salts), F.pmod(row_hash(rows), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(salts) - 1)))
+    spread, copies = with_salt(rows, one_salt), with_salt(values, every_salt)
+    return spread.join(copies, [*keys, salt], how).drop(salt)
 
 
 def _measure(values: DataFrame) -> tuple[int, int]:

@@ -41,6 +41,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, nothing_fits, how):
     assert_same_rows(joined.collect(), rows.join(per_key, "key", how).collect())
 
 
+def test_a_salted_lookup_passes_on_columns_of_any_name_and_type(spark, nothing_fits):
+    names = ("`a.b`", "`c``d`", "hashed", "salts", "SALT", "salt_")
+    nested = ("map('k', id) AS tags", "array(map(id, 1)) AS deep", "parse_json('[1]') AS json")
+    rows = spark.range(90).selectExpr("id % 3 AS key", *(f"id AS {n}" for n in names), *nested)
+    per_key = spark.range(2).selectExpr("id AS key", "id AS salts_")
+    joined = skew.Lookup(per_key, ["key"]).join_to(rows, "left")
+    plain = rows.join(per_key, "key", "left")
+    assert joined.columns == plain.columns
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_a_salted_lookup_spreads_a_hot_key(spark, nothing_fits, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(4000).selectExpr("if(id < 3900, 0, id) AS key", "id")
