@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from listing_lake.functions.columns import row_hash
 from listing_lake.llm.batches import map_whole_groups, over_texts
 from listing_lake.llm.expressions import DOCUMENT_KEY, indexes, keyed
 from listing_lake.operators.graphs import connected_components
@@ -91,14 +92,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, that of its first document, with all its columns."""
+    """Exactly one row of each group, that of its first document, with all its columns.
+
+    Null and empty texts are near duplicates of each other, and rows without id come last. Among
+    rows with equal id and text, a hash of the other columns decides, so a rerun keeps the same one.
+    """
     docs = keyed(docs)
     prints = docs.select(*DOCUMENT_KEY, fingerprint(shingle_words).alias("fingerprint"))
     copies = prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
     groups = with_group(copies, max_distance).groupBy("group")
     firsts = groups.agg(F.min("first").alias("first")).select("first.*")
-    kept = docs.join(firsts, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
-    return kept.drop(*DOCUMENT_KEY)
+    repeats = docs.join(firsts, DOCUMENT_KEY, "left_semi").groupBy(*DOCUMENT_KEY)
+    kept = repeats.agg(F.min_by(F.struct("*"), row_hash(docs.drop("text"))).alias("row"))
+    return kept.select("row.*").drop(*DOCUMENT_KEY)
 
 
 def with_group(prints: DataFrame, max_distance: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:

@@ -66,6 +66,14 @@ def test_odd_texts_have_their_fingerprints_and_one_of_each_group_stays(spark):
     assert texts.in_order(kept, "doc_id") == sorted(set(components))
 
 
+def test_the_row_that_stays_of_a_tie_does_not_depend_on_their_order(spark):
+    rows = [(1, texts.prose(1), source, {"crawl": source}) for source in ("a", "b", "c", None)]
+    schema = "doc_id long, text string, `web.site` string, row map<string, string>"
+    orders = (spark.createDataFrame(order, schema).coalesce(1) for order in (rows, rows[::-1]))
+    forwards, backwards = (simhash.drop_near_duplicates(docs).collect() for docs in orders)
+    assert forwards == backwards and len(forwards) == 1 and tuple(forwards[0]) in rows
+
+
 def test_the_query_equals_brute_force(spark, data_dirs):
     docs = texts.given(data_dirs["medium"], "documents")
     prints = list(map(brute_force.simhash, docs["text"]))
