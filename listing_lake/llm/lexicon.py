@@ -1,4 +1,7 @@
-"""A trie of terms, searched with the Levenshtein automata of many words at once."""
+"""A trie of terms, searched with the Levenshtein automata of many words at once.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbouring ones.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -8,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from listing_lake.llm.arrays import code_points, owners_of, ranges
+from listing_lake.llm.disguises import plain_spellings
 
 MAX_EDITS = 2
 # An automaton has a bit for every prefix of its word, in 32 bits.
@@ -50,7 +54,17 @@ class Lexicon:
         letters = sorted({*"".join(terms), *_STAND_INS, *"".join(_STAND_INS.values())})
         self._row_of = {letter: row for row, letter in enumerate(letters, start=1)}
 
-    def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``nearest``, but a disguised term is that term, and a number is no misspelling."""
+        terms, edits = self.nearest(words)
+        for plain in plain_spellings(words):
+            unknown = np.flatnonzero((terms < 0) & np.asarray(pc.not_equal(plain, words)))
+            terms[unknown], edits[unknown] = self.nearest(plain.take(unknown), max_edits=0)
+        numbers = (edits > 0) & np.asarray(pc.utf8_is_digit(words))
+        terms[numbers], edits[numbers] = -1, MAX_EDITS + 1
+        return terms, edits
+
+    def nearest(self, words: pa.Array, max_edits: int = MAX_EDITS) -> tuple[np.ndarray, np.ndarray]:
         """For each word the number of the nearest term within reach, or -1, and the edits to it.
 
         Among equally near terms, the one listed first wins.
@@ -60,31 +74,34 @@ class Lexicon:
         step = _MASKS_AT_ONCE // len(self._row_of)
         for start in range(0, len(short), step):
             part = short[start : start + step]
-            terms[part], edits[part] = self._intersect(words.take(part))
+            terms[part], edits[part] = self._intersect(words.take(part), max_edits)
         return terms, edits
 
-    def _intersect(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _intersect(self, words: pa.Array, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
         """Walk down the trie, taking along only the words whose automaton still has a state."""
         places, whole_word = self._letter_places(words)
         terms, edits = np.full(len(words), -1), np.full(len(words), MAX_EDITS + 1)
-        start = [np.full(len(words), (2 << used) - 1, np.uint32) for used in range(MAX_EDITS + 1)]
-        pending = [(self._root, np.arange(len(words)), start)]
+        start = [np.full(len(words), (2 << used) - 1, np.uint32) for used in range(max_edits + 1)]
+        no_swaps = [np.zeros(len(words), np.uint32)] * max_edits
+        pending = [(self._root, np.arange(len(words)), start, no_swaps)]
         while pending:
-            node, alive, states = pending.pop()
+            node, alive, states, swaps = pending.pop()
             if node.term is not None:
-                for used in range(allowed_edits(self.terms[node.term]) + 1):
-                    found = alive[states[used] & whole_word[alive] != 0]
+                for used, state in enumerate(states[: allowed_edits(self.terms[node.term]) + 1]):
+                    found = alive[state & whole_word[alive] != 0]
                     tied = (edits[found] == used) & (terms[found] > node.term)
                     found = found[(edits[found] > used) | tied]
                     terms[found], edits[found] = node.term, used
             for letter, child in node.children.items():
                 if letter == ANY_ENDING:
                     after = [whole_word[alive] * (states[0] & (whole_word[alive] - 1) != 0)]
+                    begun = []
                 else:
                     matching = places[self._row_of[letter]].take(alive)
-                    after = _advance(states[: child.most_edits_below + 1], matching)
+                    after, begun = _advance(states[: child.most_edits_below + 1], swaps, matching)
                 if len(left := np.flatnonzero(after[-1] != 0)):
-                    pending.append((child, alive.take(left), [state.take(left) for state in after]))
+                    after, begun = ([bits.take(left) for bits in each] for each in (after, begun))
+                    pending.append((child, alive.take(left), after, begun))
         return terms, edits
 
     def _letter_places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +118,17 @@ class Lexicon:
         return places, np.uint32(1) << lengths.astype(np.uint32)
 
 
-def _advance(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
+def _advance(
+    states: list[np.ndarray], swaps: list[np.ndarray], matching: np.ndarray
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Feed one letter to the automata.
 
     Bit ``n`` of ``states[e]`` says that a word's first ``n`` letters are within ``e`` edits of the
-    letters fed so far.
+    letters fed so far. In ``swaps[e]``, it says that they were so before the last letter, which
+    stands one place further on in the word: the next letter may complete a swap.
     """
     after = [(states[0] & matching) << 1]
-    for fewer, state in zip(states, states[1:], strict=False):
-        after.append(((state & matching) | fewer | after[-1]) << 1 | fewer)
-    return after
+    for fewer, state, begun in zip(states, states[1:], swaps, strict=False):
+        swapped = (begun & matching) << 2
+        after.append(((state & matching) | fewer | after[-1]) << 1 | fewer | swapped)
+    return after, [fewer & (matching >> 1) for fewer in states[:-1]]

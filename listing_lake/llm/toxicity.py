@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.arrays import numbered, offsets_of, split_words
 from listing_lake.llm.batches import map_slices, over_texts, struct_array
+from listing_lake.llm.disguises import join_spelled_out
 from listing_lake.llm.expressions import whole_text
 from listing_lake.llm.lexicon import ANY_ENDING, LONGEST_TERM, MAX_EDITS, Lexicon
 from listing_lake.llm.logistic import Logistic
@@ -37,6 +38,13 @@ _CUES = (
 _QUOTED = -0.75
 _QUOTATION_WORDS = 40
 _QUOTE = '"'
+# Lines that a reply quotes, and text in single quotation marks, which unlike apostrophes stand
+# outside words and come in pairs. Each kind gets a mark of its own, so that they can be nested.
+_ENCLOSED = {
+    "\x01": r"(?m)^ *> (.+)",
+    "\x02": r"\B['‘‚‹]((?:[^'‘’›\n]|\b['’]\b)+)['’‘›]\B",
+}
+_MARKS = _QUOTE + "".join(_ENCLOSED)
 
 _FORMS_PER_TERM = MAX_EDITS + 1
 _STRONG = 0.25
@@ -104,8 +112,10 @@ class _Words:
 
     def __init__(self, texts: pa.Array):
         spaced = pc.replace_substring_regex(pc.utf8_lower(texts), '["“”„«»]', f" {_QUOTE} ")
-        spaced = pc.replace_substring_regex(spaced, r'[^\pL\pM\pN\s"@$*]+', " ")
-        words, self.rows = split_words(spaced)
+        for mark, quotation in _ENCLOSED.items():
+            spaced = pc.replace_substring_regex(spaced, quotation, rf" {mark} \1 {mark} ")
+        spaced = pc.replace_substring_regex(spaced, rf"[^\pL\pM\pN\p{{Cf}}\s{_MARKS}@$*]+", " ")
+        words, self.rows = join_spelled_out(*split_words(spaced))
         written, spellings = numbered(words)
         trimmed, self.distinct = numbered(pc.utf8_ltrim(pc.utf8_rtrim(spellings, "@$*"), "@*"))
         self.ids = trimmed[written]
@@ -137,7 +147,7 @@ class _Words:
 def _matches(lexicon: Lexicon) -> Column:
     def of_texts(texts: pa.Array) -> pa.Array:
         words = _Words(texts)
-        terms, edits = lexicon.nearest(words.distinct)
+        terms, edits = lexicon.read(words.distinct)
         at = np.flatnonzero(terms[words.ids] >= 0)
         ids = words.ids[at]
         hits = struct_array(
@@ -154,12 +164,14 @@ def _matches(lexicon: Lexicon) -> Column:
 
 def _share_of_abuse(words: _Words, at: np.ndarray) -> np.ndarray:
     """1 for a hit that is simply used, and down to 0 for one that is quoted, reported or denied."""
-    quotes = words.places_of([_QUOTE])
-    quoted = (
-        (words.count_around(quotes, at, len(words.ids), 0) % 2 == 1)
-        & (words.count_around(quotes, at, _QUOTATION_WORDS, 0) > 0)
-        & (words.count_around(quotes, at, 0, _QUOTATION_WORDS) > 0)
-    )
+    quoted = np.zeros(len(at), bool)
+    for mark in _MARKS:
+        quotes = words.places_of([mark])
+        quoted |= (
+            (words.count_around(quotes, at, len(words.ids), 0) % 2 == 1)
+            & (words.count_around(quotes, at, _QUOTATION_WORDS, 0) > 0)
+            & (words.count_around(quotes, at, 0, _QUOTATION_WORDS) > 0)
+        )
     share = 1 + _QUOTED * quoted
     for cues, before, after, weight in _CUES:
         share += weight * (words.count_around(words.places_of(cues.split()), at, before, after) > 0)

@@ -5,17 +5,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from listing_lake.llm import queries
+from listing_lake.llm.arrays import split_words
+from listing_lake.llm.disguises import join_spelled_out, plain_spellings
 from listing_lake.llm.lexicon import Lexicon, allowed_edits
 from listing_lake.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm import texts
 
 
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
+    above, row = None, list(range(len(right) + 1))
     for done, letter in enumerate(left, start=1):
-        above, row = row, [done]
+        two_above, above, row = above, row, [done]
         for at, other in enumerate(right):
             row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[-1] + 1))
+            if done > 1 and at > 0 and (left[done - 2], letter) == (other, right[at - 1]):
+                row[-1] = min(row[-1], two_above[at - 1] + 1)
     return row[-1]
 
 
@@ -58,6 +62,42 @@ def test_misspelled_abuse_counts_and_quoted_or_denied_abuse_does_not(spark):
     assert all(0 < score < 1 for score, _ in found) and found[2][1] == ["imbecille", "morron"]
 
 
+def test_plain_spellings_lose_accents_and_stretches_but_not_double_letters():
+    words = pa.array(["", "noooo", "oo", "of", "ÇＡ\u200bfé", "даааа"])
+    single, double = (spelling.to_pylist() for spelling in plain_spellings(words))
+    assert single == ["", "no", "oo", "of", "cafe", "да"]
+    assert double == ["", "noo", "oo", "of", "cafe", "даа"]
+
+
+def test_four_single_letters_of_one_text_are_a_word():
+    words, rows = join_spelled_out(*split_words(pa.array(["so é b c d", "e f g", "", "1 2 3 4"])))
+    assert words.to_pylist() == ["so", "ébcd", *"efg1234"]
+    assert rows.tolist() == [0, 0, 1, 1, 1, 3, 3, 3, 3]
+
+
+def test_a_number_is_no_misspelled_term():
+    words = pa.array(["10537", "1053r", "4711", "4712"])
+    assert Lexicon(["loser", "4711"]).read(words)[0].tolist() == [-1, 0, 1, -1]
+
+
+def test_disguises_hide_no_abuse_and_every_kind_of_quotation_counts(spark):
+    # Made up for the test.
+    disguised = ["idoit", "idiooooot", "assssshole", "i.d.i.o.t", "m o r o n", "ídíót"]
+    disguised += ["i\u200bdi\u00adot", "ｉｄｉｏｔ"]
+    abuse = [f"you {word}" for word in disguised]
+    abuse += ["It's you, idiot, who broke the kids' toys.", "3 > 2, you idiot", "> Hi\nYou idiot"]
+    harmless = [
+        "> you idiot\nPlease be civil.",
+        "The sign read ‘what a moron’ in red.",
+        "The sign read 'it's a moron' in red.",
+        """The note ran: "a sign with 'what a moron' on it".""",
+    ]
+    docs = texts.documents(spark, abuse + harmless)
+    model = fit_toxicity(docs, labels_of(spark, []))
+    scores = texts.in_order(score_toxicity(docs, model), "toxicity")
+    assert [score >= 0.5 for score in scores] == [True] * len(abuse) + [False] * len(harmless)
+
+
 def test_labels_teach_new_terms_and_clear_their_harmless_neighbours(spark):
     # "Zorbag" is an insult made up for the test, and "mormon" is one edit from a seed term.
     toxic = [f"{texts.prose(n, 9)} zorbag {texts.prose(-n, 30)} zorbag" for n in range(1, 21)]
