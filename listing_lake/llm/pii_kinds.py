@@ -89,9 +89,22 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def _is_device_address(value: Column) -> Column:
+    """A hardware address, a full IPv6 address, or a shortened one from a range that hosts get."""
+    shortened = r"([23]\w{3}|f[cd]\w\w|fe80)(:\w+)*::\w+(:\w+)*"
+    return value.rlike(rf"(?i)^(\w\w(:\w\w){{5}}|\w+(:\w+){{7}}|{shortened})$")
+
+
+def _has_real_password(value: Column) -> Column:
+    return ~value.rlike(r"(?i):([*x]+|[$<{\[].*|pass(word)?)$")
+
+
 # Words near a number that mark it as a reference to a thing rather than to a person.
 _THINGS = "article build invoice isbn item model order ref release serial sku ticket version"
-# Words near a card number, near a phone number, and near a credential.
+# Words near a mail address, a network address, a birth date, a card, a phone and a credential.
+_MAILS = "contact courriel correo email mail mailto write"
+_NETWORKS = "address client host ip login server"
+_BIRTHS = "birth birthday born dob geboren geburtsdatum nacida nacido nacimiento naissance né née"
 _PAYMENTS = "amex card carte cvv karte mastercard tarjeta visa"
 _CALLS = "anruf appelez call cell dial fax mobile móvil phone tel telefon teléfono téléphone"
 _CREDENTIALS = "api apikey auth bearer credential key passphrase passwd password pwd secret token"
@@ -112,6 +125,9 @@ _IMPERSONAL = (
     "avenue bank city company county foundation inc institute license ltd new north public "
     "road school south street the united university"
 )
+# The signs of a mail address, as people write them to escape harvesters.
+_AT = r"(?: at | ?[\[(]at[\])] ?)"
+_DOT = r"(?: dot | ?[\[(]dot[\])] ?)"
 
 KINDS = (
     Kind(
@@ -124,7 +140,7 @@ KINDS = (
         labelers={
             "ending": by_pattern(r"\.[A-Za-z]{2,}$", against=r"\.(\d+|gif|jpg|png|svg)$"),
             "mailbox": by_gazetteer("gmail gmx hotmail mail outlook yahoo", "info noreply support"),
-            "context": by_context("contact courriel correo email mail mailto write"),
+            "context": by_context(_MAILS),
         },
     ),
     Kind(
@@ -135,7 +151,7 @@ KINDS = (
         labelers={
             "range": by_test(_is_address),
             "reserved": by_pattern(against=r"^(0|127|255)\."),
-            "context": by_context("address client host ip login server", _THINGS),
+            "context": by_context(_NETWORKS, _THINGS),
         },
     ),
     Kind(
@@ -195,6 +211,52 @@ KINDS = (
             "context": by_context("address apartment apt lives living resides suite", _THINGS),
         },
     ),
+    Kind(
+        "birth_date",
+        hint="[0-9]",
+        pattern=r"\d(?<!\w\d)(?:\d?[./-]\d\d?[./-]\d{4}|\d{3}-\d\d-\d\d)\b",
+        labelers={
+            "century": by_pattern(against=r"\b(?!19|20)\d{4}"),
+            "context": by_context(_BIRTHS, _THINGS),
+        },
+    ),
+    Kind(
+        "device_address",
+        hint=r":\p{XDigit}{0,4}:",
+        pattern=r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
+        labelers={"layout": by_test(_is_device_address), "context": by_context(_NETWORKS, _THINGS)},
+    ),
+    Kind(
+        "spelled_email",
+        hint=r"[\[(](?:at|dot)[\])]| dot ",
+        pattern=(
+            rf"(?<![\w.+-])[\w.+-]++(?:{_DOT}[\w+-]++){{0,3}}+"
+            rf"{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++"
+        ),
+        labelers={
+            "layout": by_pattern(r"[\[(]| dot (com|de|edu|es|fr|net|org|uk)$", r" at [\w.-]+$"),
+            "context": by_context(_MAILS),
+        },
+    ),
+    Kind(
+        # The user and password in a web or database address.
+        "login",
+        hint="://",
+        pattern=r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)",
+        labelers={"password": by_test(_has_real_password), "context": by_context(_CREDENTIALS)},
+    ),
+    Kind(
+        "private_key",
+        hint="-----BEGIN ",
+        pattern=(
+            r"-----BEGIN [A-Z0-9 ]++-----(?:\s++(?:[A-Za-z0-9+/=]{16,}+|[\w-]++: \S++))*+"
+            r"(?:[\sA-Za-z0-9+/=]{0,40}+-----END [A-Z0-9 ]++-----)?"
+        ),
+        labelers={
+            "label": by_test(lambda value: value.contains("PRIVATE KEY")),
+            "context": by_context(_CREDENTIALS),
+        },
+    ),
     Kind(
         "secret",
         hint="[0-9=:]|[A-Z]{20}",

@@ -13,6 +13,11 @@ from listing_lake.llm.label_model import estimate_reliabilities
 from listing_lake.llm.pii import find_personal_data, fit_personal_data
 from tests.llm import brute_force, texts
 
+
+def key_block(label):
+    return f"-----BEGIN {label}-----\n{'MadeUp' * 9}\n{'NoKey' * 9}\nEnd=\n-----END {label}-----"
+
+
 MASKED = {
     "🏡 é ann@mail.example, 10.0.0.255!": "🏡 é [EMAIL], [IP]!",
     "Pay 4111 1111 1111 1111 or +1 (415) 555-0100.": "Pay [CARD] or [PHONE].",
@@ -24,11 +29,20 @@ MASKED = {
     "SSN 123-45-6789": "SSN [ACCOUNT]",
     'token = "0a1b2c3d4e5f60718293"': 'token = "[SECRET]"',
     "set password=not-a-real-one1 here": "set password=[SECRET] here",
+    "born on 12/03/1985, moved 2001-02-03": "born on [BIRTH_DATE], moved 2001-02-03",
+    "host 2001:db8::8a2e:7334 is 00:00:5e:00:53:af": "host [DEVICE_ADDRESS] is [DEVICE_ADDRESS]",
+    "write to ann dot lee at example dot com now": "write to [SPELLED_EMAIL] now",
+    "by ann [at] mail [dot] example.": "by [SPELLED_EMAIL].",
+    "see https://ann:not-real@localhost/x": "see https://[LOGIN]@localhost/x",
+    f"Use\n{key_block('RSA PRIVATE KEY')}\nwith care": "Use\n[PRIVATE_KEY]\nwith care",
 }
 HARMLESS = [
     "version 1.2.3.256 of order 4111111111111112 on 01.02.2023",
     "Licensed under the General Public License in New York",
     "commit 0a1b2c3d4e5f60718293a4b5, note: everything",
+    "the server log at 12:30:45 names std::vector and face::add",
+    "a dot marks the link, so look at example.com or https://user:password@localhost",
+    key_block("PUBLIC KEY"),
     *texts.ODD_TEXTS,
 ]
 
@@ -39,6 +53,7 @@ def results(spark):
     pieces = [*"0123456789 -.+@()a_é\n", "255.", "1.", "4111111111111111", "a@b.c", "+1 234 567 "]
     noise = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(1500)]
     runs = ["7" * 20_000, "1 " * 20_000, "a@" + "b." * 20_000, "1.1.1.1, é " * 3000]
+    runs += ["a at b" + " dot c" * 20_000, "a:" * 20_000, "-----BEGIN X-----" + " k: v" * 20_000]
     corpus = [*MASKED, *HARMLESS, *noise, *runs, "0255.00.1.1 a@b.c_d@e.f"]
     docs = texts.documents(spark, corpus)
     found = find_personal_data(docs, fit_personal_data(docs))
