@@ -20,11 +20,11 @@ from listing_lake.llm.disguises import join_spelled_out
 from listing_lake.llm.expressions import whole_text
 from listing_lake.llm.lexicon import ANY_ENDING, LONGEST_TERM, MAX_EDITS, Lexicon
 from listing_lake.llm.logistic import Logistic
+from listing_lake.llm.near_copies import with_copy_group
 from listing_lake.operators.skew import Lookup
 from listing_lake.workspace import staged, temporary_folder
 
 THRESHOLD = 0.5
-LEARNED_TERMS = 500
 # Plain English insults, which count even without any labelled document.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron")
 
@@ -67,26 +67,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed_terms: Sequence[str] = SEED_TERMS,
-    learned_terms: int = LEARNED_TERMS,
+    docs: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = SEED_TERMS
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The lexicon is the seeds and up to ``learned_terms`` telling words. Null ids and null labels
-    teach nothing, and an id with both labels is toxic. Without labels, the seeds alone decide.
+    The lexicon is the seeds and every telling word. In choosing and weighing terms, the copies and
+    near copies of a text count once per label. Null ids and null labels teach nothing, and an id
+    with both labels is toxic. Without labels, the seeds alone decide.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = Lookup(known.agg((F.max("toxic") > 0).alias("toxic")), ["doc_id"])
     examples = known.join_to(docs.select("doc_id", whole_text().alias("text"))).drop("doc_id")
     with temporary_folder(docs.sparkSession, "labelled") as folder:
-        examples = staged(examples, folder)
-        toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
+        examples = with_copy_group(staged(examples, folder))
+        toxic, total = examples.agg(*_distinct_texts()).first()
         base_rate = (toxic + 0.2) / (total + 2)
-        learned = _leading_terms(examples, _telling_words(examples, base_rate, learned_terms))
+        learned = _leading_terms(examples, _telling_words(examples, base_rate))
         lexicon = Lexicon(list(dict.fromkeys([*seed_terms, *learned])))
-        matched = staged(examples.select("toxic", _matches(lexicon).alias("_matches")), folder)
+        matched = staged(examples.withColumn("_matches", _matches(lexicon)).drop("text"), folder)
         strengths = _strengths(matched, np.isin(lexicon.terms, seed_terms), base_rate)
         combination = _UNTRAINED.fitted_to_rows(matched, _evidence(strengths), F.col("toxic"))
     return ToxicityModel(lexicon, strengths, combination)
@@ -178,11 +176,23 @@ def _share_of_abuse(words: _Words, at: np.ndarray) -> np.ndarray:
     return share.clip(0, 1)
 
 
-def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list[str]:
-    """The words and stems whose lean towards toxic documents is least likely to be chance.
+def _distinct_texts() -> tuple[Column, Column]:
+    """How many examples are toxic and how many there are, if a group counts once per label."""
 
-    A word's support is its toxic documents, but no more than its different pairs of neighbours in
-    them. So the copies of one toxic text do not make all its rare words look abusive.
+    def count(wanted: Column) -> Column:
+        groups = F.count_distinct(F.when(wanted, F.col("group")))
+        return groups + F.count_if(wanted & F.isnull("group"))
+
+    toxic = count(F.col("toxic"))
+    return toxic, toxic + count(~F.col("toxic"))
+
+
+def _telling_words(examples: DataFrame, base_rate: float) -> list[str]:
+    """All words and stems whose lean towards toxic documents is no chance, the most telling first.
+
+    A word's support is its toxic documents, with a group of copies as one, but no more than its
+    different pairs of neighbours in them. So neither a much copied toxic text nor a shared passage
+    makes all its rare words look abusive.
     """
 
     def count_documents(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -195,6 +205,13 @@ def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list
             counts = pa.record_batch({"word": terms, "toxic": toxic, "clean": clean})
             yield counts.filter(toxic + clean > 0)
 
+    def with_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, labelled = _Words(batch["text"]), batch.select(["group", "toxic"])
+        for at, ids, terms in words.possible_terms():
+            pairs = pc.unique(ids * len(batch) + words.rows[at])
+            ids, rows = np.divmod(pairs.to_numpy(), len(batch))
+            yield labelled.take(rows).append_column("word", terms.take(ids))
+
     def with_neighbours(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = _Words(batch["text"])
         for at, ids, terms in words.possible_terms():
@@ -203,8 +220,12 @@ def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list
             neighbours = (words.distinct.take(words.ids[places]) for places in (before, after))
             yield pa.record_batch([terms.take(ids), *neighbours], ["word", "before", "after"])
 
+    alone, copies = examples.where(F.isnull("group")), examples.where(F.isnotnull("group"))
+    groups = map_slices(copies, "text", with_group, "group long, toxic boolean, word string")
+    label = F.col("toxic").cast("long")
     documents = (
-        map_slices(examples, "text", count_documents, "word string, toxic long, clean long")
+        map_slices(alone, "text", count_documents, "word string, toxic long, clean long")
+        .union(groups.distinct().select("word", label, 1 - label))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= _LEAST_SUPPORT) & F.length("word").between(2, LONGEST_TERM))
@@ -223,7 +244,7 @@ def _telling_words(examples: DataFrame, base_rate: float, how_many: int) -> list
     telling = documents.join(contexts, "word").where(leaning & (surprise > _LEAST_SURPRISE))
     # In descending order, a word comes before a stem that tells no more than it does.
     ranked = telling.orderBy(F.desc(surprise), F.desc("word"))
-    return [row.word for row in ranked.limit(how_many).collect()]
+    return [row.word for row in ranked.collect()]
 
 
 def _leading_terms(examples: DataFrame, ranked: list[str]) -> list[str]:
@@ -241,9 +262,9 @@ def _leading_terms(examples: DataFrame, ranked: list[str]) -> list[str]:
 def _strengths(matched: DataFrame, is_seed: np.ndarray, base_rate: float) -> np.ndarray:
     """How far each form raises the chance of toxicity; a rare one leans on the next nearer form."""
     used = F.array_distinct(F.filter("_matches.hits", lambda hit: hit.abuse > 0.5)["form"])
-    forms = matched.select("toxic", F.explode(used).alias("form")).groupBy("form")
+    forms = matched.select("toxic", "group", F.explode(used).alias("form")).groupBy("form")
     toxic, total = np.zeros((2, len(is_seed), _FORMS_PER_TERM))
-    for form, *counts in forms.agg(F.count_if("toxic"), F.count("*")).collect():
+    for form, *counts in forms.agg(*_distinct_texts()).collect():
         toxic.flat[form], total.flat[form] = counts
 
     strengths = np.zeros_like(total)

@@ -1,5 +1,7 @@
 """The lexicon against plain edit distances, and scores on held-out documents."""
 
+import random
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -110,6 +112,34 @@ def test_labels_teach_new_terms_and_clear_their_harmless_neighbours(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False]
 
 
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    # The insults are random letters, made up for the test.
+    rng = random.Random(1)
+    insults = ["".join(rng.choices("bcdfgjqvwxyz", k=5)) for _ in range(600)]
+    toxic = [f"{texts.prose(n, 4)} {insult}" for n, insult in enumerate(insults * 6)]
+    clean = [texts.prose(n, 4) for n in range(10_000, 20_000)]
+    labels = labels_of(spark, [1] * len(toxic) + [0] * len(clean))
+    model = fit_toxicity(texts.documents(spark, toxic + clean), labels)
+    assert len(set(insults) - set(model.lexicon.terms)) == 0
+
+
+def test_near_copies_of_a_toxic_text_neither_add_its_words_nor_hide_a_rare_insult(spark):
+    # "Zorbag" and "quivvy" are insults made up for the test.
+    rng, words = random.Random(2), texts.prose(0, 600).split()
+    copies = [
+        "zorbag " + " ".join(f"w{n}" if rng.random() < 0.02 else word for word in words)
+        for n in range(300)
+    ]
+    toxic = [f"{texts.prose(n, 30)} {'zorbag' if n > 5 else 'quivvy'}" for n in range(1, 21)]
+    clean = [texts.prose(n, 30) for n in range(100, 300)]
+    labels = labels_of(spark, [1] * 320 + [0] * 200)
+    model = fit_toxicity(texts.documents(spark, copies + toxic + clean), labels, seed_terms=[])
+    assert {term[:5] for term in model.lexicon.terms} == {"zorba", "quivv"}
+    unseen = texts.documents(spark, ["you quivvy", " ".join(words)])
+    scores = texts.in_order(score_toxicity(unseen, model), "toxicity")
+    assert [score >= 0.5 for score in scores] == [True, False]
+
+
 def test_held_out_documents_are_mostly_judged_right(spark, data_dirs):
     scores = queries.toxicity_scores(spark, data_dirs["large"])
     labels = spark.read.parquet(f"{data_dirs['large']}/labels.parquet")
