@@ -51,7 +51,6 @@ _STRONG = 0.25
 _STEM_LETTERS = (5, 7)
 _LEAST_SUPPORT = 3
 _LEAST_SURPRISE = 6.0
-_LEADING_TERMS = 4
 _PRIOR_DOCUMENTS = 4
 _UNTRAINED = Logistic(-3.5, (1.5, 1.5, 1.0, 0.0))
 _HIT_SCHEMA = "struct<word: string, form: long, abuse: double>"
@@ -82,10 +81,10 @@ def fit_toxicity(
         examples = with_copy_group(staged(examples, folder))
         toxic, total = examples.agg(*_distinct_texts()).first()
         base_rate = (toxic + 0.2) / (total + 2)
-        learned = _leading_terms(examples, _telling_words(examples, base_rate))
+        learned = _telling_words(examples, base_rate)
         lexicon = Lexicon(list(dict.fromkeys([*seed_terms, *learned])))
         matched = staged(examples.withColumn("_matches", _matches(lexicon)).drop("text"), folder)
-        strengths = _strengths(matched, np.isin(lexicon.terms, seed_terms), base_rate)
+        strengths = _strengths(matched, lexicon, np.isin(lexicon.terms, seed_terms), base_rate)
         combination = _UNTRAINED.fitted_to_rows(matched, _evidence(strengths), F.col("toxic"))
     return ToxicityModel(lexicon, strengths, combination)
 
@@ -247,19 +246,9 @@ def _telling_words(examples: DataFrame, base_rate: float) -> list[str]:
     return [row.word for row in ranked.collect()]
 
 
-def _leading_terms(examples: DataFrame, ranked: list[str]) -> list[str]:
-    """Those of the ranked words that are among the first few of at least one toxic document.
-
-    The others only ever accompany more telling words, and would merely slow the search down.
-    """
-    exact = F.filter("_matches.hits.form", lambda form: form % _FORMS_PER_TERM == 0)
-    leading = F.slice(F.sort_array(F.array_distinct(exact)), 1, _LEADING_TERMS)
-    matched = examples.where("toxic").select(_matches(Lexicon(ranked)).alias("_matches"))
-    forms = matched.select(F.explode(leading)).distinct().collect()
-    return [ranked[form // _FORMS_PER_TERM] for (form,) in sorted(forms)]
-
-
-def _strengths(matched: DataFrame, is_seed: np.ndarray, base_rate: float) -> np.ndarray:
+def _strengths(
+    matched: DataFrame, lexicon: Lexicon, is_seed: np.ndarray, base_rate: float
+) -> np.ndarray:
     """How far each form raises the chance of toxicity; a rare one leans on the next nearer form."""
     used = F.array_distinct(F.filter("_matches.hits", lambda hit: hit.abuse > 0.5)["form"])
     forms = matched.select("toxic", "group", F.explode(used).alias("form")).groupBy("form")
@@ -267,6 +256,11 @@ def _strengths(matched: DataFrame, is_seed: np.ndarray, base_rate: float) -> np.
     for form, *counts in forms.agg(*_distinct_texts()).collect():
         toxic.flat[form], total.flat[form] = counts
 
+    # A stem takes the exact hits of the words listed after it, so their misspellings lean on it.
+    read_as = lexicon.nearest(pa.array(lexicon.terms, pa.string()), max_edits=0)[0]
+    found = np.flatnonzero(read_as >= 0)
+    toxic[found, 0], total[found, 0] = toxic[read_as[found], 0], total[read_as[found], 0]
+
     strengths = np.zeros_like(total)
     expected = np.where(is_seed, 0.95, 0.4)
     for edits in range(_FORMS_PER_TERM):

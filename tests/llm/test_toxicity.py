@@ -140,6 +140,19 @@ def test_near_copies_of_a_toxic_text_neither_add_its_words_nor_hide_a_rare_insul
     assert [score >= 0.5 for score in scores] == [True, False]
 
 
+def test_an_insult_learned_in_several_forms_counts_when_misspelled_in_its_stem(spark):
+    # The insult, its endings and its misspellings are made up for the test.
+    forms = ["zorbagelle", "zorbagique", "zorbagoso", "zorbagung"]
+    toxic = [f"{texts.prose(n, 20)} {form}" for n, form in enumerate(forms * 8)]
+    clean = [texts.prose(n, 20) for n in range(100, 300)]
+    labels = labels_of(spark, [1] * len(toxic) + [0] * len(clean))
+    model = fit_toxicity(texts.documents(spark, toxic + clean), labels)
+    insults = [*(form[:2] + form[3:] for form in forms), *forms, "zorbagissimo"]
+    unseen = texts.documents(spark, [f"you {word}" for word in insults])
+    found = texts.in_order(score_toxicity(unseen, model), "toxicity", "abusive_words")
+    assert [words for score, words in found if score >= 0.5] == [[word] for word in insults]
+
+
 def test_held_out_documents_are_mostly_judged_right(spark, data_dirs):
     scores = queries.toxicity_scores(spark, data_dirs["large"])
     labels = spark.read.parquet(f"{data_dirs['large']}/labels.parquet")
