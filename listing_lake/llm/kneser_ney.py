@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.llm.arrays import code_points, offsets_of, per_character
+from listing_lake.operators.skew import Lookup
 from listing_lake.workspace import checkpoint
 
 ORDER = 4
@@ -76,11 +77,11 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return history.view("<u8").reshape(-1), offsets
 
 
-def build_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
+def build_models(counts: DataFrame, max_grams: int | None = None) -> dict[str, CharacterModel]:
     """A model per ``lang`` from the ``count`` of every ``gram`` of full length.
 
-    All counts shape the models, but these hold at most ``max_grams`` of the longer grams together.
-    The share of a rarer one goes to its context's remainder, so probabilities still add up to 1.
+    Every gram is kept, unless ``max_grams`` bounds the longer grams of each language on its own.
+    The share of a rarer one then goes to its context's remainder, so probabilities add up to 1.
     """
     levels = [counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))]
     for length in range(ORDER - 1, 0, -1):
@@ -91,10 +92,9 @@ def build_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]
     share = (F.col("count") - DISCOUNT) / F.sum("count").over(context)
     grams = checkpoint(reduce(DataFrame.unionByName, levels).withColumn("share", share))
 
-    longer = F.col("length") > 1
-    least_count = _least_count(grams.where(longer), max_grams)
-    table = grams.where(~longer | (F.col("count") >= least_count)).drop("count").toArrow()
-    table = table.sort_by("gram")
+    if max_grams is not None:
+        grams = _most_frequent(grams, max_grams)
+    table = grams.select("lang", "gram", "length", "share").toArrow().sort_by("gram")
     languages = sorted(table["lang"].unique().to_pylist())
     return {lang: _model(table.filter(pc.field("lang") == lang)) for lang in languages}
 
@@ -111,14 +111,13 @@ def _symbol(character: str) -> int:
     return point if point < 2**SYMBOL_BITS else 0xD800 + point % 0x800
 
 
-def _least_count(grams: DataFrame, max_grams: int) -> int:
-    """The lowest power of two that at most ``max_grams`` counts reach."""
-    by_size = grams.groupBy((F.length(F.bin("count"))).alias("digits")).count().collect()
-    for digits, how_many in sorted(by_size, reverse=True):
-        max_grams -= how_many
-        if max_grams < 0:
-            return 2**digits
-    return 1
+def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Per language, all single symbols and at most ``max_grams`` longer grams, splitting no tie."""
+    longer = F.col("length") > 1
+    reached = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    by_count = grams.where(longer).groupBy("lang", "count").agg(F.count("*").alias("grams"))
+    fitting = by_count.select("lang", "count", (reached <= max_grams).alias("fits"))
+    return Lookup(fitting, ["lang", "count"]).join_to(grams, "left").where(~longer | F.col("fits"))
 
 
 def _model(table: pa.Table) -> CharacterModel:

@@ -17,7 +17,6 @@ from listing_lake.llm.logistic import Logistic
 from listing_lake.workspace import checkpoint
 
 UNDETERMINED = "und"
-MAX_GRAMS = 2_000_000
 MIN_SCORE = 0.5
 
 _CALIBRATION_SHARE = 10
@@ -39,11 +38,12 @@ class LanguageIdentifier:
     trust: Logistic
 
 
-def fit_languages(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageIdentifier:
+def fit_languages(docs: DataFrame, max_grams: int | None = None) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-    ``max_grams`` bounds the size of the models. For calibration, a tenth of the texts is first
-    predicted by models of the other nine tenths; copies of a text fall on the same side.
+    The models hold every gram, unless ``max_grams`` bounds the size of each. For calibration, a
+    tenth of the texts is first predicted by models of the other nine tenths; copies of a text fall
+    on the same side.
     """
     aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
     examples = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))

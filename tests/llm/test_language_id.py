@@ -56,6 +56,17 @@ def test_a_model_of_bounded_size_is_still_a_distribution(spark):
     assert np.exp2(-model.bits(every_continuation)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [None, 200])
+def test_a_large_language_takes_no_gram_from_a_small_one(spark, max_grams):
+    corpus = {"large": texts.prose(1, 5000), "small": texts.prose(2, 10, "bcd")}
+    grams = {lang: grams_of(pa.array([text]))[0] for lang, text in corpus.items()}
+    rows = [(lang, gram, 1) for lang in grams for gram in grams[lang].view(np.int64).tolist()]
+    counts = spark.createDataFrame(rows, "lang string, gram long, count long")
+    small = spelled(grams["small"])
+    expected = [-math.log2(chance(Counter(small), gram)) for gram in small]
+    assert build_models(counts, max_grams)["small"].bits(grams["small"]) == pytest.approx(expected)
+
+
 def test_known_languages_are_accepted_and_foreign_texts_rejected(spark):
     letters = {"aa": "aeiklmn", "bb": "aoustrn", "cc": "한국어말글"}
     rows = [(texts.prose(n, 40, letters[lang]), lang) for lang in letters for n in range(60)]
