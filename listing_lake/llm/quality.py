@@ -4,6 +4,9 @@ Documents are measured once, and each signal is sketched per language and source
 rule if its signal lies far outside the quartiles of its own kind. Unlike a fixed percentile, such a
 fence removes nothing from a clean source; unlike a fixed cutoff, it allows for a language of long
 words or a source full of tables.
+
+Many signals are zero for most texts, so their quartiles coincide. The spread then comes from the
+tails of the sketch, without the gross outliers, which would otherwise make room for themselves.
 """
 
 from dataclasses import dataclass
@@ -39,16 +42,19 @@ MEASURES = (
 # a language's against those of the corpus. So a few documents cannot set their own standard.
 _EQUAL_WEIGHT_DOCUMENTS = 30
 _QUARTILES = {"lower": 0.25, "upper": 0.75}
+_TAILS = {"bottom": 0.01, "top": 0.99}
+# What a single word changes in the shortest acceptable text; a finer spread would judge by chance.
+_FINEST_SPREAD = 1 / MIN_WORDS
 _KIND = ["_lang", "_source"]
 
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two measures. Quartiles that nearly coincide count as ``least_spread`` apart."""
+    """The ratio of two measures. Gross outliers lie beyond the fences of ``coarse_spread``."""
 
     numerator: str
     denominator: str
-    least_spread: float
+    coarse_spread: float
     can_be_too_low: bool = False
 
     def value(self) -> Column:
@@ -103,22 +109,31 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
 
 def thresholds(sketches: DataFrame, fence_spreads: float = FENCE_SPREADS) -> DataFrame:
-    """One row per language and source, with both fences of every signal."""
-    sketches, keys = checkpoint(sketches), ["signal"]
-    usual = quantile_sketch.quantiles(sketches, keys, _QUARTILES)
-    for finer in _KIND:
-        wider = usual.select(*keys, *(F.col(name).alias(f"wider_{name}") for name in _QUARTILES))
-        own = quantile_sketch.quantiles(sketches, [*keys, finer], _QUARTILES)
-        weight = F.col("count") / (F.col("count") + _EQUAL_WEIGHT_DOCUMENTS)
-        blend = {q: weight * F.col(q) + (1 - weight) * F.col(f"wider_{q}") for q in _QUARTILES}
-        usual, keys = Lookup(wider, keys).join_to(own).withColumns(blend), [*keys, finer]
+    """One row per language and source, with both fences of every signal.
 
-    lower, upper, fences = F.col("lower"), F.col("upper"), []
-    for name, signal in SIGNALS.items():
-        reach = fence_spreads * F.greatest(upper - lower, F.lit(signal.least_spread))
-        for side, fence in (("low", lower - reach), ("high", upper + reach)):
-            fences.append(F.max(F.when(F.col("signal") == name, fence)).alias(f"_{name}_{side}"))
-    return usual.groupBy(*_KIND).agg(*fences)
+    The spread is the range of the middle 98% of the values that are no gross outliers, held between
+    the finest and the coarse spread, or the distance of the quartiles if that is larger.
+    """
+    sketches, keys = checkpoint(sketches), ["signal", *_KIND]
+    lower, upper = F.col("lower"), F.col("upper")
+    coarse = F.coalesce(
+        *(F.when(F.col("signal") == name, signal.coarse_spread) for name, signal in SIGNALS.items())
+    )
+
+    def fences(spread: Column) -> dict[str, Column]:
+        reach = fence_spreads * F.greatest(upper - lower, spread, F.lit(_FINEST_SPREAD))
+        return {"low": lower - reach, "high": upper + reach}
+
+    quartiles = Lookup(_blended(sketches, _QUARTILES), keys)
+    plausible = quantile_sketch.bucket_value().between(*fences(coarse).values())
+    inliers = checkpoint(quartiles.join_to(sketches).where(plausible).select(*sketches.columns))
+    usual = Lookup(_blended(inliers, _TAILS), keys).join_to(quartiles.values, "left")
+    per_signal = (
+        F.max(F.when(F.col("signal") == name, fence)).alias(f"_{name}_{side}")
+        for name in SIGNALS
+        for side, fence in fences(F.least(F.col("top") - F.col("bottom"), coarse)).items()
+    )
+    return usual.groupBy(*_KIND).agg(*per_signal)
 
 
 def judge(measured: DataFrame, fences: DataFrame) -> DataFrame:
@@ -145,6 +160,19 @@ def judge(measured: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def _blended(sketches: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Quantiles per signal and kind, leaning on the language and the corpus if a kind is small."""
+    keys = ["signal"]
+    usual = quantile_sketch.quantiles(sketches, keys, shares)
+    for finer in _KIND:
+        wider = usual.select(*keys, *(F.col(name).alias(f"wider_{name}") for name in shares))
+        own = quantile_sketch.quantiles(sketches, [*keys, finer], shares)
+        weight = F.col("count") / (F.col("count") + _EQUAL_WEIGHT_DOCUMENTS)
+        blend = {q: weight * F.col(q) + (1 - weight) * F.col(f"wider_{q}") for q in shares}
+        usual, keys = Lookup(wider, keys).join_to(own).withColumns(blend), [*keys, finer]
+    return usual.select(*keys, *shares)
+
+
 def _with_kind(measured: DataFrame) -> DataFrame:
     return measured.withColumns({key: F.coalesce(key.lstrip("_"), F.lit("")) for key in _KIND})
 

@@ -30,12 +30,17 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all those in a ``bucket``."""
+    middle = SMALLEST * F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH)
+    return F.when(F.col("bucket") > 0, middle).otherwise(0.0)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key the ``count`` of values and, under each name, the least that its share lies up to."""
     whole = Window.partitionBy(*keys)
     reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = SMALLEST * F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH)
-    value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
+    value = bucket_value()
     ranked = merge(sketches, keys).withColumn("reached", reached)
     found = (F.min(F.when(ranked.reached >= at, value)).alias(name) for name, at in shares.items())
     return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *found)

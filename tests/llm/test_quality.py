@@ -49,6 +49,20 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     assert texts.in_order(quality.drop_low_quality(docs), "text") == corpus[:-3] + corpus[-1:]
 
 
+def test_fences_follow_the_tails_where_quartiles_coincide_and_junk_does_not_widen_them(spark):
+    def repeating(seed, percent):
+        refrain = texts.prose(-seed - 1, percent // 2, "bcdfgy")
+        return f"{refrain} {texts.prose(seed, 100 - percent)} {refrain}"
+
+    kinds = [("web", 0)] * 900 + [("web", 6)] * 50 + [("songs", 0)] * 90 + [("songs", 30)] * 10
+    kinds += [("web", 90)] * 50 + [("songs", 40), ("web", 40)]
+    corpus = [repeating(n, percent) for n, (_, percent) in enumerate(kinds)]
+    docs = texts.documents(spark, corpus, source=[source for source, _ in kinds])
+    failed = texts.in_order(quality.apply_quality_rules(docs), "failed_rules")
+    assert failed[-2:] == [[], ["repetition"]]
+    assert failed[:-2] == [[]] * 1050 + [["repetition"]] * 50
+
+
 def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, data_dirs):
     found = queries.quality_verdicts(spark, data_dirs["medium"])
     corpus = texts.given(data_dirs["medium"], "documents")["text"]
