@@ -7,7 +7,8 @@ item propose an alignment of the two, which is then verified token by token arou
 A seed is crowded if the benchmark holds it in many places, as it does the wording of a template.
 Joining on it would pair every such item with every document that has the phrase. The windows around
 it are instead seeded again, by masks that ignore no more than the tolerated substitutions. Equal
-seeds then mean an overlap, so one item per seed is enough and no overlap is lost.
+seeds then mean an overlap, so a document meets only the items that it does overlap. Merely to tell
+whether it is contaminated, one item per seed is enough.
 """
 
 from dataclasses import dataclass
@@ -71,10 +72,10 @@ def find_overlaps(
 
     An overlap has the ``item_id``, the document's tokens from ``start`` up to ``end`` that the
     agreeing windows span, and the number of ``matched`` tokens in those windows. A window that
-    agrees with several items, or places of one, counts for the least id and its earliest place.
+    agrees with several items, or places of one, counts for each; equal overlaps are listed once.
 
     Null and empty texts, of documents or of ``items``, overlap nothing. Rows with null or repeated
-    ids are judged by their own text, and a repeated item counts once.
+    ids are judged by their own text, and a repeated item counts once for each of its ids.
     """
     docs = keyed(docs).drop("overlaps")
     return (
@@ -90,17 +91,28 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_overlaps`` finds nothing, unchanged."""
     docs = keyed(docs)
-    contaminated = Lookup(_overlaps(docs, items, rule).select(*DOCUMENT_KEY), DOCUMENT_KEY)
+    verified = _verified(docs, items, rule, every_item=False)
+    contaminated = Lookup(verified.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
     return contaminated.join_to(docs, "left_anti").drop(*DOCUMENT_KEY)
 
 
 def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The key and the ``overlaps`` of every document that has any."""
+    ids = Lookup(items.select("item_id", F.xxhash64("text").alias("item")).distinct(), ["item"])
+    overlap = F.struct("item_id", "start", "end", "matched")
+    found = ids.join_to(_verified(docs, items, rule, every_item=True))
+    return found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
+
+
+def _verified(docs: DataFrame, items: DataFrame, rule: OverlapRule, every_item: bool) -> DataFrame:
+    """A row per overlap of a document with an ``item``, which is the hash of a distinct text.
+
+    Without ``every_item``, a document that has any overlaps gets at least one of them.
+    """
     docs = docs.select(*DOCUMENT_KEY, "text")
-    wordings = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = Lookup(wordings.withColumn("item", F.xxhash64("text")), ["item"])
+    items = Lookup(items.select("text").distinct().withColumn("item", F.xxhash64("text")), ["item"])
     alignment = F.struct("item", "shift", "first_hit", "last_hit")
-    wanted = _alignments(docs, items.values, rule).groupBy(*DOCUMENT_KEY)
+    wanted = _alignments(docs, items.values, rule, every_item).groupBy(*DOCUMENT_KEY)
     suspects = _with_text(wanted.agg(F.collect_list(alignment).alias("wanted")), docs, DOCUMENT_KEY)
 
     # Each suspect is cut into tokens once, and hands every alignment the stretch that it needs.
@@ -109,10 +121,12 @@ def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame
 
     aligned = items.join_to(suspects.select(*DOCUMENT_KEY, F.inline(let(_tokens(), stretches))))
     windows = let(_tokens(), lambda item: _agreeing_windows(item, rule))
-    return _gathered(aligned.select(*DOCUMENT_KEY, "item_id", "item", F.inline(windows)))
+    return aligned.select(*DOCUMENT_KEY, "item", F.inline(let(windows, _united)))
 
 
-def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _alignments(
+    docs: DataFrame, items: DataFrame, rule: OverlapRule, every_item: bool
+) -> DataFrame:
     """Where in a document an ``item`` would start, as ``shift``, and its first and last hit."""
 
     def aligned(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
@@ -131,15 +145,26 @@ def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFra
     rare = crowded.join_to(item_seeds, "left_anti")
     hits = aligned(doc_seeds, rare.unionByName(crowded.values, allowMissingColumns=True))
     marked = hits.where(F.isnull("item")).withColumnRenamed("first_hit", "position")
-    firsts = (
-        _exact_seeds(items, crowded.join_to(item_seeds, "left_semi"), ["item"], rule)
-        .where("whole")
-        .groupBy("seed")
-        .agg(F.min(F.struct("item_id", "item", "position")).alias("first"))
-        .select("seed", "first.item", "first.position")
+    doc_windows = _exact_seeds(docs, marked, DOCUMENT_KEY, rule).drop("passage")
+    item_windows = _exact_seeds(items, crowded.join_to(item_seeds, "left_semi"), ["item"], rule)
+    item_windows = item_windows.where("whole")
+    if every_item:
+        # Equal windows are looked up as one passage, so that not each mask meets each of its items.
+        passages = Lookup(item_windows.select("seed", "passage").distinct(), ["seed"])
+        passage = F.col("passage").alias("seed")
+        met = passages.join_to(doc_windows).select(*DOCUMENT_KEY, "position", passage)
+        places = item_windows.select("item", "position", passage)
+        exact_hits = aligned(met.distinct(), places.distinct())
+    else:
+        first = F.min(F.struct("item", "position")).alias("first")
+        firsts = item_windows.groupBy("seed").agg(first).select("seed", "first.*")
+        exact_hits = aligned(doc_windows, firsts)
+    return (
+        hits.where(F.isnotnull("item"))
+        .unionByName(exact_hits)
+        .groupBy(*DOCUMENT_KEY, "item", "shift")
+        .agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
     )
-    exact_hits = aligned(_exact_seeds(docs, marked, DOCUMENT_KEY, rule), firsts)
-    return hits.where(F.isnotnull("item")).unionByName(exact_hits)
 
 
 def _tokens() -> Column:
@@ -178,7 +203,8 @@ def _exact_seeds(
 ) -> DataFrame:
     """The ``seed`` of every exact mask at each ``position`` of a window that holds a given place.
 
-    A seed is ``whole`` if its mask lies over a full window, or over all of a shorter text.
+    A seed is ``whole`` if its mask lies over a full window, or over all of a shorter text. The
+    ``passage`` is a hash of all the window's tokens.
     """
     position, hashes, mask = F.col("position"), F.col("hashes"), F.col("mask")
 
@@ -199,6 +225,7 @@ def _exact_seeds(
         .withColumn("mask", F.explode(F.lit(rule.exact_masks())))
         .where(F.length(mask) <= F.size(hashes))
         .withColumns({"seed": F.xxhash64(mask, *chosen), "whole": whole})
+        .withColumn("passage", F.xxhash64(hashes))
         .drop("hashes", "mask")
     )
 
@@ -220,7 +247,6 @@ def _agreeing_windows(item: Column, rule: OverlapRule) -> Column:
         return F.struct(
             (first + at).alias("start"),
             (first + at + length).alias("end"),
-            (skipped + at).alias("item_start"),
             F.array_compact(F.slice(matches, at + 1, length)).alias("matches"),
         )
 
@@ -235,19 +261,11 @@ def _agreeing_windows(item: Column, rule: OverlapRule) -> Column:
     return F.filter(windows, lambda found: F.size(found.matches) >= needed)
 
 
-def _gathered(windows: DataFrame) -> DataFrame:
-    """Give each window to its first item, and unite the windows of an alignment into an overlap."""
-    first = F.min(F.struct("item_id", "item", "item_start", "end", "matches")).alias("first")
-    matched = F.size(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matched")
-    overlap = F.struct("item_id", "start", "end", "matched")
-    return (
-        # One shuffle by document serves all three aggregations.
-        windows.repartition(*DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY, "start")
-        .agg(first)
-        .select(*DOCUMENT_KEY, "start", "first.*")
-        .groupBy(*DOCUMENT_KEY, "item_id", "item", F.col("start") - F.col("item_start"))
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), matched)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
+def _united(windows: Column) -> Column:
+    """The windows of an alignment as an array of one overlap, or of none if there is no window."""
+    overlap = F.struct(
+        F.array_min(windows["start"]).alias("start"),
+        F.array_max(windows["end"]).alias("end"),
+        F.size(F.array_distinct(F.flatten(windows["matches"]))).alias("matched"),
     )
+    return F.filter(F.array(overlap), lambda found: found.matched > 0)

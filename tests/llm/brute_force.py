@@ -5,7 +5,6 @@ import hashlib
 import re
 import struct
 from collections import Counter
-from itertools import islice
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -123,8 +122,8 @@ def overlaps(text: str | None, item: str | None) -> bool:
     )
 
 
-def first_overlaps(text: str | None, items: list[str]) -> list[tuple[int, int, int, int]]:
-    """Item, start, end and matched tokens, if each window counts for the first that it fits."""
+def all_overlaps(text: str | None, items: list[str]) -> list[tuple[int, int, int, int]]:
+    """Item, start, end and matched tokens, if each window counts for every place that it fits."""
     words, *wanted = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, *items))
 
     def fits(at: int):
@@ -137,7 +136,8 @@ def first_overlaps(text: str | None, items: list[str]) -> list[tuple[int, int, i
 
     found = {}
     for at in range(len(words)):
-        for alignment, end, same in islice(fits(at), 1):
+        for alignment, end, same in fits(at):
             start, _, matched = found.get(alignment, (at, end, set()))
             found[alignment] = start, end, matched | same
-    return sorted((item, start, end, len(same)) for (item, _), (start, end, same) in found.items())
+    distinct = {(item, start, end, len(same)) for (item, _), (start, end, same) in found.items()}
+    return sorted(distinct)

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from listing_lake.llm import decontamination, queries
 from listing_lake.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
@@ -58,18 +59,33 @@ def test_overlaps_are_those_of_brute_force_however_many_seeds_are_crowded(
     items += [items[0].upper(), items[4], "a " * 20]
     corpus += [*items, "a " * 50, None, ""]
     found = find_overlaps(texts.documents(spark, corpus), items_of(spark, *items))
-    expected = [brute_force.first_overlaps(text, items) for text in corpus]
+    expected = [brute_force.all_overlaps(text, items) for text in corpus]
     assert texts.in_order(found, "overlaps") == expected
+    kept = drop_contaminated(texts.documents(spark, corpus), items_of(spark, *items))
+    assert texts.in_order(kept, "doc_id") == [n for n, each in enumerate(expected) if not each]
+
 
+def test_a_passage_counts_for_every_item_that_has_it_and_for_every_id_of_an_item(spark):
+    shared = texts.prose(1, 20)
+    longer = f"{shared} {texts.prose(2, 15)}"
+    found = find_overlaps(texts.documents(spark, [longer]), items_of(spark, shared, longer, longer))
+    assert texts.in_order(found, "overlaps") == [[(0, 0, 20, 20), (1, 0, 35, 35), (2, 0, 35, 35)]]
 
-def test_a_template_of_many_items_is_not_paired_with_every_document_that_has_it(spark):
+
+def test_a_template_counts_for_all_its_items_but_its_opening_for_none(spark):
     template = texts.prose(0, 20)
     items = [f"{template} {texts.prose(n, 15)}" for n in range(1, 2001)]
     opening = " ".join(template.split()[:10])
     corpus = [f"{texts.prose(n, 5)} {(opening, template)[n % 2]}" for n in range(3000, 5000)]
     found = find_overlaps(texts.documents(spark, [*corpus, items[7]]), items_of(spark, *items))
-    expected = [[], [(0, 5, 25, 20)]] * 1000 + [[(0, 0, 22, 20), (7, 10, 35, 25)]]
-    assert texts.in_order(found, "overlaps") == expected
+    alike = found.groupBy("overlaps").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_id"))
+    of_item = [(n, *brute_force.all_overlaps(items[7], [it])[0][1:]) for n, it in enumerate(items)]
+    assert of_item[0] == (0, 0, 22, 20) and of_item[7] == (7, 0, 35, 35)
+    assert texts.in_order(alike, "doc_id", "overlaps") == [
+        (list(range(0, 2000, 2)), []),
+        (list(range(1, 2000, 2)), [(n, 5, 25, 20) for n in range(2000)]),
+        ([2000], of_item),
+    ]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
