@@ -1,7 +1,9 @@
 """Choosing and matching rows by key, in ways that one very frequent key cannot stall."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ def last_per_id(rows: DataFrame, order: Column | str, values: Sequence[str] = ()
     return _row_per_id(rows, F.max_by(_packed(rows, values), order))
 
 
+def first_candidates(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows with their key's least ``order``, and possibly others. A null is never the least.
+
+    Ahead of a shuffle, it reduces a hot key to one row per Arrow batch if ``order`` is unique.
+    A task holds only that batch, whereas ``min_by`` of a struct would sort the task's whole input.
+    """
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(list(keys), use_threads=False)
+            least = groups.aggregate([(order, "min")])[f"{order}_min"]
+            yield batch.filter(pc.is_in(batch[order], least, skip_nulls=True))
+
+    return rows.mapInArrow(candidates, rows.schema)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose id is not among the stored ones."""
     return rows.join(stored.select("id"), "id", "left_anti")

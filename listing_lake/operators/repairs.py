@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import evaluated_once
 from listing_lake.functions.dates import calendar_date, likely_date, normalize_date
 from listing_lake.functions.numbers import round_cents
-from listing_lake.functions.prices import amount_digits, amount_text, digits_value
+from listing_lake.functions.prices import amount_digits, amount_text, digits_value, price_digits
 from listing_lake.functions.text import loose_name
 from listing_lake.operators.changes import paired_differences
 from listing_lake.operators.conversion import convert_records
 from listing_lake.operators.filters import after_cutoff, passes
-from listing_lake.schema import LISTING_VALUES, UNIT_PRICE
+from listing_lake.operators.keys import first_candidates
+from listing_lake.schema import LISTING_VALUES, SCRAPED_FIELDS, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, FilterSettings
 
+# The forms of a record. The last stands for both others where they convert to the same listing.
+_DELIVERED, _REPAIRED, _EITHER = range(3)
+
 
 def misread_prices(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
     """Valid records whose text names a higher amount than the price that is read from it.
@@ -67,18 +71,37 @@ def repair_records(records: DataFrame) -> DataFrame:
 def repair_effects(records: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
     """The ``differences`` that ``repair_records`` makes to the table that a refresh publishes.
 
-    Each record is read once and converted in both forms, and one aggregation picks both first rows.
+    Each record is read once, and one aggregation picks the first rows of both forms. It has to
+    sort, so it follows the shuffle, whose partitions hold far fewer rows than a compressed split.
     """
-    record = F.struct(*records.columns)
-    forms = F.posexplode(F.array("delivered", record)).alias("form", "record")
-    both = repair_records(records.withColumn("delivered", record)).select(forms)
-    listing = F.when(passes(settings), F.struct(*LISTING_VALUES))
+    listing = F.when(passes(settings), F.struct(*LISTING_VALUES)).alias("listing")
+    converted = convert_records(_distinct_forms(records)).select("id", "form", "seq", listing)
+    candidates = first_candidates(converted, ["id", "form"], "seq").repartition("id")
     firsts = (
-        F.min_by(listing, F.when(F.col("form") == form, F.col("seq"))).alias(side)
-        for form, side in enumerate(("old", "new"))
+        F.min_by("listing", F.when(F.col("form").isin(form, _EITHER), F.col("seq"))).alias(side)
+        for form, side in ((_DELIVERED, "old"), (_REPAIRED, "new"))
+    )
+    return paired_differences(candidates.groupBy("id").agg(*firsts))
+
+
+def _distinct_forms(records: DataFrame) -> DataFrame:
+    """Each record as delivered and as repaired, or once if both read alike, with its ``form``."""
+
+    def in_form(form: int, record: Column) -> Column:
+        return F.struct(F.lit(form).alias("form"), record.alias("record"))
+
+    def as_read(record: Column) -> Column:
+        others = (record[name].alias(name) for name in SCRAPED_FIELDS if name != "raw_price")
+        return F.struct(price_digits(record["raw_price"]).alias("digits"), *others)
+
+    delivered, record = F.col("delivered"), F.struct(*records.columns)
+    one = F.array(in_form(_EITHER, record))
+    two = F.array(in_form(_DELIVERED, delivered), in_form(_REPAIRED, record))
+    return (
+        repair_records(records.withColumn("delivered", record))
+        .select(F.inline(F.when(as_read(delivered) == as_read(record), one).otherwise(two)))
+        .select("form", "record.*")
     )
-    converted = convert_records(both.select("form", "record.*"))
-    return paired_differences(converted.groupBy("id").agg(*firsts))
 
 
 def _is_undated() -> Column:

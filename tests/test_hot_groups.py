@@ -4,19 +4,22 @@ import math
 import random
 from bisect import bisect_left
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.operators import clipping, graphs, keys, sequences, skew
+from listing_lake.operators import clipping, graphs, keys, repairs, sequences, skew
+from listing_lake.operators.changes import differences
+from listing_lake.operators.conversion import first_valid_scrapes
+from listing_lake.operators.filters import keep_passing
 from listing_lake.operators.sequences import cuts_below, with_nearest, with_previous
 from listing_lake.queries import all_queries
 from listing_lake.queries.market import clipped_price_bands
 from listing_lake.schema import UNIT_PRICE
 from listing_lake.sources import dataset
-from tests.builders import frame, listings, values
+from tests.builders import frame, listings, scrapes, values
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_statements
 
 
@@ -200,3 +203,34 @@ def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, monkeypatch, pri
     outliers = [{UNIT_PRICE: 5000 * math.exp(100 / 4**step)} for step in range(12)]
     bands = clipping.clipped_bands(listings(spark, *[{}] * 20, *outliers))
     assert_same_rows(bands.collect(), [("Bern", 32, 20, 5000.0, 5000.0)])
+
+
+def test_a_hot_key_keeps_one_candidate_per_batch(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    key = "CASE id WHEN 150 THEN 'rare' WHEN 250 THEN NULL ELSE 'hot' END AS key"
+    rows = spark.range(300, numPartitions=1).selectExpr(key, "nullif(id, 0) AS seq")
+    assert values(keys.first_candidates(rows, ["key"], "seq"), "seq") == [1, 100, 150, 200, 250]
+
+
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_the_effects_of_repairs_equal_the_differences_of_two_loads(spark, configure, batch_rows):
+    # Made-up scrapes, most of them garbled on purpose. Every sequence of three is one id's history.
+    kinds = [
+        {},
+        {"raw_price": "600 000€", "municipality": "Aarau"},
+        {"raw_price": "635,000€"},
+        {"raw_price": "500\xa0000€"},
+        {"raw_price": None},
+        {"scraping_date": "31.12.2019"},
+        {"property_type": " House"},
+        {"property_type": "loft"},
+        {"seq": None},
+    ]
+    histories = enumerate(product(kinds, repeat=3))
+    rows = ({**kind, "id": f"n{n}"} for n, history in histories for kind in history)
+    records = scrapes(spark, *rows).repartition(2).sortWithinPartitions(F.desc("seq"))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    forms = (records, repairs.repair_records(records))
+    expected = differences(*(keep_passing(first_valid_scrapes(form)) for form in forms)).collect()
+    assert {row.change for row in expected} == {"added", "changed", "removed"}
+    assert_same_rows(repairs.repair_effects(records).collect(), expected)

@@ -71,6 +71,12 @@ def test_the_effects_of_repairs_need_one_scan_and_no_join(plan_of):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
 
 
+def test_the_effects_of_repairs_are_thinned_but_not_sorted_before_the_shuffle(plan_of):
+    before_shuffle = plan_of("repair_diff").split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+    assert "MapInArrow" in before_shuffle
+
+
 def test_first_rows_are_chosen_before_the_shuffle(plan_of):
     before_shuffle = plan_of("apartment_and_house_prices").split("Exchange")[-1]
     assert "partial_min_by" in before_shuffle
