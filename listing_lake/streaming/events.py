stream_delistings: save only the stays that are still open

Symptom: Reporting delistings from two columns of 3 M scrapes took 769 CPU seconds a GB, 134 of them in garbage collection.
Evidence: The state store stages took 26 of 36 JVM seconds. Every stay was saved, evicted by an extra batch and replayed on restart, although nine in ten were over by the end of their own batch.
Fix: Merge session windows within each batch, log finished stays at once and carry the open ones in a table beside the log. A delistings watch started earlier is refused and needs a new table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1056 -> 384 s, shuffle 0.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.60 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4140 -> 1320 s, shuffle 3.01 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 9.49 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1123 -> 509 s, shuffle 0.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.61 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """Events about single listings, appended to a table from a stream of scraped records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from listing_lake.operators.sequences import with_previous
 from listing_lake.operators.skew import Lookup
 from listing_lake.schema import MARKET, UNIT_PRICE
 from listing_lake.settings import DEFAULT_FILTER, MAX_ABSENCE_DAYS, FilterSettings
+from listing_lake.sources.files import Folder
 from listing_lake.sources.keyed_table import KeyedTable
 from listing_lake.sources.table import Batch, Table
 from listing_lake.streaming.sink import write_stream
@@ -62,27 +63,41 @@ def start_delistings(
 ) -> StreamingQuery:
     """Report each stay of an id in the feed once the feed has gone on for too long without it.
 
-    Records, valid or not, must arrive in ``feed_date`` order. A stay is a session window, closed by
-    the watermark, so it is the delivery dates that count and not the clock.
+    Records, valid or not, must arrive in ``feed_date`` order: it is the delivery dates that count
+    and not the clock. A record that is over ``max_absence_days`` behind earlier batches is ignored.
+
+    A stay is a session window. Windows are merged batch by batch, because the stream's own state
+    would save every stay, also the many that are over by the end of their batch. Only open stays
+    are carried on, in a table beside the log. That table takes each batch last, so a batch that is
+    repeated after a failure still finds the stays from before it.
     """
-    # The extra half day puts every whole number of days clearly inside or outside the gap.
-    stay = F.session_window("delivered_at", f"{max_absence_days} days 12 hours")
-    stays = (
-        records.withColumn("delivered_at", day_as_event_time(F.col("feed_date")))
-        .withWatermark("delivered_at", "0 seconds")
-        .groupBy("id", stay)
-        .agg(
-            F.max("feed_date").alias("last_seen"),
-            F.min("feed_date").alias("first_seen"),
-            F.count("*").alias("scrapes"),
-        )
+    if Folder(table.spark, table.location).has("progress"):
+        raise FileExistsError(f"{table.location} holds another stream's events; use a new table")
+    open_stays = Table(table.spark, f"{table.location}/open_stays", DELISTINGS_SCHEMA)
+    day = F.col("feed_date")
+    sightings = records.select(
+        "id", day.alias("last_seen"), day.alias("first_seen"), F.lit(1).alias("scrapes")
     )
 
+    def is_over(stays: DataFrame) -> Column:
+        """Whether ``last_seen`` lies too long before the newest day of these stays."""
+        last_day = F.unix_date("last_seen")
+        (newest,) = stays.agg(F.max(last_day)).first()
+        return F.lit(False) if newest is None else last_day < newest - max_absence_days
+
     def publish(rows: DataFrame, batch: Batch) -> None:
-        # Records without an id are only dropped here, as they too show that the feed has gone on.
-        table.append(rows.where(F.isnotnull("id")), batch)
+        # Merged windows come sorted and need no hash table. The session is the stream's own copy.
+        rows.sparkSession.conf.set("spark.sql.execution.replaceHashWithSortAgg", "true")
+        earlier = open_stays.read()
+        parts = rows.where(~is_over(earlier)).unionByName(earlier)
+        with cached(_merged_stays(parts, max_absence_days)) as stays:
+            over = is_over(stays)
+            if not table.holds(batch):
+                # Records without an id are only dropped here, as they too show that time goes on.
+                table.append(stays.where(over & F.isnotnull("id")), batch)
+            open_stays.replace(stays.where(~over), batch)
 
-    return write_stream(stays, table, publish, interval=interval)
+    return write_stream(sightings, open_stays, publish, interval=interval, side_tables=[table])
 
 
 def price_benchmarks(
@@ -114,3 +129,19 @@ def start_bargain_alerts(
 
     scrapes = keep_passing(convert_records(records), settings)
     return write_stream(scrapes, table, publish, interval=interval)
+
+
+def _merged_stays(parts: DataFrame, max_absence_days: int) -> DataFrame:
+    """Join the parts of an id's stays that end at most ``max_absence_days`` apart."""
+    delivered_at = day_as_event_time(F.col("last_seen"))
+    # The extra half day puts every whole number of days clearly inside or outside the gap.
+    stay = F.session_window(delivered_at, f"{max_absence_days} days 12 hours")
+    return (
+        parts.groupBy("id", stay)
+        .agg(
+            F.max("last_seen").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.sum("scrapes").alias("scrapes"),
+        )
+        .select(*parts.columns)
+    )

@@ -18,7 +18,7 @@ from listing_lake.sources.feed_files import stream_feed
 from listing_lake.sources.files import Folder
 from listing_lake.sources.table import Table
 from listing_lake.streaming import archive, events, loading, monitoring, replay, sink, state
-from tests.builders import line, listings, offers, scrapes, values, write_feed
+from tests.builders import frame, line, listings, offers, scrapes, values, write_feed
 from tests.comparison import assert_matches_sql, sql_statements
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -219,6 +219,58 @@ def test_a_delivery_day_may_be_split_over_batches(spark, tmp_path):
     ]
 
 
+def report_delistings(spark, table, inbox, *sightings):
+    """Deliver pairs of id and day number as one batch, and return the query that has read them."""
+    days = frame(spark, "id string, day bigint", [{"id": key, "day": n} for key, n in sightings])
+    records = days.select("id", F.date_from_unix_date("day").alias("feed_date"))
+    records.write.parquet(str(inbox), "append")
+    stream = spark.readStream.schema(records.schema).parquet(str(inbox))
+    query = events.start_delistings(stream, table)
+    query.awaitTermination()
+    return query
+
+
+def stays_in(table):
+    days = {name: F.unix_date(name) for name in ("first_seen", "last_seen")}
+    return values(table.read().withColumns(days), "id", *days, "scrapes")
+
+
+def test_only_open_stays_are_saved_for_the_next_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"), events.DELISTINGS_SCHEMA)
+    settings = spark.conf.getAll
+    sightings = [("a", 0), ("a", 10), ("b", 20), ("a", 90), ("a", 100)]
+    query = report_delistings(spark, table, tmp_path / "in", *sightings)
+
+    assert stays_in(table) == [("a", 0, 10, 2), ("b", 20, 20, 1)]
+    assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    saved = Table(spark, f"{table.location}/open_stays", events.DELISTINGS_SCHEMA)
+    assert stays_in(saved) == [("a", 90, 100, 2)]
+    assert spark.conf.getAll == settings
+
+
+def test_stays_outlast_empty_batches_nulls_repeats_and_late_records(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"), events.DELISTINGS_SCHEMA)
+    deliver = partial(report_delistings, spark, table, tmp_path / "in")
+    deliver(("undated", None), (None, None))
+    deliver(("a", -70), ("a", -70), ("a", -10), ("", -11), ("A", 50), ("a", None))
+    deliver()
+    assert stays_in(table) == [("", -11, -11, 1)]
+
+    deliver(("a", 50), ("A", -10), ("too late", -11), (None, 110))
+    assert stays_in(table) == [("", -11, -11, 1)]
+
+    deliver((None, 111))
+    assert stays_in(table) == [("", -11, -11, 1), ("A", -10, 50, 2), ("a", -70, 50, 4)]
+
+
+def test_delistings_are_not_added_to_the_log_of_another_stream(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"), events.DELISTINGS_SCHEMA)
+    (tmp_path / "log" / "progress").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="use a new table"):
+        report_delistings(spark, table, tmp_path / "in", ("a", 0), ("b", 100))
+    assert table.version == 0
+
+
 def test_a_job_with_an_interval_keeps_running(spark, table, tmp_path):
     inbox = write_feed(tmp_path / "inbox", {"1": [line(id="a")]})
     query = loading.start_feed_load(stream_feed(spark, inbox), table, interval="100 milliseconds")
