refresh_after_stop: resume from the rows already written

Symptom: Restarting a refresh that had stopped just before publishing cost as much as the first attempt: 6.27 M rows read in 36 stages for a feed of 1 M lines.
Evidence: The same 15 stages ran twice, among them the JSON parse (about 25 of 72 JVM seconds each time) and a 48 MB shuffle, while the first attempt's finished files lay unused.
Fix: A refresh reserves its written listings and rejects in the table's folder. A restart publishes them if the feed's files, the filter and the table are unchanged, and starts from scratch otherwise or if they were refused or deleted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 494 s, shuffle 1.58 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 4.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3617 -> 1791 s, shuffle 9.55 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 57.57 -> 26.64 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 627 -> 644 s, shuffle 1.58 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 4.44 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,7 +4,7 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from listing_lake.settings import (
     FilterSettings,
     RefreshLimits,
 )
-from listing_lake.sources.feed_files import feed_order, read_feed
+from listing_lake.sources.feed_files import feed_fingerprint, feed_order, read_feed
 from listing_lake.sources.journal import Journal
 from listing_lake.sources.listing_table import ListingTable
 from listing_lake.sources.table import Table, Written
@@ -78,13 +78,13 @@ class StagedRefresh:
         """Raise ``RefreshRefusedError`` if too many lines are bad or the table shrinks too much."""
         lines = self.total_records + self.rejected_lines
         if self.rejected_lines > limits.max_rejected_share * lines:
-            raise RefreshRefusedError(
+            self._refuse(
                 f"{self.rejected_lines} of {lines} lines were rejected; see {self.rejects.path}"
             )
         if limits.max_lost_share < 1:
             before, after = self.table.read().count(), self.listings.count
             if before - after > limits.max_lost_share * before:
-                raise RefreshRefusedError(f"the table would shrink from {before} to {after} rows")
+                self._refuse(f"the table would shrink from {before} to {after} rows")
 
     def publish(self) -> None:
         """Replace the table and its quarantine, and note that in the table's history."""
@@ -103,6 +103,12 @@ class StagedRefresh:
             "Published %d listings from %d valid lines", self.listings.count, self.total_records
         )
 
+    def _refuse(self, reason: str) -> NoReturn:
+        # The remedy may be a change to the rules, so the next run must read the feed again.
+        self.table.release()
+        quarantine_of(self.table).release()
+        raise RefreshRefusedError(reason)
+
 
 def run_refresh(
     spark: SparkSession,
@@ -136,7 +142,16 @@ def load_unfiltered(feed_path: str, table: ListingTable) -> int:
 def stage_refresh(
     feed_path: str, table: ListingTable, settings: FilterSettings | None = DEFAULT_FILTER
 ) -> StagedRefresh:
-    """Write each id's first valid line, if it passes the filter, and all rejected lines."""
+    """Write each id's first valid line, if it passes the filter, and all rejected lines.
+
+    If an earlier attempt wrote them and then stopped, its rows are taken over instead, provided
+    that the feed's files, the filter and the table are still as it found them.
+    """
+    source = {"feed": feed_fingerprint(table.spark, feed_path), "filter": repr(settings)}
+    if resumed := _stopped_refresh(feed_path, table, source):
+        logger.info("Resuming a stopped refresh with the rows in %s", resumed.listings.path)
+        return resumed
+    quarantine = quarantine_of(table)
     with triage(read_feed(table.spark, feed_path)) as feed:
         listings = first_valid_lines(feed.lines)
         if settings is not None:
@@ -144,8 +159,10 @@ def stage_refresh(
         kept, rejects = side_by_side(
             table.spark,
             lambda: table.stage(listings),
-            lambda: quarantine_of(table).stage(quarantined(feed.lines)),
+            lambda: quarantine.stage(quarantined(feed.lines)),
         )
+    table.reserve(kept, {"source": source, "lines": feed.valid_lines})
+    quarantine.reserve(rejects, {"source": source, "lines": feed.rejected_lines})
     return StagedRefresh(feed_path, table, kept, rejects, feed.valid_lines, feed.rejected_lines)
 
 
@@ -181,5 +198,17 @@ def refresh_per_file(
     log.replace(log.read().join(runs, "file_name", "left_anti").unionByName(runs))
 
 
+def _stopped_refresh(
+    feed_path: str, table: ListingTable, source: dict[str, str]
+) -> StagedRefresh | None:
+    """The refresh that was staged from this source and neither published nor refused, if any."""
+    kept, rejects = table.reserved(), quarantine_of(table).reserved()
+    if not all(part and part.note.get("source") == source for part in (kept, rejects)):
+        return None
+    return StagedRefresh(
+        feed_path, table, kept.written, rejects.written, kept.note["lines"], rejects.note["lines"]
+    )
+
+
 def _history_of(table: Table) -> Journal:
     return Journal(table.spark, f"{table.location}/refreshes")

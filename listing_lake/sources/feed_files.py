@@ -46,6 +46,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return with_row_numbers(_lines(text, path))
 
 
+def feed_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the paths, sizes and times of change of a feed's files, which are not opened."""
+    with fitting_defaults(spark):
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20)")
+    return str(files.agg(F.sum(digest)).first()[0])
+
+
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive in a folder. Apply ``with_row_numbers`` to each batch.
 

@@ -47,6 +47,13 @@ class Written:
         return F.col("_metadata.file_path").contains(basename(self.path))
 
 
+class Reserved(NamedTuple):
+    """Staged rows that any later job may publish, with the note of the job that wrote them."""
+
+    written: Written
+    note: dict[str, Any]
+
+
 class Table:
     """A table as it was when this object was made, plus the changes made through the object.
 
@@ -89,9 +96,12 @@ class Table:
         """The data folders that this version does not need: replaced ones and abandoned writes.
 
         They may be deleted once no job is still reading an older version or about to publish.
+        Reserved rows are not among them.
         """
         data = Folder(self.spark, f"{self.location}/data")
         used = {name for path in self._paths for name in path.split("/")}
+        if reserved := self.reserved():
+            used.add(basename(reserved.written.path))
         return [f"{data.url}/{name}" for name in data.names() if name not in used]
 
     def start_from(self, parquet_path: str) -> None:
@@ -111,6 +121,33 @@ class Table:
         selected.write.partitionBy(*partition_by).parquet(path)
         return Written(path, self.spark.read.schema(selected.schema).parquet(path))
 
+    def reserve(self, written: Written, note: dict[str, Any]) -> None:
+        """Keep staged rows for later jobs, until the table changes or other rows are reserved."""
+        self._reservations().add(
+            {
+                "version": self.version,
+                "folder": basename(written.path),
+                "bytes": self._size(written.path),
+                "count": written.count,
+                "note": note,
+            }
+        )
+
+    def reserved(self) -> Reserved | None:
+        """The rows reserved at this version, unless any of their files have been deleted."""
+        journal, data = self._reservations(), Folder(self.spark, f"{self.location}/data")
+        latest = journal.record(len(journal)) if journal else {}
+        if latest.get("version") != self.version or not data.has(latest["folder"]):
+            return None
+        path = f"{data.url}/{latest['folder']}"
+        if self._size(path) != latest["bytes"]:
+            return None
+        return Reserved(Written(path, self._read([path]), latest["count"]), latest["note"])
+
+    def release(self) -> None:
+        """Give up any reserved rows, which makes them an abandoned write."""
+        self._reservations().add({})
+
     def publish_append(self, path: str | None, batch: Batch | None = None) -> None:
         """Add staged rows to the table; without a path, only note that the batch is done."""
         self._commit([*self._paths, path] if path else self._paths, batch)
@@ -139,6 +176,9 @@ class Table:
         if len(small) > 1:
             self._commit([*large, self.stage(self._read(small).hint("rebalance")).path])
 
+    def _reservations(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/reserved")
+
     def _new_folder(self, prefix: str) -> str:
         return f"{self.location}/data/{prefix}{uuid.uuid4().hex}"
 

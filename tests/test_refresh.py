@@ -1,5 +1,9 @@
 """The full refresh and its report."""
 
+import os
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,7 +12,7 @@ from listing_lake.operators.report import build_report, report_as_dict
 from listing_lake.plans import ingest, refresh
 from listing_lake.schema import LISTING_SCHEMA
 from listing_lake.sources.table import Table
-from tests.builders import listings, values, write_feed
+from tests.builders import line, listings, values, write_feed
 
 
 def test_a_refresh_replaces_the_table_and_reports_on_it(spark, feed, table):
@@ -85,6 +89,71 @@ def test_the_history_lists_published_refreshes_only(spark, feed, table):
     assert list(map(tuple, history.collect())) == [(feed, 2, 4, 2), (feed, 2, 4, 1)]
 
 
+def local_path(url):
+    return Path(url.removeprefix("file:"))
+
+
+# Made up for the test: a repeated line, a null id, a null field, a blank line and a cut-off one.
+ODD_LINES = [line(), line(), line(id=None), line(id="b", municipality=None), "", '{"id": ']
+
+
+@pytest.mark.parametrize(
+    ("lines", "ids", "rejected"), [(ODD_LINES, ["a"], [3, 4, 5, 6]), ([""], [], [1]), ([], [], [])]
+)
+def test_a_restart_publishes_the_stopped_attempt_without_parsing_again(
+    spark, table, tmp_path, monkeypatch, lines, ids, rejected
+):
+    feed = write_feed(tmp_path / "feed", {"1.jsonl": lines})
+    table.append(listings(spark, {"id": "old"}))
+    refresh.stage_refresh(feed, table)
+    assert values(table.reopened().read(), "id") == ["old"]
+    assert table.unused_folders() == ingest.quarantine_of(table).unused_folders() == []
+
+    monkeypatch.setattr(refresh, "triage", lambda _: pytest.fail("the feed was parsed again"))
+    run_refresh(spark, feed, table.location)
+    assert values(table.reopened().read(), "id") == ids
+    assert values(ingest.quarantine_of(table).read(), "line_no") == rejected
+    counts = ("rejected_lines", "total_records", "filtered_count")
+    expected = (len(rejected), len(lines) - len(rejected), len(ids))
+    assert values(refresh.refresh_history(table), *counts) == [expected]
+
+
+@pytest.mark.parametrize(("change", "ids"), [("added", "abc"), ("removed", "a"), ("edited", "ac")])
+def test_a_restart_reads_a_feed_that_has_changed(spark, table, tmp_path, change, ids):
+    folder = tmp_path / "feed"
+    feed = write_feed(folder, {"1": [line(id="a")], "2": [line(id="b")]})
+    os.utime(folder / "2", (1000, 1000))
+    refresh.stage_refresh(feed, table)
+    if change == "removed":
+        (folder / "2").unlink()
+    else:
+        write_feed(folder / "later" if change == "added" else folder, {"2": [line(id="c")]})
+    refresh.stage_refresh(feed, table.reopened()).publish()
+    assert values(table.reopened().read(), "id") == list(ids)
+
+
+@pytest.mark.parametrize("event", ["published", "refused", "loaded", "file lost", "folder lost"])
+def test_only_whole_rows_that_still_wait_are_taken_over(spark, feed, table, event):
+    first = refresh.stage_refresh(feed, table)
+    if event == "published":
+        first.publish()
+    elif event == "refused":
+        with pytest.raises(RefreshRefusedError):
+            first.check(RefreshLimits(max_rejected_share=0))
+    elif event == "loaded":
+        table.append(listings(spark, {"id": "other"}))
+    elif event == "file lost":
+        next(local_path(first.listings.path).glob("part-*")).unlink()
+    else:
+        shutil.rmtree(local_path(first.rejects.path))
+
+    second = refresh.stage_refresh(feed, table.reopened())
+    second.publish()
+    assert second.listings.path != first.listings.path
+    assert values(table.reopened().read(), "id") == ["a", "b"]
+    assert values(ingest.quarantine_of(table).read(), "line_no") == [2, 3]
+
+
 def test_scheduled_runs_leave_only_the_last_file(feed, table):
     refresh.refresh_per_file(feed, table)
     log = refresh.run_log_of(table).read()
