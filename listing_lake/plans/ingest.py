@@ -4,9 +4,10 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators.conversion import accepted, rejected
@@ -17,6 +18,7 @@ from listing_lake.session import fitting_defaults, side_by_side
 from listing_lake.sources.feed_files import (
     POSITION_COLUMNS,
     feed_order,
+    line_shifts,
     read_feed,
     with_line_numbers,
 )
@@ -37,11 +39,25 @@ class Scan(NamedTuple):
 
 @dataclass(frozen=True)
 class Triage:
-    """Feed lines with their ``reject_reason``, and how many are valid and how many are not."""
+    """Feed lines with their ``reject_reason``, and their ``line_shifts`` with counts per split."""
 
     lines: DataFrame
-    valid_lines: int
-    rejected_lines: int
+    shifts: DataFrame
+
+    @property
+    def valid_lines(self) -> int:
+        """The number of lines without a ``reject_reason``."""
+        return self._totals.valid
+
+    @property
+    def rejected_lines(self) -> int:
+        """The number of lines with a ``reject_reason``."""
+        return self._totals.rejected
+
+    @cached_property
+    def _totals(self) -> Row:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("valid", "rejected"))
+        return self.shifts.agg(*sums).first()
 
 
 def scan_feed(spark: SparkSession, feed_path: str) -> Scan:
@@ -61,7 +77,7 @@ def split_feed(feed_path: str, valid: Table, quarantine: Table) -> None:
         side_by_side(
             valid.spark,
             lambda: valid.replace(accepted(feed.lines)),
-            lambda: quarantine.replace(quarantined(feed.lines)),
+            lambda: quarantine.replace(quarantined(feed.lines, feed.shifts)),
         )
 
 
@@ -72,18 +88,27 @@ def quarantine_of(table: Table) -> Table:
 
 @contextmanager
 def triage(lines: DataFrame) -> Iterator[Triage]:
-    """Label feed lines once for all writes of a ``with`` block. Only rejects keep their text."""
+    """Label feed lines once for all writes of a ``with`` block. Only rejects keep their text.
+
+    One pass counts them for both their totals and their line numbers. It also fills the cache, so
+    that writes which run side by side do not each parse the feed.
+    """
     text = F.when(F.isnotnull("reject_reason"), F.make_valid_utf8("line_text")).alias("line_text")
     labelled = label_lines(lines).select(*POSITION_COLUMNS, *LISTING_COLUMNS, "reject_reason", text)
     with fitting_defaults(lines.sparkSession), cached(labelled):
-        total, rejects = labelled.agg(F.count("*"), F.count("reject_reason")).first()
-        logger.info("Read %d lines and rejected %d of them", total, rejects)
-        yield Triage(labelled, total - rejects, rejects)
+        shifts = line_shifts(
+            labelled, valid=F.count_if(F.isnull("reject_reason")), rejected=F.count("reject_reason")
+        )
+        feed = Triage(labelled, checkpoint(shifts))
+        if logger.isEnabledFor(logging.INFO):
+            total = feed.valid_lines + feed.rejected_lines
+            logger.info("Read %d lines and rejected %d of them", total, feed.rejected_lines)
+        yield feed
 
 
-def quarantined(triaged_lines: DataFrame) -> DataFrame:
-    """The rejected lines with their line numbers."""
-    return with_line_numbers(rejected(triaged_lines), triaged_lines)
+def quarantined(triaged_lines: DataFrame, shifts: DataFrame | None = None) -> DataFrame:
+    """The rejected lines with their line numbers. The triage's ``shifts`` save counting again."""
+    return with_line_numbers(rejected(triaged_lines), triaged_lines, shifts=shifts)
 
 
 def first_valid_lines(triaged_lines: DataFrame) -> DataFrame:

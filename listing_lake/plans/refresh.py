@@ -159,7 +159,7 @@ def stage_refresh(
         kept, rejects = side_by_side(
             table.spark,
             lambda: table.stage(listings),
-            lambda: quarantine.stage(quarantined(feed.lines)),
+            lambda: quarantine.stage(quarantined(feed.lines, feed.shifts)),
         )
     table.reserve(kept, {"source": source, "lines": feed.valid_lines})
     quarantine.reserve(rejects, {"source": source, "lines": feed.rejected_lines})
@@ -188,11 +188,12 @@ def refresh_per_file(
         counts = run_counts(feed.lines, feed_order(), "file_name", settings=settings)
         runs = checkpoint(counts.withColumnRenamed("rows_received", "lines_read"))
         (last_file,) = runs.agg(F.max("file_name")).first()
-        last_lines = feed.lines.where(F.col("file_name") == last_file)
+        is_last = F.col("file_name") == last_file
+        last_lines, last_shifts = feed.lines.where(is_last), feed.shifts.where(is_last)
         side_by_side(
             table.spark,
             lambda: table.replace(keep_passing(first_valid_lines(last_lines), settings)),
-            lambda: quarantine_of(table).replace(quarantined(last_lines)),
+            lambda: quarantine_of(table).replace(quarantined(last_lines, last_shifts)),
         )
     log = run_log_of(table)
     log.replace(log.read().join(runs, "file_name", "left_anti").unionByName(runs))

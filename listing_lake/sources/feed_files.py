@@ -72,23 +72,37 @@ def feed_order() -> Column:
     return F.struct(*POSITION_COLUMNS)
 
 
-def with_line_numbers(
-    some_lines: DataFrame, all_lines: DataFrame, across_files: bool = False
-) -> DataFrame:
-    """Add ``line_no``, each line's position from 1 in its file or ``across_files``.
+def line_shifts(all_lines: DataFrame, across_files: bool = False, **totals: Column) -> DataFrame:
+    """One row per split: the ``shift`` from its row numbers to line numbers, and any ``totals``.
 
-    Both DataFrames must come from the same cached or checkpointed read. Only the sizes of the
-    splits are summed in order, so no file has to pass through a single task.
+    Only the sizes of the splits are summed in order, so no file has to pass through a single task.
     """
     earlier = Window.partitionBy([] if across_files else ["file_name"]).orderBy(*_SPLIT)
     lines_before = F.sum("lines").over(earlier) - F.col("lines")
-    shifts = (
+    named = (total.alias(name) for name, total in totals.items())
+    return (
         all_lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"))
-        .select(*_SPLIT, (lines_before + 1 - F.col("first_row_no")).alias("shift"))
+        .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"), *named)
+        .select(*_SPLIT, (lines_before + 1 - F.col("first_row_no")).alias("shift"), *totals)
     )
+
+
+def with_line_numbers(
+    some_lines: DataFrame,
+    all_lines: DataFrame,
+    across_files: bool = False,
+    shifts: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``line_no``, each line's position from 1 in its file or ``across_files``.
+
+    Both DataFrames must come from the same cached or checkpointed read. A caller that has the
+    ``line_shifts`` of all lines already saves a pass over them by giving those as ``shifts``.
+    """
+    if shifts is None:
+        shifts = line_shifts(all_lines, across_files)
     shifted = Lookup(shifts, _SPLIT).join_to(some_lines)
-    return shifted.withColumn("line_no", F.col("row_no") + F.col("shift")).drop("shift")
+    per_split = [name for name in shifts.columns if name not in _SPLIT]
+    return shifted.withColumn("line_no", F.col("row_no") + F.col("shift")).drop(*per_split)
 
 
 def restore_feed(archived_lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:

@@ -30,7 +30,7 @@ def start_feed_load(
             listings, rejects = side_by_side(
                 rows.sparkSession,
                 lambda: table.stage_absent(first_valid_lines(arrived.lines)),
-                lambda: quarantine.stage(quarantined(arrived.lines)),
+                lambda: quarantine.stage(quarantined(arrived.lines, arrived.shifts)),
             )
         if not quarantine.holds(batch):
             quarantine.publish_append(rejects.path, batch)

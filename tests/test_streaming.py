@@ -1,8 +1,10 @@
 """Streaming jobs give the batch answer whatever the batches, crashes and state store."""
 
+import logging
 import re
 from datetime import date, timedelta
 from functools import partial
+from itertools import takewhile
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +73,40 @@ def test_each_bad_line_is_quarantined_once(spark, data_dirs, crashes):
     assert_matches_sql(table.reopened().read(), streams_sql.STREAM_FEED_LOAD, data_dirs["odd"])
 
 
+def plans_since(spark, marker):
+    """The plans of all that Spark has run since the last query with a column of this name."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    return list(takewhile(lambda plan: marker not in plan, plans))
+
+
+def test_a_load_counts_its_parsed_lines_in_one_pass(spark, feed, table):
+    spark.range(1).toDF("before_the_load").collect()
+    loading.start_feed_load(stream_feed(spark, feed), table).awaitTermination()
+    passes = [plan for plan in plans_since(spark, "before_the_load") if "InMemoryTableScan" in plan]
+    writes = [plan for plan in passes if "WriteFiles" in plan]
+    assert (len(passes), len(writes)) == (3, 2)
+
+
+def test_a_load_counts_and_numbers_odd_lines_in_any_split(
+    spark, table, tmp_path, configure, caplog
+):
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    caplog.set_level(logging.INFO, "listing_lake")
+    # Made up for the test: a repeated line, a null id, a null field, a blank line, a cut-off one.
+    odd = [line(), line(), line(id=None), line(id="b", municipality=None), "", '{"id": ']
+    for files in ({"1": odd, "2": ["", line(id="")]}, {"3": []}, {"4": [line(raw_price="1")]}):
+        inbox = write_feed(tmp_path / "inbox", files)
+        loading.start_feed_load(stream_feed(spark, inbox), table).awaitTermination()
+
+    assert values(table.read(), "id", "price") == [("", 500_000), ("a", 500_000)]
+    rejects = values(quarantine_of(table).read(), "file_name", "line_no")
+    assert rejects == [("1", 3), ("1", 4), ("1", 5), ("1", 6), ("2", 1)]
+    counts = [record.args for record in caplog.records if record.name.endswith(".ingest")]
+    assert counts == [(8, 5), (0, 0), (1, 0)]
+
+
 def test_a_long_running_load_merges_its_small_files(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(sink, "COMPACT_EVERY_BATCHES", 2)
     table = dataset.copy_of_stored(spark, data_dirs["odd"])
